@@ -1,0 +1,88 @@
+"""What the streaming jobs share: their inputs, their state store, and telling new keys from known ones."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martflow.config import SilverEntity
+from martflow.sources.landing import with_landed_on
+from martflow.sources.tables import drain_available, scan_table, stream_table
+
+IS_NEW = "_is_new"
+
+# State is kept off the heap, and each batch uploads only its changes. Nothing here is emitted because time
+# passes, so a batch without data would have nothing to do.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+
+@dataclass(frozen=True)
+class Feed:
+    """An append-only table whose rows arrive in the order of `landed_on`, or of their ingest stamp.
+
+    A bronze table can be given with the silver entity whose `rules` its rows must pass.
+    """
+
+    spark: SparkSession
+    table: str
+    rules: SilverEntity | None = None
+
+    def _prepare(self, rows: DataFrame) -> DataFrame:
+        return with_landed_on(self.rules.validate(rows) if self.rules else rows)
+
+    def stream(self) -> DataFrame:
+        """The rows as a stream. A run takes all new files in one batch, which keeps the arrival order."""
+        return self._prepare(stream_table(self.spark, self.table))
+
+    def snapshot(self) -> DataFrame:
+        """All rows that have arrived so far."""
+        return self._prepare(scan_table(self.spark, self.table))
+
+
+def state_partitions(feeds: Sequence[Feed], requested: int | None = None) -> int:
+    """The number of state partitions: as `requested`, or one per input split and at least one per core.
+
+    A checkpoint keeps the number of its first run, so request more for a feed that is going to grow.
+    """
+    if requested:
+        return requested
+    spark = feeds[0].spark
+    splits = sum(scan_table(spark, feed.table).rdd.getNumPartitions() for feed in feeds)
+    return max(splits, spark.sparkContext.defaultParallelism)
+
+
+def state_settings(partitions: int) -> dict[str, object]:
+    """The session settings with which a stateful stream starts."""
+    return {**_STATE_STORE, "spark.sql.shuffle.partitions": partitions}
+
+
+def track_keys(stream: DataFrame, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
+    """An aggregation for update mode that also tells, in `IS_NEW`, whether this batch is the key's first.
+
+    Unlike `dropDuplicates`, it reduces a key's rows before the shuffle and sees all of them. A stream's
+    current time is that of its batch, and is the same when the batch is run again.
+    """
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(*aggregates, is_new.alias(IS_NEW))
+
+
+def for_each_batch(
+    stream: DataFrame,
+    checkpoint: str,
+    handle: Callable[[DataFrame, int], None],
+    mode: str = "append",
+    settings: Mapping[str, object] | None = None,
+) -> None:
+    """Drain a stream through `handle(rows, batch)`, which must be safe to repeat for the same batch."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+    drain_available(stream.sparkSession, writer, checkpoint, settings=settings)
