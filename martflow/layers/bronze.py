@@ -15,10 +15,6 @@ from martflow.sources.tables import append_sink
 
 log = logging.getLogger(__name__)
 
-# Spark counts 4 MB for opening a file, which would give a task only a few dozen small exports and
-# leave the table with as many tiny Parquet files.
-_SMALL_FILES = {"spark.sql.files.openCostInBytes": 128 * 1024}
-
 
 def ingest_evolving(spark: SparkSession, entity: BronzeEntity, max_batches: int | None = None) -> None:
     """Ingest one entity's new files, widening its table by the columns that they introduce.
@@ -34,7 +30,7 @@ def ingest_evolving(spark: SparkSession, entity: BronzeEntity, max_batches: int
         records = landing.ingest_csv(spark, entity.source_path, columns, entity.max_files_per_trigger)
         try:
             stamped = landing.stamp_ingest_time(records)
-            append_sink(stamped, entity.target_table, entity.checkpoint, _SMALL_FILES, max_batches)
+            append_sink(spark, stamped, entity.target_table, entity.checkpoint, max_batches=max_batches)
             return
         except StreamingQueryException as error:
             missed = [name for name in landing.unknown_columns(error) if name not in names]

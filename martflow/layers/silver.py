@@ -18,11 +18,11 @@ log = logging.getLogger(__name__)
 
 def _entity_jobs(spark: SparkSession, name: str, entity: SilverEntity) -> dict[str, Callable[[], None]]:
     bronze = stream_table(spark, entity.source_table, entity.max_files_per_trigger)
-    jobs = {name: partial(append_sink, entity.validate(bronze), entity.target_table, entity.checkpoint)}
+    jobs = {name: partial(append_sink, spark, entity.validate(bronze), entity.target_table, entity.checkpoint)}
     if entity.quarantine_table:
         rejected = rejected_rows(clean_columns(bronze, entity.data_cleaning), entity.data_quality_filters)
         checkpoint = f"{entity.checkpoint}/quarantine"
-        jobs[f"{name} quarantine"] = partial(append_sink, rejected, entity.quarantine_table, checkpoint)
+        jobs[f"{name} quarantine"] = partial(append_sink, spark, rejected, entity.quarantine_table, checkpoint)
     return jobs
 
 

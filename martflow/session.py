@@ -55,6 +55,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                     spark.conf.set(key, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A copy of the session, with its catalog, functions and settings, that has `settings` on top.
+
+    File sources keep consulting the session that created them, so their settings need one of their own.
+    """
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, str(value))
+    return copy
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over: the session's setting, but at least one per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

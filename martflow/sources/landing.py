@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from martflow.functions import csv_text
 from martflow.functions.names import column
 from martflow.functions.times import utc_clock
+from martflow.session import session_with
 from martflow.sources import storage
 from martflow.sources.tables import file_stream
 
@@ -24,6 +25,14 @@ INGEST_TIME = "_bronze_ingest_ts"
 
 _WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
 _MAX_COLUMNS = 2000
+
+# Spark counts 4 MB for opening a file, which would give a task only a few dozen small exports and leave the
+# table with as many tiny Parquet files.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": 128 * 1024}
+
+# On a local disk Hadoop would put a checksum file beside every file, which doubles the work.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 _UNKNOWN_COLUMNS = "Columns missing from the stored landing schema: "
 
 
@@ -98,7 +107,7 @@ class LandingSchema:
 
 def _landed_files(spark: SparkSession, source_path: str, after: str | None) -> DataFrame:
     """A folder's files as `content` and `landed_at`. Files from before `after` are not even opened."""
-    files = spark.read.text(source_path, **_WHOLE_FILES)
+    files = session_with(spark, _SMALL_FILES).read.text(source_path, **_WHOLE_FILES)
     modified = F.col("_metadata.file_modification_time")
     if after:
         files = files.where(modified > F.lit(f"{after}Z").cast("timestamp"))
@@ -150,7 +159,7 @@ def ingest_csv(
     spark: SparkSession, source_path: str, columns: Sequence[str], max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The records of a landing folder as a stream that reads each file once."""
-    files = file_stream(spark, max_files_per_trigger).text(source_path, **_WHOLE_FILES)
+    files = file_stream(spark, max_files_per_trigger, _SMALL_FILES).text(source_path, **_WHOLE_FILES)
     return parse_records(files.select(F.col("value").alias("content")), columns)
 
 
@@ -170,4 +179,4 @@ def restore_files(files: DataFrame, folder: str) -> None:
     """Write each row's `content` as a file of its own into a landing folder, from the executors."""
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
     spread = files.repartition(tasks, "file_id").select("content")
-    spread.write.mode("append").option("maxRecordsPerFile", 1).text(folder)
+    spread.write.mode("append").options(maxRecordsPerFile=1, **_NO_CHECKSUM_FILES).text(folder)

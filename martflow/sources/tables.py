@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructField, StructType
 
 from martflow.functions.names import quoted
-from martflow.session import session_settings
+from martflow.session import session_settings, session_with
 from martflow.sources import storage
 
 _CHECKPOINT_PROPERTY = "martflow.checkpoint"
@@ -58,9 +58,13 @@ def scan_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def file_stream(spark: SparkSession, max_files_per_trigger: int | None = None) -> DataStreamReader:
+def file_stream(
+    spark: SparkSession, max_files_per_trigger: int | None = None, settings: Mapping[str, object] | None = None
+) -> DataStreamReader:
     """A stream reader that takes every file once. By default Spark would skip files over a week old."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    # Spark looks up a batch's files in a job, by default with one task for each file.
+    lookup = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    reader = session_with(spark, {**lookup, **(settings or {})}).readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader
 
 
@@ -136,22 +140,19 @@ def _resumes_table(spark: SparkSession, table: str, checkpoint: str) -> bool:
 
 
 def drain_available(
-    spark: SparkSession,
-    writer: DataStreamWriter,
+    stream: DataFrame,
     checkpoint: str,
-    start: Callable[[DataStreamWriter], StreamingQuery] = DataStreamWriter.start,
+    start: Callable[[DataStreamWriter], StreamingQuery],
     settings: Mapping[str, object] | None = None,
     max_batches: int | None = None,
 ) -> None:
     """Run a stream from its checkpoint until it has processed all that was there at the start.
 
-    `settings` apply to this stream only. With `max_batches` it is stopped once that many are stored, and the
-    next run picks up the rest.
+    `start` gives the writer its sink, and `settings` apply to this stream only. With `max_batches` it is
+    stopped once that many are stored, and the next run picks up the rest.
     """
-    # Spark looks up a batch's files in a job, by default with one task for each file.
-    lookup = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    with session_settings(spark, {**lookup, **(settings or {})}):
-        query = start(writer.option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    with session_settings(stream.sparkSession, settings or {}):
+        query = start(stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True))
     try:
         if max_batches is None:
             query.awaitTermination()
@@ -163,6 +164,7 @@ def drain_available(
 
 
 def append_sink(
+    spark: SparkSession,
     stream: DataFrame,
     table: str,
     checkpoint: str,
@@ -173,13 +175,11 @@ def append_sink(
 
     Readers see whole batches only: the files of an unfinished batch are not part of the table.
     """
-    spark = stream.sparkSession
     resumes = _resumes_table(spark, table, checkpoint)
     merge_sink_schema(spark, table, stream.schema)
     if not resumes:
         spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_CHECKPOINT_PROPERTY}' = {_literal(checkpoint)})")
-    writer = stream.writeStream.format("parquet").outputMode("append")
     try:
-        drain_available(spark, writer, checkpoint, lambda ready: ready.toTable(table), settings, max_batches)
+        drain_available(stream, checkpoint, lambda writer: writer.toTable(table, "parquet"), settings, max_batches)
     finally:
         spark.catalog.refreshTable(table)

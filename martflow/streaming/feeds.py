@@ -84,5 +84,4 @@ def for_each_batch(
     settings: Mapping[str, object] | None = None,
 ) -> None:
     """Drain a stream through `handle(rows, batch)`, which must be safe to repeat for the same batch."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    drain_available(stream.sparkSession, writer, checkpoint, settings=settings)
+    drain_available(stream, checkpoint, lambda writer: writer.foreachBatch(handle).start(outputMode=mode), settings)

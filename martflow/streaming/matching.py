@@ -76,7 +76,7 @@ def pair_order_lines(
         "price",
         F.greatest("order_landed_on", "item_landed_on").alias("completed_on"),
     )
-    append_sink(completed, table, checkpoint, state_settings(partitions))
+    append_sink(orders.spark, completed, table, checkpoint, state_settings(partitions))
 
 
 def _rows_of_batch(spark: SparkSession, table: str, batch: int) -> DataFrame:
