@@ -1,16 +1,21 @@
-"""The command line: `martflow JOB CONFIG...`, to be started by a scheduler or through spark-submit."""
+"""The command line, to be started by a scheduler or through spark-submit.
+
+`martflow JOB CONFIG...` keeps the configured tables up to date, and `martflow query NAME DATA_DIR` runs a
+report, audit or model over a data folder.
+"""
 
 from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from martflow.config import ConfigError, load_config
 from martflow.layers.bronze import run_bronze
 from martflow.layers.gold import drop_marts, run_gold
 from martflow.layers.refresh import ingest_and_validate, refresh_pipeline
 from martflow.layers.silver import rebuild_silver, run_silver
+from martflow.queries.catalogue import all_queries
 from martflow.session import build_session
 
 JOBS = {
@@ -24,6 +29,10 @@ JOBS = {
 }
 
 
+def _summary(function: Callable) -> str:
+    return function.__doc__.strip().splitlines()[0]
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -31,28 +40,56 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _run_job(options: argparse.Namespace) -> None:
+    config = load_config(*options.config, **dict(options.set))
+    if options.only:
+        config = config.only(*options.only)
+    JOBS[options.command](build_session(dict(options.conf)), config)
+
+
+def _run_query(options: argparse.Namespace) -> None:
+    result = all_queries()[options.name](build_session(dict(options.conf)), options.data_dir)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
+def _list_queries(options: argparse.Namespace) -> None:
+    for name, query in all_queries().items():
+        print(f"{name:34}{_summary(query)}")
+
+
 def _parser() -> argparse.ArgumentParser:
-    summaries = "\n".join(f"  {name:16}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
-    parser = argparse.ArgumentParser(
-        prog="martflow", epilog=f"jobs:\n{summaries}", formatter_class=argparse.RawDescriptionHelpFormatter
-    )
-    parser.add_argument("job", choices=JOBS)
-    parser.add_argument("config", nargs="+", help="YAML configuration; later files override earlier ones")
-    parser.add_argument(
-        "--set", action="append", default=[], type=_assignment, metavar="NAME=VALUE", help="set a variable"
-    )
-    parser.add_argument("--only", nargs="+", metavar="ENTITY", help="limit bronze and silver to these entities")
+    pairs = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
+    spark = argparse.ArgumentParser(add_help=False)
+    spark.add_argument("--conf", help="a Spark setting", **pairs)
+
+    parser = argparse.ArgumentParser(prog="martflow")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, function in JOBS.items():
+        job = commands.add_parser(name, parents=[spark], help=_summary(function))
+        job.add_argument("config", nargs="+", help="YAML configuration; later files override earlier ones")
+        job.add_argument("--set", help="a variable of the configuration", **pairs)
+        job.add_argument("--only", nargs="+", metavar="ENTITY", help="limit bronze and silver to these")
+        job.set_defaults(run=_run_job)
+
+    query = commands.add_parser("query", parents=[spark], help="Run one query over a data folder.")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="as listed by 'martflow queries'")
+    query.add_argument("data_dir", help="the folder with the raw tables")
+    query.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
+    query.set_defaults(run=_run_query)
+    commands.add_parser("queries", help="List the queries.").set_defaults(run=_list_queries)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. A missing or faulty configuration ends with a message before Spark is started."""
+    """Run one command. A missing or faulty configuration ends it with a message."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    try:
-        config = load_config(*options.config, **dict(options.set))
-    except (ConfigError, OSError) as error:
-        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martflow").setLevel(logging.INFO)
-    JOBS[options.job](build_session(), config.only(*options.only) if options.only else config)
+    try:
+        options.run(options)
+    except ConfigError as error:
+        parser.error(str(error))

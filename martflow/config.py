@@ -73,6 +73,9 @@ class Config:
 
     def only(self, *entities: str) -> Config:
         """The same configuration without the other entities."""
+        unknown = sorted(set(entities) - {*self.bronze, *self.silver})
+        if unknown:
+            raise ConfigError(f"Unknown entity {', '.join(unknown)}")
         return dataclasses.replace(
             self,
             bronze={name: entity for name, entity in self.bronze.items() if name in entities},
@@ -146,11 +149,21 @@ def parse_config(*documents: Mapping, **variables: str) -> Config:
     )
 
 
+def _read_document(path: str | Path) -> Mapping:
+    try:
+        document = yaml.safe_load(Path(path).read_text("utf-8")) or {}
+    except (OSError, yaml.YAMLError) as error:
+        raise ConfigError(f"Cannot read the configuration {path}: {error}") from error
+    if not isinstance(document, Mapping):
+        raise ConfigError(f"{path} must hold the sections {', '.join(_SECTIONS)}")
+    return document
+
+
 def load_config(*paths: str | Path, **variables: str) -> Config:
     """Read YAML files into one configuration. `variables` override the files' own."""
     if not paths:
         raise ConfigError("No configuration file was given.")
-    return parse_config(*(yaml.safe_load(Path(path).read_text("utf-8")) or {} for path in paths), **variables)
+    return parse_config(*map(_read_document, paths), **variables)
 
 
 def retail_config(*overlays: str, **variables: str) -> Config:

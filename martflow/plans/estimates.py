@@ -66,6 +66,8 @@ def best_sellers(items: DataFrame, min_share: float = 0.003, max_error: float =
     return (
         items.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .agg(sketch.alias("sketch"), F.count("*").alias("units"))
+        # Under a constant key, no items give no row. A plain total would fail for want of a sketch.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("units").alias("total_units"))
         .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported)), "total_units")
         .where(F.col("count") >= F.col("total_units") * min_share)

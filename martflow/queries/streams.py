@@ -15,10 +15,10 @@ from martflow.sources.merge import stored_rows
 from martflow.streaming import items, matching, orders
 from martflow.streaming.feeds import Feed
 
-RESTART_ON = "2024-04-01"
+RESTARTS = ("2024-04-01",)
 
 
-class _Replay:
+class Replay:
     """A workspace with one result table and its checkpoint."""
 
     def __init__(self, spark: SparkSession, data_dir: str, result: str):
@@ -31,7 +31,7 @@ class _Replay:
         silver = self.workspace.config().silver
         feeds = [Feed(self.spark, silver[name].source_table, silver[name] if validated else None) for name in entities]
         raw = read_bronze(self.spark, self.data_dir, *entities)
-        for parts in zip(*(deliveries(rows, RESTART_ON) for rows in raw.values())):
+        for parts in zip(*(deliveries(rows, *RESTARTS) for rows in raw.values())):
             self.workspace.append_bronze(dict(zip(entities, parts)))
             yield feeds
 
@@ -41,7 +41,7 @@ class _Replay:
 
 def stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of an order and an item that landed within 30 days of each other."""
-    replay = _Replay(spark, data_dir, "order_lines")
+    replay = Replay(spark, data_dir, "order_lines")
     for feeds in replay.feeds("orders", "order_items"):
         matching.pair_order_lines(*feeds, replay.table, replay.checkpoint, wait_days=30)
     return replay.result()
@@ -49,7 +49,7 @@ def stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_orders_missing_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for orders that had no valid item a week after they landed."""
-    replay = _Replay(spark, data_dir, "missing_item_alerts")
+    replay = Replay(spark, data_dir, "missing_item_alerts")
     for feeds in replay.feeds("orders", "order_items"):
         matching.alert_missing_items(*feeds, replay.table, replay.checkpoint, grace_days=7)
     matching.alert_waiting_orders(spark, replay.table, replay.checkpoint)
@@ -58,7 +58,7 @@ def stream_orders_missing_items(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_item_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct raw item row, with the day on which it first landed."""
-    replay = _Replay(spark, data_dir, "distinct_items")
+    replay = Replay(spark, data_dir, "distinct_items")
     for feeds in replay.feeds("order_items", validated=False):
         items.deduplicate(*feeds, replay.table, replay.checkpoint)
     return replay.result()
@@ -66,7 +66,7 @@ def stream_item_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running units and revenue per category, after the last item."""
-    replay = _Replay(spark, data_dir, "category_totals")
+    replay = Replay(spark, data_dir, "category_totals")
     (products,) = read_silver(spark, data_dir, "products")
     for feeds in replay.feeds("order_items"):
         items.category_totals(*feeds, products, replay.table, replay.checkpoint)
@@ -75,7 +75,7 @@ def stream_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order counts per purchase hour and sales channel, of the rows that landed at most a week late."""
-    replay = _Replay(spark, data_dir, "hourly_orders")
+    replay = Replay(spark, data_dir, "hourly_orders")
     for feeds in replay.feeds("orders"):
         orders.hourly_orders(*feeds, replay.table, replay.checkpoint, max_late_days=7)
     return replay.result()
@@ -83,7 +83,7 @@ def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions in which an account placed several orders at most half an hour apart."""
-    replay = _Replay(spark, data_dir, "order_sessions")
+    replay = Replay(spark, data_dir, "order_sessions")
     for feeds in replay.feeds("orders"):
         orders.order_sessions(*feeds, replay.table, replay.checkpoint)
     return replay.result()
@@ -91,7 +91,7 @@ def stream_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's order count and segment, with the days on which they became repeat and loyal."""
-    replay = _Replay(spark, data_dir, "customer_loyalty")
+    replay = Replay(spark, data_dir, "customer_loyalty")
     (customers,) = read_silver(spark, data_dir, "customers")
     for feeds in replay.feeds("orders"):
         orders.customer_loyalty(*feeds, customers, replay.table, replay.checkpoint)
