@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # A time of day that is followed by "Z", a zone name or an offset.
 _ZONED_TIME = r"-\d+[ T]\d+:\d+:\d+(?:\.\d*)?\s*[A-Za-z+-]"
-_SECONDS_PER_DAY = 86_400
 
 
 def _epoch() -> Column:
@@ -31,11 +30,6 @@ def utc_date(text: Column) -> Column:
     return utc_time(text).cast("date")
 
 
-def utc_midnight(day: Column) -> Column:
-    """The instant at which a date begins in UTC. Watermarks need an instant, not a date."""
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * _SECONDS_PER_DAY)
-
-
 def epoch_micros(time: Column) -> Column:
     """Microseconds from 1970 to a timestamp without zone."""
     return F.timestamp_diff("MICROSECOND", _epoch(), time)

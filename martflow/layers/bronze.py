@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from martflow.config import BronzeEntity, Config, ConfigError
 from martflow.session import side_by_side
-from martflow.sources import landing
+from martflow.sources.landing import INGEST_TIME, SplitFiles, WholeFiles, stamp_ingest_time
 from martflow.sources.tables import append_sink
 
 log = logging.getLogger(__name__)
@@ -20,25 +20,21 @@ def ingest_evolving(spark: SparkSession, entity: BronzeEntity, max_batches: int
     """Ingest one entity's new files, widening its table by the columns that they introduce.
 
     A stream's columns are fixed when it starts, so new headers are scanned first. A file can slip past that
-    scan, by landing just after it or by keeping an old modification time. If it brings a new column, its
-    batch fails rather than lose the column, and the stream starts again with the column added.
+    scan, by landing just after it or by keeping an old modification time. If its header then matters, its
+    batch fails rather than lose a column, and the stream starts again with what it has learned.
     """
-    schema = landing.infer_landing_schema(spark, entity.source_path, entity.checkpoint)
+    folder = (SplitFiles if entity.split_files else WholeFiles)(spark, entity.source_path, entity.checkpoint)
+    schema = folder.infer_schema()
     while True:
         names = dict.fromkeys([*(name.lower() for name in entity.required_columns), *schema.columns])
-        columns = [name for name in names if name != landing.INGEST_TIME]
-        records = landing.ingest_csv(spark, entity.source_path, columns, entity.max_files_per_trigger)
+        records = folder.records([name for name in names if name != INGEST_TIME], entity.max_files_per_trigger)
         try:
-            stamped = landing.stamp_ingest_time(records)
-            append_sink(spark, stamped, entity.target_table, entity.checkpoint, max_batches=max_batches)
+            append_sink(spark, stamp_ingest_time(records), entity.target_table, entity.checkpoint, max_batches)
             return
         except StreamingQueryException as error:
-            missed = [name for name in landing.unknown_columns(error) if name not in names]
-            if not missed:
+            if not folder.catch_up(schema, error):
                 raise
-            log.warning("Restarting the ingest into %s with new columns %s", entity.target_table, missed)
-            schema.add_columns(missed)
-            schema.save(spark, entity.checkpoint)
+            log.warning("Restarting the ingest into %s for a file that was not scanned", entity.target_table)
 
 
 def run_bronze(spark: SparkSession, config: Config | None, max_batches: int | None = None) -> None:

@@ -6,7 +6,7 @@ import functools
 import operator
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ROUTE = "_route"
@@ -41,14 +41,7 @@ def hot_keys(rows: DataFrame, key: str, share: float = 0.01) -> list[str]:
     return sorted(row[key] for row in counts.where(F.col("count") > threshold).collect())
 
 
-def salted_join(
-    many: DataFrame,
-    few: DataFrame,
-    key: str,
-    hot: Sequence[str],
-    salts: int,
-    condition: Column | None = None,
-) -> DataFrame:
+def salted_join(many: DataFrame, few: DataFrame, key: str, hot: Sequence[str], salts: int) -> DataFrame:
     """An inner equi-join that spreads each `hot` key over `salts` tasks.
 
     This is for stateful streams, which run without adaptive execution. A hot row of `many` goes to the task
@@ -57,5 +50,4 @@ def salted_join(
     is_hot = F.col(key).isin(list(hot))
     one_salt = F.when(is_hot, F.pmod(F.hash(*many.columns), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    joined = many.withColumn(_SALT, one_salt).join(few.withColumn(_SALT, every_salt), [key, _SALT])
-    return (joined if condition is None else joined.where(condition)).drop(_SALT)
+    return many.withColumn(_SALT, one_salt).join(few.withColumn(_SALT, every_salt), [key, _SALT]).drop(_SALT)

@@ -16,7 +16,8 @@ from martflow.layers.bronze import run_bronze
 from martflow.layers.refresh import ingest_and_validate, refresh_pipeline
 from martflow.queries.archive import Workspace, deliveries, read_table, small_result
 from martflow.session import side_by_side
-from martflow.sources.landing import INGEST_TIME, LandingSchema
+from martflow.sources.landing import INGEST_TIME
+from martflow.sources.landing_schema import LandingSchema
 
 _ORDER_COLUMNS = ("order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_note", "sales_channel")
 _ITEM_COLUMNS = ("order_id", "order_item_id", "product_id", "price", "freight_value", "coupon_code")
@@ -80,6 +81,17 @@ def bronze_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.select(*_text_columns(bronze, _ITEM_COLUMNS))
 
 
+def bronze_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the item files of 2023 and then the rest in the way meant for very large files, and return the rows."""
+    workspace = Workspace.create(spark)
+    config = workspace.config().only("order_items").amend("bronze", "order_items", split_files=True)
+    for files in deliveries(read_table(spark, data_dir, "landing_files"), "2024-01-01"):
+        workspace.land(files, config)
+        run_bronze(spark, config)
+    bronze = workspace.read("bronze_order_items")
+    return bronze.select(*_text_columns(bronze, _ITEM_COLUMNS))
+
+
 def daily_ingest_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job after each of three deliveries and once without any, and return what each run added."""
     workspace = Workspace.create(spark)

@@ -1,15 +1,19 @@
 """Landing folders: growing folders of CSV files whose headers gain, lose and reorder columns.
 
-Each file is read as one row and split against its own header, so ingest needs no shuffle and no lookup of
-headers. Many files share a task; a single file must fit in a task's memory.
+Every record is bound by the header of its own file. There are two ways to read a folder, which give the same
+rows and can take over each other's checkpoint:
+
+- `WholeFiles` suits any number of small files. A file is one row, so it brings its header with it.
+- `SplitFiles` suits large files. Many tasks share a file, and look up its header in a table.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,148 +23,154 @@ from martflow.functions.names import column
 from martflow.functions.times import utc_clock
 from martflow.session import session_with
 from martflow.sources import storage
+from martflow.sources.landing_schema import LandingSchema
 from martflow.sources.tables import file_stream
 
 INGEST_TIME = "_bronze_ingest_ts"
 
-_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True}
-_MAX_COLUMNS = 2000
-
 # Spark counts 4 MB for opening a file, which would give a task only a few dozen small exports and leave the
 # table with as many tiny Parquet files.
 _SMALL_FILES = {"spark.sql.files.openCostInBytes": 128 * 1024}
 
+# With these options Spark's CSV reader only drops each file's header and blank lines, and splits no line.
+_UNSPLIT_LINES = {"header": True, "sep": "\x1e\x1f\x1e\x1f", "quote": "", "escape": ""}
+_MAX_BROADCAST_HEADERS = 200_000
+
 # On a local disk Hadoop would put a checksum file beside every file, which doubles the work.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 _UNKNOWN_COLUMNS = "Columns missing from the stored landing schema: "
+_UNKNOWN_FILE = "File missing from the stored landing headers: "
 
 
-@dataclass
-class ColumnUsage:
-    """How many files have named a column, and the ISO times at which the first and the last of them landed."""
-
-    files: int = 0
-    first_landed: str | None = None
-    last_landed: str | None = None
-
-    def add(self, files: int, first_landed: str, last_landed: str) -> None:
-        self.files += files
-        self.first_landed = min(self.first_landed or first_landed, first_landed)
-        self.last_landed = max(self.last_landed or last_landed, last_landed)
-
-
-@dataclass
-class LandingSchema:
-    """The text columns of one entity, in the order in which they appeared. Columns are never dropped.
-
-    `headers` is the usage of all files that have a header.
-    """
-
-    columns: dict[str, ColumnUsage] = field(default_factory=dict)
-    headers: ColumnUsage = field(default_factory=ColumnUsage)
-
-    @classmethod
-    def load(cls, spark: SparkSession, checkpoint: str) -> LandingSchema:
-        """The schema stored in a checkpoint folder; empty before the first run."""
-        text = storage.read_latest(spark, f"{checkpoint}/schema")
-        if text is None:
-            return cls()
-        stored = json.loads(text)
-        columns = {name: ColumnUsage(**usage) for name, usage in stored["columns"].items()}
-        return cls(columns, ColumnUsage(**stored["headers"]))
-
-    def save(self, spark: SparkSession, checkpoint: str) -> None:
-        storage.write_next(spark, f"{checkpoint}/schema", json.dumps(asdict(self), indent=2))
-
-    def add_columns(self, names: Iterable[str]) -> None:
-        for name in names:
-            self.columns.setdefault(name, ColumnUsage())
-
-    def add_files(self, files: DataFrame) -> bool:
-        """Take in the headers of files (`content`, `landed_at`) that landed after those seen so far.
-
-        Only one row per column name leaves the cluster. Returns whether there was any new header.
-        """
-        landed_at = F.col("landed_at").cast("timestamp_ntz")
-        if self.headers.last_landed:
-            files = files.where(landed_at > F.lit(self.headers.last_landed).cast("timestamp_ntz"))
-        # The empty name is never a column, so it is put before every header to count the files.
-        names = F.array_union(F.array(F.lit("")), csv_text.header_names(F.col("content")))
-        usage = (
-            files.select(landed_at.alias("landed_at"), F.posexplode(names).alias("position", "name"))
-            .groupBy("name")
-            .agg(
-                F.count("*").alias("files"),
-                F.min(F.struct("landed_at", "position")).alias("first"),
-                F.max("landed_at").alias("last"),
-            )
-            .take(_MAX_COLUMNS + 2)
-        )
-        if len({*self.columns, *(row.name for row in usage)} - {""}) > _MAX_COLUMNS:
-            raise ValueError(f"The headers name over {_MAX_COLUMNS} columns. Are there files without a header?")
-        for row in sorted(usage, key=lambda row: (tuple(row.first), row.name)):
-            target = self.columns.setdefault(row.name, ColumnUsage()) if row.name else self.headers
-            target.add(row.files, row.first.landed_at.isoformat(), row.last.isoformat())
-        return bool(usage)
-
-
-def _landed_files(spark: SparkSession, source_path: str, after: str | None) -> DataFrame:
-    """A folder's files as `content` and `landed_at`. Files from before `after` are not even opened."""
-    files = session_with(spark, _SMALL_FILES).read.text(source_path, **_WHOLE_FILES)
-    modified = F.col("_metadata.file_modification_time")
-    if after:
-        files = files.where(modified > F.lit(f"{after}Z").cast("timestamp"))
-    return files.select(F.col("value").alias("content"), utc_clock(modified).alias("landed_at"))
-
-
-def infer_landing_schema(spark: SparkSession, source_path: str, checkpoint: str) -> LandingSchema:
-    """Extend the schema stored in `checkpoint` by the headers of the folder's new files, and return it."""
-    schema = LandingSchema.load(spark, checkpoint)
-    if schema.add_files(_landed_files(spark, source_path, schema.headers.last_landed)):
-        schema.save(spark, checkpoint)
-    return schema
-
-
-def _positions(names: Column, columns: Sequence[str]) -> Column:
-    """Where a header has each of `columns`. A header with any other name fails the batch."""
-    unknown = F.array_except(names, F.lit(["", INGEST_TIME, *columns]))
+def _positions(header: Column, columns: Sequence[str]) -> Column:
+    """Where a header's names have each of `columns`. A header with any other name fails the batch."""
+    unknown = F.array_except(header, F.lit(["", INGEST_TIME, *columns]))
     refusal = F.raise_error(F.concat(F.lit(_UNKNOWN_COLUMNS), F.to_json(unknown)))
-    found = F.array(*(F.array_position(names, name) for name in columns)).cast("array<int>")
+    found = F.array(*(F.array_position(header, name) for name in columns)).cast("array<int>")
     return F.when(F.size(unknown) > 0, refusal).otherwise(found)
 
 
-def parse_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row of text `columns` per record in the files' `content`, bound by each file's own header.
+def _bind_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The text `columns` of each `line`, by its file's `positions`.
 
     Values stay untrimmed. Empty and missing fields are null, and surplus fields are dropped.
     """
-    content = F.col("content")
     values = [
         csv_text.field_value(F.col("fields"), F.col("positions")[index]).alias(name)
         for index, name in enumerate(columns)
     ]
-    return (
-        files.select(content, csv_text.header_names(content).alias("names"))
-        .select(content, _positions(F.col("names"), columns).alias("positions"))
-        .select("positions", F.explode(csv_text.record_lines(content)).alias("line"))
-        .select("positions", csv_text.fields(F.col("line")).alias("fields"))
-        .select(values)
-    )
-
-
-def unknown_columns(error: Exception) -> list[str]:
-    """The header names because of which `parse_records` failed; none if the error has another cause."""
-    match = re.search(re.escape(_UNKNOWN_COLUMNS) + r'(?=\[")', str(error))
-    return json.JSONDecoder().raw_decode(match.string, match.end())[0] if match else []
-
-
-def ingest_csv(
-    spark: SparkSession, source_path: str, columns: Sequence[str], max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """The records of a landing folder as a stream that reads each file once."""
-    files = file_stream(spark, max_files_per_trigger, _SMALL_FILES).text(source_path, **_WHOLE_FILES)
-    return parse_records(files.select(F.col("value").alias("content")), columns)
+    return lines.select("positions", csv_text.fields(F.col("line")).alias("fields")).select(values)
+
+
+@dataclass(frozen=True)
+class LandingFolder(ABC):
+    """A landing folder, and the checkpoint in which what is known about its headers is kept."""
+
+    spark: SparkSession
+    path: str
+    checkpoint: str
+
+    @abstractmethod
+    def infer_schema(self) -> LandingSchema:
+        """Extend the stored schema by the headers of the new files, and return it."""
+
+    @abstractmethod
+    def records(self, columns: Sequence[str], max_files_per_trigger: int | None = None) -> DataFrame:
+        """The records as a stream of text `columns` that reads each file once."""
+
+    @abstractmethod
+    def catch_up(self, schema: LandingSchema, error: Exception) -> bool:
+        """If the stream failed on a file that `infer_schema` had missed, learn its header and return True."""
+
+    def _scan(self, after: str | None, whole_files: bool) -> DataFrame:
+        """Text with the time at which its file landed. Files from before `after` are not even opened."""
+        reader = session_with(self.spark, _SMALL_FILES).read
+        text = reader.text(self.path, wholetext=whole_files, recursiveFileLookup=True)
+        modified = F.col("_metadata.file_modification_time")
+        if after:
+            text = text.where(modified > F.lit(f"{after}Z").cast("timestamp"))
+        return text.select(F.col("value").alias("content"), utc_clock(modified).alias("landed_at"), "_metadata")
+
+
+class WholeFiles(LandingFolder):
+    """A landing folder whose files each fit in a task's memory."""
+
+    def infer_schema(self) -> LandingSchema:
+        schema = LandingSchema.load(self.spark, self.checkpoint)
+        if schema.add_files(self._scan(schema.headers.last_landed, whole_files=True)):
+            schema.save(self.spark, self.checkpoint)
+        return schema
+
+    def records(self, columns: Sequence[str], max_files_per_trigger: int | None = None) -> DataFrame:
+        reader, content = file_stream(self.spark, max_files_per_trigger, _SMALL_FILES), F.col("value")
+        lines = (
+            reader.text(self.path, wholetext=True, recursiveFileLookup=True)
+            .select(content, csv_text.header_names(content).alias("header"))
+            .select(content, _positions(F.col("header"), columns).alias("positions"))
+            .select("positions", F.explode(csv_text.record_lines(content)).alias("line"))
+        )
+        return _bind_fields(lines, columns)
+
+    def catch_up(self, schema: LandingSchema, error: Exception) -> bool:
+        match = re.search(re.escape(_UNKNOWN_COLUMNS) + r'(?=\[")', str(error))
+        named = json.JSONDecoder().raw_decode(match.string, match.end())[0] if match else []
+        if set(named) <= set(schema.columns):
+            return False
+        schema.add_columns(named)
+        schema.save(self.spark, self.checkpoint)
+        return True
+
+
+class SplitFiles(LandingFolder):
+    """A landing folder with files of any size. The checkpoint holds a table with each file's header line."""
+
+    def _header_lines(self, after: str | None) -> DataFrame:
+        return storage.materialize(
+            self._scan(after, whole_files=False)
+            .where((F.col("_metadata.file_block_start") == 0) & F.col("content").rlike(r"\S"))
+            .withColumn("line_number", F.monotonically_increasing_id())
+            .groupBy(F.col("_metadata.file_path").alias("file"), "landed_at")
+            .agg(F.min_by("content", "line_number").alias("content"))
+        )
+
+    def _stored_headers(self) -> DataFrame:
+        stored = self.spark.read.schema("file string, content string").parquet(f"{self.checkpoint}/headers")
+        return stored.dropDuplicates(["file"])
+
+    def _store(self, schema: LandingSchema, headers: DataFrame) -> None:
+        """Store the schema first, so that a crash in between leaves no header with a column that it lacks."""
+        schema.save(self.spark, self.checkpoint)
+        headers.select("file", "content").write.mode("append").parquet(f"{self.checkpoint}/headers")
+
+    def infer_schema(self) -> LandingSchema:
+        schema = LandingSchema.load(self.spark, self.checkpoint)
+        headers = self._header_lines(schema.headers.last_landed)
+        schema.add_files(headers)
+        self._store(schema, headers)
+        return schema
+
+    def records(self, columns: Sequence[str], max_files_per_trigger: int | None = None) -> DataFrame:
+        headers = self._stored_headers()
+        layouts = headers.select("file", _positions(csv_text.header_names(F.col("content")), columns).alias("known"))
+        if headers.count() <= _MAX_BROADCAST_HEADERS:
+            layouts = F.broadcast(layouts)
+        reader = file_stream(self.spark, max_files_per_trigger, _SMALL_FILES).schema("line string")
+        lines = reader.options(recursiveFileLookup=True, **_UNSPLIT_LINES).csv(self.path)
+        located = lines.select("line", F.col("_metadata.file_path").alias("file")).join(layouts, "file", "left")
+        positions = F.coalesce("known", F.raise_error(F.concat(F.lit(_UNKNOWN_FILE), "file")))
+        return _bind_fields(located.withColumn("positions", positions), columns)
+
+    def catch_up(self, schema: LandingSchema, error: Exception) -> bool:
+        if _UNKNOWN_FILE not in str(error):
+            return False
+        missed = self._header_lines(after=None).join(self._stored_headers(), "file", "left_anti")
+        named = LandingSchema()
+        if not named.add_files(missed):
+            return False
+        schema.add_columns(named.columns)
+        self._store(schema, missed)
+        return True
 
 
 def stamp_ingest_time(df: DataFrame) -> DataFrame:

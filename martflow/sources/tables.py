@@ -164,12 +164,7 @@ def drain_available(
 
 
 def append_sink(
-    spark: SparkSession,
-    stream: DataFrame,
-    table: str,
-    checkpoint: str,
-    settings: Mapping[str, object] | None = None,
-    max_batches: int | None = None,
+    spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, max_batches: int | None = None
 ) -> None:
     """Append a stream's new rows to a table exactly once, creating or widening the table first.
 
@@ -180,6 +175,6 @@ def append_sink(
     if not resumes:
         spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_CHECKPOINT_PROPERTY}' = {_literal(checkpoint)})")
     try:
-        drain_available(stream, checkpoint, lambda writer: writer.toTable(table, "parquet"), settings, max_batches)
+        drain_available(stream, checkpoint, lambda writer: writer.toTable(table, "parquet"), max_batches=max_batches)
     finally:
         spark.catalog.refreshTable(table)

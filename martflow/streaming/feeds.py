@@ -1,4 +1,4 @@
-"""What the streaming jobs share: their inputs, their state store, and telling new keys from known ones."""
+"""What the streaming jobs share: their inputs, their state, and telling new keys from known ones."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martflow.config import SilverEntity
 from martflow.sources.landing import with_landed_on
+from martflow.sources.merge import store_batch
 from martflow.sources.tables import drain_available, scan_table, stream_table
 
 IS_NEW = "_is_new"
@@ -76,6 +77,12 @@ def track_keys(stream: DataFrame, keys: Sequence[Column | str], *aggregates: Col
     return stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(*aggregates, is_new.alias(IS_NEW))
 
 
+def log_batch(spark: SparkSession, rows: DataFrame, table: str, batch: int) -> DataFrame:
+    """Store a batch's rows in `<table>_log`, and return all logged rows with their batch numbers."""
+    store_batch(rows, f"{table}_log", batch)
+    return scan_table(spark, f"{table}_log")
+
+
 def for_each_batch(
     stream: DataFrame,
     checkpoint: str,

@@ -2,81 +2,66 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.money import number
-from martflow.functions.times import utc_date, utc_midnight
-from martflow.operators.joins import hot_keys, salted_join
+from martflow.functions.times import utc_date
+from martflow.operators.joins import skew_join
 from martflow.sources import storage
 from martflow.sources.merge import BATCH, store_batch
-from martflow.sources.tables import append_sink, scan_table
-from martflow.streaming.feeds import Feed, for_each_batch, state_partitions, state_settings
+from martflow.sources.tables import scan_table
+from martflow.streaming.feeds import Feed, for_each_batch, log_batch, state_partitions, state_settings
 
 _ALERT = ["order_id", "first_landed_on", "due_on"]
 
 
-def _pinned_salting(items: Feed, checkpoint: str, partitions: int) -> dict:
-    """The orders with very many items, and over how many salts to spread them, as found by the first run.
-
-    The join's state is laid out by these, so they are stored with the checkpoint and never change.
-    """
-    folder = f"{checkpoint}/salting"
-    stored = storage.read_latest(items.spark, folder)
-    if stored is None:
-        stored = json.dumps({"hot": hot_keys(items.snapshot(), "order_id"), "salts": partitions})
-        storage.write_next(items.spark, folder, stored)
-    return json.loads(stored)
+def _pairs(orders: DataFrame, items: DataFrame, wait_days: int) -> DataFrame:
+    heads = orders.select("order_id", "customer_id", "order_date", F.col("landed_on").alias("order_landed_on"))
+    lines = items.select("order_id", "order_item_id", "product_id", "price", "landed_on")
+    return (
+        skew_join(lines, heads, "order_id")
+        .where(F.abs(F.datediff("landed_on", "order_landed_on")) <= wait_days)
+        .select(
+            "order_id",
+            "order_item_id",
+            "customer_id",
+            "product_id",
+            "order_date",
+            "price",
+            F.greatest("landed_on", "order_landed_on").alias("completed_on"),
+        )
+    )
 
 
-def pair_order_lines(
-    orders: Feed, items: Feed, table: str, checkpoint: str, wait_days: int = 30, partitions: int | None = None
-) -> None:
+def pair_order_lines(orders: Feed, items: Feed, table: str, checkpoint: str, wait_days: int = 30) -> None:
     """Append a line for each order row and item row of one order that land at most `wait_days` apart.
 
-    Either may come first. Watermarks on the landing day expire a row once no partner can come any more, and
-    allow for a day's rows being split over several runs.
+    Either may come first. Rows wait in `<table>_log` and not in the state of a stream-to-stream join, which
+    is several times slower on a backlog and cannot split an order that turns out to be huge. A batch is
+    joined only with the logged days that it can reach.
     """
-    partitions = state_partitions([orders, items], partitions)
-    heads = orders.stream().select(
-        "order_id",
-        "customer_id",
-        utc_date(F.col("order_purchase_timestamp")).alias("order_date"),
-        F.col("landed_on").alias("order_landed_on"),
-        utc_midnight(F.col("landed_on")).alias("order_time"),
-    )
+    order_date = utc_date(F.col("order_purchase_timestamp")).alias("order_date")
+    heads = orders.stream().select("order_id", "customer_id", order_date, "landed_on", F.lit(True).alias("is_order"))
     lines = items.stream().select(
         "order_id",
         "order_item_id",
         "product_id",
         number(F.col("price")).alias("price"),
-        F.col("landed_on").alias("item_landed_on"),
-        utc_midnight(F.col("landed_on")).alias("item_time"),
-    )
-    # The time range only tells Spark what to expire. It has a day to spare for clock changes in the session's zone.
-    reach = F.expr(f"INTERVAL {wait_days + 1} DAYS")
-    in_time = F.col("item_time").between(F.col("order_time") - reach, F.col("order_time") + reach) & (
-        F.abs(F.datediff("item_landed_on", "order_landed_on")) <= wait_days
+        "landed_on",
+        F.lit(False).alias("is_order"),
     )
-    pairs = salted_join(
-        lines.withWatermark("item_time", "1 day"),
-        heads.withWatermark("order_time", "1 day"),
-        "order_id",
-        condition=in_time,
-        **_pinned_salting(items, checkpoint, partitions),
-    )
-    completed = pairs.select(
-        "order_id",
-        "order_item_id",
-        "customer_id",
-        "product_id",
-        "order_date",
-        "price",
-        F.greatest("order_landed_on", "item_landed_on").alias("completed_on"),
-    )
-    append_sink(orders.spark, completed, table, checkpoint, state_settings(partitions))
+
+    def pair(rows: DataFrame, batch: int) -> None:
+        log = log_batch(orders.spark, rows, table, batch)
+        is_new, is_order = F.col(BATCH) == batch, F.col("is_order")
+        first_day = log.where(is_new).agg(F.date_sub(F.min("landed_on"), wait_days)).first()[0]
+        log = log.where(F.col("landed_on") >= F.lit(first_day).cast("date"))
+        of_new_items = _pairs(log.where(is_order), log.where(~is_order & is_new), wait_days)
+        of_waiting_items = _pairs(log.where(is_order & is_new), log.where(~is_order & ~is_new), wait_days)
+        store_batch(of_new_items.union(of_waiting_items), table, batch)
+
+    for_each_batch(heads.unionByName(lines, allowMissingColumns=True), checkpoint, pair)
 
 
 def _rows_of_batch(spark: SparkSession, table: str, batch: int) -> DataFrame:

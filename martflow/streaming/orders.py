@@ -11,10 +11,17 @@ from martflow.functions.loyalty import LOYAL_FROM, REPEAT_FROM, customer_segment
 from martflow.operators.joins import hot_keys, salted_join, skew_join
 from martflow.operators.sessions import with_session_start
 from martflow.plans.lines import dated_orders, with_purchase_date
-from martflow.sources.merge import BATCH, merge_into, store_batch
+from martflow.sources.merge import BATCH, merge_into
 from martflow.sources.storage import materialize
-from martflow.sources.tables import scan_table
-from martflow.streaming.feeds import IS_NEW, Feed, for_each_batch, state_partitions, state_settings, track_keys
+from martflow.streaming.feeds import (
+    IS_NEW,
+    Feed,
+    for_each_batch,
+    log_batch,
+    state_partitions,
+    state_settings,
+    track_keys,
+)
 
 BUYER = "customer_unique_id"
 
@@ -26,7 +33,7 @@ def hourly_orders(orders: Feed, table: str, checkpoint: str, max_late_days: int
     and not by a watermark, which one wrong date in the future would push past valid rows. Each batch logs
     its orders in `<table>_log`, and only the days that it touches are counted again.
     """
-    log_table, hour = f"{table}_log", ["order_date", "order_hour", "sales_channel"]
+    hour = ["order_date", "order_hour", "sales_channel"]
     timely = (
         dated_orders(orders.stream())
         .where(F.datediff("landed_on", "order_date") <= max_late_days)
@@ -34,8 +41,7 @@ def hourly_orders(orders: Feed, table: str, checkpoint: str, max_late_days: int
     )
 
     def recount(rows: DataFrame, batch: int) -> None:
-        store_batch(rows.groupBy(*hour, "order_id").count(), log_table, batch)
-        log = scan_table(orders.spark, log_table)
+        log = log_batch(orders.spark, rows.groupBy(*hour, "order_id").count(), table, batch)
         earliest = log.where(F.col(BATCH) == batch).agg(F.min("order_date")).first()[0]
         counts = (
             log.where(F.col("order_date") >= F.lit(earliest).cast("date"))
@@ -53,12 +59,10 @@ def order_sessions(orders: Feed, table: str, checkpoint: str, gap: timedelta = t
     A late order always counts and may join two sessions, so no session is ever final. Each batch logs its
     orders in `<table>_log`, and the accounts that it touches have their sessions replaced.
     """
-    log_table = f"{table}_log"
     placed = dated_orders(orders.stream()).select("customer_id", "order_id", "purchased_at")
 
     def regroup(rows: DataFrame, batch: int) -> None:
-        store_batch(rows.distinct(), log_table, batch)
-        log = scan_table(orders.spark, log_table)
+        log = log_batch(orders.spark, rows.distinct(), table, batch)
         accounts = log.where(F.col(BATCH) == batch).select("customer_id").distinct()
         events = skew_join(log.drop(BATCH), accounts, "customer_id", "left_semi")
         sessions = (

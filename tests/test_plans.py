@@ -39,10 +39,12 @@ def test_sales_mart_filters_and_prunes_at_the_scan(spark, odd_data, plan_of):
     assert not re.search("ReadSchema: .*(order_note|coupon_code)", plan)
 
 
-def test_sales_mart_shuffles_each_input_once_by_order(spark, odd_data, plan_of):
+def test_sales_mart_shuffles_the_items_once_and_reduces_both_sides_first(spark, odd_data, plan_of):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         plan = plan_of(marts.sales_summary(*read_silver(spark, odd_data, "orders", "order_items")))
-    assert len(re.findall(r"Exchange hashpartitioning\(order_id", plan)) == 2
+    items_side, orders_side, _ = plan.partition("SortMergeJoin")[2].split("FileScan")
+    assert items_side.count("Exchange") == 1
+    assert all("partial_count" in side.rpartition("Exchange")[2] for side in (items_side, orders_side))
 
 
 def test_a_join_between_two_aggregations_on_a_hot_key_is_split(spark, plan_of):
