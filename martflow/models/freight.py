@@ -53,6 +53,7 @@ def freight_estimates(
         .groupBy("state")
         .agg(median(freight / base).alias("surcharge"))
     )
-    wanted = skew_join(skew_join(described.where(~is_known), by_weight, "weight_band", "left"), by_state, "state", "left")
+    wanted = skew_join(described.where(~is_known), by_weight, "weight_band", "left")
+    wanted = skew_join(wanted, by_state, "state", "left")
     estimate = F.coalesce(base, F.lit(overall)) * F.coalesce("surcharge", F.lit(1.0))
     return wanted.select(*lines.columns, F.greatest(estimate, F.lit(0.0)).alias("freight_estimate"))

@@ -31,12 +31,12 @@ class Baskets:
 
     def __init__(self, members: DataFrame, wide_above: int = 1000):
         self.members = materialize(members)
-        self.sizes = self.members.groupBy("order_id").agg(F.count("*").alias("size"))
+        self._sizes = self.members.groupBy("order_id").agg(F.count("*").alias("size"))
         self._is_wide = F.col("size") > wide_above
 
     @cached_property
     def _census(self):
-        return self.sizes.agg(F.count("*").alias("baskets"), F.count_if(self._is_wide).alias("wide")).first()
+        return self._sizes.agg(F.count("*").alias("baskets"), F.count_if(self._is_wide).alias("wide")).first()
 
     @property
     def count(self) -> int:
@@ -47,14 +47,21 @@ class Baskets:
         """The number of `baskets` that hold each product."""
         return self.members.groupBy("product_id").agg(F.count("*").alias("baskets"))
 
-    def _members(self, how: str) -> DataFrame:
-        return skew_join(self.members, self.sizes.where(self._is_wide).select("order_id"), "order_id", how)
+    @cached_property
+    def _wide_orders(self) -> DataFrame:
+        return materialize(self._sizes.where(self._is_wide).select("order_id"))
+
+    @cached_property
+    def _wide_members(self) -> DataFrame:
+        return materialize(skew_join(self.members, self._wide_orders, "order_id", "left_semi"))
 
     def _narrow_pairs(self) -> DataFrame:
         """In how many ordinary baskets two products lie `together`, in both directions."""
-        narrow = self._members("left_anti") if self._census.wide else self.members
+        narrow = self.members
+        if self._census.wide:
+            narrow = skew_join(narrow, self._wide_orders, "order_id", "left_anti")
         product, partner = F.col("product_id"), F.col("partner_id")
-        directions = F.array(F.struct(product, partner), F.struct(partner.alias("product_id"), product.alias("partner_id")))
+        backwards = F.struct(partner.alias("product_id"), product.alias("partner_id"))
         return (
             narrow.groupBy("order_id")
             .agg(F.collect_list(product).alias("products"))
@@ -63,19 +70,23 @@ class Baskets:
             .where(product < partner)
             .groupBy(product, partner)
             .agg(F.count("*").alias("together"))
-            .select(F.inline(directions), "together")
+            .select(F.inline(F.array(F.struct(product, partner), backwards)), "together")
         )
 
+    @cached_property
+    def _stored_pairs(self) -> DataFrame:
+        return materialize(self._narrow_pairs())
+
     @cached_property
     def _profiles(self) -> DataFrame:
         """For each product of a wide basket, a 128-bit fingerprint of the set of wide baskets that hold it."""
         halves = (F.bit_xor(F.xxhash64(F.lit(half), "order_id")).alias(half) for half in ("high", "low"))
-        return materialize(self._members("left_semi").groupBy("product_id").agg(F.struct(*halves).alias("profile")))
+        return materialize(self._wide_members.groupBy("product_id").agg(F.struct(*halves).alias("profile")))
 
     @cached_property
     def _overlaps(self) -> DataFrame:
         """The number of wide baskets `shared` by two profiles, or by a profile with itself."""
-        held = skew_join(self._members("left_semi"), self._profiles, "product_id")
+        held = skew_join(self._wide_members, self._profiles, "product_id")
         held = materialize(held.select("order_id", "profile").distinct())
         spread = held.repartition(shuffle_partitions(held.sparkSession), "profile")
         met = skew_join(spread, held.withColumnsRenamed(_AS_PARTNER), "order_id")
@@ -112,7 +123,7 @@ class Baskets:
 
     def partner_counts(self) -> DataFrame:
         """The number of distinct `partners` of each product that has any."""
-        found = self._narrow_pairs().withColumn("partners", F.lit(1))
+        found = self._stored_pairs.withColumn("partners", F.lit(1))
         if self._census.wide:
             sizes = self._profiles.groupBy("profile").count().withColumnsRenamed(_AS_PARTNER)
             reach = skew_join(self._overlaps, sizes, "partner_profile").groupBy("profile")
@@ -120,3 +131,17 @@ class Baskets:
             only_narrow = self._with_shared(found).where(F.col("shared") == 0)
             found = only_narrow.select("product_id", "partners").union(others.select("product_id", "partners"))
         return found.groupBy("product_id").agg(F.sum("partners").alias("partners"))
+
+    def partner_sums(self, values: DataFrame) -> DataFrame:
+        """Given a `value` per product, the `partner_sum` of each: its partners' values, once per shared basket.
+
+        A wide basket gives each of its products the basket's total, less the product's own value.
+        """
+        value = F.col("value")
+        offered = skew_join(self._stored_pairs, values.withColumnsRenamed(_AS_PARTNER), "partner_id")
+        parts = offered.select("product_id", (F.col("together") * value).alias("part"))
+        if self._census.wide:
+            held = skew_join(self._wide_members, values, "product_id")
+            totals = held.groupBy("order_id").agg(F.sum(value).alias("total"))
+            parts = parts.union(skew_join(held, totals, "order_id").select("product_id", F.col("total") - value))
+        return parts.groupBy("product_id").agg(F.sum("part").alias("partner_sum"))

@@ -1,8 +1,5 @@
 """PageRank over products, where the weight between two is the number of baskets that hold both.
 
-The weights are never listed. What flows into a product is the sum over its baskets of the basket's total,
-less the product's own part, so a step is linear in the basket rows however large a basket is.
-
 The graph is undirected, which makes the equations for score / weight symmetric and positive definite. They
 are solved by conjugate gradients, in about a dozen steps where power iteration needs forty or more.
 """
@@ -13,21 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.operators.baskets import Baskets
-from martflow.operators.joins import skew_join
 from martflow.sources.storage import materialize
 
 _MAX_STEPS = 200
 
 
-def _with_response(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+def _with_response(nodes: DataFrame, baskets: Baskets, damping: float) -> DataFrame:
     """Add `response`, the change in each product's equation when the solution moves along `direction`."""
     direction = F.col("direction")
-    pushed = skew_join(links, nodes.select("product_id", direction), "product_id")
-    baskets = pushed.groupBy("order_id").agg(F.sum(direction).alias("basket_total"))
-    inflow = skew_join(links, baskets, "order_id").groupBy("product_id").agg(F.sum("basket_total").alias("inflow"))
-    from_partners = F.col("inflow") - F.col("baskets") * direction
-    response = F.col("weight") * direction - damping * from_partners
-    return nodes.join(inflow, "product_id").withColumn("response", response).drop("inflow")
+    inflow = baskets.partner_sums(nodes.select("product_id", direction.alias("value")))
+    response = F.col("weight") * direction - damping * F.col("partner_sum")
+    return nodes.join(inflow, "product_id").withColumn("response", response).drop("partner_sum")
 
 
 def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
@@ -36,11 +29,8 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
     The bound is relative and proven: a score is off by no larger a share than the worst residual is of the
     teleport term.
     """
-    sized = materialize(skew_join(baskets.members, baskets.sizes.where(F.col("size") > 1), "order_id"))
-    links = sized.select("order_id", "product_id")
-    nodes = materialize(
-        sized.groupBy("product_id").agg(F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("baskets"))
-    )
+    ones = baskets.product_counts().select("product_id", F.lit(1.0).alias("value"))
+    nodes = materialize(baskets.partner_sums(ones).withColumnRenamed("partner_sum", "weight"))
     weight, solution, residual, direction = map(F.col, ("weight", "solution", "residual", "direction"))
     count, total_weight = nodes.agg(F.count("*"), F.sum(weight)).first()
     if not count:
@@ -62,7 +52,7 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
             return nodes.select("product_id", (solution * weight).alias("score"))
         momentum = error / previous_error if previous_error else 0.0
         turned = nodes.withColumn("direction", residual / weight + momentum * direction)
-        nodes = materialize(_with_response(turned, links, damping))
+        nodes = materialize(_with_response(turned, baskets, damping))
         length = error / nodes.agg(F.sum(direction * F.col("response"))).first()[0]
         nodes = nodes.withColumns(
             {"solution": solution + length * direction, "residual": residual - length * F.col("response")}

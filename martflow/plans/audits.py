@@ -17,7 +17,7 @@ from martflow.functions.times import month_label, utc_date
 from martflow.operators.joins import skew_join
 from martflow.operators.ranking import with_running_totals
 from martflow.operators.rules import FAILURES, Rule, passes_all, with_failures
-from martflow.plans.lines import order_lines, valid_orders, with_purchase_date
+from martflow.plans.lines import item_lines, valid_orders, with_purchase_date
 from martflow.sources.storage import materialize
 
 # The columns that should identify a row of each entity.
@@ -126,7 +126,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def landing_file_audit(files: DataFrame, required: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Ragged records, missing columns and repeated deliveries among files (`file_id`, `entity`, `landed_on`, `content`).
+    """Ragged records, missing columns and repeats among files (`file_id`, `entity`, `landed_on`, `content`).
 
     Files are compared by SHA-256, so their content is read once and never shuffled. Of equal files with
     records, the one that landed first is the original, and the others name it in `duplicate_of`.
@@ -150,14 +150,15 @@ def landing_file_audit(files: DataFrame, required: Mapping[str, Sequence[str]])
         "missing_columns": F.array_join(F.array_except(wanted, "names"), ","),
     }
     report = ["file_id", "entity", "header_fields", *findings]
-    audited = materialize(parsed.withColumns(findings).select(*report, "landed_on", F.sha2(content, 256).alias("digest")))
+    digest = F.sha2(content, 256).alias("digest")
+    audited = materialize(parsed.withColumns(findings).select(*report, "landed_on", digest))
     originals = (
         audited.where(F.col("records") > 0)
         .groupBy("entity", "digest")
         .agg(F.min(F.struct("landed_on", "file_id"))["file_id"].alias("original"))
     )
-    duplicate_of = F.nullif(F.col("original"), F.col("file_id"))
-    return skew_join(audited, originals, ["entity", "digest"], "left").select(*report, duplicate_of.alias("duplicate_of"))
+    duplicate_of = F.nullif(F.col("original"), F.col("file_id")).alias("duplicate_of")
+    return skew_join(audited, originals, ["entity", "digest"], "left").select(*report, duplicate_of)
 
 
 def _repeated_keys(entity: str, raw: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -243,7 +244,7 @@ def mart_reconciliation(orders: DataFrame, items: DataFrame, products: DataFrame
         weighted = F.when(F.col("mart") == mart, F.col("revenue") * weight)
         return round_money(F.coalesce(F.sum(weighted), F.lit(0)))
 
-    lines = order_lines(with_purchase_date(orders), items, by_order=["month", "customer_id"], by_item=["product_id"])
+    lines = item_lines(with_purchase_date(orders), items, ["month", "customer_id"])
     sales = (
         lines.select("month", "revenue", F.inline(F.array(*(F.struct(*lookup(mart)) for mart in marts))))
         .groupBy("month", "mart", "key")
@@ -258,7 +259,8 @@ def mart_reconciliation(orders: DataFrame, items: DataFrame, products: DataFrame
             revenue(mart, (listings == 0).cast("int")).alias(f"lost_to_{mart}s"),
             revenue(mart, F.greatest(listings - 1, F.lit(0))).alias(f"added_by_{mart}s"),
         ]
-    return sales.join(listed, ["mart", "key"], "left").groupBy(month_label(F.col("month")).alias("order_month")).agg(*figures)
+    order_month = month_label(F.col("month")).alias("order_month")
+    return sales.join(listed, ["mart", "key"], "left").groupBy(order_month).agg(*figures)
 
 
 def _median_prices(items: DataFrame, min_rows: int) -> DataFrame:

@@ -62,6 +62,27 @@ def _times_copies(lines: DataFrame) -> DataFrame:
     return lines.withColumns({name: F.col(name) * F.col("copies") for name in MEASURES}).drop("copies")
 
 
+def _item_measures() -> dict[str, Column]:
+    price, freight = exact(F.col("price")), exact(F.col("freight_value"))
+    return {
+        "units": F.col("order_item_id").isNotNull().cast("long"),
+        "priced_units": price.isNotNull().cast("long"),
+        "revenue": price,
+        "freight": freight,
+        "gross": gross_value(price, freight),
+    }
+
+
+def item_lines(orders: DataFrame, items: DataFrame, by_order: Sequence[str] = ()) -> DataFrame:
+    """The `MEASURES` of each item, with its `product_id` and the `by_order` columns of its order.
+
+    This is for plain sums, and shuffles the items once. `order_lines` by product shuffles them twice, which pays
+    off only if orders are to be counted.
+    """
+    sold = items.select("order_id", "product_id", *(value.alias(name) for name, value in _item_measures().items()))
+    return _times_copies(skew_join(sold, _with_copies(orders, ["order_id", *by_order]), "order_id"))
+
+
 def order_lines(
     orders: DataFrame, items: DataFrame, by_order: Sequence[str] = (), by_item: Sequence[str] = ()
 ) -> DataFrame:
@@ -69,13 +90,8 @@ def order_lines(
 
     Orders without items, and items without an order, give no lines.
     """
-    price, freight = exact(F.col("price")), exact(F.col("freight_value"))
     sold = items.groupBy("order_id", *by_item).agg(
-        F.count("order_item_id").alias("units"),
-        F.count(price).alias("priced_units"),
-        F.sum(price).alias("revenue"),
-        F.sum(freight).alias("freight"),
-        F.sum(gross_value(price, freight)).alias("gross"),
+        *(F.sum(value).alias(name) for name, value in _item_measures().items())
     )
     heads = _with_copies(orders, ["order_id", *by_order])
     if _CALENDAR_KEYS.issuperset([*by_order, *by_item]):

@@ -18,6 +18,9 @@ from martflow.sources.tables import create_namespace, merge_sink_schema, namespa
 BATCH = "_batch"
 _INCOMING = "_incoming"
 
+# Each task writes a file into every partition that it holds rows of. Beyond this many, they are regrouped first.
+_FEW_PARTITIONS = 8
+
 Combine = Callable[[DataFrame, list[str]], DataFrame]
 
 
@@ -87,4 +90,5 @@ def merge_into(
         seen = F.max(F.when(~F.col(_INCOMING), F.col(once_per))).over(same_key)
         repeated = F.col(_INCOMING) & F.coalesce(F.col(once_per) <= seen, F.lit(False))
         rows = rows.withColumn("_repeated", repeated).where(~F.col("_repeated")).drop("_repeated")
-    _replace_partitions(combine(rows, [*keys, BATCH]).drop(_INCOMING).hint("rebalance", BATCH), table)
+    merged = combine(rows, [*keys, BATCH]).drop(_INCOMING)
+    _replace_partitions(merged if len(touched) <= _FEW_PARTITIONS else merged.hint("rebalance", BATCH), table)

@@ -121,13 +121,14 @@ def customer_loyalty(
 
     def add(updates: DataFrame, batch: int) -> None:
         new_orders = F.count_if(IS_NEW)
+        milestones = F.least(new_orders, F.lit(LOYAL_FROM)).cast("int")
         daily = (
             materialize(updates, orders.spark)
             .groupBy(BUYER, "arrived_on")
             .agg(
                 new_orders.alias("total_orders"),
                 F.max("last_order_date").alias("last_order_date"),
-                F.array_repeat("arrived_on", F.least(new_orders, F.lit(LOYAL_FROM)).cast("int")).alias("first_arrivals"),
+                F.array_repeat("arrived_on", milestones).alias("first_arrivals"),
                 F.lit(batch).cast("long").alias("last_batch"),
             )
         )

@@ -32,7 +32,8 @@ def check_pagerank(result: pa.Table, connection: DuckDBPyConnection) -> str:
         SELECT a.product_id, b.product_id AS partner_id, count(*) AS weight
         FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY ALL
     """
-    _assert_exact_part(result, _table(connection, f"SELECT product_id, count(*) AS partners FROM ({pairs}) GROUP BY ALL"))
+    partners = f"SELECT product_id, count(*) AS partners FROM ({pairs}) GROUP BY ALL"
+    _assert_exact_part(result, _table(connection, partners))
     if not result.num_rows:
         return "no products"
     edges, scores = _frame(connection, pairs), result.to_pandas().set_index("product_id").score

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
 from pathlib import Path
 
 import pytest
@@ -62,8 +61,8 @@ def test_a_late_export_splits_an_address_version(spark, workspace, odd_data):
 def test_repeated_sales_runs_still_equal_a_full_rebuild(spark, workspace, odd_data):
     tables = SalesTables(*map(workspace.table, ("orders", "items", "mart")))
     orders, items = read_silver(spark, odd_data, "orders", "order_items")
-    early_items = items.landed_on < date(2024, 6, 1)
-    runs = [(orders.limit(0), items.where(early_items)), (orders, items.limit(0)), (orders.limit(0), items.where(~early_items))]
+    early_items, late_items = deliveries(items, "2024-06-01")
+    runs = [(orders.limit(0), early_items), (orders, items.limit(0)), (orders.limit(0), late_items)]
     for run in (0, 1, 1, 2, 2):
         refresh_sales(*runs[run], tables, run)
     assert_stored_as_stated(spark, tables.mart, "incremental_sales_refresh", odd_data, without=("last_changed_run",))

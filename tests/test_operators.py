@@ -88,6 +88,12 @@ def test_basket_partners_are_exact_wherever_wide_baskets_begin(spark, wide_above
     assert rows_of(baskets.top_partners(3)) == in_order(best)
     assert rows_of(baskets.partner_counts()) == in_order(places.items())
 
+    sums = Counter()
+    for (product, partner), count in together.items():
+        sums[product] += count * int(partner[1:])
+    numbers = baskets.product_counts().select("product_id", F.substring("product_id", 2, 2).cast("int").alias("value"))
+    assert rows_of(baskets.partner_sums(numbers)) == in_order(sums.items())
+
 
 def test_only_a_pause_longer_than_the_gap_ends_a_session(spark):
     noon = datetime(2024, 1, 1, 12, 10)

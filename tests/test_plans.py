@@ -15,7 +15,8 @@ from martflow.queries.archive import read_silver
 from martflow.queries.catalogue import all_queries
 from martflow.session import session_settings, session_with
 
-REPORTS = {name: query for name, query in all_queries().items() if query.__module__ in (reports.__name__, quality.__name__)}
+REPORT_MODULES = (reports.__name__, quality.__name__)
+REPORTS = {name: query for name, query in all_queries().items() if query.__module__ in REPORT_MODULES}
 
 
 @pytest.fixture
