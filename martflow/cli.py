@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from martflow.config import ConfigError, load_config
 from martflow.layers.bronze import run_bronze
 from martflow.layers.gold import drop_marts, run_gold
-from martflow.layers.refresh import ingest_and_validate, refresh_pipeline
+from martflow.layers.refresh import ingest_and_validate, reattach_tables, refresh_pipeline
 from martflow.layers.silver import rebuild_silver, run_silver
 from martflow.queries.catalogue import all_queries
 from martflow.session import build_session
@@ -44,7 +44,9 @@ def _run_job(options: argparse.Namespace) -> None:
     config = load_config(*options.config, **dict(options.set))
     if options.only:
         config = config.only(*options.only)
-    JOBS[options.command](build_session(dict(options.conf)), config)
+    spark = build_session(dict(options.conf))
+    reattach_tables(spark, config)
+    JOBS[options.command](spark, config)
 
 
 def _run_query(options: argparse.Namespace) -> None:

@@ -24,7 +24,7 @@ MEASURES = ("units", "priced_units", "revenue", "freight", "gross")
 BUYER_AND_PLACE = ("customer_unique_id", "customer_city", "customer_state")
 
 # Keys with a bounded number of values, so that no order can have many rows after grouping by them.
-_CALENDAR_KEYS = {"order_date", "month", "landed_on", "item_landed_on"}
+_BOUNDED_KEYS = {"order_date", "month", "landed_on", "item_landed_on"}
 
 
 def valid_orders(orders: DataFrame, excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
@@ -94,7 +94,7 @@ def order_lines(
         *(F.sum(value).alias(name) for name, value in _item_measures().items())
     )
     heads = _with_copies(orders, ["order_id", *by_order])
-    if _CALENDAR_KEYS.issuperset([*by_order, *by_item]):
+    if _BOUNDED_KEYS.issuperset([*by_order, *by_item]):
         return _times_copies(sold.join(heads, "order_id"))
     return _times_copies(skew_join(sold, heads, "order_id"))
 

@@ -1,11 +1,11 @@
-"""Sales over time and by region."""
+"""Sales over time, by channel and by region."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.functions.money import cents, gross_value, number, round_money, safe_ratio
+from martflow.functions.money import cents, gross_value, number, round_money, safe_ratio, share
 from martflow.functions.times import calendar_parts, month_label, month_start
 from martflow.operators.joins import skew_join
 from martflow.operators.versions import latest_rows
@@ -19,6 +19,28 @@ def monthly_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     return monthly.select(*calendar_parts(F.col("month")), *monthly.columns[1:])
 
 
+def channel_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Monthly orders and revenue per sales channel, and how much of that came with a coupon.
+
+    Both columns joined the exports later, so earlier months have a null channel and no coupons.
+    """
+    flagged = items.withColumn("has_coupon", F.col("coupon_code").isNotNull())
+    lines = order_lines(dated_orders(orders), flagged, by_order=["month", "sales_channel"], by_item=["has_coupon"])
+    revenue, has_coupon = F.col("revenue"), F.col("has_coupon")
+    per_order = lines.groupBy("month", "sales_channel", "order_id").agg(
+        F.sum(revenue).alias("revenue"),
+        F.sum(F.when(has_coupon, revenue).otherwise(0)).alias("coupon_revenue"),
+        F.max(has_coupon).alias("has_coupon"),
+    )
+    return per_order.groupBy(month_label(F.col("month")).alias("order_month"), "sales_channel").agg(
+        F.count("*").alias("total_orders"),
+        round_money(F.sum(revenue)).alias("total_revenue"),
+        safe_ratio(cents(F.sum(revenue)), F.count("*")).alias("avg_order_value"),
+        F.count_if(has_coupon).alias("coupon_orders"),
+        share(F.sum("coupon_revenue"), F.sum(revenue)).alias("coupon_revenue_share"),
+    )
+
+
 def latest_orders(raw_orders: DataFrame) -> DataFrame:
     """The latest export of each order. Validate afterwards, so that a later cancellation removes the order."""
     return latest_rows(raw_orders.where(F.col("order_id").isNotNull()), ["order_id"])

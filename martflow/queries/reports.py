@@ -30,6 +30,11 @@ def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_sales(*read_silver(spark, data_dir, *SALES))
 
 
+def channel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, revenue and coupon use per month and sales channel."""
+    return sales.channel_sales(*read_silver(spark, data_dir, *SALES))
+
+
 def deduplicated_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales with each order and line counted once, in its latest version."""
     raw, silver = read_bronze(spark, data_dir, *SALES), retail_config().silver

@@ -28,7 +28,7 @@ good_products AS (SELECT * FROM raw_products WHERE product_id IS NOT NULL),
 good_customers AS (SELECT * FROM raw_customers WHERE customer_id IS NOT NULL AND customer_unique_id IS NOT NULL),
 lines AS (
     SELECT order_id, customer_id, order_purchase_timestamp, purchased_at, order_date, order_month,
-        order_item_id, product_id, amount, freight, amount + freight AS gross,
+        sales_channel, order_item_id, product_id, coupon_code, amount, freight, amount + freight AS gross,
         o.landed_on AS order_landed_on, i.landed_on AS item_landed_on,
         greatest(o.landed_on, i.landed_on) AS reportable_on
     FROM good_orders o JOIN good_items i USING (order_id)

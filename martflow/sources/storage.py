@@ -60,6 +60,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def holds_files(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder exists and has anything in it."""
+    system, location = _locate(spark, folder)
+    return system.exists(location) and system.listStatusIterator(location).hasNext()
+
+
 def last_numbered_file(spark: SparkSession, folder: str) -> int | None:
     """The highest number among files named 0, 1, 2 and so on, as checkpoints keep them; None without any."""
     system, location = _locate(spark, folder)

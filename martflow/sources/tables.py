@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from martflow.functions.names import quoted
 from martflow.session import session_settings, session_with
 from martflow.sources import storage
 
-_CHECKPOINT_PROPERTY = "martflow.checkpoint"
+_SINK_NOTES = "_martflow_sink"
 _POLL_SECONDS = 0.02
 
 
@@ -119,24 +120,60 @@ def has_progress(spark: SparkSession, checkpoint: str) -> bool:
     return storage.last_numbered_file(spark, f"{checkpoint}/offsets") is not None
 
 
-def _resumes_table(spark: SparkSession, table: str, checkpoint: str) -> bool:
-    """Whether the checkpoint continues the table (True) or both start afresh (False). Anything else fails.
+def _table_folder(spark: SparkSession, table: str) -> str:
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return [row.data_type for row in details if row.col_name == "Location"][-1]
+
+
+def _sink_note(spark: SparkSession, folder: str) -> dict:
+    """The `checkpoint` and `schema` with which a stream last wrote to a table's folder; empty if none did."""
+    return json.loads(storage.read_latest(spark, f"{folder}/{_SINK_NOTES}") or "{}")
+
+
+def _prepare_sink(spark: SparkSession, table: str, schema: StructType, checkpoint: str) -> None:
+    """Create or widen the table, unless the checkpoint neither continues it nor starts afresh with it.
 
     A file sink skips the batch numbers that it has seen, so a new checkpoint on a filled table would lose
     rows without any error, and an old checkpoint would never refill a new table.
     """
     exists = spark.catalog.tableExists(table)
+    note = _sink_note(spark, _table_folder(spark, table)) if exists else {}
     if not has_progress(spark, checkpoint):
         if exists and not scan_table(spark, table).isEmpty():
             raise TableConflict(f"{table} holds rows, but checkpoint {checkpoint} is new. Rebuild the table.")
-        return False
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()) if exists else {}
-    if properties.get(_CHECKPOINT_PROPERTY) != checkpoint:
+    elif note.get("checkpoint") != checkpoint:
         raise TableConflict(
             f"Checkpoint {checkpoint} has progress, but the catalog has no table {table} that was written from "
             "it. Use the catalog and checkpoint that belong together, or rebuild with a new checkpoint."
         )
-    return True
+    merge_sink_schema(spark, table, schema)
+    current = {"checkpoint": checkpoint, "schema": schema.jsonValue()}
+    if current != note:
+        storage.write_next(spark, f"{_table_folder(spark, table)}/{_SINK_NOTES}", json.dumps(current))
+
+
+def reattach_table(spark: SparkSession, table: str) -> None:
+    """Register a table that an earlier process stored, if this session has no metastore to remember it.
+
+    It becomes a managed table again, so that it can be replaced and dropped as before.
+    """
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory" or spark.catalog.tableExists(table):
+        return
+    namespace = namespace_of(table) or spark.catalog.currentDatabase()
+    create_namespace(spark, namespace)
+    home = spark.catalog.getDatabase(namespace).locationUri
+    folder = f"{home}/{table.rpartition('.')[2].lower()}"
+    if not storage.holds_files(spark, folder):
+        return
+    note = _sink_note(spark, folder)
+    schema = StructType.fromJson(note["schema"]) if note else spark.read.parquet(folder).schema
+    # Spark creates a managed table only in an empty folder, so it is created elsewhere and then pointed home.
+    spark.sql(f"ALTER SCHEMA {namespace} SET LOCATION {_literal(storage.scratch_folder(spark))}")
+    try:
+        merge_sink_schema(spark, table, schema)
+    finally:
+        spark.sql(f"ALTER SCHEMA {namespace} SET LOCATION {_literal(home)}")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
 
 
 def drain_available(
@@ -170,10 +207,7 @@ def append_sink(
 
     Readers see whole batches only: the files of an unfinished batch are not part of the table.
     """
-    resumes = _resumes_table(spark, table, checkpoint)
-    merge_sink_schema(spark, table, stream.schema)
-    if not resumes:
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_CHECKPOINT_PROPERTY}' = {_literal(checkpoint)})")
+    _prepare_sink(spark, table, stream.schema, checkpoint)
     try:
         drain_available(stream, checkpoint, lambda writer: writer.toTable(table, "parquet"), max_batches=max_batches)
     finally:

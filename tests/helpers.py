@@ -45,7 +45,7 @@ def as_text(df: DataFrame) -> list[str]:
     return [",".join(map(cell, row)) for row in df.collect()]
 
 
-def land(folder: str, content: str, modified: float | None = None) -> None:
+def land(folder: str | Path, content: str, modified: float | None = None) -> None:
     """Put a new file into a landing folder, optionally with an old modification time."""
     path = Path(folder) / f"{unique_name()}.csv"
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -83,10 +83,11 @@ def _orders_and_items(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
         time += timedelta(minutes=rng.choice([0, 30, 31, 2000, 4000, 4500]))
         account = "guest" if rng.random() < 1 / 3 else f"c{rng.randrange(130)}"
         landed = time.date() + timedelta(rng.choice([1] * 8 + [0, 7, 8, 45]))
-        for _ in range(rng.choice([1] * 9 + [2])):
+        for export in range(rng.choice([1] * 9 + [2])):
             placed = time.strftime(rng.choice(_TIME_FORMS))
             note, channel = rng.choice([None, "ring twice, please"]), rng.choice(["web", "app"])
-            orders.append((f"o{number}", account, rng.choice(_STATUSES), placed, note, channel, landed))
+            exported = landed + timedelta(export * rng.choice([0, 3, 20]))
+            orders.append((f"o{number}", account, rng.choice(_STATUSES), placed, note, channel, exported))
         for line in range(rng.randrange(5)):
             product = "wrap" if rng.random() < 1 / 3 else f"p{int(rng.random() ** 2 * 45)}"
             add_item(f"o{number}", line + 1, product, landed)

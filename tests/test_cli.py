@@ -1,11 +1,15 @@
-"""The command line, run inside the tests' session."""
+"""The command line. The files are made up."""
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from importlib import resources
+from pathlib import Path
 
 import pytest
 
+import martflow
 from martflow.cli import main
 from tests.helpers import land, rows_of
 
@@ -20,6 +24,27 @@ def test_daily_job_runs_from_a_configuration_file(workspace):
     assert rows_of(workspace.read("silver_products"), "product_id") == [("p1",)]
 
 
+def test_each_process_continues_the_tables_of_the_one_before(spark, tmp_path):
+    def run(job: str) -> None:
+        variables = [f"--set={name}={tmp_path / name}" for name in ("landing", "checkpoints")]
+        settings = [f"--conf=spark.sql.warehouse.dir={tmp_path}", "--conf=spark.master=local[4]"]
+        command = [sys.executable, "-m", "martflow", job, RETAIL, *variables, *settings]
+        subprocess.run(command, cwd=Path(martflow.__file__).parent.parent, check=True, timeout=300)
+
+    landing, tables = tmp_path / "landing", tmp_path / "retail.db"
+    for entity in ("products", "customers"):
+        (landing / entity).mkdir(parents=True)
+    orders = "order_id,customer_id,order_status,order_purchase_timestamp\no1,c1,shipped,2024-01-01"
+    land(landing / "orders", orders)
+    land(landing / "order_items", "order_id,order_item_id,product_id,price\no1,1,p1,5")
+    run("refresh")
+    land(landing / "order_items", "coupon,order_id,order_item_id,product_id,price\nX,o1,2,p1,7")
+    run("refresh")
+    assert rows_of(spark.read.parquet(str(tables / "gold_sales_summary")), "total_revenue") == [(12.0,)]
+    run("drop-marts")
+    assert {folder.name.partition("_")[0] for folder in tables.iterdir()} == {"bronze", "silver"}
+
+
 def test_query_result_is_written_to_a_folder(spark, odd_data, tmp_path):
     main(["query", "monthly_sales", odd_data, "--output", str(tmp_path / "result")])
     assert ("2024-03",) in rows_of(spark.read.parquet(str(tmp_path / "result")), "order_month")
