@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.money import exact, number
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import hot_keys, salted_join, skew_join
 from martflow.sources.storage import materialize
 
 # A weight band spans a factor of e^(1/6), about 18%.
@@ -24,9 +24,11 @@ def _with_weight_and_state(items: DataFrame, orders: DataFrame, products: DataFr
     band = F.floor(F.log(F.when(grams > 0, grams)) * _BANDS_PER_LOG)
     weights = products.groupBy("product_id").agg(F.max(band).alias("weight_band"))
     accounts = customers.groupBy("customer_id").agg(F.min(F.upper(F.trim("customer_state"))).alias("state"))
-    destinations = skew_join(orders.select("order_id", "customer_id"), accounts, "customer_id")
+    destinations = skew_join(orders.select("order_id", "customer_id").distinct(), accounts, "customer_id")
     states = destinations.groupBy("order_id").agg(F.min("state").alias("state"))
-    return skew_join(skew_join(items, weights, "product_id", "left"), states, "order_id", "left")
+    hot = hot_keys(items, "product_id", "order_id")
+    weighed = salted_join(items, weights, "product_id", hot["product_id"], "left")
+    return salted_join(weighed, states, "order_id", hot["order_id"], "left")
 
 
 def freight_estimates(
@@ -48,7 +50,7 @@ def freight_estimates(
 
     overall = training.agg(median(freight)).first()[0] or 0.0
     by_weight = materialize(training.groupBy("weight_band").agg(median(freight).alias("base")))
-    by_state = (
+    by_state = materialize(
         skew_join(training, by_weight.where(base > 0), "weight_band")
         .groupBy("state")
         .agg(median(freight / base).alias("surcharge"))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import functools
+import math
 import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.session import shuffle_partitions
+
 _ROUTE = "_route"
 _SALT = "_salt"
 
@@ -34,20 +37,31 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
 
 
-def hot_keys(rows: DataFrame, key: str, share: float = 0.01) -> list[str]:
-    """The keys that hold more than `share` of the rows. There are fewer than 1 / `share` of them."""
-    threshold = rows.agg(F.count("*") * share).scalar()
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    return sorted(row[key] for row in counts.where(F.col("count") > threshold).collect())
+def hot_keys(rows: DataFrame, *keys: str, share: float = 0.01) -> dict[str, list]:
+    """For each key column, the values that hold about `share` of the rows or more; at most 1 / `share` of them.
+
+    One pass with a small sketch per task finds them, so nothing but the sketches is shuffled.
+    """
+    most = math.ceil(1 / share)
+    sketches = (F.call_function("approx_top_k", F.col(key), F.lit(most), F.lit(10 * most)) for key in keys)
+    total, *tops = rows.agg(F.count("*"), *sketches).first()
+    return {
+        key: sorted(value for value, count in top if value is not None and count >= share * total)
+        for key, top in zip(keys, tops)
+    }
 
 
-def salted_join(many: DataFrame, few: DataFrame, key: str, hot: Sequence[str], salts: int) -> DataFrame:
-    """An inner equi-join that spreads each `hot` key over `salts` tasks.
+def salted_join(many: DataFrame, few: DataFrame, key: str, hot: Sequence, how: str = "inner") -> DataFrame:
+    """An inner or left join that spreads the rows of `many` with a `hot` key over all tasks.
 
-    This is for stateful streams, which run without adaptive execution. A hot row of `many` goes to the task
-    that its content selects, and the key's rows of `few` are copied to all of them.
+    Adaptive execution judges skew by compressed size, so it overlooks a mass of identical rows, and stateful
+    streams run without it. Here each input partition sends its hot rows to a task of its own, which is the same
+    task if it has to run again, and those keys' rows of `few` are copied to all of them.
     """
-    is_hot = F.col(key).isin(list(hot))
-    one_salt = F.when(is_hot, F.pmod(F.hash(*many.columns), F.lit(salts))).otherwise(0)
+    if not hot:
+        return skew_join(many, few, key, how)
+    salts, is_hot = shuffle_partitions(many.sparkSession), F.col(key).isin(list(hot))
+    one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return many.withColumn(_SALT, one_salt).join(few.withColumn(_SALT, every_salt), [key, _SALT]).drop(_SALT)
+    joined = skew_join(many.withColumn(_SALT, one_salt), few.withColumn(_SALT, every_salt), [key, _SALT], how)
+    return joined.drop(_SALT)

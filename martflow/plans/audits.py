@@ -17,7 +17,7 @@ from martflow.functions.times import month_label, utc_date
 from martflow.operators.joins import skew_join
 from martflow.operators.ranking import with_running_totals
 from martflow.operators.rules import FAILURES, Rule, passes_all, with_failures
-from martflow.plans.lines import item_lines, valid_orders, with_purchase_date
+from martflow.plans.lines import order_lines, valid_orders, with_purchase_date
 from martflow.sources.storage import materialize
 
 # The columns that should identify a row of each entity.
@@ -244,7 +244,7 @@ def mart_reconciliation(orders: DataFrame, items: DataFrame, products: DataFrame
         weighted = F.when(F.col("mart") == mart, F.col("revenue") * weight)
         return round_money(F.coalesce(F.sum(weighted), F.lit(0)))
 
-    lines = item_lines(with_purchase_date(orders), items, ["month", "customer_id"])
+    lines = order_lines(with_purchase_date(orders), items, by_order=["month", "customer_id"], by_item=["product_id"])
     sales = (
         lines.select("month", "revenue", F.inline(F.array(*(F.struct(*lookup(mart)) for mart in marts))))
         .groupBy("month", "mart", "key")
@@ -263,31 +263,29 @@ def mart_reconciliation(orders: DataFrame, items: DataFrame, products: DataFrame
     return sales.join(listed, ["mart", "key"], "left").groupBy(order_month).agg(*figures)
 
 
-def _median_prices(items: DataFrame, min_rows: int) -> DataFrame:
-    """Twice the exact median price of each product with enough rows, which stays exact for an even count."""
-    price, upto, rows = F.col("price"), F.col("upto"), F.col("upto_total")
-    histogram = items.groupBy("product_id", exact(price).alias("price")).count().where(price.isNotNull())
-    running = with_running_totals(histogram, {"upto": F.col("count")}, [price], ["product_id"])
-    lower, upper = F.min(F.when(upto * 2 >= rows, price)), F.min(F.when(upto * 2 > rows, price))
-    return running.where(rows >= min_rows).groupBy("product_id").agg((lower + upper).alias("twice_median"))
+def _outlying_prices(items: DataFrame, factor: int, min_rows: int) -> DataFrame:
+    """The distinct (`product_id`, `amount`) that are outliers, with `median_price` and `direction`."""
+    amount, upto, rows = F.col("amount"), F.col("upto"), F.col("upto_total")
+    histogram = items.where(amount.isNotNull()).groupBy("product_id", amount).count()
+    running = with_running_totals(histogram, {"upto": F.col("count")}, [amount], ["product_id"])
+    lower, upper = F.min(F.when(upto * 2 >= rows, amount)), F.min(F.when(upto * 2 > rows, amount))
+    # Twice the median stays exact for an even count.
+    medians = running.where(rows >= min_rows).groupBy("product_id").agg((lower + upper).alias("twice_median"))
+    twice_median = F.col("twice_median")
+    direction = F.when(amount * 2 > twice_median * factor, "high").when(amount * 2 * factor < twice_median, "low")
+    median_price = (twice_median.cast("double") / 2).alias("median_price")
+    judged = skew_join(running, medians, "product_id").withColumn("direction", direction)
+    return judged.dropna(subset="direction").select("product_id", amount, median_price, "direction")
 
 
 def price_outliers(items: DataFrame, factor: int = 5, min_rows: int = 5) -> DataFrame:
-    """The items priced over `factor` times their product's median, or under 1 / `factor` of it.
+    """The items priced over `factor` times their product's exact median, or under 1 / `factor` of it.
 
-    Such prices pass the silver rule, but are usually amounts keyed in as cents, or placeholders.
+    Such prices pass the silver rule, but are usually amounts keyed in as cents, or placeholders. They are found
+    among the distinct prices and stored. Spark then sees how few they are, and need not shuffle the items.
     """
-    twice_price, twice_median = exact(F.col("price")) * 2, F.col("twice_median")
-    direction = F.when(twice_price > twice_median * factor, "high").when(twice_price * factor < twice_median, "low")
-    return (
-        skew_join(items, _median_prices(items, min_rows), "product_id")
-        .where(direction.isNotNull())
-        .select(
-            "order_id",
-            "order_item_id",
-            "product_id",
-            number(F.col("price")).alias("price"),
-            (twice_median.cast("double") / 2).alias("median_price"),
-            direction.alias("direction"),
-        )
+    priced = items.withColumn("amount", exact(F.col("price")))
+    outlying = materialize(_outlying_prices(priced, factor, min_rows))
+    return skew_join(priced, outlying, ["product_id", "amount"]).select(
+        "order_id", "order_item_id", "product_id", number(F.col("price")).alias("price"), "median_price", "direction"
     )

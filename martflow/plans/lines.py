@@ -23,8 +23,8 @@ MEASURES = ("units", "priced_units", "revenue", "freight", "gross")
 
 BUYER_AND_PLACE = ("customer_unique_id", "customer_city", "customer_state")
 
-# Keys with a bounded number of values, so that no order can have many rows after grouping by them.
-_BOUNDED_KEYS = {"order_date", "month", "landed_on", "item_landed_on"}
+# Keys that the calendar bounds, so that no order can have many rows after grouping by them.
+_CALENDAR_KEYS = {"order_date", "month", "landed_on", "item_landed_on"}
 
 
 def valid_orders(orders: DataFrame, excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
@@ -62,27 +62,6 @@ def _times_copies(lines: DataFrame) -> DataFrame:
     return lines.withColumns({name: F.col(name) * F.col("copies") for name in MEASURES}).drop("copies")
 
 
-def _item_measures() -> dict[str, Column]:
-    price, freight = exact(F.col("price")), exact(F.col("freight_value"))
-    return {
-        "units": F.col("order_item_id").isNotNull().cast("long"),
-        "priced_units": price.isNotNull().cast("long"),
-        "revenue": price,
-        "freight": freight,
-        "gross": gross_value(price, freight),
-    }
-
-
-def item_lines(orders: DataFrame, items: DataFrame, by_order: Sequence[str] = ()) -> DataFrame:
-    """The `MEASURES` of each item, with its `product_id` and the `by_order` columns of its order.
-
-    This is for plain sums, and shuffles the items once. `order_lines` by product shuffles them twice, which pays
-    off only if orders are to be counted.
-    """
-    sold = items.select("order_id", "product_id", *(value.alias(name) for name, value in _item_measures().items()))
-    return _times_copies(skew_join(sold, _with_copies(orders, ["order_id", *by_order]), "order_id"))
-
-
 def order_lines(
     orders: DataFrame, items: DataFrame, by_order: Sequence[str] = (), by_item: Sequence[str] = ()
 ) -> DataFrame:
@@ -90,11 +69,16 @@ def order_lines(
 
     Orders without items, and items without an order, give no lines.
     """
+    price, freight = exact(F.col("price")), exact(F.col("freight_value"))
     sold = items.groupBy("order_id", *by_item).agg(
-        *(F.sum(value).alias(name) for name, value in _item_measures().items())
+        F.count("order_item_id").alias("units"),
+        F.count(price).alias("priced_units"),
+        F.sum(price).alias("revenue"),
+        F.sum(freight).alias("freight"),
+        F.sum(gross_value(price, freight)).alias("gross"),
     )
     heads = _with_copies(orders, ["order_id", *by_order])
-    if _BOUNDED_KEYS.issuperset([*by_order, *by_item]):
+    if _CALENDAR_KEYS.issuperset([*by_order, *by_item]):
         return _times_copies(sold.join(heads, "order_id"))
     return _times_copies(skew_join(sold, heads, "order_id"))
 
@@ -117,5 +101,6 @@ def with_buyers(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
 def purchases(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per buyer and order, with the earliest readable purchase date as `order_date`."""
-    placed = with_buyers(dated_orders(orders).select("customer_id", "order_id", "order_date"), customers)
-    return placed.groupBy("customer_unique_id", "order_id").agg(F.min("order_date").alias("order_date"))
+    earliest = F.min("order_date").alias("order_date")
+    placed = dated_orders(orders).groupBy("customer_id", "order_id").agg(earliest)
+    return with_buyers(placed, customers).groupBy("customer_unique_id", "order_id").agg(earliest)

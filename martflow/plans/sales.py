@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.money import cents, gross_value, number, round_money, safe_ratio, share
 from martflow.functions.times import calendar_parts, month_label, month_start
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import hot_keys, salted_join
 from martflow.operators.versions import latest_rows
 from martflow.plans.lines import BUYER_AND_PLACE, customer_lines, dated_orders, order_lines, with_purchase_date
 from martflow.plans.marts import PRODUCT, period_totals
@@ -55,8 +55,10 @@ def latest_items(raw_items: DataFrame) -> DataFrame:
 def order_line_facts(orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """One wide row per sold line, with its order, product and buyer. Lines that lack any of them are absent."""
     heads = with_purchase_date(orders).select("order_id", "customer_id", "order_date")
-    placed = skew_join(heads, customers.select("customer_id", *BUYER_AND_PLACE), "customer_id")
-    lines = skew_join(skew_join(items, products.select(*PRODUCT), "product_id"), placed, "order_id")
+    hot = {**hot_keys(items, "product_id", "order_id"), **hot_keys(heads, "customer_id")}
+    placed = salted_join(heads, customers.select("customer_id", *BUYER_AND_PLACE), "customer_id", hot["customer_id"])
+    listed = salted_join(items, products.select(*PRODUCT), "product_id", hot["product_id"])
+    lines = salted_join(listed, placed, "order_id", hot["order_id"])
     price, freight = number(F.col("price")), number(F.col("freight_value"))
     return lines.select(
         "order_id",

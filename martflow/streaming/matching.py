@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.money import number
 from martflow.functions.times import utc_date
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import hot_keys, salted_join
 from martflow.sources import storage
 from martflow.sources.merge import BATCH, store_batch
 from martflow.sources.tables import scan_table
@@ -16,11 +16,11 @@ from martflow.streaming.feeds import Feed, for_each_batch, log_batch, state_part
 _ALERT = ["order_id", "first_landed_on", "due_on"]
 
 
-def _pairs(orders: DataFrame, items: DataFrame, wait_days: int) -> DataFrame:
+def _pairs(orders: DataFrame, items: DataFrame, huge_orders: list[str], wait_days: int) -> DataFrame:
     heads = orders.select("order_id", "customer_id", "order_date", F.col("landed_on").alias("order_landed_on"))
     lines = items.select("order_id", "order_item_id", "product_id", "price", "landed_on")
     return (
-        skew_join(lines, heads, "order_id")
+        salted_join(lines, heads, "order_id", huge_orders)
         .where(F.abs(F.datediff("landed_on", "order_landed_on")) <= wait_days)
         .select(
             "order_id",
@@ -57,8 +57,9 @@ def pair_order_lines(orders: Feed, items: Feed, table: str, checkpoint: str, wai
         is_new, is_order = F.col(BATCH) == batch, F.col("is_order")
         first_day = log.where(is_new).agg(F.date_sub(F.min("landed_on"), wait_days)).first()[0]
         log = log.where(F.col("landed_on") >= F.lit(first_day).cast("date"))
-        of_new_items = _pairs(log.where(is_order), log.where(~is_order & is_new), wait_days)
-        of_waiting_items = _pairs(log.where(is_order & is_new), log.where(~is_order & ~is_new), wait_days)
+        huge = hot_keys(log.where(~is_order), "order_id")["order_id"]
+        of_new_items = _pairs(log.where(is_order), log.where(~is_order & is_new), huge, wait_days)
+        of_waiting_items = _pairs(log.where(is_order & is_new), log.where(~is_order & ~is_new), huge, wait_days)
         store_batch(of_new_items.union(of_waiting_items), table, batch)
 
     for_each_batch(heads.unionByName(lines, allowMissingColumns=True), checkpoint, pair)

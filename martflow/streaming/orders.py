@@ -108,12 +108,11 @@ def customer_loyalty(
     The state has one small row per buyer and order, never a buyer's set of orders, so the guest account is
     spread over all tasks. `customers` is read as it is at the time of each batch.
     """
-    partitions = state_partitions([orders], partitions)
     placed = with_purchase_date(orders.stream()).select("customer_id", "order_id", "order_date", "landed_on")
     accounts = customers.select("customer_id", BUYER).distinct()
-    busy_accounts = hot_keys(orders.snapshot(), "customer_id")
+    busy_accounts = hot_keys(orders.snapshot(), "customer_id")["customer_id"]
     seen = track_keys(
-        salted_join(placed, accounts, "customer_id", busy_accounts, salts=partitions),
+        salted_join(placed, accounts, "customer_id", busy_accounts),
         [BUYER, "order_id"],
         F.min("landed_on").alias("arrived_on"),
         F.max("order_date").alias("last_order_date"),
@@ -134,4 +133,4 @@ def customer_loyalty(
         )
         merge_into(table, _loyalty(daily, [BUYER]), [BUYER], _loyalty, once_per="last_batch")
 
-    for_each_batch(seen, checkpoint, add, "update", state_settings(partitions))
+    for_each_batch(seen, checkpoint, add, "update", state_settings(state_partitions([orders], partitions)))

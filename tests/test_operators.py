@@ -56,8 +56,10 @@ def test_joins_for_uneven_keys_equal_plain_joins(spark, scores):
     teams = frame(spark, "team string, coach int", [("big", 1), ("big", 2), (None, 3), ("idle", 4)])
     for how in ("inner", "left", "left_semi", "left_anti"):
         assert rows_of(skew_join(scores, teams, "team", how)) == rows_of(scores.join(teams, "team", how))
-    assert hot_keys(scores, "team", share=0.3) == ["big"]
-    assert rows_of(salted_join(scores, teams, "team", ["big"], salts=5)) == rows_of(scores.join(teams, "team"))
+    assert hot_keys(scores, "team", "id", share=0.1) == {"team": ["big", "small"], "id": []}
+    for how in ("inner", "left"):
+        salted = salted_join(scores.repartition(5), teams, "team", ["big", "small"], how)
+        assert rows_of(salted) == rows_of(scores.join(teams, "team", how))
     with_nulls = null_safe_join(scores, teams, ["team"]).where(F.col("team").isNull())
     assert with_nulls.count() == scores.where(F.col("team").isNull()).count()
 

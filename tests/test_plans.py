@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.joins import skew_join
+from martflow.operators.joins import salted_join, skew_join
 from martflow.plans import marts
 from martflow.queries import quality, reports
 from martflow.queries.archive import read_silver
@@ -48,6 +48,14 @@ def test_sales_mart_shuffles_the_items_once_and_reduces_both_sides_first(spark,
     assert all("partial_count" in side.rpartition("Exchange")[2] for side in (items_side, orders_side))
 
 
+def test_salting_spreads_identical_rows_without_adaptive_execution(spark):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1})
+    copies = session.range(0, 8000, 1, 8).select((F.col("id") / 10_000).cast("long").alias("key"))
+    joined = salted_join(copies, session.range(3).toDF("key"), "key", hot=[0])
+    tasks = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 8000 and max(tasks) <= 4000
+
+
 def test_a_join_between_two_aggregations_on_a_hot_key_is_split(spark, plan_of):
     tiny_partitions = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
