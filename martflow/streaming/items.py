@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.money import exact, round_money
@@ -14,18 +14,29 @@ from martflow.sources.tables import overwrite_table
 from martflow.streaming.feeds import IS_NEW, Feed, for_each_batch, state_partitions, state_settings, track_keys
 
 
+def _content_key(names: list[str]) -> Column:
+    """A row's values as an array without trailing nulls, which stays the same when its table gains a column."""
+    last_filled = F.coalesce(
+        *(F.when(column(name).isNotNull(), place) for place, name in reversed(list(enumerate(names, start=1)))),
+        F.lit(0),
+    )
+    return F.slice(F.array(*(column(name).cast("string") for name in names)), 1, last_filled)
+
+
 def deduplicate(rows: Feed, table: str, checkpoint: str, partitions: int | None = None) -> None:
     """Append each distinct row to a table when it is first seen, with its `first_landed_on`.
 
     Rows are the same if all columns but `landed_on` are. A repeat is dropped however late it comes, so the
-    state never expires.
+    state never expires. The feed may gain columns between runs.
     """
     stream = rows.stream()
-    content = [column(name) for name in stream.columns if name != "landed_on"]
-    seen = track_keys(stream, content, F.min("landed_on").alias("first_landed_on"))
+    content = stream.drop("landed_on").schema
+    key = _content_key(content.names).alias("content")
+    seen = track_keys(stream, [key], F.min("landed_on").alias("first_landed_on"))
+    values = [F.get("content", index).cast(item.dataType).alias(item.name) for index, item in enumerate(content)]
 
     def append(updates: DataFrame, batch: int) -> None:
-        store_batch(updates.where(IS_NEW).drop(IS_NEW), table, batch)
+        store_batch(updates.where(IS_NEW).select(*values, "first_landed_on"), table, batch)
 
     for_each_batch(seen, checkpoint, append, "update", state_settings(state_partitions([rows], partitions)))
 

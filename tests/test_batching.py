@@ -6,6 +6,8 @@ from pathlib import Path
 
 import pytest
 
+from martflow.config import BronzeEntity
+from martflow.layers.bronze import ingest_evolving
 from martflow.layers.current import merge_address_history, upsert_orders
 from martflow.layers.incremental import SalesTables, refresh_sales
 from martflow.queries import sql, streams
@@ -13,7 +15,10 @@ from martflow.queries.archive import deliveries, read_silver, read_table
 from martflow.queries.catalogue import all_queries
 from martflow.sources import storage
 from martflow.sources.merge import stored_rows
+from martflow.streaming.feeds import Feed
+from martflow.streaming.items import deduplicate
 from tests import compare
+from tests.helpers import land, rows_of
 
 STREAMS = [name for name, query in all_queries().items() if query.__module__ == streams.__name__]
 
@@ -45,6 +50,17 @@ def test_stream_survives_other_splits_and_repeated_batches(spark, odd_data, monk
     compare.assert_matches_sql(all_queries()[name](spark, odd_data), sql.statement(name), odd_data)
 
 
+def test_deduplication_continues_when_its_feed_gains_a_column(spark, workspace):
+    bronze = BronzeEntity(f"{workspace.folder}/in", workspace.table("bronze"), workspace.checkpoint("bronze"))
+    # Made-up files. The second repeats both rows of the first, once with a value in its new column.
+    for content in ("a,b\n1,x\n,\n1,x\n", "c,a,b\n,1,x\n,,\nnew,1,x\n,x,1\n"):
+        land(bronze.source_path, content)
+        ingest_evolving(spark, bronze)
+        deduplicate(Feed(spark, bronze.target_table), workspace.table("distinct"), workspace.checkpoint("distinct"))
+    expected = [(None, None, None), ("1", "x", None), ("1", "x", "new"), ("x", "1", None)]
+    assert rows_of(workspace.read("distinct"), "a", "b", "c") == expected
+
+
 def test_orders_may_be_merged_newest_first(spark, workspace, odd_data):
     for delivery in reversed(deliveries(read_table(spark, odd_data, "raw_orders"), "2023-06-01", "2024-02-01")):
         upsert_orders(delivery, workspace.table("orders"))
