@@ -1,7 +1,8 @@
 """Repeatable writes to plain Parquet tables: appending numbered batches, and merging by key.
 
-Both replace whole partitions, so a write that is run again after a failure gives the same table. The
-tables carry a partition column of their own, which `stored_rows` hides.
+Both replace whole partitions, so a write that is run again after a failure gives the same table. The exception
+is a merge whose process dies in the moment that Spark swaps a partition's folder: Parquet has no transaction
+for that, and the table must then be rebuilt. The tables carry a partition column, which `stored_rows` hides.
 """
 
 from __future__ import annotations

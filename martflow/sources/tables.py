@@ -194,8 +194,9 @@ def drain_available(
         if max_batches is None:
             query.awaitTermination()
         else:
-            while not query.awaitTermination(_POLL_SECONDS) and len(query.recentProgress) < max_batches:
-                continue
+            stored: set[int] = set()
+            while len(stored) < max_batches and not query.awaitTermination(_POLL_SECONDS):
+                stored.update(progress.batchId for progress in query.recentProgress)
     finally:
         query.stop()
 
