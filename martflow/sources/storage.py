@@ -88,15 +88,21 @@ def read_latest(spark: SparkSession, folder: str) -> str | None:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if the path exists."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
 def write_next(spark: SparkSession, folder: str, text: str) -> None:
     """Store text as the folder's next numbered file. A reader sees all of it or none."""
     version = last_numbered_file(spark, folder)
     system, final = _locate(spark, f"{folder}/{0 if version is None else version + 1}")
-    _, draft = _locate(spark, f"{folder}/.{unique_name()}")
-    stream = system.create(draft, False)
-    try:
-        stream.write(bytearray(text, "utf-8"))
-    finally:
-        stream.close()
-    if not system.rename(draft, final):
+    draft = f"{folder}/.{unique_name()}"
+    write_bytes(spark, draft, text.encode())
+    if not system.rename(_locate(spark, draft)[1], final):
         raise OSError(f"Could not write {final.toString()}; is another run using this checkpoint?")
