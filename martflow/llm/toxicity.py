@@ -17,18 +17,20 @@ from pyspark.sql import functions as F
 
 from martflow.functions.names import column
 from martflow.llm.tasks import map_batches, text_blocks, text_column, text_function
-from martflow.llm.text import GOLDEN, LETTERS_AND_DIGITS, LOW_BYTES, HashSet, Words, lanes, lists_by_row, mix, offsets_of
+from martflow.llm.text import GOLDEN, LETTERS_AND_DIGITS, LOW_BYTES, HashSet, Words, lanes, lists_by_row, mix
 from martflow.sources.storage import materialize
 
 _SENTENCE_ENDS = bytes(byte in b".!?\n" for byte in range(256))
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 6, 8)
 
-# A feature is a cue if toxic documents hold it this many standard deviations more often than chance would have it.
-_LEAST_EVIDENCE = 3.0
+# A feature's evidence is the log-likelihood ratio of its presence going with the label. With the first amount it
+# becomes a cue, but pays a price for its weight. With the second, chance is ruled out even among a million words.
+_LEAST_EVIDENCE, _CERTAIN_EVIDENCE = 4.0, 14.0
+_PRICE = 0.3
 
-_STEPS, _LEARNING_RATE = 300, 0.2
-_SPARSITY = 0.15
-_START_BIAS, _START_LEAK = -7.0, -4.0
+# The log-odds of a sentence before its cues. So much is taken off again, so that length alone is never toxic.
+_BIAS = -6.0
+_STEPS, _LEARNING_RATE = 200, 0.2
 
 
 class _Sentences:
@@ -40,10 +42,12 @@ class _Sentences:
         self.first = np.unique(np.append(np.searchsorted(words.starts, ends), 0))
         self.row = words.row[self.first[:-1]]
         of_word = np.repeat(np.arange(len(self.row)), np.diff(self.first))
-        long = np.flatnonzero(words.ends - words.starts >= _STEM_BYTES)
-        stems = mix((lanes(words.data)[words.starts[long]] & LOW_BYTES[_STEM_BYTES]) * GOLDEN)
-        self.features = np.concatenate([words.hashes(), stems])
-        self.of_feature = np.concatenate([of_word, of_word[long]])
+        beginnings, features, owners = lanes(words.data)[words.starts], [words.hashes()], [of_word]
+        for size in _STEM_BYTES:
+            long = np.flatnonzero(words.ends - words.starts >= size)
+            features.append(mix((beginnings[long] & LOW_BYTES[size]) * GOLDEN))
+            owners.append(of_word[long])
+        self.features, self.of_feature = np.concatenate(features), np.concatenate(owners)
 
 
 def _softplus(logits: np.ndarray | float) -> np.ndarray:
@@ -55,32 +59,35 @@ def _sigmoid(logits: np.ndarray | float) -> np.ndarray:
     return np.exp(-_softplus(-logits))
 
 
+def _hazards(weight_sums: np.ndarray) -> np.ndarray:
+    """Minus the logarithm of the chance that a sentence is harmless. Under a noisy-or these add up."""
+    return _softplus(_BIAS + weight_sums) - _softplus(_BIAS)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The cues with their weights, and the log-odds of a sentence without cues and of an unexplained label."""
+    """The cues with their weights, and the log-odds of a toxic label that no sentence explains."""
 
     cues: HashSet
     weights: np.ndarray
-    bias: float
     leak: float
 
     def score(self, texts: pa.Array, threshold: float) -> tuple:
         """Each text's score, and its sentences that reach the threshold."""
         sentences = _Sentences(texts)
         found, cue = self.cues.find(sentences.features)
-        logits = self.bias + np.bincount(sentences.of_feature[found], self.weights[cue], len(sentences.row))
-        hazard = _softplus(self.leak) + np.bincount(sentences.row, _softplus(logits), len(texts))
-        offending = np.flatnonzero(_sigmoid(logits) >= threshold)
+        hazards = _hazards(np.bincount(sentences.of_feature[found], self.weights[cue], len(sentences.row)))
+        total, scores = _softplus(self.leak) + np.bincount(sentences.row, hazards, len(texts)), -np.expm1(-hazards)
+        offending = np.flatnonzero(scores >= threshold)
         words, rows = sentences.words, sentences.row[offending]
         edges = words.starts[sentences.first[offending]], words.ends[sentences.first[offending + 1] - 1]
-        spans = pa.StructArray.from_arrays(
-            [*words.code_points(rows, *edges), _sigmoid(logits[offending])], ["start", "end", "score"]
-        )
-        return -np.expm1(-hazard), lists_by_row(rows, len(texts), spans)
+        spans = [*words.code_points(rows, *edges), scores[offending]]
+        listed = lists_by_row(rows, len(texts), pa.StructArray.from_arrays(spans, ["start", "end", "score"]))
+        return -np.expm1(-total), listed
 
 
 def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for block in text_blocks(batches, block_bytes=4 << 20):
+    for block in text_blocks(batches, block_bytes=2 << 20):
         sentences = _Sentences(block["text"])
         features, codes = np.unique(sentences.features, return_inverse=True)
         held = np.sort(codes * len(block) + sentences.row[sentences.of_feature])
@@ -89,23 +96,29 @@ def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield features.view(np.int64), np.bincount(code, minlength=len(features)), toxic
 
 
-def _select_cues(sample: DataFrame, base_rate: float, most: int) -> HashSet:
-    """The features whose presence goes most clearly with the toxic label."""
+def _select_cues(sample: DataFrame, base_rate: float, most: int) -> tuple[HashSet, np.ndarray]:
+    """The features whose presence goes most clearly with the toxic label, and the evidence for each."""
     counts = map_batches(sample, _document_frequencies, "feature long, documents long, toxic long")
-    documents, toxic = F.sum("documents"), F.sum("toxic")
-    evidence = (toxic - documents * base_rate) / F.sqrt(documents * base_rate * (1 - base_rate))
+    documents, toxic = F.col("documents"), F.col("toxic")
+    evidence = sum(
+        F.when(seen > 0, seen * F.log(seen / (documents * rate))).otherwise(0)
+        for seen, rate in ((toxic, base_rate), (documents - toxic, 1 - base_rate))
+    )
     best = (
         counts.groupBy("feature")
-        .agg(evidence.alias("evidence"), toxic.alias("toxic"))
-        .where((F.col("evidence") >= _LEAST_EVIDENCE) & (F.col("toxic") >= 2))
+        .agg(F.sum(documents).alias("documents"), F.sum(toxic).alias("toxic"))
+        .where((toxic >= 2) & (toxic > documents * base_rate) & (evidence >= _LEAST_EVIDENCE))
+        .select("feature", evidence.alias("evidence"))
         .orderBy(F.desc("evidence"), "feature")
         .limit(most)
+        .toArrow()
     )
-    return HashSet(best.toArrow()["feature"].to_numpy().view(np.uint64))
+    features = best["feature"].to_numpy().view(np.uint64)
+    return HashSet(features), best["evidence"].to_numpy()[np.argsort(features)]
 
 
 def _bags(sample: DataFrame, cues: HashSet) -> DataFrame:
-    """Each example as its label, its number of sentences, and the cues in them with the `sentence` of each."""
+    """Each example as its label and its cues, with the number of the `sentence` that each is in."""
 
     def reduce(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for block in text_blocks(batches):
@@ -113,39 +126,34 @@ def _bags(sample: DataFrame, cues: HashSet) -> DataFrame:
             found, cue = cues.find(sentences.features)
             order = np.argsort(sentences.of_feature[found], kind="stable")
             sentence = sentences.of_feature[found][order]
-            rows, counts = sentences.row[sentence], np.bincount(sentences.row, minlength=len(block))
-            entries = (sentence - offsets_of(counts)[rows], cue[order])
-            yield block["draw"], block["toxic"], counts, *(lists_by_row(rows, len(block), part) for part in entries)
+            rows, entries = sentences.row[sentence], (sentence, cue[order])
+            yield block["draw"], block["toxic"], *(lists_by_row(rows, len(block), part) for part in entries)
 
-    return map_batches(sample, reduce, "draw long, toxic boolean, sentences long, sentence array<int>, cue array<int>")
+    return map_batches(sample, reduce, "draw long, toxic boolean, sentence array<int>, cue array<int>")
 
 
-def _maximise_likelihood(bags: pa.Table, cues: HashSet) -> ToxicityModel:
-    """Fit by Adam, with weights that are not negative and pay a price for their size."""
-    toxic, counts = bags["toxic"].to_numpy(), bags["sentences"].to_numpy()
-    cue_lists, sentence_lists = bags["cue"].combine_chunks(), bags["sentence"].combine_chunks()
+def _maximise_likelihood(bags: pa.Table, cues: HashSet, evidence: np.ndarray) -> ToxicityModel:
+    """Fit the weights, none of them negative, and the leak by Adam."""
+    toxic, cue_lists = bags["toxic"].to_numpy(), bags["cue"].combine_chunks()
     cue, bag_of_cue = cue_lists.flatten().to_numpy(), cue_lists.value_parent_indices().to_numpy()
-    numbers = offsets_of(counts)[bag_of_cue] + sentence_lists.flatten().to_numpy()
-    _, first_cue, sentence = np.unique(numbers, return_index=True, return_inverse=True)
-    bag = bag_of_cue[first_cue]
-    plain = counts - np.bincount(bag, minlength=len(counts))
+    numbers = bags["sentence"].combine_chunks().flatten().to_numpy()
+    opens_sentence = (np.diff(bag_of_cue, prepend=-1) != 0) | (np.diff(numbers, prepend=-1) != 0)
+    sentence, bag = np.cumsum(opens_sentence) - 1, bag_of_cue[opens_sentence]
+    prices = _PRICE * (evidence < _CERTAIN_EVIDENCE)
 
-    values = np.append(np.zeros(len(cues.hashes)), [_START_BIAS, _START_LEAK])
+    values = np.append(np.zeros(len(prices)), _BIAS)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
-        weights, bias, leak = values[:-2], values[-2], values[-1]
-        logits = bias + np.bincount(sentence, weights[cue], len(bag))
-        hazard = _softplus(leak) + plain * _softplus(bias) + np.bincount(bag, _softplus(logits), len(counts))
+        sums, leak = np.bincount(sentence, values[cue], len(bag)), values[-1]
+        hazard = _softplus(leak) + np.bincount(bag, _hazards(sums), len(toxic))
         by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1)
-        by_logit = by_hazard[bag] * _sigmoid(logits)
-        by_weight = np.bincount(cue, by_logit[sentence], len(weights)) + _SPARSITY
-        by_bias = by_logit.sum() + (by_hazard * plain).sum() * _sigmoid(bias)
-        gradient = np.append(by_weight, [by_bias, by_hazard.sum() * _sigmoid(leak)])
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
+        by_sum = by_hazard[bag] * _sigmoid(_BIAS + sums)
+        gradient = np.append(np.bincount(cue, by_sum[sentence], len(prices)) + prices, by_hazard.sum() * _sigmoid(leak))
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.9 * square + 0.1 * gradient**2
         pace = _LEARNING_RATE * min(1, 3 * (1 - step / _STEPS))
-        values -= pace * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.95**step)) + 1e-6)
-        values[:-2] = np.maximum(values[:-2], 0)
-    return ToxicityModel(cues, values[:-2], float(values[-2]), float(values[-1]))
+        values -= pace * mean / np.sqrt((1 - 0.9**step) * square + 1e-30)
+        values[:-1] = np.clip(values[:-1], 0, -2 * _BIAS)
+    return ToxicityModel(cues, values[:-1], float(values[-1]))
 
 
 def fit_toxicity(
@@ -179,11 +187,12 @@ def fit_toxicity(
     examples, toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
     if toxic in (0, examples):
         odds = (toxic + 0.1) / (examples - toxic + 0.9)
-        return ToxicityModel(HashSet(np.empty(0, np.uint64)), np.empty(0), -np.inf, float(np.log(odds)))
-    cues = _select_cues(sample, toxic / examples, most_cues)
+        return ToxicityModel(HashSet(np.empty(0, np.uint64)), np.empty(0), float(np.log(odds)))
+    cues, evidence = _select_cues(sample, toxic / examples, most_cues)
     bags = materialize(_bags(sample, cues))
     share = most_occurrences / max(bags.agg(F.sum(F.size("cue"))).first()[0], 1)
-    return _maximise_likelihood(bags.where(F.col("draw") < share * (1 << 40)).toArrow().sort_by("draw"), cues)
+    gathered = bags.where(F.col("draw") < share * (1 << 40)).toArrow().sort_by("draw")
+    return _maximise_likelihood(gathered, cues, evidence)
 
 
 def score_toxicity(
