@@ -52,6 +52,7 @@ _LETTERS_ONLY = bytes(byte if chr(byte) in string.ascii_letters else ord(" ") fo
 # How many characters before a candidate a sensitive word may stand, and how many on each side are its context.
 _REACH, _CONTEXT = 40, 512
 _LEAST_NOVELTY = 0.7
+_LONGEST_WORD = 20
 
 
 def _count_identifiers(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -120,9 +121,11 @@ class _Scanner:
 
 
 def _is_wordlike(token: str) -> bool:
-    """Whether the token is nothing but words, each in one case or capitalised. A rare word is novel, but no key."""
+    """Whether the token is made of words, capitalised or short and in one case. A rare word is novel, but no key."""
     words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]", token)
-    return not words or sum(map(len, words)) >= 4 * len(words)
+    if any(len(word) > _LONGEST_WORD and not word.istitle() for word in words):
+        return False
+    return sum(map(len, words)) >= 4 * len(words)
 
 
 def _least_novelty(token: str) -> float:
