@@ -110,6 +110,7 @@ def host_reputation(
 ) -> DataFrame:
     """For each `host` of the pages: counts, the posterior `bad_rate`, and its `lower_bound` at this confidence.
 
+    The bound is the normal approximation of the beta quantile.
     `is_bad` is a page's outcome, or null if it has none; a host without outcomes gets the rate of its domain.
     Repeated rows count as often as they occur. Pages without a host share the empty one.
     """
@@ -124,10 +125,10 @@ def host_reputation(
     by_domain = _shrink(_inherit(hosts.groupBy("suffix", "domain").agg(*totals), by_suffix, "suffix"))
     by_host = _shrink(_inherit(hosts, by_domain, "domain"))
 
-    # The log-odds of a beta variable are nearly normal.
-    alpha, beta = F.col("alpha"), F.col("beta")
-    lowest = F.log(alpha / beta) - NormalDist().inv_cdf(confidence) * F.sqrt(1 / alpha + 1 / beta)
-    rates = (alpha / (alpha + beta)).alias("bad_rate"), (1 / (1 + F.exp(-lowest))).alias("lower_bound")
+    weight = F.col("alpha") + F.col("beta")
+    rate = F.col("alpha") / weight
+    lowest = rate - NormalDist().inv_cdf(confidence) * F.sqrt(rate * (1 - rate) / (weight + 1))
+    rates = rate.alias("bad_rate"), F.greatest(lowest, F.lit(0.0)).alias("lower_bound")
     return by_host.select("host", "domain", "suffix", "pages", "labelled", "bad", *rates)
 
 
