@@ -29,17 +29,12 @@ class ConfigError(ValueError):
 
 @dataclass(frozen=True)
 class BronzeEntity:
-    """One landing folder and its table.
-
-    The table has the `required_columns` before any file names them. `split_files` lets several tasks share a
-    file, and is meant for feeds with files above about 100 MB.
-    """
+    """One landing folder and its table, which has the `required_columns` before any file names them."""
 
     source_path: str
     target_table: str
     checkpoint: str
     required_columns: Sequence[str] = ()
-    split_files: bool = False
     max_files_per_trigger: int = 100_000
 
 

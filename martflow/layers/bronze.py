@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from martflow.config import BronzeEntity, Config, ConfigError
 from martflow.session import side_by_side
-from martflow.sources.landing import INGEST_TIME, SplitFiles, WholeFiles, stamp_ingest_time
+from martflow.sources.landing import INGEST_TIME, LandingFolder, is_unknown_file, stamp_ingest_time
 from martflow.sources.tables import append_sink
 
 log = logging.getLogger(__name__)
@@ -19,22 +19,25 @@ log = logging.getLogger(__name__)
 def ingest_evolving(spark: SparkSession, entity: BronzeEntity, max_batches: int | None = None) -> None:
     """Ingest one entity's new files, widening its table by the columns that they introduce.
 
-    A stream's columns are fixed when it starts, so new headers are scanned first. A file can slip past that
-    scan, by landing just after it or by keeping an old modification time. If its header then matters, its
-    batch fails rather than lose a column, and the stream starts again with what it has learned.
+    A stream's columns are fixed when it starts, so new headers are scanned first. A file that lands between that
+    scan and the start fails its batch rather than lose a column, and the stream starts once more after another
+    scan. Files that slip in even then are left to the next run, so a busy feed cannot keep a run from ending.
     """
-    folder = (SplitFiles if entity.split_files else WholeFiles)(spark, entity.source_path, entity.checkpoint)
-    schema = folder.infer_schema()
-    while True:
+    folder = LandingFolder(spark, entity.source_path, entity.checkpoint)
+    for _ in range(2):
+        schema = folder.infer_schema()
         names = dict.fromkeys([*(name.lower() for name in entity.required_columns), *schema.columns])
-        records = folder.records([name for name in names if name != INGEST_TIME], entity.max_files_per_trigger)
+        records = folder.records(schema, [name for name in names if name != INGEST_TIME], entity.max_files_per_trigger)
         try:
             append_sink(spark, stamp_ingest_time(records), entity.target_table, entity.checkpoint, max_batches)
-            return
         except StreamingQueryException as error:
-            if not folder.catch_up(schema, error):
+            if not is_unknown_file(error):
                 raise
-            log.warning("Restarting the ingest into %s for a file that was not scanned", entity.target_table)
+            log.warning("A file landed in %s after its folder was scanned", entity.source_path)
+        else:
+            if max_batches is None:
+                folder.mark_ingested(schema)
+            return
 
 
 def run_bronze(spark: SparkSession, config: Config | None, max_batches: int | None = None) -> None:

@@ -5,9 +5,9 @@ from __future__ import annotations
 import math
 import time
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martflow.config import ENTITIES
@@ -15,13 +15,15 @@ from martflow.functions.names import column
 from martflow.layers.bronze import run_bronze
 from martflow.layers.refresh import ingest_and_validate, refresh_pipeline
 from martflow.queries.archive import Workspace, deliveries, read_table, small_result
-from martflow.session import side_by_side
-from martflow.sources.landing import INGEST_TIME
-from martflow.sources.landing_schema import LandingSchema
+from martflow.session import session_with, side_by_side
+from martflow.sources.landing import INGEST_TIME, LandingFolder, restore_files, restored_file_id
+from martflow.sources.landing_schema import ANY_HEADER, column_usage
+from martflow.sources.tables import overwrite_table
 
 _ORDER_COLUMNS = ("order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_note", "sales_channel")
 _ITEM_COLUMNS = ("order_id", "order_item_id", "product_id", "price", "freight_value", "coupon_code")
 _BACKLOG_BATCHES = 3
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def _now_millis() -> int:
@@ -82,12 +84,12 @@ def bronze_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the item files of 2023 and then the rest in the way meant for very large files, and return the rows."""
+    """Ingest the item files of 2023 and then the rest in splits of a megabyte, and return the rows."""
     workspace = Workspace.create(spark)
-    config = workspace.config().only("order_items").amend("bronze", "order_items", split_files=True)
+    config = workspace.config().only("order_items")
     for files in deliveries(read_table(spark, data_dir, "landing_files"), "2024-01-01"):
         workspace.land(files, config)
-        run_bronze(spark, config)
+        run_bronze(session_with(spark, _SMALL_SPLITS), config)
     bronze = workspace.read("bronze_order_items")
     return bronze.select(*_text_columns(bronze, _ITEM_COLUMNS))
 
@@ -129,24 +131,21 @@ def infer_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each entity's stored schema from the headers of 2023, extend it by the rest, and list its columns."""
     workspace = Workspace.create(spark)
     files = read_table(spark, data_dir, "landing_files")
-
-    def infer(entity: str, checkpoint: str) -> LandingSchema:
-        for delivery in deliveries(files.where(F.col("entity") == entity), "2024-01-01"):
-            schema = LandingSchema.load(spark, checkpoint)
-            schema.add_files(delivery.withColumnRenamed("landed_on", "landed_at"))
-            schema.save(spark, checkpoint)
-        return LandingSchema.load(spark, checkpoint)
-
-    entities = [row.entity for row in files.select("entity").distinct().collect()]
-    jobs = {entity: partial(infer, entity, workspace.checkpoint(str(index))) for index, entity in enumerate(entities)}
-    columns = [
-        (entity, name, "string", use.files, use.first_landed, use.last_landed, use.files == schema.headers.files)
-        for entity, schema in side_by_side(spark, jobs).items()
-        for name, use in schema.columns.items()
-    ]
-    return small_result(
-        spark,
-        columns,
-        "entity string, column_name string, data_type string, file_count bigint, first_landed_on date, "
-        "last_landed_on date, in_every_file boolean",
+    folder = LandingFolder(spark, f"{workspace.folder}/landing", workspace.checkpoint("headers"))
+    arrivals = files.select("file_id", "entity", F.col("landed_on").alias("landed_at"))
+    for delivery in deliveries(files, "2024-01-01"):
+        restore_files(delivery, folder.path, traceable=True)
+        headers = folder.headers(folder.infer_schema().scans)
+        headers = headers.select(restored_file_id(F.col("file")).alias("file_id"), "header")
+        overwrite_table(column_usage(headers.join(arrivals, "file_id"), "entity"), workspace.table("landing_columns"))
+    in_every_file = F.col("files") == F.max("files").over(Window.partitionBy("entity"))
+    columns = workspace.read("landing_columns").select(
+        "entity",
+        F.col("name").alias("column_name"),
+        F.lit("string").alias("data_type"),
+        F.col("files").alias("file_count"),
+        F.col("first.landed_at").alias("first_landed_on"),
+        F.col("last").alias("last_landed_on"),
+        in_every_file.alias("in_every_file"),
     )
+    return columns.where(F.col("column_name") != ANY_HEADER)

@@ -1,20 +1,17 @@
-"""Landing folders: growing folders of CSV files whose headers gain, lose and reorder columns.
+"""Landing folders: growing folders of CSV files, of any size, whose headers gain, lose and reorder columns.
 
-Every record is bound by the header of its own file. There are two ways to read a folder, which give the same
-rows and can take over each other's checkpoint:
-
-- `WholeFiles` suits any number of small files. A file is one row, so it brings its header with it.
-- `SplitFiles` suits large files. Many tasks share a file, and look up its header in a table.
+The header line of each new file is stored in the checkpoint first. The stream then reads lines, so that many tasks
+can share a large file, and binds each line by the stored header of its file. A file is new if its path is not stored
+yet, whatever its modification time, and only the headers of files that still wait take part in the lookup.
 """
 
 from __future__ import annotations
 
-import json
-import re
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,23 +29,28 @@ INGEST_TIME = "_bronze_ingest_ts"
 # table with as many tiny Parquet files.
 _SMALL_FILES = {"spark.sql.files.openCostInBytes": 128 * 1024}
 
+# A file above this size is not read whole for its header: a task of its own reads a few lines and stops.
+_LARGE_FILE_BYTES = 8 << 20
+_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": 1 << 44,
+    "spark.sql.files.openCostInBytes": 1 << 44,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 16,
+}
+
 # With these options Spark's CSV reader only drops each file's header and blank lines, and splits no line.
 _UNSPLIT_LINES = {"header": True, "sep": "\x1e\x1f\x1e\x1f", "quote": "", "escape": ""}
-_MAX_BROADCAST_HEADERS = 200_000
+
+# Waiting headers are broadcast up to this size. Beyond it they meet the lines in a shuffle, keyed by the file and
+# its part of so many bytes, so that a large file is still shared among tasks.
+_BROADCAST_BYTES = 64 << 20
+_PART_BYTES = 32 << 20
 
 # On a local disk Hadoop would put a checksum file beside every file, which doubles the work.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
-_UNKNOWN_COLUMNS = "Columns missing from the stored landing schema: "
+_HEADER_FIELDS = "file string, bytes long, landed_at timestamp_ntz, header string"
 _UNKNOWN_FILE = "File missing from the stored landing headers: "
-
-
-def _positions(header: Column, columns: Sequence[str]) -> Column:
-    """Where a header's names have each of `columns`. A header with any other name fails the batch."""
-    unknown = F.array_except(header, F.lit(["", INGEST_TIME, *columns]))
-    refusal = F.raise_error(F.concat(F.lit(_UNKNOWN_COLUMNS), F.to_json(unknown)))
-    found = F.array(*(F.array_position(header, name) for name in columns)).cast("array<int>")
-    return F.when(F.size(unknown) > 0, refusal).otherwise(found)
+_HOUR = "unix_seconds(_metadata.file_modification_time) div 3600"
 
 
 def _bind_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -63,114 +65,88 @@ def _bind_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return lines.select("positions", csv_text.fields(F.col("line")).alias("fields")).select(values)
 
 
+def _with_header(text: DataFrame, header: Column) -> DataFrame:
+    modified = utc_clock(F.col("_metadata.file_modification_time")).alias("landed_at")
+    file, size = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes")
+    return text.select(file, size, modified, header.alias("header"))
+
+
+def is_unknown_file(error: Exception) -> bool:
+    """Whether a stream failed on a file that landed after the last scan."""
+    return _UNKNOWN_FILE in str(error)
+
+
 @dataclass(frozen=True)
-class LandingFolder(ABC):
-    """A landing folder, and the checkpoint in which what is known about its headers is kept."""
+class LandingFolder:
+    """A landing folder, and the checkpoint in which its files' headers and its schema are kept."""
 
     spark: SparkSession
     path: str
     checkpoint: str
 
-    @abstractmethod
-    def infer_schema(self) -> LandingSchema:
-        """Extend the stored schema by the headers of the new files, and return it."""
-
-    @abstractmethod
-    def records(self, columns: Sequence[str], max_files_per_trigger: int | None = None) -> DataFrame:
-        """The records as a stream of text `columns` that reads each file once."""
-
-    @abstractmethod
-    def catch_up(self, schema: LandingSchema, error: Exception) -> bool:
-        """If the stream failed on a file that `infer_schema` had missed, learn its header and return True."""
-
-    def _scan(self, after: str | None, whole_files: bool) -> DataFrame:
-        """Text with the time at which its file landed. Files from before `after` are not even opened."""
-        reader = session_with(self.spark, _SMALL_FILES).read
-        text = reader.text(self.path, wholetext=whole_files, recursiveFileLookup=True)
-        modified = F.col("_metadata.file_modification_time")
-        if after:
-            text = text.where(modified > F.lit(f"{after}Z").cast("timestamp"))
-        return text.select(F.col("value").alias("content"), utc_clock(modified).alias("landed_at"), "_metadata")
+    def headers(self, scans: Sequence[str]) -> DataFrame:
+        """The `file`, `bytes`, `landed_at` and `header` line that the given scans stored; null if it is blank."""
+        return self.spark.read.schema(_HEADER_FIELDS).parquet(*(f"{self.checkpoint}/headers/{scan}" for scan in scans))
 
+    def _large_headers(self, recent: Column) -> DataFrame:
+        def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (batch[:1] for batch in itertools.islice(batches, 1))
 
-class WholeFiles(LandingFolder):
-    """A landing folder whose files each fit in a task's memory."""
+        lines = session_with(self.spark, _TASK_PER_FILE).read.text(self.path, recursiveFileLookup=True)
+        header = csv_text.header_line(F.col("value"))
+        large = lines.where(recent & (F.col("_metadata.file_size") > _LARGE_FILE_BYTES) & header.isNotNull())
+        return _with_header(large, header).mapInArrow(first_line, _HEADER_FIELDS)
 
     def infer_schema(self) -> LandingSchema:
+        """Store the headers of the files that are new, extend the stored schema by them, and return it."""
         schema = LandingSchema.load(self.spark, self.checkpoint)
-        if schema.add_files(self._scan(schema.headers.last_landed, whole_files=True)):
-            schema.save(self.spark, self.checkpoint)
-        return schema
-
-    def records(self, columns: Sequence[str], max_files_per_trigger: int | None = None) -> DataFrame:
-        reader, content = file_stream(self.spark, max_files_per_trigger, _SMALL_FILES), F.col("value")
-        lines = (
-            reader.text(self.path, wholetext=True, recursiveFileLookup=True)
-            .select(content, csv_text.header_names(content).alias("header"))
-            .select(content, _positions(F.col("header"), columns).alias("positions"))
-            .select("positions", F.explode(csv_text.record_lines(content)).alias("line"))
-        )
-        return _bind_fields(lines, columns)
-
-    def catch_up(self, schema: LandingSchema, error: Exception) -> bool:
-        match = re.search(re.escape(_UNKNOWN_COLUMNS) + r'(?=\[")', str(error))
-        named = json.JSONDecoder().raw_decode(match.string, match.end())[0] if match else []
-        if set(named) <= set(schema.columns):
-            return False
-        schema.add_columns(named)
-        schema.save(self.spark, self.checkpoint)
-        return True
-
-
-class SplitFiles(LandingFolder):
-    """A landing folder with files of any size. The checkpoint holds a table with each file's header line."""
-
-    def _header_lines(self, after: str | None) -> DataFrame:
-        return storage.materialize(
-            self._scan(after, whole_files=False)
-            .where((F.col("_metadata.file_block_start") == 0) & F.col("content").rlike(r"\S"))
-            .withColumn("line_number", F.monotonically_increasing_id())
-            .groupBy(F.col("_metadata.file_path").alias("file"), "landed_at")
-            .agg(F.min_by("content", "line_number").alias("content"))
-        )
-
-    def _stored_headers(self) -> DataFrame:
-        stored = self.spark.read.schema("file string, content string").parquet(f"{self.checkpoint}/headers")
-        return stored.dropDuplicates(["file"])
-
-    def _store(self, schema: LandingSchema, headers: DataFrame) -> None:
-        """Store the schema first, so that a crash in between leaves no header with a column that it lacks."""
+        reader = session_with(self.spark, _SMALL_FILES).read
+        entries = reader.format("binaryFile").load(self.path, recursiveFileLookup=True)
+
+        def new(files: DataFrame) -> DataFrame:
+            return files.join(self.headers(schema.scans).select("file"), "file", "left_anti") if schema.scans else files
+
+        # Selecting only metadata opens no file. Afterwards Spark skips every file outside the new ones' hours.
+        listed = entries.select(F.col("_metadata.file_path").alias("file"), F.expr(_HOUR).alias("hour"), "_metadata")
+        sizes = new(listed).groupBy("hour").agg(F.max("_metadata.file_size")).collect()
+        if not sizes:
+            return schema
+        recent = F.expr(f"{_HOUR} IN ({', '.join(str(hour) for hour, _ in sizes)})")
+        texts = reader.text(self.path, wholetext=True, recursiveFileLookup=True)
+        small = texts.where(recent & (F.col("_metadata.file_size") <= _LARGE_FILE_BYTES))
+
+        scan = storage.unique_name()
+        folder = f"{self.checkpoint}/headers/{scan}"
+        new(_with_header(small, csv_text.header_line(F.col("value")))).write.parquet(folder)
+        if max(size for _, size in sizes) > _LARGE_FILE_BYTES:
+            new(self._large_headers(recent)).write.mode("append").parquet(folder)
+        schema.add_scan(scan, self.headers([scan]))
         schema.save(self.spark, self.checkpoint)
-        headers.select("file", "content").write.mode("append").parquet(f"{self.checkpoint}/headers")
-
-    def infer_schema(self) -> LandingSchema:
-        schema = LandingSchema.load(self.spark, self.checkpoint)
-        headers = self._header_lines(schema.headers.last_landed)
-        schema.add_files(headers)
-        self._store(schema, headers)
         return schema
 
-    def records(self, columns: Sequence[str], max_files_per_trigger: int | None = None) -> DataFrame:
-        headers = self._stored_headers()
-        layouts = headers.select("file", _positions(csv_text.header_names(F.col("content")), columns).alias("known"))
-        if headers.count() <= _MAX_BROADCAST_HEADERS:
+    def records(
+        self, schema: LandingSchema, columns: Sequence[str], max_files_per_trigger: int | None = None
+    ) -> DataFrame:
+        """The records as a stream of text `columns` that reads each file once. A file that no scan saw fails it."""
+        header = csv_text.header_names(F.col("header"))
+        found = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int"))
+        parts = F.sequence(F.lit(0), F.floor(F.col("bytes") / _PART_BYTES))
+        named = self.headers(schema.pending).withColumn("names", F.explode(F.array(header)))
+        layouts = named.select("file", F.explode(parts).alias("part"), found.alias("known"))
+        if sum(schema.pending.values()) * (4 * len(columns) + 200) <= _BROADCAST_BYTES:
             layouts = F.broadcast(layouts)
         reader = file_stream(self.spark, max_files_per_trigger, _SMALL_FILES).schema("line string")
         lines = reader.options(recursiveFileLookup=True, **_UNSPLIT_LINES).csv(self.path)
-        located = lines.select("line", F.col("_metadata.file_path").alias("file")).join(layouts, "file", "left")
+        part = F.floor(F.col("_metadata.file_block_start") / _PART_BYTES).alias("part")
+        located = lines.select("line", F.col("_metadata.file_path").alias("file"), part)
         positions = F.coalesce("known", F.raise_error(F.concat(F.lit(_UNKNOWN_FILE), "file")))
-        return _bind_fields(located.withColumn("positions", positions), columns)
+        return _bind_fields(located.join(layouts, ["file", "part"], "left").withColumn("positions", positions), columns)
 
-    def catch_up(self, schema: LandingSchema, error: Exception) -> bool:
-        if _UNKNOWN_FILE not in str(error):
-            return False
-        missed = self._header_lines(after=None).join(self._stored_headers(), "file", "left_anti")
-        named = LandingSchema()
-        if not named.add_files(missed):
-            return False
-        schema.add_columns(named.columns)
-        self._store(schema, missed)
-        return True
+    def mark_ingested(self, schema: LandingSchema) -> None:
+        """Record that a stream which started after all scans has drained the folder."""
+        if schema.pending:
+            schema.pending.clear()
+            schema.save(self.spark, self.checkpoint)
 
 
 def stamp_ingest_time(df: DataFrame) -> DataFrame:
@@ -185,8 +161,17 @@ def with_landed_on(df: DataFrame) -> DataFrame:
     return df.drop(INGEST_TIME)
 
 
-def restore_files(files: DataFrame, folder: str) -> None:
-    """Write each row's `content` as a file of its own into a landing folder, from the executors."""
+def restore_files(files: DataFrame, folder: str, traceable: bool = False) -> None:
+    """Write each row's `content` as a file of its own into a landing folder, from the executors.
+
+    If `traceable`, each file gets a subfolder from which `restored_file_id` tells its row.
+    """
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
-    spread = files.repartition(tasks, "file_id").select("content")
-    spread.write.mode("append").options(maxRecordsPerFile=1, **_NO_CHECKSUM_FILES).text(folder)
+    subfolders = ["file_id"] if traceable else []
+    writer = files.repartition(tasks, "file_id").select(*subfolders, "content").write.partitionBy(*subfolders)
+    writer.mode("append").options(maxRecordsPerFile=1, **_NO_CHECKSUM_FILES).text(folder)
+
+
+def restored_file_id(file: Column) -> Column:
+    """The `file_id` in the path of a file that was restored traceably."""
+    return F.regexp_extract(file, r"/file_id=(-?\d+)/[^/]*$", 1).cast("long")

@@ -16,6 +16,9 @@ from martflow.sources import storage
 _SINK_NOTES = "_martflow_sink"
 _POLL_SECONDS = 0.02
 
+# With this interval a stream runs its first batch at once, and is stopped long before the second.
+_ONE_BATCH = "36500 days"
+
 
 class TableConflict(RuntimeError):
     """Writing to a table as configured would lose, double or misread rows."""
@@ -88,7 +91,12 @@ def overwrite_table(df: DataFrame, table: str) -> None:
     incoming = f"{table}_incoming_{storage.unique_name()}"
     df.write.format("parquet").saveAsTable(incoming)
     drop_table(spark, table)
-    spark.sql(f"ALTER TABLE {incoming} RENAME TO {'.'.join(table.split('.')[-2:])}")
+    rename_table(spark, incoming, table)
+
+
+def rename_table(spark: SparkSession, table: str, new_name: str) -> None:
+    """Give a table another name in its namespace. A managed table's folder moves with it."""
+    spark.sql(f"ALTER TABLE {table} RENAME TO {'.'.join(new_name.split('.')[-2:])}")
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
@@ -152,6 +160,25 @@ def _prepare_sink(spark: SparkSession, table: str, schema: StructType, checkpoin
         storage.write_next(spark, f"{_table_folder(spark, table)}/{_SINK_NOTES}", json.dumps(current))
 
 
+def pair_checkpoint(spark: SparkSession, checkpoint: str, table: str, *helpers: str) -> None:
+    """Refuse to run a stream whose checkpoint does not continue its table and helper tables, or start afresh with them.
+
+    Batches replace what is stored under their number, so a new checkpoint on a filled table would mix two
+    histories, and an old checkpoint would never refill a new table.
+    """
+    tables, notes = (table, *helpers), f"{checkpoint}/{_SINK_NOTES}"
+    missing = [name for name in tables if not spark.catalog.tableExists(name)]
+    if not has_progress(spark, checkpoint):
+        filled = [name for name in tables if name not in missing and not scan_table(spark, name).isEmpty()]
+        if filled:
+            raise TableConflict(f"{filled[0]} holds rows, but checkpoint {checkpoint} is new. Rebuild the table.")
+        storage.write_next(spark, notes, table)
+    elif storage.read_latest(spark, notes) not in (None, table):
+        raise TableConflict(f"Checkpoint {checkpoint} has progress for another table than {table}.")
+    elif missing and storage.last_numbered_file(spark, f"{checkpoint}/commits") is not None:
+        raise TableConflict(f"Checkpoint {checkpoint} has progress, but {missing[0]} is missing. Use a new checkpoint.")
+
+
 def reattach_table(spark: SparkSession, table: str) -> None:
     """Register a table that an earlier process stored, if this session has no metastore to remember it.
 
@@ -185,20 +212,34 @@ def drain_available(
 ) -> None:
     """Run a stream from its checkpoint until it has processed all that was there at the start.
 
-    `start` gives the writer its sink, and `settings` apply to this stream only. With `max_batches` it is
-    stopped once that many are stored, and the next run picks up the rest.
+    `start` gives the writer its sink, and `settings` apply to this stream only. With `max_batches` no more than
+    that many are stored, and the next run picks up the rest.
     """
-    with session_settings(stream.sparkSession, settings or {}):
-        query = start(stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    try:
-        if max_batches is None:
+
+    def started(**trigger: object) -> StreamingQuery:
+        with session_settings(stream.sparkSession, settings or {}):
+            return start(stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger))
+
+    def is_idle(query: StreamingQuery) -> bool:
+        status = query.status
+        return status["message"].startswith("Waiting") and not status["isTriggerActive"]
+
+    if max_batches is None:
+        query = started(availableNow=True)
+        try:
             query.awaitTermination()
-        else:
-            stored: set[int] = set()
-            while len(stored) < max_batches and not query.awaitTermination(_POLL_SECONDS):
-                stored.update(progress.batchId for progress in query.recentProgress)
-    finally:
-        query.stop()
+        finally:
+            query.stop()
+        return
+    for _ in range(max_batches):
+        query = started(processingTime=_ONE_BATCH)
+        try:
+            while not query.awaitTermination(_POLL_SECONDS) and not is_idle(query):
+                continue
+            if not query.status["isDataAvailable"]:
+                return
+        finally:
+            query.stop()
 
 
 def append_sink(
