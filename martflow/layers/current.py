@@ -27,7 +27,7 @@ def upsert_orders(raw_orders: DataFrame, table: str) -> None:
         return latest_rows(rows, group, values, also=[F.min("first_landed_on").alias("first_landed_on")])
 
     exports = raw_orders.where(F.col("order_id").isNotNull()).withColumn("first_landed_on", F.col("landed_on"))
-    merge_into(table, latest(exports, ["order_id"]), ["order_id"], latest)
+    merge_into(table, latest(exports, ["order_id"]), ["order_id"], "first_landed_on", latest)
 
 
 def _versions(exports: DataFrame, account: list[str]) -> DataFrame:
@@ -56,4 +56,4 @@ def merge_address_history(customers: DataFrame, table: str) -> None:
     def rebuild(versions: DataFrame, account: list[str]) -> DataFrame:
         return _versions(versions.withColumn("landed_on", F.explode("seen_on")), account)
 
-    merge_into(table, _versions(customers, ["customer_id"]), ["customer_id"], rebuild)
+    merge_into(table, _versions(customers, ["customer_id"]), ["customer_id"], "valid_from", rebuild)

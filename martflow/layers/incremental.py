@@ -11,6 +11,7 @@ from martflow.functions.money import cents, exact, round_money, safe_ratio
 from martflow.plans.lines import with_purchase_date
 from martflow.session import side_by_side
 from martflow.sources.merge import BATCH, merge_into, store_batch
+from martflow.sources.storage import materialize
 from martflow.sources.tables import scan_table
 
 
@@ -22,34 +23,34 @@ class SalesTables:
     items: str
     mart: str
 
+    @property
+    def ledger(self) -> str:
+        """A narrow table of what each run brought for each order, which spares later runs the silver rows."""
+        return f"{self.mart}_orders"
 
-def _added_per_order(orders: DataFrame, items: DataFrame, run: int) -> DataFrame:
-    """What the run adds to each order and date. Only orders with a row in this run are shuffled."""
-    in_run, earlier = F.col(BATCH) == run, F.col(BATCH) < run
-    touched = orders.where(in_run).select("order_id").union(items.where(in_run).select("order_id")).distinct()
 
-    def so_far(rows: DataFrame) -> DataFrame:
-        return rows.where(in_run | earlier).join(touched, "order_id", "left_semi")
+def _ledger_entries(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """A delivery per order: its `copies` for each purchase date, and in one more row its `units` and `revenue`."""
+    heads = with_purchase_date(orders).groupBy("order_id", "order_date").agg(F.count("*").alias("copies"))
+    lines = items.groupBy("order_id").agg(F.count("*").alias("units"), F.sum(exact(F.col("price"))).alias("revenue"))
+    return heads.unionByName(lines, allowMissingColumns=True)
+
+
+def _added_per_order(ledger: DataFrame, run: int) -> DataFrame:
+    """What the run adds to each order and date. Only orders with a row in this run are aggregated."""
+    touched = ledger.where(F.col(BATCH) == run).select("order_id")
+    so_far = materialize(ledger.where(F.col(BATCH) <= run).join(touched, "order_id", "left_semi"))
+
+    def now_and_before(*measures: str) -> list[Column]:
+        earlier = F.col(BATCH) < run
+        before = (F.sum(F.when(earlier, F.col(name)).otherwise(0)).alias(f"old_{name}") for name in measures)
+        return [*(F.sum(name).alias(name) for name in measures), *before]
 
     def added(measure: str) -> Column:
         return F.col("copies") * F.col(measure) - F.col("old_copies") * F.col(f"old_{measure}")
 
-    price = exact(F.col("price"))
-    heads = (
-        with_purchase_date(so_far(orders))
-        .groupBy("order_id", "order_date")
-        .agg(F.count("*").alias("copies"), F.count_if(earlier).alias("old_copies"))
-    )
-    lines = (
-        so_far(items)
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("units"),
-            F.count_if(earlier).alias("old_units"),
-            F.sum(price).alias("revenue"),
-            F.sum(F.when(earlier, price).otherwise(0)).alias("old_revenue"),
-        )
-    )
+    heads = so_far.where(F.col("copies") > 0).groupBy("order_id", "order_date").agg(*now_and_before("copies"))
+    lines = so_far.where(F.col("units") > 0).groupBy("order_id").agg(*now_and_before("units", "revenue"))
     return heads.join(lines, "order_id").select(
         "order_date",
         added("revenue").alias("exact_revenue"),
@@ -84,8 +85,9 @@ def refresh_sales(orders: DataFrame, items: DataFrame, tables: SalesTables, run:
         {
             "orders": lambda: store_batch(orders, tables.orders, run),
             "order_items": lambda: store_batch(items, tables.items, run),
+            "ledger": lambda: store_batch(_ledger_entries(orders, items), tables.ledger, run),
         },
     )
-    added = _added_per_order(scan_table(spark, tables.orders), scan_table(spark, tables.items), run)
+    added = _added_per_order(scan_table(spark, tables.ledger), run)
     changes = _add_up(added.where(F.col("total_items_sold") > 0), ["order_date"])
-    merge_into(tables.mart, changes, ["order_date"], _add_up, once_per="last_changed_run")
+    merge_into(tables.mart, changes, ["order_date"], "order_date", _add_up, once_per="last_changed_run")

@@ -95,4 +95,4 @@ def stream_customer_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     (customers,) = read_silver(spark, data_dir, "customers")
     for feeds in replay.feeds("orders"):
         orders.customer_loyalty(*feeds, customers, replay.table, replay.checkpoint)
-    return replay.result().drop("first_arrivals", "last_batch")
+    return replay.result().drop("first_arrived_on", "first_arrivals", "last_batch")

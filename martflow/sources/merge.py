@@ -2,36 +2,47 @@
 
 Both replace whole partitions, so a write that is run again after a failure gives the same table. The exception
 is a merge whose process dies in the moment that Spark swaps a partition's folder: Parquet has no transaction
-for that, and the table must then be rebuilt. The tables carry a partition column, which `stored_rows` hides.
+for that, and the table must then be rebuilt. The tables carry partition columns, which `stored_rows` hides.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martflow.functions.times import month_number
 from martflow.operators.joins import null_safe_join
 from martflow.sources.storage import materialize
 from martflow.sources.tables import create_namespace, merge_sink_schema, namespace_of, scan_table
 
-BATCH = "_batch"
+BATCH, MONTH = "_batch", "_month"
 _INCOMING = "_incoming"
 
-# Each task writes a file into every partition that it holds rows of. Beyond this many, they are regrouped first.
-_FEW_PARTITIONS = 8
-
 Combine = Callable[[DataFrame, list[str]], DataFrame]
 
 
+def month_of(day: Column | str) -> Column:
+    """The `MONTH` partition of a date or time. Rows without one have a partition of their own."""
+    return F.coalesce(month_number(F.col(day) if isinstance(day, str) else day), F.lit(-1))
+
+
+def months_in(rows: DataFrame) -> list[int]:
+    """The `MONTH` partitions that the rows belong to. The calendar bounds their number."""
+    return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())
+
+
 def stored_rows(spark: SparkSession, table: str) -> DataFrame:
     """The rows of a table written by this module."""
-    return scan_table(spark, table).drop(BATCH)
+    return scan_table(spark, table).drop(BATCH, MONTH)
 
 
 def _replace_partitions(rows: DataFrame, table: str) -> None:
     spark = rows.sparkSession
+    if MONTH in rows.columns:
+        # Otherwise every task would write a file into every month. Adaptive execution splits the large ones.
+        rows = rows.hint("rebalance", MONTH)
     if spark.catalog.tableExists(table):
         merge_sink_schema(spark, table, rows.schema)
         layout = spark.table(table).limit(0)
@@ -39,14 +50,29 @@ def _replace_partitions(rows: DataFrame, table: str) -> None:
     else:
         create_namespace(spark, namespace_of(table))
         writer = rows.write.format("parquet").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(BATCH).saveAsTable(table)
+        writer.partitionBy(*(name for name in (MONTH, BATCH) if name in rows.columns)).saveAsTable(table)
 
 
-def store_batch(rows: DataFrame, table: str, batch: int) -> None:
-    """Append rows under a batch number. Storing the same number again replaces them."""
+def store_batch(rows: DataFrame, table: str, batch: int, dated_by: Column | str | None = None) -> None:
+    """Append rows under a batch number. Storing the same number again replaces them.
+
+    With `dated_by` the table is partitioned by the month of that date too, so that readers can skip old months.
+    """
+    if dated_by is not None:
+        rows = rows.withColumn(MONTH, month_of(dated_by))
     _replace_partitions(rows.withColumn(BATCH, F.lit(batch).cast("long")), table)
 
 
+def replace_months(rows: DataFrame, table: str, months: Sequence[int]) -> None:
+    """Make `rows` the whole content of the given `MONTH` partitions, also of those that they leave empty."""
+    rows = materialize(rows)
+    emptied = set(months) - set(months_in(rows))
+    _replace_partitions(rows, table)
+    if emptied:
+        partitions = ", ".join(f"PARTITION ({MONTH} = {month})" for month in emptied)
+        rows.sparkSession.sql(f"ALTER TABLE {table} DROP IF EXISTS {partitions}")
+
+
 def _incoming_rows_win(rows: DataFrame, keys: list[str]) -> DataFrame:
     replaced = F.max(_INCOMING).over(Window.partitionBy(*keys))
     return rows.withColumn("_replaced", replaced).where(F.col(_INCOMING) == F.col("_replaced")).drop("_replaced")
@@ -56,6 +82,7 @@ def merge_into(
     table: str,
     changes: DataFrame,
     keys: Sequence[str],
+    dated_by: str,
     combine: Combine = _incoming_rows_win,
     once_per: str | None = None,
 ) -> None:
@@ -66,30 +93,31 @@ def merge_into(
     rows replace the stored ones. If combining twice would count twice, `once_per` names a column with a
     rising run number, and a key that has seen the run ignores it.
 
-    A key stays in the partition of the merge that first brought it. Changes mostly concern recent keys, so
-    only a few partitions are rewritten however long the history is.
+    A key is filed under the earliest month of `dated_by` with which it first came, and stays there. Only the
+    months that hold changed keys are rewritten. If `dated_by` is one of the keys, no other month is even read;
+    otherwise their key columns are.
     """
-    spark = changes.sparkSession
+    spark, same_key = changes.sparkSession, Window.partitionBy(*keys)
+    month = month_of(dated_by)
+    changes = changes.withColumn(MONTH, month if dated_by in keys else F.min(month).over(same_key))
     if not spark.catalog.tableExists(table):
-        store_batch(changes, table, 0)
+        _replace_partitions(changes, table)
         return
-    changes = materialize(changes)
     stored = scan_table(spark, table)
-    matches = null_safe_join(stored.select(*keys, BATCH), changes.select(*keys), keys, "left_semi")
-    touched = [row[BATCH] for row in matches.select(BATCH).distinct().collect()]
-    partitions = [int(row[0].partition("=")[2]) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
-    new_partition = F.lit(max(partitions, default=-1) + 1).cast("long")
+    if dated_by not in keys:
+        homes = stored.select(*keys, F.col(MONTH).alias("_home"))
+        changes = materialize(changes)
+        homes = null_safe_join(homes, changes.select(*keys), keys, "left_semi").distinct()
+        changes = null_safe_join(changes, homes, keys, "left").withColumn(MONTH, F.coalesce("_home", MONTH))
+    changes = materialize(changes.drop("_home"))
 
     rows = (
-        stored.where(F.col(BATCH).isin(touched))
+        stored.where(F.col(MONTH).isin(months_in(changes)))
         .withColumn(_INCOMING, F.lit(False))
-        .unionByName(changes.withColumns({BATCH: new_partition, _INCOMING: F.lit(True)}), True)
+        .unionByName(changes.withColumn(_INCOMING, F.lit(True)), allowMissingColumns=True)
     )
-    same_key = Window.partitionBy(*keys)
-    rows = rows.withColumn(BATCH, F.min(BATCH).over(same_key))
     if once_per:
         seen = F.max(F.when(~F.col(_INCOMING), F.col(once_per))).over(same_key)
         repeated = F.col(_INCOMING) & F.coalesce(F.col(once_per) <= seen, F.lit(False))
         rows = rows.withColumn("_repeated", repeated).where(~F.col("_repeated")).drop("_repeated")
-    merged = combine(rows, [*keys, BATCH]).drop(_INCOMING)
-    _replace_partitions(merged if len(touched) <= _FEW_PARTITIONS else merged.hint("rebalance", BATCH), table)
+    _replace_partitions(combine(rows, [*keys, MONTH]).drop(_INCOMING), table)

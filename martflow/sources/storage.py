@@ -75,6 +75,12 @@ def last_numbered_file(spark: SparkSession, folder: str) -> int | None:
     return max((int(name) for name in names if name.isdigit()), default=None)
 
 
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds from 1970."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def read_latest(spark: SparkSession, folder: str) -> str | None:
     """The text that `write_next` last stored in the folder, or None."""
     version = last_numbered_file(spark, folder)

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.config import SilverEntity
+from martflow.sources import storage
 from martflow.sources.landing import with_landed_on
 from martflow.sources.merge import store_batch
-from martflow.sources.tables import drain_available, scan_table, stream_table
+from martflow.sources.tables import drain_available, pair_checkpoint, scan_table, stream_table
 
 IS_NEW = "_is_new"
 
@@ -45,9 +46,14 @@ class Feed:
         """The rows as a stream. A run takes all new files in one batch, which keeps the arrival order."""
         return self._prepare(stream_table(self.spark, self.table))
 
-    def snapshot(self) -> DataFrame:
-        """All rows that have arrived so far."""
-        return self._prepare(scan_table(self.spark, self.table))
+    def waiting(self, checkpoint: str) -> DataFrame:
+        """The rows of the files written since the checkpoint's last stored batch began. Older files are not opened."""
+        rows = scan_table(self.spark, self.table)
+        batch = storage.last_numbered_file(self.spark, f"{checkpoint}/commits")
+        if batch is not None:
+            began = storage.modified_millis(self.spark, f"{checkpoint}/offsets/{batch}")
+            rows = rows.where(F.unix_millis("_metadata.file_modification_time") >= began)
+        return self._prepare(rows)
 
 
 def state_partitions(feeds: Sequence[Feed], requested: int | None = None) -> int:
@@ -77,18 +83,25 @@ def track_keys(stream: DataFrame, keys: Sequence[Column | str], *aggregates: Col
     return stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys).agg(*aggregates, is_new.alias(IS_NEW))
 
 
-def log_batch(spark: SparkSession, rows: DataFrame, table: str, batch: int) -> DataFrame:
-    """Store a batch's rows in `<table>_log`, and return all logged rows with their batch numbers."""
-    store_batch(rows, f"{table}_log", batch)
-    return scan_table(spark, f"{table}_log")
+def log_table(table: str) -> str:
+    """The table in which the job behind `table` keeps the rows that later batches may need."""
+    return f"{table}_log"
+
+
+def log_batch(spark: SparkSession, rows: DataFrame, table: str, batch: int, dated_by: str) -> DataFrame:
+    """Store a batch's rows in the table's log, and return all logged rows. Filter them by month or batch."""
+    store_batch(rows, log_table(table), batch, dated_by)
+    return scan_table(spark, log_table(table))
 
 
 def for_each_batch(
     stream: DataFrame,
     checkpoint: str,
+    tables: Sequence[str],
     handle: Callable[[DataFrame, int], None],
     mode: str = "append",
     settings: Mapping[str, object] | None = None,
 ) -> None:
-    """Drain a stream through `handle(rows, batch)`, which must be safe to repeat for the same batch."""
+    """Drain a stream through `handle(rows, batch)`, which writes `tables` and must be safe to repeat for a batch."""
+    pair_checkpoint(stream.sparkSession, checkpoint, *tables)
     drain_available(stream, checkpoint, lambda writer: writer.foreachBatch(handle).start(outputMode=mode), settings)

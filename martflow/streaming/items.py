@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.money import exact, round_money
 from martflow.functions.names import column
+from martflow.operators.joins import hot_keys, salted_join
 from martflow.operators.versions import latest_rows
 from martflow.sources.merge import store_batch
 from martflow.sources.storage import materialize
@@ -38,7 +39,7 @@ def deduplicate(rows: Feed, table: str, checkpoint: str, partitions: int | None
     def append(updates: DataFrame, batch: int) -> None:
         store_batch(updates.where(IS_NEW).select(*values, "first_landed_on"), table, batch)
 
-    for_each_batch(seen, checkpoint, append, "update", state_settings(state_partitions([rows], partitions)))
+    for_each_batch(seen, checkpoint, [table], append, "update", state_settings(state_partitions([rows], partitions)))
 
 
 def category_totals(
@@ -46,33 +47,25 @@ def category_totals(
 ) -> None:
     """Keep a table of units and revenue per category, by each product's latest category.
 
-    The state holds totals per product, and the category is looked up when they are published. So a best
-    seller is one row in the join, and a product that is listed after its first sale is credited in full.
+    Items are given their category as they arrive, so the state has one row per category. An item is credited
+    by the catalogue of the run that takes it; use a new checkpoint to credit all of them anew.
     """
-    per_product = (
-        items.stream()
-        .groupBy("product_id")
+    latest = latest_rows(products, ["product_id"], ["product_category_name"])
+    catalogue = materialize(latest.select("product_id", "product_category_name", F.lit(True).alias("listed")))
+    best_sellers = hot_keys(items.waiting(checkpoint), "product_id")["product_id"]
+    sold = items.stream().select("product_id", "price", "landed_on")
+    categories = (
+        salted_join(sold, catalogue, "product_id", best_sellers, "left")
+        .groupBy(F.col("listed").isNotNull().alias("product_known"), "product_category_name")
         .agg(
-            F.count("*").alias("units"),
-            F.sum(exact(F.col("price"))).alias("revenue"),
+            F.count("*").alias("total_units"),
+            round_money(F.sum(exact(F.col("price")))).alias("total_revenue"),
             F.max("landed_on").alias("last_landed_on"),
         )
     )
-    catalogue = latest_rows(products, ["product_id"], ["product_category_name"]).select(
-        "product_id", "product_category_name", F.lit(True).alias("listed")
-    )
 
     def publish(totals: DataFrame, batch: int) -> None:
-        categories = (
-            materialize(totals, items.spark)
-            .join(catalogue, "product_id", "left")
-            .groupBy(F.col("listed").isNotNull().alias("product_known"), "product_category_name")
-            .agg(
-                F.sum("units").alias("total_units"),
-                round_money(F.sum("revenue")).alias("total_revenue"),
-                F.max("last_landed_on").alias("last_landed_on"),
-            )
-        )
-        overwrite_table(categories, table)
+        overwrite_table(materialize(totals, items.spark), table)
 
-    for_each_batch(per_product, checkpoint, publish, "complete", state_settings(state_partitions([items], partitions)))
+    settings = state_settings(state_partitions([items], partitions))
+    for_each_batch(categories, checkpoint, [table], publish, "complete", settings)

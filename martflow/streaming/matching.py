@@ -9,9 +9,9 @@ from martflow.functions.money import number
 from martflow.functions.times import utc_date
 from martflow.operators.joins import hot_keys, salted_join
 from martflow.sources import storage
-from martflow.sources.merge import BATCH, store_batch
+from martflow.sources.merge import BATCH, MONTH, month_of, store_batch
 from martflow.sources.tables import scan_table
-from martflow.streaming.feeds import Feed, for_each_batch, log_batch, state_partitions, state_settings
+from martflow.streaming.feeds import Feed, for_each_batch, log_batch, log_table, state_partitions, state_settings
 
 _ALERT = ["order_id", "first_landed_on", "due_on"]
 
@@ -39,7 +39,7 @@ def pair_order_lines(orders: Feed, items: Feed, table: str, checkpoint: str, wai
 
     Either may come first. Rows wait in `<table>_log` and not in the state of a stream-to-stream join, which
     is several times slower on a backlog and cannot split an order that turns out to be huge. A batch is
-    joined only with the logged days that it can reach.
+    joined only with the logged days that it can reach, and the log's other months are not opened.
     """
     order_date = utc_date(F.col("order_purchase_timestamp")).alias("order_date")
     heads = orders.stream().select("order_id", "customer_id", order_date, "landed_on", F.lit(True).alias("is_order"))
@@ -53,16 +53,16 @@ def pair_order_lines(orders: Feed, items: Feed, table: str, checkpoint: str, wai
     )
 
     def pair(rows: DataFrame, batch: int) -> None:
-        log = log_batch(orders.spark, rows, table, batch)
+        log = log_batch(orders.spark, rows, table, batch, "landed_on")
         is_new, is_order = F.col(BATCH) == batch, F.col("is_order")
-        first_day = log.where(is_new).agg(F.date_sub(F.min("landed_on"), wait_days)).first()[0]
-        log = log.where(F.col("landed_on") >= F.lit(first_day).cast("date"))
+        first_day = F.lit(log.where(is_new).agg(F.date_sub(F.min("landed_on"), wait_days)).first()[0]).cast("date")
+        log = log.where((F.col(MONTH) >= month_of(first_day)) & (F.col("landed_on") >= first_day))
         huge = hot_keys(log.where(~is_order), "order_id")["order_id"]
         of_new_items = _pairs(log.where(is_order), log.where(~is_order & is_new), huge, wait_days)
         of_waiting_items = _pairs(log.where(is_order & is_new), log.where(~is_order & ~is_new), huge, wait_days)
         store_batch(of_new_items.union(of_waiting_items), table, batch)
 
-    for_each_batch(heads.unionByName(lines, allowMissingColumns=True), checkpoint, pair)
+    for_each_batch(heads.unionByName(lines, allowMissingColumns=True), checkpoint, [table, log_table(table)], pair)
 
 
 def _rows_of_batch(spark: SparkSession, table: str, batch: int) -> DataFrame:
@@ -112,7 +112,7 @@ def alert_missing_items(
         store_batch(unfilled.where(~is_due), waiting_table, batch)
 
     settings = state_settings(state_partitions([orders, items], partitions))
-    for_each_batch(progress, checkpoint, review, "update", settings)
+    for_each_batch(progress, checkpoint, [table, waiting_table], review, "update", settings)
 
 
 def alert_waiting_orders(spark: SparkSession, table: str, checkpoint: str) -> None:

@@ -11,13 +11,15 @@ from martflow.functions.loyalty import LOYAL_FROM, REPEAT_FROM, customer_segment
 from martflow.operators.joins import hot_keys, salted_join, skew_join
 from martflow.operators.sessions import with_session_start
 from martflow.plans.lines import dated_orders, with_purchase_date
-from martflow.sources.merge import BATCH, merge_into
+from martflow.sources.merge import BATCH, MONTH, merge_into, month_of, months_in, replace_months
 from martflow.sources.storage import materialize
+from martflow.sources.tables import scan_table
 from martflow.streaming.feeds import (
     IS_NEW,
     Feed,
     for_each_batch,
     log_batch,
+    log_table,
     state_partitions,
     state_settings,
     track_keys,
@@ -41,38 +43,68 @@ def hourly_orders(orders: Feed, table: str, checkpoint: str, max_late_days: int
     )
 
     def recount(rows: DataFrame, batch: int) -> None:
-        log = log_batch(orders.spark, rows.groupBy(*hour, "order_id").count(), table, batch)
-        earliest = log.where(F.col(BATCH) == batch).agg(F.min("order_date")).first()[0]
+        log = log_batch(orders.spark, rows.groupBy(*hour, "order_id").count(), table, batch, "order_date")
+        days = materialize(log.where(F.col(BATCH) == batch).select(MONTH, "order_date").distinct())
         counts = (
-            log.where(F.col("order_date") >= F.lit(earliest).cast("date"))
+            log.where(F.col(MONTH).isin(months_in(days)))
+            .join(days.drop(MONTH), "order_date", "left_semi")
             .groupBy(*hour)
             .agg(F.sum("count").alias("order_rows"), F.count_distinct("order_id").alias("total_orders"))
         )
-        merge_into(table, counts, hour)
+        merge_into(table, counts, hour, "order_date")
 
-    for_each_batch(timely, checkpoint, recount)
+    for_each_batch(timely, checkpoint, [table, log_table(table)], recount)
+
+
+def _reached_events(log: DataFrame, batch: int, gap: timedelta) -> tuple[DataFrame, list[int]]:
+    """The logged events, with `session_start`, of the sessions that hold one of the batch; and the months read.
+
+    Reading starts with the batch's own months, and takes in a neighbour only if such a session comes within `gap`
+    of it.
+    """
+    is_new, time, session = F.col(BATCH) == batch, F.col("purchased_at"), ["customer_id", "session_start"]
+
+    def months_near(events: DataFrame) -> set[int]:
+        reach = F.sequence(month_of(time - F.lit(gap)), month_of(time + F.lit(gap)))
+        return set(months_in(events.select(F.explode(reach).alias(MONTH))))
+
+    accounts = log.where(is_new).select("customer_id").distinct()
+    months = months_near(log.where(is_new))
+    while True:
+        events = skew_join(log.where(F.col(MONTH).isin(list(months))), accounts, "customer_id", "left_semi")
+        events = materialize(with_session_start(events, "customer_id", "purchased_at", gap))
+        reached = materialize(skew_join(events, events.where(is_new).select(*session).distinct(), session, "left_semi"))
+        further = months_near(reached) - months
+        if not further:
+            return reached, sorted(months)
+        months |= further
 
 
 def order_sessions(orders: Feed, table: str, checkpoint: str, gap: timedelta = timedelta(minutes=30)) -> None:
     """Keep a table of the sessions in which an account placed several orders, each within `gap` of the last.
 
     A late order always counts and may join two sessions, so no session is ever final. Each batch logs its
-    orders in `<table>_log`, and the accounts that it touches have their sessions replaced.
+    orders in `<table>_log`, and replaces just the sessions that they reach.
     """
+    spark, session = orders.spark, ["customer_id", "session_start"]
     placed = dated_orders(orders.stream()).select("customer_id", "order_id", "purchased_at")
 
     def regroup(rows: DataFrame, batch: int) -> None:
-        log = log_batch(orders.spark, rows.distinct(), table, batch)
-        accounts = log.where(F.col(BATCH) == batch).select("customer_id").distinct()
-        events = skew_join(log.drop(BATCH), accounts, "customer_id", "left_semi")
+        events, months = _reached_events(log_batch(spark, rows.distinct(), table, batch, "purchased_at"), batch, gap)
         sessions = (
-            with_session_start(events, "customer_id", "purchased_at", gap)
-            .groupBy("customer_id", "session_start")
+            events.groupBy(*session)
             .agg(F.max("purchased_at").alias("session_end"), F.count_distinct("order_id").alias("total_orders"))
+            .where(F.col("total_orders") > 1)
+            .withColumn(MONTH, month_of("session_start"))
         )
-        merge_into(table, sessions.where(F.col("total_orders") > 1), ["customer_id"])
+        if spark.catalog.tableExists(table):
+            # A stored session is outdated if it starts at one of these events.
+            outdated = events.select("customer_id", F.col("purchased_at").alias("session_start"))
+            stored = scan_table(spark, table).where(F.col(MONTH).isin(months))
+            sessions = sessions.unionByName(stored.join(outdated, session, "left_anti"))
+        replace_months(sessions, table, months)
 
-    for_each_batch(placed, checkpoint, regroup)
+    for_each_batch(placed, checkpoint, [table, log_table(table)], regroup)
 
 
 def _loyalty(rows: DataFrame, group: list[str]) -> DataFrame:
@@ -95,6 +127,7 @@ def _loyalty(rows: DataFrame, group: list[str]) -> DataFrame:
         nth_arrival(REPEAT_FROM).alias("repeat_on"),
         nth_arrival(LOYAL_FROM).alias("loyal_on"),
         "last_order_date",
+        nth_arrival(1).alias("first_arrived_on"),
         "first_arrivals",
         "last_batch",
     )
@@ -110,7 +143,7 @@ def customer_loyalty(
     """
     placed = with_purchase_date(orders.stream()).select("customer_id", "order_id", "order_date", "landed_on")
     accounts = customers.select("customer_id", BUYER).distinct()
-    busy_accounts = hot_keys(orders.snapshot(), "customer_id")["customer_id"]
+    busy_accounts = hot_keys(orders.waiting(checkpoint), "customer_id")["customer_id"]
     seen = track_keys(
         salted_join(placed, accounts, "customer_id", busy_accounts),
         [BUYER, "order_id"],
@@ -131,6 +164,6 @@ def customer_loyalty(
                 F.lit(batch).cast("long").alias("last_batch"),
             )
         )
-        merge_into(table, _loyalty(daily, [BUYER]), [BUYER], _loyalty, once_per="last_batch")
+        merge_into(table, _loyalty(daily, [BUYER]), [BUYER], "first_arrived_on", _loyalty, once_per="last_batch")
 
-    for_each_batch(seen, checkpoint, add, "update", state_settings(state_partitions([orders], partitions)))
+    for_each_batch(seen, checkpoint, [table], add, "update", state_settings(state_partitions([orders], partitions)))

@@ -33,24 +33,28 @@ def test_storing_a_batch_again_replaces_only_that_batch(spark, workspace):
 
 
 def test_merge_inserts_updates_and_rewrites_only_touched_partitions(spark, workspace):
+    days = iter(["2024-01-01", "2024-02-01", "2024-03-01", None])
+
     def merge(*rows: tuple) -> set[str]:
-        merge_into(workspace.table("state"), frame(spark, "key string, value int", rows), ["key"])
+        changes = frame(spark, "key string, value int", rows).withColumn("day", F.lit(next(days)).cast("date"))
+        merge_into(workspace.table("state"), changes, ["key"], "day")
         return set(workspace.read("state").inputFiles())
 
     first_files = merge(("a", 1), ("b", 1))
     merge((None, 1), ("c", 1))
     assert first_files <= merge((None, 2), ("d", 2))
     merge(("a", 3))
-    assert rows_of(stored_rows(spark, workspace.table("state"))) == [(None, 2), ("a", 3), ("b", 1), ("c", 1), ("d", 2)]
+    assert rows_of(workspace.read("state"), "key", "value") == [(None, 2), ("a", 3), ("b", 1), ("c", 1), ("d", 2)]
 
 
 def test_a_repeated_run_is_not_added_twice(spark, workspace):
     def add(rows: DataFrame, group: list[str]) -> DataFrame:
-        return rows.groupBy(*group).agg(F.sum("total").alias("total"), F.max("run").alias("run"))
+        return rows.groupBy(*group).agg(F.sum("total").alias("total"), *(F.max(c).alias(c) for c in ("run", "day")))
 
     for run in (1, 1, 2, 2):
         changes = frame(spark, "key string, total bigint, run int", [("a", 10, run), (f"new {run}", 1, run)])
-        merge_into(workspace.table("totals"), changes, ["key"], add, once_per="run")
+        dated = changes.withColumn("day", F.make_date(F.lit(2024), "run", F.lit(1)))
+        merge_into(workspace.table("totals"), dated, ["key"], "day", add, once_per="run")
     assert rows_of(workspace.read("totals"), "key", "total") == [("a", 20), ("new 1", 1), ("new 2", 1)]
 
 
