@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 from martflow.config import Config, ConfigError, SilverEntity
 from martflow.operators.rules import clean_columns, rejected_rows
 from martflow.session import side_by_side
-from martflow.sources.tables import TableConflict, append_sink, drop_table, has_progress, stream_table
+from martflow.sources.storage import unique_name
+from martflow.sources.tables import TableConflict, append_sink, drop_table, has_progress, rename_table, stream_table
 
 log = logging.getLogger(__name__)
 
@@ -50,14 +51,26 @@ def rebuild_silver(spark: SparkSession, config: Config | None) -> None:
     """Replace the configured silver tables by validating all of bronze again, as after a change of rules.
 
     Every entity needs a checkpoint that has not been used; the old checkpoints are left as they are.
-    Later runs of `run_silver` with the same configuration continue from the rebuild.
+    Later runs of `run_silver` with the same configuration continue from the rebuild. The old tables are set
+    aside until all new ones are complete, and are put back if the rebuild fails.
     """
     jobs = _plan_jobs(spark, config)
     used = [entity.checkpoint for entity in config.silver.values() if has_progress(spark, entity.checkpoint)]
     if used:
         raise TableConflict(f"A rebuild needs new checkpoints, but these have progress: {', '.join(used)}")
-    for entity in config.silver.values():
-        for table in filter(None, (entity.target_table, entity.quarantine_table)):
+    targets = ((entity.target_table, entity.quarantine_table) for entity in config.silver.values())
+    tables = [table for pair in targets for table in pair if table]
+    set_aside = {table: f"{table}_previous_{unique_name()}" for table in tables if spark.catalog.tableExists(table)}
+    for table, previous in set_aside.items():
+        rename_table(spark, table, previous)
+    try:
+        side_by_side(spark, jobs)
+    except BaseException:
+        for table in tables:
             drop_table(spark, table)
-    side_by_side(spark, jobs)
+        for table, previous in set_aside.items():
+            rename_table(spark, previous, table)
+        raise
+    for previous in set_aside.values():
+        drop_table(spark, previous)
     log.info("Silver is rebuilt for %s", ", ".join(config.silver))

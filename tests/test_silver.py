@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 import pytest
 
 from martflow.config import BronzeEntity, Config, SilverEntity
+from martflow.layers.bronze import run_bronze
 from martflow.layers.refresh import ingest_and_validate
 from martflow.layers.silver import rebuild_silver, run_silver
 from martflow.operators.rules import Rule, RuleError
@@ -52,6 +55,31 @@ def test_a_rule_that_changes_a_type_needs_a_rebuild_with_a_new_checkpoint(spark,
     assert rows_of(workspace.read("silver"), "a") == [(1.0,), (2.0,)]
 
 
+def test_a_failed_rebuild_puts_the_old_table_back(spark, workspace, config):
+    deliver(spark, config, "a\n1\n")
+    fault = Rule("a", "raise_error('made-up fault') IS NULL")
+    faulty = config.amend("silver", "x", data_quality_filters=[fault], checkpoint=workspace.checkpoint("new"))
+    with pytest.raises(JobsFailed):
+        rebuild_silver(spark, faulty)
+    deliver(spark, config, "a\n2\n")
+    assert rows_of(workspace.read("silver"), "a") == [("1",), ("2",)]
+    assert {table.name for table in spark.catalog.listTables(workspace.namespace)} == {"bronze", "silver"}
+
+
+def test_an_entity_resumes_after_a_stored_batch_while_the_others_finish(spark, workspace, config):
+    for content in ("a\n1\n", "a\n2\n"):
+        land(config.bronze["x"].source_path, content)
+        run_bronze(spark, config)
+    sound = dataclasses.replace(config.silver["x"], max_files_per_trigger=1)
+    other = dataclasses.replace(sound, target_table=workspace.table("other"), checkpoint=workspace.checkpoint("other"))
+    faulty = dataclasses.replace(sound, data_quality_filters=[Rule("a", "if(a = '2', raise_error('made up'), true)")])
+    with pytest.raises(JobsFailed, match="^x failed"):
+        run_silver(spark, Config(silver={"x": faulty, "other": other}))
+    assert rows_of(workspace.read("silver"), "a") == [("1",)] and workspace.read("other").count() == 2
+    run_silver(spark, Config(silver={"x": sound, "other": other}))
+    assert rows_of(workspace.read("silver"), "a") == rows_of(workspace.read("other"), "a") == [("1",), ("2",)]
+
+
 def test_a_failed_batch_stores_nothing_and_is_run_again(spark, workspace, config):
     deliver(spark, config, "a\n1\n")
     fault = Rule("a", "if(a = '3', raise_error('made-up fault'), true)")
