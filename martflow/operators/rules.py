@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from martflow.functions.names import column
-from martflow.session import session_settings
+from martflow.session import move_to, session_with
 
 NOT_NULL = "is_not_null"
 AUTOMATIC_CAST = "auto"
@@ -68,6 +68,13 @@ def _prepare(df: DataFrame, rule: Rule) -> tuple[DataFrame, Column]:
     return converted, F.expr(rule.condition)
 
 
+def _leniently(df: DataFrame, rules: Sequence[Rule], check: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`check(df)`, analysed in a private session with lenient casts, so that the caller's settings never change."""
+    if all(rule.checks_null for rule in rules):
+        return check(df)
+    return move_to(check(move_to(df, session_with(df.sparkSession, _LENIENT_CASTS))), df.sparkSession)
+
+
 def clean_columns(df: DataFrame, cleaning: Mapping[str, str]) -> DataFrame:
     """Apply one of `CLEANERS` to each named column. `trim` strips spaces, but not tabs."""
     steps = {_resolve(df, name): CLEANERS[step] for name, step in cleaning.items()}
@@ -76,11 +83,14 @@ def clean_columns(df: DataFrame, cleaning: Mapping[str, str]) -> DataFrame:
 
 def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that pass every rule. Rules apply in order, so a later one sees earlier conversions."""
-    with session_settings(df.sparkSession, _LENIENT_CASTS):
+
+    def check(rows: DataFrame) -> DataFrame:
         for rule in rules:
-            df, passes = _prepare(df, rule)
-            df = df.where(passes)
-    return df
+            rows, passes = _prepare(rows, rule)
+            rows = rows.where(passes)
+        return rows
+
+    return _leniently(df, rules, check)
 
 
 def with_failures(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -88,9 +98,10 @@ def with_failures(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     The reason is 'missing' for a null, 'unreadable' if the conversion failed, and otherwise the rule's own.
     """
-    checked = df.withColumn(_SOURCE, F.struct(*map(column, df.columns)))
     outcomes = [f"{FAILURES}_{index}" for index in range(len(rules))]
-    with session_settings(df.sparkSession, _LENIENT_CASTS):
+
+    def check(rows: DataFrame) -> DataFrame:
+        checked = rows.withColumn(_SOURCE, F.struct(*map(column, df.columns)))
         for outcome, rule in zip(outcomes, rules):
             name = _resolve(df, rule.column)
             checked, passes = _prepare(checked, rule)
@@ -101,7 +112,9 @@ def with_failures(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
                 .otherwise(rule.reason)
             )
             checked = checked.withColumn(outcome, reason)
-    return checked.select(f"{_SOURCE}.*", F.array(*outcomes).cast("array<string>").alias(FAILURES))
+        return checked.select(f"{_SOURCE}.*", F.array(*outcomes).cast("array<string>").alias(FAILURES))
+
+    return _leniently(df, rules, check)
 
 
 def passes_all(rules: Sequence[Rule]) -> Column:

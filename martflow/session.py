@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -66,6 +67,16 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
     return copy
 
 
+def move_to(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same analysed plan in another session, whose settings then apply to all further steps."""
+    name = f"martflow_{uuid.uuid4().hex}"
+    df.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over: the session's setting, but at least one per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

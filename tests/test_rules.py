@@ -72,3 +72,11 @@ def test_rejected_rows_keep_their_text_and_name_the_first_failure(items):
 def test_trimming_strips_spaces_but_not_tabs(spark):
     ids = frame(spark, "id string", [(" u1 ",), ("u2\t",), (None,)])
     assert rows_of(clean_columns(ids, {"id": "trim"})) == [(None,), ("u1",), ("u2\t",)]
+
+
+def test_rules_never_change_the_settings_of_the_caller(spark, monkeypatch):
+    changed = []
+    monkeypatch.setattr(spark.conf, "set", lambda *setting: changed.append(setting))
+    rows = text_frame(spark, "amount\n7\nabc")
+    passed = apply_rules(rows, [Rule("amount", "cast(amount AS int) > 0", cast=None)])
+    assert rows_of(passed) == [("7",)] and passed.sparkSession is spark and not changed
