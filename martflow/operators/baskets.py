@@ -4,6 +4,10 @@ Ordinary baskets have a bounded size, so their pairs are simply counted. A wide
 that a faulty export gave to a third of all lines, would have too many. Products that lie in exactly the same
 wide baskets are interchangeable as far as those baskets go, so they are given a common profile, and wide
 baskets are counted between profiles instead. A single wide basket is then one profile and one count.
+
+Where many wide baskets overlap, nearly every product is a profile of its own, and the work grows with the square of
+a basket's profiles. Their pairs are still never stored: partners reach a profile in blocks and are counted in its
+task, which passes on only a total or the best few, and profiles of too few baskets are left out beforehand.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from martflow.session import shuffle_partitions
 from martflow.sources.storage import materialize
 
 _AS_PARTNER = {"product_id": "partner_id", "profile": "partner_profile"}
+_BLOCK = 1000
 
 
 def _first(rows: DataFrame, group: str, order: list, count: int) -> DataFrame:
@@ -64,10 +69,9 @@ class Baskets:
         backwards = F.struct(partner.alias("product_id"), product.alias("partner_id"))
         return (
             narrow.groupBy("order_id")
-            .agg(F.collect_list(product).alias("products"))
-            .select("products", F.explode("products").alias("product_id"))
-            .select(product, F.explode("products").alias("partner_id"))
-            .where(product < partner)
+            .agg(F.sort_array(F.collect_list(product)).alias("products"))
+            .select("products", F.posexplode("products").alias("place", "product_id"))
+            .select(product, F.explode(F.slice("products", 1, F.col("place"))).alias("partner_id"))
             .groupBy(product, partner)
             .agg(F.count("*").alias("together"))
             .select(F.inline(F.array(F.struct(product, partner), backwards)), "together")
@@ -81,31 +85,50 @@ class Baskets:
     def _profiles(self) -> DataFrame:
         """For each product of a wide basket, a 128-bit fingerprint of the set of wide baskets that hold it."""
         halves = (F.bit_xor(F.xxhash64(F.lit(half), "order_id")).alias(half) for half in ("high", "low"))
-        return materialize(self._wide_members.groupBy("product_id").agg(F.struct(*halves).alias("profile")))
+        described = F.struct(*halves).alias("profile"), F.count("*").alias("held")
+        return materialize(self._wide_members.groupBy("product_id").agg(*described))
 
     @cached_property
-    def _overlaps(self) -> DataFrame:
-        """The number of wide baskets `shared` by two profiles, or by a profile with itself."""
-        held = skew_join(self._wide_members, self._profiles, "product_id")
-        held = materialize(held.select("order_id", "profile").distinct())
-        spread = held.repartition(shuffle_partitions(held.sparkSession), "profile")
-        met = skew_join(spread, held.withColumnsRenamed(_AS_PARTNER), "order_id")
-        return materialize(met.groupBy("profile", "partner_profile").agg(F.count("*").alias("shared")))
+    def _profile_baskets(self) -> DataFrame:
+        """Each profile with each of its wide baskets, and how many it has as `held`."""
+        baskets = skew_join(self._wide_members, self._profiles, "product_id").select("order_id", "profile", "held")
+        return materialize(baskets.distinct())
+
+    def _overlaps(self, partners: DataFrame, key: list[str], least: int = 1) -> DataFrame:
+        """How many wide baskets, `least` or more, each profile has `shared` with each `key` of its partners.
+
+        `partners` has rows for each `partner_profile`. The blocks of a basket's partners are few and large rows,
+        which go to the profiles and are unpacked only there.
+        """
+        held = self._profile_baskets.where(F.col("held") >= least).drop("held")
+        offers = skew_join(held.withColumnsRenamed(_AS_PARTNER), partners, "partner_profile")
+        sizes = offers.groupBy("order_id").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
+        blocks = (
+            skew_join(offers, sizes, "order_id")
+            .groupBy("order_id", F.pmod(F.xxhash64(*key), "blocks"))
+            .agg(F.collect_list(F.struct(*key)).alias("block"))
+        )
+        tasks = shuffle_partitions(held.sparkSession)
+        visits = skew_join(held.repartition(tasks, "profile"), blocks, "order_id").repartition(tasks, "profile")
+        met = visits.select("profile", F.inline("block")).groupBy("profile", *key).agg(F.count("*").alias("shared"))
+        return met.where(F.col("shared") >= least)
 
     def _with_shared(self, pairs: DataFrame) -> DataFrame:
         """Add the number of wide baskets `shared` by each pair of products."""
-        pairs = skew_join(pairs, self._profiles, "product_id", "left")
-        pairs = skew_join(pairs, self._profiles.withColumnsRenamed(_AS_PARTNER), "partner_id", "left")
-        return skew_join(pairs, self._overlaps, ["profile", "partner_profile"], "left").fillna({"shared": 0})
+        pair = ["product_id", "partner_id"]
+        theirs = self._wide_members.withColumnsRenamed(_AS_PARTNER)
+        mine = skew_join(pairs.select(*pair), self._wide_members, "product_id")
+        both = skew_join(mine, theirs, ["partner_id", "order_id"])
+        return pairs.join(both.groupBy(*pair).agg(F.count("*").alias("shared")), pair, "left").fillna({"shared": 0})
 
-    def _wide_candidates(self, count: int) -> DataFrame:
+    def _wide_candidates(self, count: int, min_together: int) -> DataFrame:
         """The only pairs that can be among a product's best `count` on the strength of wide baskets alone.
 
         All products of a profile rank their partners alike, so one list per profile serves them. It has one
         entry more, since the product itself may be on it.
         """
-        leaders = _first(self._profiles, "profile", ["product_id"], count + 1).withColumnsRenamed(_AS_PARTNER)
-        offers = skew_join(self._overlaps, leaders.drop("place"), "partner_profile")
+        leaders = _first(self._profiles, "profile", ["product_id"], count + 1).select("product_id", "profile")
+        offers = self._overlaps(leaders.withColumnsRenamed(_AS_PARTNER), ["partner_id"], min_together)
         best = _first(offers, "profile", [F.desc("shared"), "partner_id"], count + 1)
         pairs = skew_join(self._profiles, best, "profile").select("product_id", "partner_id")
         return pairs.where(F.col("product_id") != F.col("partner_id"))
@@ -114,9 +137,9 @@ class Baskets:
         """Each product's `count` most frequent partners, with `together` and `partner_rank`; ties go by id."""
         pairs = self._narrow_pairs()
         if self._census.wide:
-            candidates = pairs.unionByName(self._wide_candidates(count).withColumn("together", F.lit(0)))
+            candidates = pairs.unionByName(self._wide_candidates(count, min_together).withColumn("together", F.lit(0)))
             merged = candidates.groupBy("product_id", "partner_id").agg(F.sum("together").alias("together"))
-            pairs = self._with_shared(merged).withColumn("together", F.col("together") + F.col("shared"))
+            pairs = self._with_shared(materialize(merged)).withColumn("together", F.col("together") + F.col("shared"))
         frequent = pairs.where(F.col("together") >= min_together)
         ranked = _first(frequent, "product_id", [F.desc("together"), "partner_id"], count)
         return ranked.select("product_id", "partner_id", F.col("place").alias("partner_rank"), "together")
@@ -126,7 +149,7 @@ class Baskets:
         found = self._stored_pairs.withColumn("partners", F.lit(1))
         if self._census.wide:
             sizes = self._profiles.groupBy("profile").count().withColumnsRenamed(_AS_PARTNER)
-            reach = skew_join(self._overlaps, sizes, "partner_profile").groupBy("profile")
+            reach = self._overlaps(sizes, ["partner_profile", "count"]).groupBy("profile")
             others = skew_join(self._profiles, reach.agg((F.sum("count") - 1).alias("partners")), "profile")
             only_narrow = self._with_shared(found).where(F.col("shared") == 0)
             found = only_narrow.select("product_id", "partners").union(others.select("product_id", "partners"))

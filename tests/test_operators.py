@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from martflow.operators.ranking import top_ranked, with_ranks, with_running_tota
 from martflow.operators.sessions import with_session_start
 from martflow.operators.versions import latest_rows
 from martflow.session import session_settings
+from martflow.sources.storage import materialize
 from tests.helpers import frame, in_order, rows_of
 
 
@@ -97,6 +99,33 @@ def test_basket_partners_are_exact_wherever_wide_baskets_begin(spark, wide_above
     assert rows_of(baskets.partner_sums(numbers)) == in_order(sums.items())
 
 
+def test_overlapping_wide_baskets_are_exact_and_store_no_pairs(spark, monkeypatch):
+    rng, names = random.Random(5), [f"p{number:04}" for number in range(2400)]
+    holds = np.zeros((16, len(names)), int)
+    for basket in holds:
+        basket[rng.sample(range(len(names)), 1200)] = 1
+    members = [(int(order), names[product]) for order, product in np.argwhere(holds)]
+    stored = []
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("martflow.operators.baskets.materialize", recorded)
+    baskets = Baskets(frame(spark, "order_id int, product_id string", members))
+
+    together = holds.T @ holds * (1 - np.eye(len(names), dtype=int))
+    best = [
+        (name, names[partner], place, counts[partner])
+        for name, counts in zip(names, together)
+        for place, partner in enumerate(np.argsort(-counts, kind="stable")[:2], start=1)
+        if counts[partner] >= 2
+    ]
+    assert rows_of(baskets.top_partners(2, min_together=2)) == in_order(best)
+    assert rows_of(baskets.partner_counts()) == [row for row in zip(names, (together > 0).sum(axis=1)) if row[1]]
+    assert max(rows.count() for rows in stored) <= len(members)
+
+
 def test_only_a_pause_longer_than_the_gap_ends_a_session(spark):
     noon = datetime(2024, 1, 1, 12, 10)
     starts = {0: 0, 30: 0, 59: 0, 89: 0, 120: 120, 121: 120, 500: 500}
