@@ -15,12 +15,12 @@ def number(text: Column) -> Column:
     return text.try_cast("double")
 
 
-def exact(amount: Column, digits: int = 18) -> Column:
-    """Text or a double as a decimal with six places. Null if unreadable, not finite or too large.
+def exact(amount: Column) -> Column:
+    """Text or a double as a decimal with six places, read without a detour over a double.
 
-    The default holds amounts below 10^12, and is the widest decimal that Spark keeps in a machine word.
+    Null if unreadable or not finite. It holds 22 digits before the point, the most that leaves Spark room for sums.
     """
-    return number(amount).try_cast(f"decimal({digits},6)")
+    return amount.try_cast("decimal(28,6)")
 
 
 def gross_value(price: Column, freight: Column) -> Column:
@@ -38,13 +38,19 @@ def round_money(amount: Column) -> Column:
     return cents(amount).cast("double")
 
 
-def safe_ratio(amount: Column, count: Column) -> Column:
-    """A decimal amount divided by a count and rounded half up to two places; null if the count is 0.
+def rounded_ratio(amount: Column, count: Column) -> Column:
+    """A decimal amount divided by a count and rounded half up to two places, still exact; null if the count is 0.
 
-    Decimal division would round once by itself and again to cents, so this uses whole-number division.
+    Decimal division would round once by itself and again to cents, so this takes off the remainder first.
     """
-    whole_cents = F.call_function("div", F.abs(amount) * 200 + count, F.when(count != 0, count * 2))
-    return F.when(amount < 0, -whole_cents).otherwise(whole_cents) / 100
+    doubled, divisor = F.abs(amount) * 200 + count, F.when(count != 0, count * 2)
+    size = (doubled - doubled % divisor) / divisor / 100
+    return cents(F.when(amount < 0, -size).otherwise(size))
+
+
+def safe_ratio(amount: Column, count: Column) -> Column:
+    """The `rounded_ratio`, as the double that results show."""
+    return rounded_ratio(amount, count).cast("double")
 
 
 def share(part: Column, whole: Column) -> Column:

@@ -24,7 +24,7 @@ MEASURES = ("units", "priced_units", "revenue", "freight", "gross")
 BUYER_AND_PLACE = ("customer_unique_id", "customer_city", "customer_state")
 
 # Keys that the calendar bounds, so that no order can have many rows after grouping by them.
-_CALENDAR_KEYS = {"order_date", "month", "landed_on", "item_landed_on"}
+_CALENDAR_KEYS = {"order_date", "month", "year", "landed_on", "item_landed_on"}
 
 
 def valid_orders(orders: DataFrame, excluded: Sequence[str] = EXCLUDED_STATUSES) -> DataFrame:
@@ -62,6 +62,10 @@ def _times_copies(lines: DataFrame) -> DataFrame:
     return lines.withColumns({name: F.col(name) * F.col("copies") for name in MEASURES}).drop("copies")
 
 
+def _catalogue(products: DataFrame) -> DataFrame:
+    return _with_copies(products, ["product_id", "product_category_name"])
+
+
 def order_lines(
     orders: DataFrame, items: DataFrame, by_order: Sequence[str] = (), by_item: Sequence[str] = ()
 ) -> DataFrame:
@@ -78,15 +82,19 @@ def order_lines(
         F.sum(gross_value(price, freight)).alias("gross"),
     )
     heads = _with_copies(orders, ["order_id", *by_order])
-    if _CALENDAR_KEYS.issuperset([*by_order, *by_item]):
+    if not by_item or _CALENDAR_KEYS.issuperset([*by_order, *by_item]):
         return _times_copies(sold.join(heads, "order_id"))
     return _times_copies(skew_join(sold, heads, "order_id"))
 
 
 def product_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines with each `product_category_name` of their `product_id`. Lines of unknown products drop out."""
-    catalogue = _with_copies(products, ["product_id", "product_category_name"])
-    return _times_copies(skew_join(lines, catalogue, "product_id"))
+    return _times_copies(skew_join(lines, _catalogue(products), "product_id"))
+
+
+def product_sums(sums: DataFrame, products: DataFrame) -> DataFrame:
+    """`product_lines` for lines that are summed per product already, and so need no split and no further shuffle."""
+    return _times_copies(sums.join(_catalogue(products), "product_id"))
 
 
 def customer_lines(lines: DataFrame, customers: DataFrame, by: Sequence[str] = BUYER_AND_PLACE) -> DataFrame:

@@ -15,7 +15,7 @@ from martflow.plans.lines import (
     BUYER_AND_PLACE,
     customer_lines,
     order_lines,
-    product_lines,
+    product_sums,
     summed_measures,
     with_purchase_date,
 )
@@ -65,7 +65,7 @@ def product_totals(orders: DataFrame, items: DataFrame, products: DataFrame) ->
     Lines are summed per product before they meet the catalogue, so a best seller is one row in that join.
     """
     lines = order_lines(orders, items, by_item=["product_id"])
-    return product_lines(lines.groupBy("product_id").agg(F.count("*").alias("orders"), *summed_measures()), products)
+    return product_sums(lines.groupBy("product_id").agg(F.count("*").alias("orders"), *summed_measures()), products)
 
 
 def product_performance(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from martflow.operators.joins import hot_keys, salted_join
 from martflow.operators.versions import latest_rows
 from martflow.plans.lines import BUYER_AND_PLACE, customer_lines, dated_orders, order_lines, with_purchase_date
 from martflow.plans.marts import PRODUCT, period_totals
+from martflow.sources.storage import materialize
 
 
 def monthly_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -22,10 +25,11 @@ def monthly_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
 def channel_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Monthly orders and revenue per sales channel, and how much of that came with a coupon.
 
-    Both columns joined the exports later, so earlier months have a null channel and no coupons.
+    Both columns joined the exports later, so earlier months have a null channel and no coupons. Unreadable
+    purchase times form a null month, as in `monthly_sales`.
     """
     flagged = items.withColumn("has_coupon", F.col("coupon_code").isNotNull())
-    lines = order_lines(dated_orders(orders), flagged, by_order=["month", "sales_channel"], by_item=["has_coupon"])
+    lines = order_lines(with_purchase_date(orders), flagged, ["month", "sales_channel"], by_item=["has_coupon"])
     revenue, has_coupon = F.col("revenue"), F.col("has_coupon")
     per_order = lines.groupBy("month", "sales_channel", "order_id").agg(
         F.sum(revenue).alias("revenue"),
@@ -116,13 +120,30 @@ def regional_sales_rollup(orders: DataFrame, items: DataFrame, customers: DataFr
 
     Orders and buyers are counted afresh at each `level`, since a buyer may be listed in several places.
     """
+    place = ["customer_state", "customer_city"]
     lines = customer_lines(order_lines(orders, items, by_order=["customer_id"]), customers)
-    level = F.when(F.grouping("customer_state") == 1, "total").when(F.grouping("customer_city") == 1, "state")
-    totals = lines.rollup("customer_state", "customer_city").agg(
-        level.otherwise("city").alias("level"),
-        cents(F.sum("revenue")).alias("revenue"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_unique_id").alias("total_buyers"),
+    lines = materialize(lines.select(*place, "order_id", "customer_unique_id", "revenue"))
+
+    def per_level(rows: DataFrame, measure: Column, name: str) -> list[DataFrame]:
+        levels = {"city": place, "state": place[:1], "total": []}
+        return [
+            rows.groupBy(F.lit(level).alias("level"), *keys).agg(measure.alias(name)) for level, keys in levels.items()
+        ]
+
+    # One rollup with two distinct counts would copy every line nine times before its shuffle.
+    parts = [
+        *per_level(lines.groupBy(*place).agg(F.sum("revenue").alias("revenue")), F.sum("revenue"), "revenue"),
+        *per_level(lines, F.count_distinct("order_id"), "total_orders"),
+        *per_level(lines, F.count_distinct("customer_unique_id"), "total_buyers"),
+    ]
+    totals = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        .groupBy("level", *place)
+        .agg(
+            cents(F.sum("revenue")).alias("revenue"),
+            F.sum("total_orders").alias("total_orders"),
+            F.sum("total_buyers").alias("total_buyers"),
+        )
     )
     return totals.select(
         "level",

@@ -15,9 +15,11 @@ from martflow.layers.gold import MARTS, drop_marts, run_gold
 from martflow.layers.incremental import SalesTables, refresh_sales
 from martflow.layers.silver import run_silver
 from martflow.plans import sales
-from martflow.queries.archive import Workspace, deliveries, read_silver, read_table, small_result
+from martflow.plans.changes import mart_changes
+from martflow.queries.archive import Workspace, deliveries, read_bronze, read_silver, read_table, small_result
 from martflow.session import side_by_side
 from martflow.sources.merge import stored_rows
+from martflow.sources.storage import materialize
 from martflow.sources.tables import overwrite_table, register_parquet, scan_table
 
 
@@ -59,13 +61,29 @@ def gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
         return workspace.read(mart).agg(
             F.lit(mart).alias("mart"),
             F.count("*").alias("row_count"),
-            round_money(F.coalesce(F.sum(exact(F.col("total_revenue"), digits=28)), F.lit(0))).alias("revenue"),
+            round_money(F.coalesce(F.sum(exact(F.col("total_revenue"))), F.lit(0))).alias("revenue"),
             F.coalesce(F.sum("total_orders"), F.lit(0)).alias("order_count"),
         )
 
     return reduce(DataFrame.union, map(totals, MARTS))
 
 
+def gold_marts_after_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the marts with the rows landed before July 2024 and then with all, and set both results side by side."""
+    workspace = Workspace.create(spark)
+    config, raw = workspace.config(), read_bronze(spark, data_dir)
+    early, late = (dict(zip(raw, parts)) for parts in zip(*(deliveries(rows, "2024-07-01") for rows in raw.values())))
+
+    def refresh(delivery: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        workspace.append_bronze(delivery)
+        run_silver(spark, config)
+        run_gold(spark, config)
+        return {mart: workspace.read(mart) for mart in MARTS}
+
+    before = {mart: materialize(rows) for mart, rows in refresh(early).items()}
+    return mart_changes(before, refresh(late))
+
+
 def drop_gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and the marts, drop the marts twice, and return which tables are left with how many rows."""
     workspace = _with_silver(spark, data_dir)

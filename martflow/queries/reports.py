@@ -63,6 +63,11 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.top_products_per_category(*read_silver(spark, data_dir, *PRODUCT_SALES), places=5)
 
 
+def revenue_price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's change in revenue from 2023 to 2024, split into price, volume and assortment effects."""
+    return products.price_volume_bridge(*read_silver(spark, data_dir, "orders", "order_items"), before=2023, after=2024)
+
+
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products sold, units, orders, revenue and mean price per category."""
     return products.category_revenue(*read_silver(spark, data_dir, *PRODUCT_SALES))

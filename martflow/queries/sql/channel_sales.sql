@@ -5,5 +5,4 @@ SELECT order_month, sales_channel, count(DISTINCT order_id) AS total_orders,
     count(DISTINCT order_id) FILTER (coupon_code IS NOT NULL) AS coupon_orders,
     sum(if(coupon_code IS NULL, 0, amount))::DOUBLE / nullif(sum(amount), 0)::DOUBLE AS coupon_revenue_share
 FROM lines
-WHERE order_month IS NOT NULL
 GROUP BY order_month, sales_channel

@@ -24,7 +24,8 @@ def test_numbers_are_read_leniently_but_never_guessed(spark):
 
 
 def test_money_rounds_halves_away_from_zero(spark):
-    expected = {"1.005": 1.01, "-1.005": -1.01, "2.674999": 2.67, "NaN": None, "Infinity": None, "1e12": None}
+    expected = {"1.005": 1.01, "-1.005": -1.01, "2.674999": 2.67, "NaN": None, "Infinity": None, "1e12": 1e12}
+    expected |= {"99999999999.994999": 99999999999.99, " 1e21 ": 1e21}
     assert_maps(spark, lambda text: money.round_money(money.exact(text)), expected)
 
 

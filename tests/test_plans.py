@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.operators.joins import salted_join, skew_join
-from martflow.plans import marts
+from martflow.plans import marts, products, sales
 from martflow.queries import quality, reports
 from martflow.queries.archive import read_silver
 from martflow.queries.catalogue import all_queries
 from martflow.session import session_settings, session_with
+from martflow.sources.storage import materialize
 
 REPORT_MODULES = (reports.__name__, quality.__name__)
 REPORTS = {name: query for name, query in all_queries().items() if query.__module__ in REPORT_MODULES}
@@ -48,6 +49,29 @@ def test_sales_mart_shuffles_the_items_once_and_reduces_both_sides_first(spark,
     assert all("partial_count" in side.rpartition("Exchange")[2] for side in (items_side, orders_side))
 
 
+@pytest.mark.parametrize(
+    ("plan", "third", "shuffles"),
+    [
+        (marts.product_totals, "products", 7),
+        (marts.repeat_customers, "customers", 10),
+        (products.category_revenue, "products", 10),
+        (sales.regional_sales_rollup, "customers", 24),
+    ],
+)
+def test_shuffles_are_counted_and_no_row_is_expanded(spark, odd_data, plan_of, monkeypatch, plan, third, shuffles):
+    stored_plans = []
+
+    def recorded(rows: DataFrame) -> DataFrame:
+        stored_plans.append(plan_of(rows))
+        return materialize(rows)
+
+    for module in (products, sales):
+        monkeypatch.setattr(module, "materialize", recorded)
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    plans = plan_of(plan(*read_silver(session, odd_data, "orders", "order_items", third))) + "".join(stored_plans)
+    assert plans.count("Exchange") == shuffles and "Expand" not in plans
+
+
 def test_salting_spreads_identical_rows_without_adaptive_execution(spark):
     session = session_with(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1})
     copies = session.range(0, 8000, 1, 8).select((F.col("id") / 10_000).cast("long").alias("key"))
