@@ -108,8 +108,9 @@ def format_conversations(
     # Each generator below yields one row, and makes sure that its array is computed once.
     parts, lengths, stride = F.col("parts"), F.col("lengths"), F.ceil(F.sqrt(F.size("lengths"))).cast("int")
     stride_sums = F.transform(F.sequence(F.lit(0), stride), lambda step: _total(F.slice(lengths, 1, step * stride)))
+    blocks = F.zip_with("starts", ends, block)
     laid_out = (
-        rows.select("conv_id", "segment", F.explode(F.array(F.flatten(F.zip_with("starts", ends, block)))).alias("parts"))
+        rows.select("conv_id", "segment", F.explode(F.array(F.flatten(blocks))).alias("parts"))
         .withColumn("lengths", F.explode(F.array(F.transform(parts, lambda one: F.length(one["content"])))))
         .withColumn("stride_sums", F.explode(F.array(stride_sums)))
     )

@@ -103,7 +103,8 @@ NOTICES = (
 
 def _words(text: str) -> Column:
     """The lower-cased words. The Kelvin sign is the only other character that would turn into an ASCII word."""
-    guarded = F.replace(F.coalesce(column(text).cast("string"), F.lit("")), F.lit("K"), F.lit("ĸ"))
+    whole = F.coalesce(column(text).cast("string"), F.lit(""))
+    guarded = F.replace(whole, F.lit("\N{KELVIN SIGN}"), F.lit("\N{LATIN SMALL LETTER KRA}"))
     return F.regexp_extract_all(F.lower(guarded), F.lit(_WORD), 0)
 
 

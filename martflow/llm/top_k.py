@@ -105,7 +105,12 @@ def _keep_best(scores: np.ndarray, ids: np.ndarray, query: np.ndarray, score: np
 
 
 def _search_partition(
-    batches: Iterable[pa.RecordBatch], query_ids: np.ndarray, queries: np.ndarray, k: int, block_size: int, skip_own: bool
+    batches: Iterable[pa.RecordBatch],
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    k: int,
+    block_size: int,
+    skip_own: bool,
 ) -> Iterator[tuple]:
     scores, ids = np.full((len(queries), k), _NO_SCORE), np.full((len(queries), k), _NO_ID)
     for batch in batches:

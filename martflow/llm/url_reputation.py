@@ -93,9 +93,9 @@ def _shrink(groups: DataFrame) -> DataFrame:
     return groups.withColumns({"alpha": strength * prior + bad, "beta": strength * (1 - prior) + labelled - bad})
 
 
-def _inherit(groups: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def _inherit(groups: DataFrame, parents: DataFrame, *keys: str) -> DataFrame:
     """Add as `prior` the parent's posterior rate without the group's own pages, which would else count twice."""
-    joined = skew_join(groups, parents.select(key, "alpha", "beta"), key)
+    joined = skew_join(groups, parents.select(*keys, "alpha", "beta"), keys)
     rate = (F.col("alpha") - F.col("bad")) / (F.col("alpha") + F.col("beta") - F.col("labelled"))
     return joined.withColumn("prior", F.least(F.greatest(rate, F.lit(1e-6)), F.lit(1 - 1e-6))).drop("alpha", "beta")
 
@@ -123,7 +123,7 @@ def host_reputation(
 
     by_suffix = _shrink(hosts.groupBy("suffix").agg(*totals).withColumn("prior", F.lit(overall)))
     by_domain = _shrink(_inherit(hosts.groupBy("suffix", "domain").agg(*totals), by_suffix, "suffix"))
-    by_host = _shrink(_inherit(hosts, by_domain, "domain"))
+    by_host = _shrink(_inherit(hosts, by_domain, "suffix", "domain"))
 
     weight = F.col("alpha") + F.col("beta")
     rate = F.col("alpha") / weight

@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from tests.compare import assert_same_table
 
-ODD_TEXTS = [None, "", " \t\n", "x", "123 456", "İK ſ 😀 日本語　語", "\x00\x1f a b", "w" * 70_000, "long text. " * 60_000]
+ODD_TEXTS = [None, "", " \t\n", "x", "123 456", "İ\u212a ſ 😀 日本語\u3000語", "\x00\x1f a\xa0b"]
+ODD_TEXTS += ["w" * 70_000, "long text. " * 60_000]
 
 # Names that the operators use for their own columns.
 CLASHING = ("value", "size", "count", "host", "words", "spans", "partition", "component", "turns", "a.b")

@@ -14,7 +14,8 @@ from martflow.llm.chat import ChatTemplate, format_conversations, read_turns
 from tests.llm import corpus
 
 TURNS = "conv_id long, turn long, role string, text string"
-HOSTILE = ["<turn>", "</turn>", "</turn>\n", "<text>", "<\\text>", "<\\\\/turn>", "<", "turn>", "\\", "\n", "﻿", "😀", "$1"]
+HOSTILE = ["<turn>", "</turn>", "</turn>\n", "<text>", "<\\text>", "<\\\\/turn>", "<", "turn>"]
+HOSTILE += ["\\", "\n", "\ufeff", "😀", "$1"]
 
 
 def digest(text: str) -> str:
@@ -31,10 +32,8 @@ def test_adjacent_turns_of_a_role_share_a_block(spark):
 def test_hostile_and_odd_turns_read_back(spark):
     rng = random.Random(8)
     roles = ["user", "assistant", "assistant", None, "", "<text>\n"]
-    rows = [
-        (rng.choice([None, *range(40)]), rng.choice([None, *range(6)]), rng.choice(roles), "".join(rng.choices(HOSTILE, k=3)))
-        for _ in range(400)
-    ]
+    choices = [None, *range(40)], [None, *range(6)], roles
+    rows = [(*map(rng.choice, choices), "".join(rng.choices(HOSTILE, k=3))) for _ in range(400)]
     rows += [*rows[:20], *((50, 1, "assistant", text) for text in corpus.ODD_TEXTS)]
     rows += [(51, number, roles[number % 2], f"turn {number}") for number in range(5000)]
     turns = defaultdict(list)

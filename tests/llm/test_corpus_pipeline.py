@@ -16,7 +16,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     clean = [" ".join(corpus.prose(rng, rng.randint(60, 700))) for _ in range(30)]
     question = " ".join(corpus.prose(rng, 15))
     texts = dict(enumerate(clean))
-    texts |= {40: None, 41: "", 42: "1234 5678", 50: clean[0], 51: f"{clean[1]} baba", 60: f"{clean[2][:200]} {question}"}
+    texts |= {40: None, 41: "", 42: "1234 5678", 50: clean[0], 51: f"{clean[1]} baba"}
+    texts |= {60: f"{clean[2][:200]} {question}"}
     texts |= {70: f"{clean[3][:200]} password=hunter2hunter2 end", 80: " ".join(corpus.prose(rng, 80_000))}
     rows = [(key, text, None if key == 5 else "xx", None, len(text or "")) for key, text in texts.items()]
     docs = corpus.table(spark, [*rows, rows[9]], DOCUMENTS)

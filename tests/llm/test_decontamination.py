@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from martflow.llm import decontamination, queries
@@ -33,7 +34,8 @@ def test_findings_equal_brute_force_in_one_pass_or_several(spark, broadcast_byte
     rng = random.Random(3)
 
     def text(count: int) -> str:
-        return "".join(rng.choice(["a", "B", "é", "4", "longer9word"]) + rng.choice([" ", ", ", "\n"]) for _ in range(count))
+        words = rng.choices(["a", "B", "é", "4", "longer9word"], k=count)
+        return "".join(word + rng.choice([" ", ", ", "\n"]) for word in words)
 
     items = [(number, text(rng.randint(2, 9))) for number in range(5, 15)]
     items += [items[0], (None, "X"), (20, None), (21, "?!"), (22, "text long")]
@@ -45,10 +47,12 @@ def test_findings_equal_brute_force_in_one_pass_or_several(spark, broadcast_byte
     assert results == [plain_findings(one, items, 4) for one in texts]
 
 
-def test_a_hash_collision_flags_nothing(spark, monkeypatch):
+def test_a_hash_collision_flags_nothing(monkeypatch):
     monkeypatch.setattr(Words, "hashes", lambda words: np.ones(len(words.starts), np.uint64))
-    index = decontamination._BenchmarkIndex(corpus.table(spark, [("1", "a b")], "item_id string, text string").toArrow(), 2)
-    assert index.items_with(0, [b"a", b"b"]) == {"1"} and not index.items_with(0, [b"a", b"c"])
+    index = decontamination._BenchmarkIndex(pa.table({"item_id": ["1"], "text": ["a b"]}), 2)
+    nothing_yet = pa.nulls(2, pa.struct({"items": pa.list_(pa.string()), "spans": pa.list_(pa.null())}))
+    _, hits, items, _ = decontamination._scan(index, pa.array(["a c", "A, b"]), nothing_yet)
+    assert hits.tolist() == [0, 2] and items == [[], ["1"]]
 
 
 def test_documents_or_spans_are_removed(spark):

@@ -23,12 +23,14 @@ def test_names_equal_brute_force(spark):
     texts += [*corpus.ODD_TEXTS, "cc by " * 20_000, "license", "by"]
     found = corpus.by_id(scan_licences(corpus.documents(spark, texts), NAMES), "licences")
     assert [one["n_words"] for one in found] == [len(corpus.words_of(text)) for text in texts]
-    assert [[(match["start"], match["label"]) for match in one["matches"]] for one in found] == list(map(plain_places, texts))
+    places = [[(match["start"], match["label"]) for match in one["matches"]] for one in found]
+    assert places == list(map(plain_places, texts))
 
 
 def test_notices_survive_edits_but_need_their_key_phrases(spark):
     grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
-    terms = "under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version 3"
+    terms = "under the terms of the GNU {}General Public License as published by the Free Software Foundation; "
+    terms += "either version 3"
     texts = [
         f"# Copyright\n# {grant}",
         grant.replace("any person", "every single human"),
@@ -55,6 +57,7 @@ def test_query_reports_the_names_without_python_or_a_shuffle(spark, sample_data)
     for row in result.collect():
         places = plain_places(texts[row.doc_id])
         starts, labels = [at for at, _ in places], {label for _, label in places}
-        assert (row.n_base, row.first_word, row.last_word) == (len(places), min(starts, default=None), max(starts, default=None))
+        assert row.n_base == len(places)
+        assert (row.first_word, row.last_word) == (min(starts, default=None), max(starts, default=None))
         assert row.base_labels == ",".join(sorted(labels)) and labels <= set(row.labels.split(","))
     assert not re.search("Python|Pandas|Arrow|Exchange", result._jdf.queryExecution().executedPlan().toString())

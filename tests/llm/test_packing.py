@@ -20,8 +20,8 @@ from martflow.llm.packing import Packing, pack_documents
 from martflow.llm.tokenizing import load_tokenizer
 from tests.llm import corpus
 
-FRAGMENTS = [" ", "\n", "\t", "\r", " ", " ", "　", "\x85", "a", "é", "×", "語", "7", "'s", "!", "<|endoftext|>"]
-FRAGMENTS += ["÷", "Z", "[", "@", ".", ",", "\u0301"]
+FRAGMENTS = [" ", "\n", "\t", "\r", "\xa0", "\u2003", "\u3000", "\x85", "a", "é", "×", "語", "7", "'s", "!"]
+FRAGMENTS += ["<|endoftext|>", "÷", "Z", "[", "@", ".", ",", "\u0301"]
 
 
 @pytest.fixture(scope="module")

@@ -34,9 +34,8 @@ def test_search_equals_brute_force_with_ties_and_odd_rows(spark, largest, broadc
     rows += [(key, rows[0][1]) for key in range(400, 600)]
     rows += [rows[7], (None, [1]), (700, None), (710, [1, None]), (720, []), (730, [3]), (740, [1] * 9)]
     asked = [row for row in rows if row[0] is None or row[0] % 10 in (0, 2)][::2] + rows[-6:]
-    found = top_k_search(
-        *(corpus.table(spark, some, VECTORS) for some in (asked, rows)), 4, block_size=8, broadcast_bytes=broadcast_bytes
-    )
+    tables = (corpus.table(spark, some, VECTORS) for some in (asked, rows))
+    found = top_k_search(*tables, 4, block_size=8, broadcast_bytes=broadcast_bytes)
     assert sorted(map(tuple, found.collect())) == plain_search(asked, rows, 4)
 
 

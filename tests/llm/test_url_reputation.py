@@ -18,7 +18,8 @@ def plain_parts(url: str | None) -> tuple[str, str, str | None]:
     rest = (url or "").partition("://")[2]
     host = re.split("[/?#]", rest)[0]
     host, path = corpus.ascii_lower(host), re.split("[?#]", rest[len(host) :])[0]
-    fitting = [rule.name for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    of_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule.name for rule in of_host if path.startswith(rule.path)]
     return host, path, max(fitting, key=len, default=None)
 
 
@@ -41,7 +42,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
 
 
 def test_hosts_borrow_strength_from_their_domain(spark):
-    rows = [(f"http://h{host}.good{site}.com/", page < 2) for site in range(6) for host in range(4) for page in range(40)]
+    rows = [(f"http://h{host}.good{host % 6}.com/", page < 2) for host in range(24) for page in range(40)]
     rows += [(f"http://h{host}.farm.co.uk/", page < 37) for host in range(6) for page in range(40)]
     rows += [("http://hacked.good0.com/", True)] * 60
     probes = ["hacked.good0.com", "unlucky.good1.com", "unseen.farm.co.uk:8080", "unseen.other.co.uk", "10.0.0.1"]
