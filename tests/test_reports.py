@@ -7,7 +7,12 @@ from martflow.queries import marts
 from martflow.queries.archive import retail_rules
 from tests.helpers import as_text, frame, rows_of, text_frame
 
-ORDERS = "order_id string, customer_id string, order_status string, order_purchase_timestamp string, landed_on date"
+
+def archived(*names: str) -> str:
+    return ", ".join([*(f"{name} string" for name in names), "landed_on date"])
+
+
+ORDERS = archived("order_id", "customer_id", "order_status", "order_purchase_timestamp")
 
 
 def test_a_change_revokes_a_sale_only_if_silver_holds_the_earlier_export(spark):
@@ -48,15 +53,15 @@ def test_a_late_product_changes_ranks_and_a_late_account_a_segment(spark, tmp_pa
     tables = {
         "orders": (ORDERS, [(order, f"c{order}", "delivered", "2024-06-01", early) for order in "12"]),
         "order_items": (
-            "order_id string, order_item_id string, product_id string, price string, freight_value string, landed_on date",
+            archived("order_id", "order_item_id", "product_id", "price", "freight_value"),
             [("1", "1", "cheap", "5", "0", early), ("2", "1", "dear", "9", "0", early)],
         ),
         "products": (
-            "product_id string, product_category_name string, landed_on date",
+            archived("product_id", "product_category_name"),
             [("cheap", "toys", early), ("dear", "toys", late)],
         ),
         "customers": (
-            "customer_id string, customer_unique_id string, customer_city string, customer_state string, landed_on date",
+            archived("customer_id", "customer_unique_id", "customer_city", "customer_state"),
             [("c1", "u", "town", "ST", early), ("c2", "u", "town", "ST", late)],
         ),
     }
