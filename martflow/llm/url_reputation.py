@@ -31,6 +31,9 @@ _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*+>|&#?\w{1,8};"
 
 # A prior counts for at least and at most this many pages.
 _WEAKEST, _STRONGEST = 1.0, 1000.0
+
+# A member speaks for its domain or suffix with less than this many pages, so that one huge member is not all of it.
+_LOUDEST = 10
 _HOT_SHARE = 0.01
 
 
@@ -84,20 +87,32 @@ def _shrink(groups: DataFrame) -> DataFrame:
     """Add the posterior's `alpha` and `beta` to groups with `labelled` and `bad` counts and a `prior` rate.
 
     The prior's strength comes from the excess of the counts' variance over the binomial one (method of moments).
+    It is lowered where the prior rate itself rests on few pages, as given by `prior_pages` (law of total variance).
     """
     groups = materialize(groups)
     labelled, bad, prior = F.col("labelled"), F.col("bad"), F.col("prior")
     excess = (bad - labelled * prior) ** 2 / (labelled * prior * (1 - prior)) - 1
     correlation = groups.where(labelled > 1).agg(F.try_divide(F.sum(excess), F.sum(labelled - 1))).first()[0]
     strength = _WEAKEST if correlation is None else max(1 / max(correlation, 1 / (1 + _STRONGEST)) - 1, _WEAKEST)
-    return groups.withColumns({"alpha": strength * prior + bad, "beta": strength * (1 - prior) + labelled - bad})
+    weight = strength * F.col("prior_pages") / (strength + F.col("prior_pages") + 1)
+    return groups.withColumns({"alpha": weight * prior + bad, "beta": weight * (1 - prior) + labelled - bad})
+
+
+def _voice(count: str) -> Column:
+    """How much of a member's `labelled` or `bad` pages counts for the level above."""
+    return F.col(count) * _LOUDEST / (_LOUDEST + F.col("labelled"))
+
+
+def _roll_up(members: DataFrame, *keys: str) -> DataFrame:
+    return members.groupBy(*keys).agg(*(F.sum(_voice(count)).alias(count) for count in ("labelled", "bad")))
 
 
 def _inherit(groups: DataFrame, parents: DataFrame, *keys: str) -> DataFrame:
     """Add as `prior` the parent's posterior rate without the group's own pages, which would else count twice."""
     joined = skew_join(groups, parents.select(*keys, "alpha", "beta"), keys)
-    rate = (F.col("alpha") - F.col("bad")) / (F.col("alpha") + F.col("beta") - F.col("labelled"))
-    return joined.withColumn("prior", F.least(F.greatest(rate, F.lit(1e-6)), F.lit(1 - 1e-6))).drop("alpha", "beta")
+    pages = F.col("alpha") + F.col("beta") - _voice("labelled")
+    rate = F.least(F.greatest((F.col("alpha") - _voice("bad")) / pages, F.lit(1e-6)), F.lit(1 - 1e-6))
+    return joined.withColumns({"prior": rate, "prior_pages": pages}).drop("alpha", "beta")
 
 
 def host_reputation(
@@ -117,12 +132,14 @@ def host_reputation(
     outcomes = pages.select(url_host(column(url)).alias("host"), is_bad.cast("boolean").alias("bad"))
     counts = F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
     hosts = materialize(_with_lineage(outcomes.groupBy("host").agg(*counts), suffixes))
-    totals = F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")
-    labelled, bad = hosts.agg(*totals).first()
-    overall = ((bad or 0) + 0.5) / ((labelled or 0) + 1)
-
-    by_suffix = _shrink(hosts.groupBy("suffix").agg(*totals).withColumn("prior", F.lit(overall)))
-    by_domain = _shrink(_inherit(hosts.groupBy("suffix", "domain").agg(*totals), by_suffix, "suffix"))
+    domains = _roll_up(hosts, "suffix", "domain")
+    by_suffix = _roll_up(domains, "suffix")
+    labelled, bad = by_suffix.agg(F.sum("labelled"), F.sum("bad")).first()
+    known = (labelled or 0) + 1
+    overall = {"prior": F.lit(((bad or 0) + 0.5) / known), "prior_pages": F.lit(known)}
+
+    by_suffix = _shrink(by_suffix.withColumns(overall))
+    by_domain = _shrink(_inherit(domains, by_suffix, "suffix"))
     by_host = _shrink(_inherit(hosts, by_domain, "suffix", "domain"))
 
     weight = F.col("alpha") + F.col("beta")

@@ -49,7 +49,8 @@ def test_hosts_borrow_strength_from_their_domain(spark):
     rows += [(f"http://{host}/", outcome) for host, outcome in zip(probes, [True, True, None, None, None])]
     checks = judged(spark, rows)[-len(probes) :]
     assert [check["verdict"] for check in checks] == ["block", "allow", "block", "allow", "allow"]
-    assert 0.05 < checks[1]["bad_rate"] < 0.5
+    # The hacked host makes the prior as weak as one page, so one bad page lands halfway between 0.05 and 1.
+    assert checks[1]["bad_rate"] == pytest.approx(0.525, abs=0.03)
     assert all(0 <= check["lower_bound"] < check["bad_rate"] < 1 for check in checks)
 
 
