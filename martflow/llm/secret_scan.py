@@ -62,14 +62,14 @@ def _count_identifiers(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             len(block), pa.py_buffer(edges), pa.py_buffer(data.translate(_LETTERS_ONLY))
         )
         counts = pc.value_counts(pc.ascii_split_whitespace(letters).flatten())
-        counts = counts.filter(pc.match_substring_regex(counts.field("values"), "^[A-Z]?[a-z]{3,24}$"))
+        counts = counts.filter(pc.match_substring_regex(counts.field("values"), f"^[A-Z]?[a-z]{{3,{_LONGEST_WORD}}}$"))
         yield counts.field("values"), counts.field("counts")
 
 
 def identifier_dictionary(documents: DataFrame, *, text: str = "text", size: int = 4096) -> bytes:
     """The corpus's `size` most frequent words and identifier parts, followed by common words of code.
 
-    Only runs of letters in lower or title case count, so even a widely copied key does not get in.
+    Only short runs of letters in lower or title case count, so even a widely copied key does not get in.
     """
     counts = map_batches(documents.select(text_column(text).alias("text")), _count_identifiers, "word string, n long")
     common = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size).collect()
