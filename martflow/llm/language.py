@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.names import column
-from martflow.llm.tasks import map_batches, ship_library, text_blocks, text_column, text_function
+from martflow.llm.tasks import map_batches, prepare_workers, text_blocks, text_column, text_function
 from martflow.llm.text import GOLDEN, LETTERS, LOW_BYTES, SPACE, lanes, mix, utf8_bytes
 from martflow.session import shuffle_partitions
 from martflow.sources.storage import unique_name
@@ -109,7 +109,7 @@ def fit_language_filter(
     Rows with a null label or text are ignored, and copies of a text count once. Without examples no language is known.
     """
     spark = examples.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     labelled = examples.select(column(label).cast("string").alias("label"), text_column(text).alias("text")).dropna()
     sizes = labelled.groupBy("label").count().orderBy(F.desc("count"), "label").limit(_MOST_LANGUAGES + 1).collect()
     if len(sizes) > _MOST_LANGUAGES:
@@ -136,7 +136,8 @@ def fit_language_filter(
         .where(F.col("share") >= F.greatest(F.lit(_LEAST_SHARE), F.col("best") / _FOREIGN_RATIO))
         .select("language", "gram")
     )
-    for number, packed in typical.groupBy("language").applyInArrow(_bloom_filter, "language int, bits binary").collect():
+    filters = typical.groupBy("language").applyInArrow(_bloom_filter, "language int, bits binary")
+    for number, packed in filters.collect():
         bits = np.unpackbits(np.frombuffer(packed, np.uint8))
         slices[number // 8] |= bits << (number % 8)
         rates[number] = bits.mean() ** _PROBES

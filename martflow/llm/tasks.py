@@ -18,11 +18,19 @@ from martflow.functions.names import column
 from martflow.llm.text import block_slices
 from martflow.sources import storage
 
+# Spark's default of 64 MB is held several times over, by the executor and by its Python workers.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 _shipped_to: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import the library, also if it is neither installed there nor given in `--py-files`."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Have Python workers get small batches, unless the session names a size, and let them import the library.
+
+    That works also if it is neither installed on the executors nor given in `--py-files`.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     root, context = Path(martflow.__file__).parent, spark.sparkContext
     if context.applicationId in _shipped_to or not root.is_dir():
         return
@@ -53,7 +61,7 @@ def text_function(spark: SparkSession, describe: Callable[..., Sequence], fields
 
     `describe` gets the columns' values for a block of rows, and returns the values of each field.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
@@ -69,7 +77,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], fields: str | StructType
 ) -> DataFrame:
     """Run `work` over the batches of each partition. It yields the values of `fields` for a batch at a time."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(fields) if isinstance(fields, str) else fields
     schema = to_arrow_schema(struct)
 
