@@ -67,15 +67,16 @@ def _common_values(sketched: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _representatives(sketched: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per distinct set, under its smallest id, with the sketch divided into `posted` and `others`."""
     common = sketched.sparkSession.sparkContext.broadcast(_common_values(sketched))
-    distinct = sketched.groupBy("fingerprint", "size", "sketch").agg(F.min("doc_id").alias("doc_id"))
+    distinct = sketched.groupBy("fingerprint", "size", "sketch", "parity").agg(F.min("doc_id").alias("doc_id"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             parts = sketches.split_sketches(similarity, *common.value, batch["size"].to_numpy(), batch["sketch"])
-            yield [batch["doc_id"], batch["fingerprint"], batch["size"], *parts]
+            yield [batch["doc_id"], batch["fingerprint"], batch["size"], batch["parity"], *parts]
 
-    fields = "doc_id long, fingerprint binary, size long, posted array<long>, others array<long>, bitmap binary"
-    return materialize(map_batches(distinct, split, fields))
+    fields = "doc_id long, fingerprint binary, size long, parity binary, posted array<long>, others array<long>"
+    divided = map_batches(distinct, split, f"{fields}, bitmap binary")
+    return materialize(divided.withColumn("bitmap", F.concat("bitmap", "parity")).drop("parity"))
 
 
 def _parts(count: Column, cell_size: int) -> Column:
@@ -190,7 +191,7 @@ def near_duplicate_groups(
     `cell_size` sets how many documents of one list a task compares at a time, and does not affect the result.
     """
     texts = documents.select(column(id_column).cast("long").alias("doc_id"), text_column(text).alias("text"))
-    fields = "size long, fingerprint binary, sketch array<long>"
+    fields = "size long, fingerprint binary, sketch array<long>, parity binary"
     sketch = text_function(documents.sparkSession, partial(sketches.sketch_texts, similarity), fields)
     sketched = materialize(texts.select("doc_id", sketch("text").alias("set")).select("doc_id", "set.*"))
     linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
@@ -203,7 +204,7 @@ def near_duplicate_groups(
         "fingerprint", F.coalesce("smallest", "doc_id").alias("smallest")
     )
     component = F.when(linkable, F.col("smallest")).otherwise(F.col("doc_id"))
-    return skew_join(sketched.drop("sketch"), by_set, "fingerprint", "left").select(
+    return skew_join(sketched.drop("sketch", "parity"), by_set, "fingerprint", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),

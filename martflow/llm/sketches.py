@@ -47,10 +47,14 @@ class Similarity:
                 return unshared
         return 0
 
+    def difference_limit(self, size_sums: np.ndarray) -> np.ndarray:
+        """How many shingles of a linked pair of sets can belong to only one of them."""
+        above, below = self.ratio
+        return size_sums * (below - above) // (below + above)
+
     def unshared_limit(self, size_sums: np.ndarray) -> np.ndarray:
         """The tolerance for pairs of sets, which is lower if they are too small to differ by that much."""
-        above, below = self.ratio
-        return np.minimum(self.tolerance, size_sums * (below - above) // (below + above))
+        return np.minimum(self.tolerance, self.difference_limit(size_sums))
 
     def posted_count(self, sizes: np.ndarray) -> np.ndarray:
         """Linked sets share one of the first so many values of their sketches, in any order that all agree on."""
@@ -83,6 +87,10 @@ def _lists(counts: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), values)
 
 
+def _row_bytes(matrix: np.ndarray) -> list[bytes]:
+    return [row.tobytes() for row in matrix]
+
+
 def _padded(lists: pa.Array, width: int) -> np.ndarray:
     counts = lists.value_lengths().to_numpy()
     matrix = np.full((len(lists), width), _NO_VALUE)
@@ -91,14 +99,20 @@ def _padded(lists: pa.Array, width: int) -> np.ndarray:
 
 
 def sketch_texts(similarity: Similarity, texts: pa.Array) -> tuple:
-    """Each text's set size, a 128-bit fingerprint of the set, and its smallest values."""
+    """Each text's set size, a 128-bit fingerprint of the set, its smallest values, and its `parity`.
+
+    That is a bitmap in which every shingle has flipped one bit, so that shingles which two sets share cancel out.
+    """
     sets = shingle_sets(texts, similarity.shingle_words)
     sizes = np.array([len(members) for members in sets])
     members, edges = np.concatenate(sets), offsets_of(sizes)
     halves = [mix(members.view(np.uint64) + salt) for salt in (np.uint64(1), GOLDEN)]
     totals = np.stack([np.diff(np.insert(np.cumsum(half), 0, 0)[edges]) for half in halves], axis=1)
     kept = np.minimum(sizes, similarity.sketch_size)
-    return sizes, [total.tobytes() for total in totals], _lists(kept, members[ranges(edges[:-1], kept)])
+    bits = np.repeat(np.arange(len(sets)) * _BITMAP_BITS, sizes) + members % _BITMAP_BITS
+    flips = np.bincount(bits, minlength=len(sets) * _BITMAP_BITS).reshape(len(sets), -1)
+    smallest = _lists(kept, members[ranges(edges[:-1], kept)])
+    return sizes, _row_bytes(totals), smallest, _row_bytes(np.packbits(flips & 1, axis=1))
 
 
 def split_sketches(
@@ -115,7 +129,7 @@ def split_sketches(
     posted = real & (rarity < similarity.posted_count(sizes)[:, None])
     bits = np.zeros((len(values), _BITMAP_BITS), bool)
     bits[np.nonzero(real)[0], values[real] % _BITMAP_BITS] = True
-    bitmaps = [bitmap.tobytes() for bitmap in np.packbits(bits, axis=1)]
+    bitmaps = _row_bytes(np.packbits(bits, axis=1))
     return *(_lists(part.sum(axis=1), values[part]) for part in (posted, real & ~posted)), bitmaps
 
 
@@ -138,10 +152,11 @@ def _plausible_pairs(similarity: Similarity, rows: pa.RecordBatch, tile: np.ndar
     """Rows of one tile, of different sides and components, whose sizes and bitmaps allow a link.
 
     Rows are sorted by size, so each is compared with the next, the one after that, and so on until one is too large.
-    A bit that is set in only one bitmap stands for a value that is in only one sketch.
+    The column `bitmap` holds the sketch's bitmap and then the set's parity. A bit that is set in only one row stands
+    for a value that is in only one sketch, or in only one set; the second bound is the tighter one for short texts.
     """
     size, side, component = (rows[name].to_numpy() for name in ("size", "side", "component"))
-    bitmap = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(len(rows), -1)
+    bitmap = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(len(rows), 2, -1)
     above, below = similarity.ratio
     active = np.arange(len(rows))
     for distance in range(1, len(rows)):
@@ -151,8 +166,9 @@ def _plausible_pairs(similarity: Similarity, rows: pa.RecordBatch, tile: np.ndar
         if not len(active):
             return
         left = active[(side[active] != side[active + distance]) & (component[active] != component[active + distance])]
-        differing = np.bitwise_count(bitmap[left] ^ bitmap[left + distance]).sum(axis=1)
-        left = left[differing <= 2 * similarity.unshared_limit(size[left] + size[left + distance])]
+        in_sketch, in_set = np.bitwise_count(bitmap[left] ^ bitmap[left + distance]).sum(axis=2).T
+        sums = size[left] + size[left + distance]
+        left = left[(in_sketch <= 2 * similarity.unshared_limit(sums)) & (in_set <= similarity.difference_limit(sums))]
         for start in range(0, len(left), _PAIRS_AT_ONCE):
             yield left[start : start + _PAIRS_AT_ONCE], left[start : start + _PAIRS_AT_ONCE] + distance
 
