@@ -38,6 +38,9 @@ _MEMBER_FIELDS = f"{_TILE_FIELDS}, doc_id long, side long, component long, tries
 _MOST_COMMON_VALUES = 500_000
 _MOST_BROADCAST_KEYS = 1_000_000
 
+# So many links, 16 MB, are connected in one task. More are contracted in passes over the cluster.
+_MOST_LINKS_IN_A_TASK = 1_000_000
+
 
 def _if_few(keys: DataFrame) -> DataFrame:
     """Stored rows of a few numbers each, marked for broadcast if they are few enough, and else left to a shuffle."""
@@ -147,13 +150,29 @@ def _links(tiles: DataFrame, representatives: DataFrame, texts: DataFrame, simil
             "size",
         )
     )
-    wanted = materialize(candidates.select("doc_id").distinct())
-    compared = candidates.join(texts.join(_if_few(wanted), "doc_id", "left_semi").distinct(), "doc_id")
+    wanted = _if_few(candidates.select("doc_id"))
+    compared = candidates.join(texts.join(wanted, "doc_id", "left_semi").distinct(), "doc_id")
     return _per_tile(compared, partial(sketches.verified_links, similarity), "node long, neighbour long")
 
 
+def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each node with the smallest one that it reaches, by hooking trees together and flattening them."""
+    ends = [np.stack([side.to_numpy() for side in batch.columns]) for batch in batches]
+    nodes, numbered = np.unique(np.hstack([np.empty((2, 0), np.int64), *ends]), return_inverse=True)
+    root = np.arange(len(nodes))
+    while ((roots := root[numbered])[0] != roots[1]).any():
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    yield nodes, nodes[root]
+
+
 def _labels(links: DataFrame) -> DataFrame:
-    return connected_components(links).withColumnRenamed("node", "doc_id")
+    """Every linked `doc_id` with the label of its `component`, stored."""
+    links = materialize(links)
+    if links.count() <= _MOST_LINKS_IN_A_TASK:
+        return materialize(map_batches(links.coalesce(1), _connect, "doc_id long, component long"))
+    return materialize(connected_components(links).withColumnRenamed("node", "doc_id"))
 
 
 def _components(representatives: DataFrame, texts: DataFrame, similarity: Similarity, cell_size: int) -> DataFrame:
@@ -162,15 +181,14 @@ def _components(representatives: DataFrame, texts: DataFrame, similarity: Simila
     lengths = postings.groupBy("value").count().where(F.col("count") > cell_size)
     long_lists = materialize(lengths.select("value", _parts(F.col("count"), cell_size).alias("cells")))
     lookup = _if_few(long_lists)
-    labels = materialize(_labels(_links(_within_cells(postings, lookup), representatives, texts, similarity)))
+    labels = _labels(_links(_within_cells(postings, lookup), representatives, texts, similarity))
     if long_lists.isEmpty():
         return labels
     later = _labels(_links(_across_cells(postings, lookup, labels, cell_size), representatives, texts, similarity))
     merged = later.select(F.col("doc_id").alias("component"), F.col("component").alias("merged"))
     relabelled = skew_join(labels, merged, "component", "left")
-    return relabelled.select("doc_id", F.coalesce("merged", "component").alias("component")).unionByName(
-        later.join(labels, "doc_id", "left_anti")
-    )
+    relabelled = relabelled.select("doc_id", F.coalesce("merged", "component").alias("component"))
+    return materialize(relabelled.unionByName(later.join(labels, "doc_id", "left_anti")))
 
 
 def near_duplicate_groups(
@@ -197,7 +215,7 @@ def near_duplicate_groups(
     linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
     representatives = _representatives(sketched.where(linkable), similarity)
 
-    labels = materialize(_components(representatives, texts, similarity, cell_size))
+    labels = _components(representatives, texts, similarity, cell_size)
     smallest = labels.groupBy("component").agg(F.min("doc_id").alias("smallest"))
     linked = skew_join(labels, smallest, "component").select("doc_id", "smallest")
     by_set = representatives.join(linked, "doc_id", "left").select(

@@ -50,6 +50,7 @@ def test_groups_equal_brute_force_whatever_the_tile_size(spark, monkeypatch, len
     if length == 5:
         monkeypatch.setattr(near_duplicates, "_MOST_BROADCAST_KEYS", 0)
         monkeypatch.setattr(near_duplicates, "_MOST_COMMON_VALUES", 0)
+        monkeypatch.setattr(near_duplicates, "_MOST_LINKS_IN_A_TASK", 0)
     texts = families()
     groups = near_duplicate_groups(corpus.documents(spark, texts), Similarity(length), cell_size=cell_size)
     assert sorted(map(tuple, groups.collect())) == plain_groups(texts, length)
