@@ -70,6 +70,19 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])
 
 
+def span_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of all bytes of each span."""
+    eights = lanes(data)
+    hashes = mix((eights[starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * GOLDEN)
+    long = np.flatnonzero(lengths > 8)
+    if len(long):
+        more = (lengths[long] - 1) // 8
+        span, step = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)
+        tails = eights[starts[span] + step] & LOW_BYTES[np.minimum(lengths[span] - step, 8)]
+        hashes[long] += np.add.reduceat(mix(mix(tails) + step.view(np.uint64) * GOLDEN), offsets_of(more)[:-1])
+    return hashes
+
+
 def lists_by_row(rows: np.ndarray, row_count: int, values: pa.Array) -> pa.ListArray:
     """One list for each row, from values in the order of their `rows`."""
     return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=row_count)).astype(np.int32), values)
@@ -120,15 +133,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
-        eights, lengths = lanes(self.data), self.ends - self.starts
-        hashes = mix((eights[self.starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * GOLDEN)
-        long = np.flatnonzero(lengths > 8)
-        if len(long):
-            more = (lengths[long] - 1) // 8
-            word, step = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)
-            tails = eights[self.starts[word] + step] & LOW_BYTES[np.minimum(lengths[word] - step, 8)]
-            hashes[long] += np.add.reduceat(mix(mix(tails) + step.view(np.uint64) * GOLDEN), offsets_of(more)[:-1])
-        return hashes
+        return span_hashes(self.data, self.starts, self.ends - self.starts)
 
     def windows(self, longest: int) -> Iterator[tuple[int, np.ndarray]]:
         """For 1 to `longest` words, a hash of the window that begins at each word. It may run into the next text."""

@@ -3,75 +3,111 @@
 from __future__ import annotations
 
 import functools
-import json
+import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
-from martflow.llm.text import SPACE, offsets_of, ranges, utf8_bytes
+from martflow.llm.text import SPACE, find_sorted, span_hashes, utf8_bytes
 
-_MOST_REMEMBERED = 400_000
-_LONGEST_REMEMBERED = 48
+_REMEMBERED_BYTES = 16 << 20
+_ENCODED_AT_ONCE = 4096
+_CUT_BEFORE = frozenset(b" \n.,!?;:")
+_IS_CUT_BEFORE = bytes(byte in _CUT_BEFORE for byte in range(256))
 
 
-def _splits_at_blanks(definition: dict) -> bool:
-    """Whether no token can reach from a visible character into the white space after it."""
-    splitter = definition.get("pre_tokenizer") or {}
+def _splits_at_blanks(tokenizer: Tokenizer) -> bool:
+    """Whether no token reaches from a visible character into white space, or from a letter into punctuation."""
+    splitter = tokenizer.pre_tokenizer
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
+        isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or len(token["content"].split()) != 1
-            for token in definition.get("added_tokens", [])
+            token.lstrip or token.rstrip or token.single_word or _CUT_BEFORE.intersection(token.content.encode())
+            for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
 
 
-def _blank_after_visible(data: bytes) -> np.ndarray:
-    """Where a space or line feed follows a visible ASCII character or a two-byte one from U+00C0 on."""
+def _safe_cuts(data: bytes) -> np.ndarray:
+    """Where a blank follows a visible character, or punctuation a Latin letter. In case of doubt there is no cut."""
     codes = np.frombuffer(data, np.uint8)
-    blanks = np.flatnonzero((codes[2:] == SPACE) | (codes[2:] == ord("\n"))) + 2
-    last, before_last = codes[blanks - 1], codes[blanks - 2]
-    return blanks[((last > SPACE) & (last < 0x7F)) | ((before_last >= 0xC3) & (before_last <= 0xDF))]
+    places = np.flatnonzero(np.frombuffer(data.translate(_IS_CUT_BEFORE), bool)[2:]) + 2
+    last, before_last = codes[places - 1], codes[places - 2]
+    visible = ((last > SPACE) & (last < 0x7F)) | ((before_last >= 0xC3) & (before_last <= 0xDF))
+    # U+00C0 to U+00FF are letters, except for the signs of multiplication and division.
+    letter = ((last | 0x20) - ord("a") < 26) | ((before_last == 0xC3) & (last | 0x20 != 0xB7))
+    return places[np.where(codes[places] <= SPACE, visible, letter)]
 
 
 class BlockTokenizer:
     """Gives the ids that the tokenizer gives each whole text, without special tokens added.
 
-    A byte-level vocabulary is applied once to each distinct word of a block, and short words are remembered.
+    A byte-level vocabulary is applied only to words that are new, and a bounded number of words is remembered.
     """
 
     def __init__(self, definition: str):
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_blanks(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
-
-    def _encode(self, piece: str) -> bytes:
-        ids = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(piece) <= _LONGEST_REMEMBERED:
-            if len(self._remembered) >= _MOST_REMEMBERED:
-                self._remembered.clear()
-            self._remembered[piece] = ids
-        return ids
+        self._by_word = _splits_at_blanks(self._tokenizer)
+        # The remembered words in the order of their arrival, with their ids; and their sorted hashes, with the word.
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._hashes, self._word_of_hash = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def _tokenize(self, words: pa.Array) -> Iterator[pa.Array]:
+        for first in range(0, len(words), _ENCODED_AT_ONCE):
+            some = words[first : first + _ENCODED_AT_ONCE].to_pylist()
+            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            yield pa.array([one.ids for one in encoded], self._ids.type)
+
+    def _forget(self) -> None:
+        """Keep the words that came first, which are mostly the frequent ones."""
+        while self._words.nbytes > _REMEMBERED_BYTES:
+            count = len(self._words) * 3 // 4
+            self._words, self._ids, kept = self._words[:count], self._ids[:count], self._word_of_hash < count
+            self._hashes, self._word_of_hash = self._hashes[kept], self._word_of_hash[kept]
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. A remembered word is found by its hash, and used only if it is really equal."""
+        data, edges = utf8_bytes(words)
+        hashes = span_hashes(data + b" ", edges[:-1], np.diff(edges))
+        order = np.argsort(hashes)
+        hashes, words = hashes[order], words.take(order)
+        found = find_sorted(self._hashes, hashes)
+        known = np.flatnonzero(found >= 0)
+        found[known] = self._word_of_hash[found[known]]
+        differs = pc.not_equal(self._words.take(found[known]), words.take(known))
+        found[known[differs.to_numpy(zero_copy_only=False)]] = -1
+
+        new = np.flatnonzero(found < 0)
+        found[new] = len(self._words) + np.arange(len(new))
+        places = np.searchsorted(self._hashes, hashes[new])
+        self._ids, self._words, self._hashes, self._word_of_hash = (
+            pa.concat_arrays([self._ids, *self._tokenize(words.take(new))]),
+            pa.concat_arrays([self._words, words.take(new)]),
+            np.insert(self._hashes, places, hashes[new]),
+            np.insert(self._word_of_hash, places, found[new]),
+        )
+        return self._ids.take(found[np.argsort(order)])
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. Null is empty."""
         data, text_edges = utf8_bytes(texts)
-        cuts = _blank_after_visible(data) if self._by_word else text_edges[:0]
-        edges = np.insert(cuts, np.searchsorted(cuts, text_edges), text_edges)
-        pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
-        distinct = pieces.dictionary_encode()
-        known = self._remembered.get
-        encoded = [known(piece) or self._encode(piece) for piece in distinct.dictionary.to_pylist()]
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        which = distinct.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), "<u4")[ranges(offsets_of(counts)[which], counts[which])]
-        return np.split(ids, offsets_of(counts[which])[np.searchsorted(edges, text_edges[1:-1])])
+        cuts = _safe_cuts(data) if self._by_word else text_edges[:0]
+        edges = np.insert(cuts, np.searchsorted(cuts, text_edges), text_edges).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data)).dictionary_encode()
+        self._forget()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(edges, text_edges[1:-1])])
 
 
 @functools.lru_cache(maxsize=1)
