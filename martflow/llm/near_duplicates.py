@@ -79,7 +79,14 @@ def _representatives(sketched: DataFrame, similarity: Similarity) -> DataFrame:
 
     fields = "doc_id long, fingerprint binary, size long, parity binary, posted array<long>, others array<long>"
     divided = map_batches(distinct, split, f"{fields}, bitmap binary")
-    return materialize(divided.withColumn("bitmap", F.concat("bitmap", "parity")).drop("parity"))
+
+    # Most sets can only ever be judged by one of their two bitmaps. The other becomes zeros, which cost no shuffle.
+    (above, below), size, blank = similarity.ratio, F.col("size"), F.unhex(F.repeat(F.lit("00"), F.length("parity")))
+    bitmap = F.concat(
+        F.when(size * below >= similarity.largest_short_set * above, F.col("bitmap")).otherwise(blank),
+        F.when(size <= similarity.largest_short_set, F.col("parity")).otherwise(blank),
+    )
+    return materialize(divided.withColumn("bitmap", bitmap).drop("parity"))
 
 
 def _parts(count: Column, cell_size: int) -> Column:
@@ -104,13 +111,17 @@ def _within_cells(postings: DataFrame, long_lists: DataFrame) -> DataFrame:
     )
 
 
-def _across_cells(postings: DataFrame, long_lists: DataFrame, labels: DataFrame, cell_size: int) -> DataFrame:
-    """Tiles in which batches of the documents outside a long list's largest component meet its other cells."""
-    members = materialize(
+def _long_list_members(postings: DataFrame, long_lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """The postings of the long lists, with their `home` cell and the `component` found so far."""
+    return materialize(
         skew_join(postings, long_lists, "value")
         .join(labels, "doc_id", "left")
         .withColumns({"component": F.coalesce("component", "doc_id"), "home": _part_of("cells", 0), "tries": F.lit(1)})
     )
+
+
+def _across_cells(members: DataFrame, cell_size: int) -> DataFrame:
+    """Tiles in which batches of the documents outside a long list's largest component meet its other cells."""
     largest = F.max(F.struct("count", "component"))
     mixed = (
         members.groupBy("value", "component")
@@ -184,7 +195,9 @@ def _components(representatives: DataFrame, texts: DataFrame, similarity: Simila
     labels = _labels(_links(_within_cells(postings, lookup), representatives, texts, similarity))
     if long_lists.isEmpty():
         return labels
-    later = _labels(_links(_across_cells(postings, lookup, labels, cell_size), representatives, texts, similarity))
+    members = _long_list_members(postings, lookup, labels)
+    concerned = representatives.join(_if_few(members.select("doc_id")), "doc_id", "left_semi")
+    later = _labels(_links(_across_cells(members, cell_size), concerned, texts, similarity))
     merged = later.select(F.col("doc_id").alias("component"), F.col("component").alias("merged"))
     relabelled = skew_join(labels, merged, "component", "left")
     relabelled = relabelled.select("doc_id", F.coalesce("merged", "component").alias("component"))

@@ -47,6 +47,12 @@ class Similarity:
                 return unshared
         return 0
 
+    @functools.cached_property
+    def largest_short_set(self) -> int:
+        """Up to this size, linked sets differ in under a third of a bitmap's bits, so that parities tell them apart."""
+        above, below = self.ratio
+        return _BITMAP_BITS // 6 * (below + above) // max(below - above, 1)
+
     def difference_limit(self, size_sums: np.ndarray) -> np.ndarray:
         """How many shingles of a linked pair of sets can belong to only one of them."""
         above, below = self.ratio
@@ -153,7 +159,7 @@ def _plausible_pairs(similarity: Similarity, rows: pa.RecordBatch, tile: np.ndar
 
     Rows are sorted by size, so each is compared with the next, the one after that, and so on until one is too large.
     The column `bitmap` holds the sketch's bitmap and then the set's parity. A bit that is set in only one row stands
-    for a value that is in only one sketch, or in only one set; the second bound is the tighter one for short texts.
+    for a value that is in only one sketch, or in only one set. Short sets are judged by the parity, others not.
     """
     size, side, component = (rows[name].to_numpy() for name in ("size", "side", "component"))
     bitmap = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(len(rows), 2, -1)
@@ -167,8 +173,9 @@ def _plausible_pairs(similarity: Similarity, rows: pa.RecordBatch, tile: np.ndar
             return
         left = active[(side[active] != side[active + distance]) & (component[active] != component[active + distance])]
         in_sketch, in_set = np.bitwise_count(bitmap[left] ^ bitmap[left + distance]).sum(axis=2).T
-        sums = size[left] + size[left + distance]
-        left = left[(in_sketch <= 2 * similarity.unshared_limit(sums)) & (in_set <= similarity.difference_limit(sums))]
+        sums, short = size[left] + size[left + distance], size[left + distance] <= similarity.largest_short_set
+        by_sketch = in_sketch <= 2 * similarity.unshared_limit(sums)
+        left = left[np.where(short, in_set <= similarity.difference_limit(sums), by_sketch)]
         for start in range(0, len(left), _PAIRS_AT_ONCE):
             yield left[start : start + _PAIRS_AT_ONCE], left[start : start + _PAIRS_AT_ONCE] + distance
 

@@ -34,10 +34,12 @@ def families() -> list[str | None]:
         return [f"new{rng.random()}" if at in places else word for at, word in enumerate(words)]
 
     texts = []
-    for size, copies in ((150, 120), (20, 30), (1500, 10), (9, 10), (70, 3)):
+    for size, copies in ((150, 120), (20, 30), (1500, 10), (9, 10), (70, 3), (385, 12)):
         original = corpus.prose(rng, size)
         texts += [edited(original, rng.randint(0, size // 9)) for _ in range(copies)]
     texts += itertools.accumulate(range(25), lambda words, _: edited(words, 2), initial=corpus.prose(rng, 120))
+    growing = corpus.prose(rng, 460)
+    texts += [growing[:size] for size in (250, 310, 380, 460)]
     passage = corpus.prose(rng, 60)
     texts += [passage + corpus.prose(rng, rng.randint(1, 40)) for _ in range(60)]
     texts += [rng.choices(["a", "A", "b"], k=rng.randint(1, 6)) for _ in range(40)]
