@@ -3,14 +3,18 @@
 A candidate is a long token shortly after a sensitive word. Zstandard, primed with a dictionary of the corpus's
 common identifiers, compresses the text around it with and without the candidate. Names and phrases are made of what
 the dictionary or the surrounding code already holds, and add few bytes. A random key adds nearly a byte for each
-character, and is reported. Texts are scanned where they are stored and never shuffled.
+character, and is reported. A secret may have several parts, such as the lines of a private key or the sections of a
+signed token, so a candidate makes the token next to it a candidate too. Texts are scanned where they are stored and
+never shuffled.
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
 import re
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,11 +53,24 @@ _TOKEN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _WORTH_READING = "|".join([_SENSITIVE, *(pattern for pattern, _ in SHAPES.values())])
 _LETTERS_ONLY = bytes(byte if chr(byte) in string.ascii_letters else ord(" ") for byte in range(256))
 
+# What may lie between the parts of one secret, and a section or line of it that is too short to be measured.
+_JOINT = re.compile(r"(?:\.[\w+/-]{1,15}={0,2}(?=\.))*+[.\s]*+", re.ASCII)
+_SHORT_PART = re.compile(
+    r"""\.([\w+/-]{1,15}={0,2})(?![\w+/-])|[ \t]*+[\r\n]\s*+([\w+/-]{1,15}={0,2}|==?)(?= *(?:[\r\n"']|$))""", re.ASCII
+)
+_PLAIN_WORD = re.compile(r"[A-Z]?[a-z_-]+|[A-Z_-]+")
+
+# The first line of an armoured private key, and all that stands between that and the last.
+_KEY_OPENING = re.compile(r"-----BEGIN [A-Z0-9 ]{0,30}PRIVATE KEY(?: BLOCK)?-----")
+_KEY_BLOCK = re.compile(rf"{_KEY_OPENING.pattern}\s*+((?:(?!-----(?:BEGIN|END) ).)*+)-----END ", re.DOTALL)
+
 # How many characters before a candidate a sensitive word may stand, and how many on each side are its context.
 _REACH, _CONTEXT = 40, 512
 _LEAST_NOVELTY = 0.7
 _LONGEST_WORD = 20
 
+_Span = tuple[int, int]
+
 
 def _count_identifiers(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for block in text_blocks(batches, block_bytes=4 << 20):
@@ -101,25 +118,94 @@ class _Scanner:
         covered = np.zeros(len(text), bool)
         for _, start, end, _ in found:
             covered[start:end] = True
-        candidates = [
-            match
-            for match in _TOKEN.finditer(text)
-            if _SENSITIVE_WORD.search(text, max(match.start() - _REACH, 0), match.start())
-        ]
+        # Line breaks that are spelt out, as in JSON, count as real ones. Positions stay the same.
+        text = text.replace("\\n", " \n").replace("\\r", " \r")
+        chains, bodies = _chains(text), _key_bodies(text)
         # A key must not vouch for its own copy, so no candidate is part of the context.
-        blanked = list(text) if candidates else []
-        for match in candidates:
-            blanked[match.start() : match.end()] = " " * len(match[0])
-        for match in candidates:
-            start, end = match.span()
-            if covered[start:end].all() or _is_wordlike(match[0]):
-                continue
+        blanked = list(text) if chains or bodies else []
+        for start, end in itertools.chain(bodies, *chains):
+            blanked[start:end] = " " * (end - start)
+
+        @functools.cache
+        def measure(start: int, end: int) -> float:
             context = "".join(blanked[end : end + _CONTEXT] + blanked[max(start - _CONTEXT, 0) : start])
-            if (novelty := self.novelty(match[0], context)) >= _least_novelty(match[0]):
-                found.append((NOVEL, start, end, novelty))
+            return self.novelty(text[start:end], context)
+
+        def is_secret(start: int, end: int) -> bool:
+            token = text[start:end]
+            if covered[start:end].all():
+                return True
+            return not _is_wordlike(token) and measure(start, end) >= _least_novelty(token)
+
+        keys = [body for body in bodies if any(is_secret(*line.span()) for line in _TOKEN.finditer(text, *body))]
+        parts = (part for chain in chains for part in _secret_parts(text, chain, is_secret))
+        for start, end in _joined_where_overlapping([*keys, *parts]):
+            if not covered[start:end].all():
+                found.append((NOVEL, start, end, measure(start, end)))
         return sorted(found, key=lambda finding: (finding[1], KINDS.index(finding[0])))
 
 
+def _chains(text: str) -> list[list[_Span]]:
+    """The candidates, in runs that start in a sensitive place and have only dots or white space between them."""
+    chains, previous = [], None
+    for match in _TOKEN.finditer(text):
+        start, end = match.span()
+        if previous is not None and _JOINT.fullmatch(text, previous, start):
+            chains[-1].append((start, end))
+        elif _is_sensitive(text, start):
+            chains.append([(start, end)])
+        else:
+            end = None
+        previous = end
+    return chains
+
+
+def _is_sensitive(text: str, start: int) -> bool:
+    """Whether a sensitive word stands shortly before, or the first line of a private key, which headers may follow."""
+    word = _SENSITIVE_WORD.search(text, max(start - _REACH, 0), start)
+    return bool(word or _KEY_OPENING.search(text, max(start - _CONTEXT, 0), start))
+
+
+def _key_bodies(text: str) -> list[_Span]:
+    """The insides of armoured private keys. Prose that merely names the first and last line is not mostly tokens."""
+    return [
+        (block.start(1), block.start(1) + len(block[1].rstrip()))
+        for block in _KEY_BLOCK.finditer(text)
+        if 2 * sum(map(len, _TOKEN.findall(block[1]))) > len("".join(block[1].split()))
+    ]
+
+
+def _secret_parts(text: str, chain: list[_Span], is_secret: Callable[[int, int], bool]) -> Iterator[_Span]:
+    """If a chain holds a secret, all its parts but the names, with the short sections and lines that follow them.
+
+    One part of a key may well compress, as padding does, and still belongs to it.
+    """
+    verdicts = [is_secret(*part) for part in chain]
+    if not any(verdicts):
+        return
+    for (start, end), secret, following in itertools.zip_longest(chain, verdicts, chain[1:]):
+        if secret or not _is_wordlike(text[start:end]):
+            yield start, end
+            while short := _SHORT_PART.match(text, end):
+                piece, enclosed = short[short.lastindex], following and short[1]
+                if not enclosed and (_PLAIN_WORD.fullmatch(piece) or ("=" not in piece and _is_wordlike(piece))):
+                    break
+                yield short.span(short.lastindex)
+                if short[2]:
+                    break
+                end = short.end()
+
+
+def _joined_where_overlapping(spans: Iterable[_Span]) -> list[_Span]:
+    joined = []
+    for start, end in sorted(spans):
+        if joined and start < joined[-1][1]:
+            joined[-1] = joined[-1][0], max(joined[-1][1], end)
+        else:
+            joined.append((start, end))
+    return joined
+
+
 def _is_wordlike(token: str) -> bool:
     """Whether the token is made of words, capitalised or short and in one case. A rare word is novel, but no key."""
     words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]", token)
@@ -146,8 +232,9 @@ def find_secrets(
     """Add the array `output` of findings: `kind`, `start`, `end` and, for the kind `novel`, the `novelty`.
 
     Positions count characters from 0 and end exclusively. Findings are ordered by start and then as in `KINDS`.
-    Those of one kind do not overlap; a token that known shapes cover is not reported again as novel. Passing a
-    stored `identifier_dictionary` saves the pass that builds it.
+    Those of one kind do not overlap; a token that known shapes cover is not reported again as novel. The body of
+    an armoured private key is one finding, and other secrets in parts have one for each part. Passing a stored
+    `identifier_dictionary` saves the pass that builds it.
 
     A null or empty text has no findings. Every row is scanned on its own, so repeated rows stay repeated. A column
     named `output` is replaced and all others are kept.
