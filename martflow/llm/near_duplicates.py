@@ -38,7 +38,7 @@ _MEMBER_FIELDS = f"{_TILE_FIELDS}, doc_id long, side long, component long, tries
 _MOST_COMMON_VALUES = 500_000
 _MOST_BROADCAST_KEYS = 1_000_000
 
-# So many links, 16 MB, are connected in one task. More are contracted in passes over the cluster.
+# A task connects about so many of its links, 16 MB, at a time. The number does not affect the result.
 _MOST_LINKS_IN_A_TASK = 1_000_000
 
 
@@ -166,24 +166,50 @@ def _links(tiles: DataFrame, representatives: DataFrame, texts: DataFrame, simil
     return _per_tile(compared, partial(sketches.verified_links, similarity), "node long, neighbour long")
 
 
-def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _connect(ends: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Each node with the smallest one that it reaches, by hooking trees together and flattening them."""
-    ends = [np.stack([side.to_numpy() for side in batch.columns]) for batch in batches]
-    nodes, numbered = np.unique(np.hstack([np.empty((2, 0), np.int64), *ends]), return_inverse=True)
+    nodes, numbered = np.unique(np.hstack(ends), return_inverse=True)
     root = np.arange(len(nodes))
     while ((roots := root[numbered])[0] != roots[1]).any():
         np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
         while (root[root] != root).any():
             root = root[root]
-    yield nodes, nodes[root]
+    return nodes, nodes[root]
+
+
+def _connect_blocks(most_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Connect a partition's links in blocks of bounded size. A node gets a root from every block that it is in."""
+    ends, held = [], 0
+    for batch in batches:
+        ends.append(np.stack([side.to_numpy() for side in batch.columns]))
+        held += batch.num_rows
+        if held > most_links:
+            yield _connect(ends)
+            ends, held = [], 0
+    if held:
+        yield _connect(ends)
+
+
+def _shrunk_labels(links: DataFrame, count: int) -> DataFrame:
+    """The labels for `count` stored links. Each task connects its own, and only the links between roots remain.
+
+    That is repeated for as long as it halves the links. Contraction, which shrinks any graph, does what is left.
+    """
+    roots = materialize(map_batches(links, partial(_connect_blocks, _MOST_LINKS_IN_A_TASK), "doc_id long, root long"))
+    labels = materialize(roots.groupBy("doc_id").agg(F.min("root").alias("component")))
+    between = skew_join(roots, labels, "doc_id").where(F.col("root") != F.col("component"))
+    between = materialize(between.select(F.col("root").alias("node"), F.col("component").alias("neighbour")).distinct())
+    if not (left := between.count()):
+        return labels
+    merged = _shrunk_labels(between, left) if 2 * left <= count else connected_components(between)
+    labels = skew_join(labels, merged.toDF("component", "merged"), "component", "left")
+    return materialize(labels.select("doc_id", F.coalesce("merged", "component").alias("component")))
 
 
 def _labels(links: DataFrame) -> DataFrame:
     """Every linked `doc_id` with the label of its `component`, stored."""
     links = materialize(links)
-    if links.count() <= _MOST_LINKS_IN_A_TASK:
-        return materialize(map_batches(links.coalesce(1), _connect, "doc_id long, component long"))
-    return materialize(connected_components(links).withColumnRenamed("node", "doc_id"))
+    return _shrunk_labels(links, links.count())
 
 
 def _components(representatives: DataFrame, texts: DataFrame, similarity: Similarity, cell_size: int) -> DataFrame:

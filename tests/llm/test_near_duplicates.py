@@ -58,6 +58,22 @@ def test_groups_equal_brute_force_whatever_the_tile_size(spark, monkeypatch, len
     assert sorted(map(tuple, groups.collect())) == plain_groups(texts, length)
 
 
+def test_links_are_connected_across_tasks_however_few_they_are(spark, monkeypatch):
+    tasks, map_batches = [], near_duplicates.map_batches
+
+    def counting(rows, *arguments):
+        tasks.append(rows.rdd.getNumPartitions())
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_batches", counting)
+    chain = random.Random(7).sample(range(60), 60)
+    links = [*itertools.pairwise(chain), *itertools.combinations(range(100, 130), 2), (200, 201)]
+    labels = near_duplicates._labels(spark.createDataFrame(links, "node long, neighbour long").repartition(4)).collect()
+    groups = {label: sorted(node for node, its in labels if its == label) for _, label in labels}
+    assert sorted(groups.values()) == [sorted(chain), list(range(100, 130)), [200, 201]]
+    assert all(label in group for label, group in groups.items()) and tasks[0] > 1
+
+
 def test_one_of_each_group_stays_with_all_its_columns(spark):
     words = "a b c d e f g h i j k l m n"
     rows = [(5, words), (3, f"{words} o"), (3, f"{words} o"), (7, words.upper()), (None, words), (8, None), (9, None)]
