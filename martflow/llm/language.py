@@ -111,7 +111,9 @@ def fit_language_filter(
     spark = examples.sparkSession
     prepare_workers(spark)
     labelled = examples.select(column(label).cast("string").alias("label"), text_column(text).alias("text")).dropna()
-    sizes = labelled.groupBy("label").count().orderBy(F.desc("count"), "label").limit(_MOST_LANGUAGES + 1).collect()
+    # Copies are drawn together, so the chance of a draw goes by the number of different texts.
+    sizes = labelled.groupBy("label").agg(F.count_distinct(F.xxhash64("text")).alias("count"))
+    sizes = sizes.orderBy(F.desc("count"), "label").limit(_MOST_LANGUAGES + 1).collect()
     if len(sizes) > _MOST_LANGUAGES:
         raise ValueError(f"{label} has more than {_MOST_LANGUAGES} values, so it does not seem to name languages")
     languages = tuple(size["label"] for size in sizes)

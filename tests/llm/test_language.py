@@ -39,6 +39,15 @@ def test_held_out_texts_get_their_language(spark, model):
     assert [one["lang"] for one in found] == wanted
 
 
+def test_copies_do_not_shrink_the_sample(spark):
+    rows = [(language, sentence(seed, language)) for language in ("l0", "l1") for seed in range(60)]
+    plain, copied = (
+        fit_language_filter(corpus.table(spark, rows + copies, LABELLED), examples_per_language=40)
+        for copies in ([], rows[:1] * 6000)
+    )
+    assert copied.languages == plain.languages and np.array_equal(copied.slices, plain.slices)
+
+
 def test_the_whole_text_counts_and_neighbours_do_not(model):
     mixed = f"{sentence(1, 'l0', 3000)} {sentence(2, 'l9', 9000)}"
     alone, among = model.predict(pa.array([mixed])), model.predict(pa.array(["a", mixed, None, "b"]))
