@@ -58,6 +58,7 @@ _JOINT = re.compile(r"(?:\.[\w+/-]{1,15}={0,2}(?=\.))*+[.\s]*+", re.ASCII)
 _SHORT_PART = re.compile(
     r"""\.([\w+/-]{1,15}={0,2})(?![\w+/-])|[ \t]*+[\r\n]\s*+([\w+/-]{1,15}={0,2}|==?)(?= *(?:[\r\n"']|$))""", re.ASCII
 )
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]")
 _PLAIN_WORD = re.compile(r"[A-Z]?[a-z_-]+|[A-Z_-]+")
 
 # The first line of an armoured private key, and all that stands between that and the last.
@@ -68,13 +69,17 @@ _KEY_BLOCK = re.compile(rf"{_KEY_OPENING.pattern}\s*+((?:(?!-----(?:BEGIN|END) )
 _REACH, _CONTEXT = 40, 512
 _LEAST_NOVELTY = 0.7
 _LONGEST_WORD = 20
+_CANDIDATES = rf"{_SENSITIVE}(?s:.){{0,{_REACH}}}{_TOKEN.pattern}(?:[.\s]+{_TOKEN.pattern})*"
+
+# How many bits more than a random letter those of a word-shaped token must cost in the dictionary's spelling.
+_LEAST_MISSPELLING = 0.2
 
 _Span = tuple[int, int]
 
 
 def _count_identifiers(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for block in text_blocks(batches, block_bytes=4 << 20):
-        data, edges = utf8_bytes(block["text"])
+        data, edges = utf8_bytes(pc.replace_substring_regex(block["text"], _CANDIDATES, " "))
         letters = pa.LargeStringArray.from_buffers(
             len(block), pa.py_buffer(edges), pa.py_buffer(data.translate(_LETTERS_ONLY))
         )
@@ -86,7 +91,8 @@ def _count_identifiers(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 def identifier_dictionary(documents: DataFrame, *, text: str = "text", size: int = 4096) -> bytes:
     """The corpus's `size` most frequent words and identifier parts, followed by common words of code.
 
-    Only short runs of letters in lower or title case count, so even a widely copied key does not get in.
+    Only short runs of letters in lower or title case count, and none from a candidate, so that even a widely copied
+    key does not vouch for itself.
     """
     counts = map_batches(documents.select(text_column(text).alias("text")), _count_identifiers, "word string, n long")
     common = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size).collect()
@@ -102,6 +108,28 @@ class _Scanner:
             16, source_size=4 * _CONTEXT, dict_size=len(dictionary), min_match=3, write_content_size=False
         )
         self._compress = zstandard.ZstdCompressor(dict_data=primer, compression_params=settings).compress
+        self._dictionary = dictionary
+
+    @functools.cached_property
+    def _pair_bits(self) -> np.ndarray:
+        """For each letter, the bits that each next one costs in the dictionary's words, less those of a random one."""
+        counts = np.zeros((26, 26))
+        np.add.at(counts, _letter_pairs(" ".join(set(_WORD.findall(self._dictionary.decode("latin-1").lower())))), 1)
+        # Where the dictionary has few examples, common letters stand in, with vowels and consonants in turn.
+        kinds = np.array([letter in "aeiouy" for letter in string.ascii_lowercase])
+        usual = np.where(kinds[:, None] == kinds, counts[kinds[:, None] == kinds].sum(), counts.sum()) + 1
+        usual = usual * (counts.sum(axis=0) + 2)
+        counts += 40 * usual / usual.sum(axis=1, keepdims=True)
+        return -np.log2(26 * counts / counts.sum(axis=1, keepdims=True))
+
+    def is_novel(self, token: str, novelty: float) -> bool:
+        """A rare word compresses no better than random letters, so what looks like words must be spelt unlike them."""
+        if novelty < _least_novelty(token):
+            return False
+        if not _is_wordlike(token):
+            return True
+        bits = self._pair_bits[_letter_pairs(token)]
+        return bits.sum() > _LEAST_MISSPELLING * len(bits)
 
     def novelty(self, candidate: str, context: str) -> float:
         """The compressed bytes that the candidate adds to its context, per character."""
@@ -132,10 +160,7 @@ class _Scanner:
             return self.novelty(text[start:end], context)
 
         def is_secret(start: int, end: int) -> bool:
-            token = text[start:end]
-            if covered[start:end].all():
-                return True
-            return not _is_wordlike(token) and measure(start, end) >= _least_novelty(token)
+            return covered[start:end].all() or self.is_novel(text[start:end], measure(start, end))
 
         keys = [body for body in bodies if any(is_secret(*line.span()) for line in _TOKEN.finditer(text, *body))]
         parts = (part for chain in chains for part in _secret_parts(text, chain, is_secret))
@@ -207,13 +232,20 @@ def _joined_where_overlapping(spans: Iterable[_Span]) -> list[_Span]:
 
 
 def _is_wordlike(token: str) -> bool:
-    """Whether the token is made of words, capitalised or short and in one case. A rare word is novel, but no key."""
-    words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]", token)
+    """Whether the token has the shape of words, capitalised or short and in one case."""
+    words = _WORD.findall(token)
     if any(len(word) > _LONGEST_WORD and not word.istitle() for word in words):
         return False
     return sum(map(len, words)) >= 4 * len(words)
 
 
+def _letter_pairs(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The places in the alphabet of the first and second letter of all pairs within words."""
+    places = np.frombuffer(" ".join(_WORD.findall(text)).lower().encode(), np.uint8).astype(int) - ord("a")
+    within = (places[:-1] >= 0) & (places[1:] >= 0)
+    return places[:-1][within], places[1:][within]
+
+
 def _least_novelty(token: str) -> float:
     """A long random string costs only the entropy of its alphabet, which for hexadecimal digits is half a byte."""
     return _LEAST_NOVELTY * min(1.0, np.log2(max(len(set(token)), 16)) / 6)
