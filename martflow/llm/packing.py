@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.names import column
 from martflow.llm.tasks import map_batches, text_blocks, text_column
-from martflow.llm.tokenizing import load_tokenizer
+from martflow.llm.tokenizing import BlockTokenizer
 
 _SEQUENCE_FIELDS = (
     "sequence_id long, step_id long, tier int, n_tokens int, attention_cost long, ids binary, "
@@ -135,7 +135,7 @@ def _sequence(window: Sequence[_Piece]) -> tuple:
 
 def _pack_partition(batches: Iterable[pa.RecordBatch], definition: str, packing: Packing) -> Iterator[list]:
     pool, end = _Pool(packing), np.array([packing.end_id], "<u4")
-    sequence_ids = step_ids = None
+    tokenizer = sequence_ids = step_ids = None
 
     def packed(last: bool) -> Iterator[list]:
         rows = []
@@ -146,10 +146,11 @@ def _pack_partition(batches: Iterable[pa.RecordBatch], definition: str, packing:
             yield list(zip(*rows))
 
     for block in text_blocks(batches, block_bytes=2 << 20):
-        if sequence_ids is None:
+        if tokenizer is None:
+            tokenizer = BlockTokenizer(definition)
             first_id = block["partition"][0].as_py() * _IDS_PER_PARTITION
             sequence_ids, step_ids = itertools.count(first_id), itertools.count(first_id)
-        for doc_id, ids in zip(block["doc_id"].to_pylist(), load_tokenizer(definition).encode(block["text"])):
+        for doc_id, ids in zip(block["doc_id"].to_pylist(), tokenizer.encode(block["text"])):
             pool.route(_Piece(doc_id, 0, len(ids) + 1, np.concatenate([ids, end])))
             if pool.tokens >= packing.pool_tokens:
                 yield from packed(last=False)

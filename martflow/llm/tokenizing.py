@@ -1,22 +1,24 @@
-"""Token ids of whole texts, for a vocabulary in the JSON format of the `tokenizers` package."""
+"""Token ids of whole texts, for vocabularies of the `tokenizers` and `sentencepiece` packages."""
 
 from __future__ import annotations
 
-import functools
 import os
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from martflow.llm.text import SPACE, find_sorted, span_hashes, utf8_bytes
 
-_REMEMBERED_BYTES = 16 << 20
+_REMEMBERED_BYTES = 6 << 20
 _ENCODED_AT_ONCE = 4096
 _CUT_BEFORE = frozenset(b" \n.,!?;:")
 _IS_CUT_BEFORE = bytes(byte in _CUT_BEFORE for byte in range(256))
+_PIECE_SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
 def _splits_at_blanks(tokenizer: Tokenizer) -> bool:
@@ -45,29 +47,30 @@ def _safe_cuts(data: bytes) -> np.ndarray:
     return places[np.where(codes[places] <= SPACE, visible, letter)]
 
 
-class BlockTokenizer:
-    """Gives the ids that the tokenizer gives each whole text, without special tokens added.
+class _WordwiseTokenizer(ABC):
+    """Cuts texts into words that no token crosses, encodes the new ones, and remembers a bounded number."""
 
-    A byte-level vocabulary is applied only to words that are new, and a bounded number of words is remembered.
-    """
-
-    def __init__(self, definition: str):
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _splits_at_blanks(self._tokenizer)
+    def __init__(self) -> None:
         # The remembered words in the order of their arrival, with their ids; and their sorted hashes, with the word.
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
         self._hashes, self._word_of_hash = np.empty(0, np.uint64), np.empty(0, np.int32)
 
+    @abstractmethod
+    def _cuts(self, data: bytes) -> np.ndarray:
+        """Ascending offsets at which the texts may be cut without changing their ids."""
+
+    @abstractmethod
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word."""
+
+    @abstractmethod
+    def token_bytes(self) -> pa.Array:
+        """The bytes that each id stands for."""
+
     def _tokenize(self, words: pa.Array) -> Iterator[pa.Array]:
         for first in range(0, len(words), _ENCODED_AT_ONCE):
-            some = words[first : first + _ENCODED_AT_ONCE].to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            yield pa.array([one.ids for one in encoded], self._ids.type)
+            yield pa.array(self._encode_words(words[first : first + _ENCODED_AT_ONCE].to_pylist()), self._ids.type)
 
     def _forget(self) -> None:
         """Keep the words that came first, which are mostly the frequent ones."""
@@ -99,18 +102,80 @@ class BlockTokenizer:
         )
         return self._ids.take(found[np.argsort(order)])
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+    def id_lists(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Null is empty."""
         data, text_edges = utf8_bytes(texts)
-        cuts = _safe_cuts(data) if self._by_word else text_edges[:0]
+        cuts = self._cuts(data)
         edges = np.insert(cuts, np.searchsorted(cuts, text_edges), text_edges).astype(np.int32)
         words = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data)).dictionary_encode()
         self._forget()
         ids = self._ids_of(words.dictionary).take(words.indices)
-        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(edges, text_edges[1:-1])])
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(edges, text_edges)), ids.values)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The `id_lists`, as one array for each text."""
+        ids = self.id_lists(texts)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1])
+
+
+class BlockTokenizer(_WordwiseTokenizer):
+    """Gives the ids that a JSON definition gives each whole text, without special tokens added.
+
+    With `plain_specials`, the string of a special token inside a text is text like any other.
+    """
+
+    def __init__(self, definition: str, plain_specials: bool = False):
+        super().__init__()
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = plain_specials
+        self._by_word = _splits_at_blanks(self._tokenizer)
+
+    def _cuts(self, data: bytes) -> np.ndarray:
+        return _safe_cuts(data) if self._by_word else np.empty(0, np.int64)
+
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        return [one.ids for one in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def token_bytes(self) -> pa.Array:
+        """A byte-level vocabulary spells visible bytes as themselves, and the others in order from U+0100."""
+        if not isinstance(self._tokenizer.decoder, decoders.ByteLevel):
+            raise ValueError("Only a byte-level vocabulary says which bytes its tokens stand for")
+        visible = set(map(ord, pre_tokenizers.ByteLevel.alphabet()))
+        respelt = dict(enumerate((byte for byte in range(256) if byte not in visible), start=256))
+        added, tokenizer = self._tokenizer.get_added_tokens_decoder(), self._tokenizer
+
+        def decoded(number: int) -> bytes:
+            entry = tokenizer.id_to_token(number) or ""
+            return entry.encode() if number in added else entry.translate(respelt).encode("latin-1")
+
+        return pa.array(map(decoded, range(tokenizer.get_vocab_size())), pa.binary())
+
+
+class PieceTokenizer(_WordwiseTokenizer):
+    """Gives the ids of a SentencePiece model. That puts a space before every text, so texts are given here with it."""
+
+    def __init__(self, model: bytes):
+        super().__init__()
+        self._processor = SentencePieceProcessor(model_proto=model)
+        self._pieces = self._processor.id_to_piece(list(range(self._processor.vocab_size())))
+        self._by_word = not any(_PIECE_SPACE in piece.lstrip(_PIECE_SPACE) for piece in self._pieces)
+
+    def _cuts(self, data: bytes) -> np.ndarray:
+        """Before single spaces, provided that no piece has a space after another character."""
+        codes = np.frombuffer(data if self._by_word else b"", np.uint8)
+        after_space = (codes[:-2] == SPACE) | (codes[:-2] == _PIECE_SPACE.encode()[-1])
+        return np.flatnonzero((codes[1:-1] == SPACE) & ~after_space & (codes[2:] != SPACE)) + 1
+
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        return self._processor.encode([word[1:] for word in words], num_threads=1)
 
+    def token_bytes(self) -> pa.Array:
+        def decoded(number: int, piece: str) -> bytes:
+            is_byte = self._processor.is_byte(number)
+            return bytes.fromhex(piece[3:-1]) if is_byte else piece.replace(_PIECE_SPACE, " ").encode()
 
-@functools.lru_cache(maxsize=1)
-def load_tokenizer(definition: str) -> BlockTokenizer:
-    """The tokenizer of a JSON definition. A worker keeps it, with the words it has seen, between tasks."""
-    return BlockTokenizer(definition)
+        return pa.array([decoded(*entry) for entry in enumerate(self._pieces)], pa.binary())

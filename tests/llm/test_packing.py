@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from martflow.llm import queries
 from martflow.llm.packing import Packing, pack_documents
-from martflow.llm.tokenizing import load_tokenizer
+from martflow.llm.tokenizing import BlockTokenizer
 from tests.llm import corpus
 
 FRAGMENTS = [" ", "\n", "\t", "\r", "\xa0", "\u2003", "\u3000", "\x85", "a", "é", "×", "語", "7", "'s", "!"]
@@ -37,7 +37,7 @@ def plain_ids(vocabulary):
 
 @pytest.fixture(scope="module")
 def block_tokenizer(vocabulary):
-    return load_tokenizer(Path(vocabulary).read_text("utf-8"))
+    return BlockTokenizer(Path(vocabulary).read_text("utf-8"))
 
 
 @settings(max_examples=300, deadline=None)
