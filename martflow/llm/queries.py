@@ -11,9 +11,11 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import chat, decontamination, language, licences, packing, secret_scan, top_k, toxicity
+from martflow.llm import alignment, chat, decontamination, language, licences, packing, secret_scan, top_k, toxicity
+from martflow.llm.manifest import audit_rows, write_manifest
 from martflow.llm.near_duplicates import near_duplicate_groups
 from martflow.llm.sketches import Similarity
+from martflow.llm.style_tree import extract_main_text
 from martflow.llm.url_reputation import ALLOW, BLOCK, UrlRule, host_reputation, is_symbol_spam, judge_urls
 from martflow.queries.archive import read_table
 
@@ -43,9 +45,13 @@ def _joined(values: Column) -> Column:
     return F.array_join(values, ",")
 
 
+def _vocabulary(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer_file = _vocabulary("byte_bpe_50k.json", tokenizer_dir)
     pieces = packing.pack_documents(documents, tokenizer_file).select("*", F.inline("pieces"))
     ids = F.substring("ids", (4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
     return pieces.select(
@@ -167,3 +173,29 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*secret_scan.SHAPES)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def manifest_digests(documents: DataFrame, presented: DataFrame) -> DataFrame:
+    """Build the manifest of `documents`, audit `presented` against it, and digest each document's proof."""
+    siblings = F.transform("proof", lambda run: F.concat_ws("", run["left"], run["right"]))
+    return audit_rows(write_manifest(documents), presented).select(
+        *("doc_id", "leaf", "subroot", "root"),
+        F.sha2(F.concat_ws("", siblings), 256).alias("proof_sha256"),
+        *("folded_root", "verified"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, by what repeats among the pages of its host."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align two vocabularies' tokens of every document, and score its links by how common they are in the corpus."""
+    files = (_vocabulary(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    tallies = alignment.tally_links(alignment.align_tokens(documents, *files))
+    return alignment.score_links(tallies, alignment.link_counts(tallies)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
