@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextvars
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -88,7 +89,10 @@ def side_by_side(spark: SparkSession, jobs: Mapping[str, Callable[[], object]])
     A failure does not stop the other jobs. Once all have ended, one `JobsFailed` names every failed job.
     """
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        runs = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        runs = {
+            name: pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job))
+            for name, job in jobs.items()
+        }
     errors = {name: run.exception() for name, run in runs.items() if run.exception()}
     if errors:
         raise JobsFailed(errors) from next(iter(errors.values()))

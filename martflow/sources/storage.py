@@ -1,13 +1,25 @@
-"""Scratch space and small control files, on any file system that Spark can reach."""
+"""Scratch space and small control files, on any file system that Spark can reach.
+
+Scratch data lives until its `scratch_scope` ends, or without one until the application does. The only folders that
+are ever removed are those which this process made for that purpose, under names that it drew itself.
+"""
 
 from __future__ import annotations
 
 import functools
+import json
+import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_application_folders: dict[str, str] = {}
+
 
 def unique_name() -> str:
     """A name part for a folder or table that no other run uses."""
@@ -22,31 +34,70 @@ def _temporary_folder() -> tempfile.TemporaryDirectory:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`, which every executor can reach.
 
-    A session on one machine may leave it unset, and then gets a temporary folder until the process ends.
+    A session without separate executors may leave it unset, and then gets a temporary folder until the process ends.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     return f"file://{_temporary_folder().name}"
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder, which is removed when the application ends, whatever scope is open."""
+    application = f"{shared_folder(spark)}/martflow/{spark.sparkContext.applicationId}"
+    if application not in _application_folders:
+        folder = f"{application}-{unique_name()}"
+        system, location = _locate(spark, folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        _application_folders[application] = folder
+    return f"{_application_folders[application]}/{unique_name()}"
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new path in the shared folder, grouped by application so that old ones are easy to expire."""
-    return f"{shared_folder(spark)}/martflow/{spark.sparkContext.applicationId}/{unique_name()}"
+    """A new path in the shared folder, which is removed with the innermost open scope, or else with the application."""
+    scope = _scope_folder.get()
+    return f"{scope}/{unique_name()}" if scope else lasting_folder(spark)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data of the block, and of jobs that it runs side by side, when it ends or fails.
+
+    Whatever is to be read afterwards must be written elsewhere, or be made by `materialize_result`.
+    """
+    folder = lasting_folder(spark)
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+
+
+def _stored_copy(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `df` once and continue from a Parquet copy in the shared folder.
+    """Compute `df` once and continue from a Parquet copy in scratch space.
 
     The copy outlives any executor, ends the lineage, and tells the optimizer the true size of the data.
     Giving `spark` moves a stateful stream's batch to that session, where adaptive execution is on.
     """
     spark = spark or df.sparkSession
+    return _stored_copy(df, spark, scratch_folder(spark))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and remove all scratch data that it needed on the way."""
     path = scratch_folder(spark)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    with scratch_scope(spark):
+        return _stored_copy(compute(), spark, path)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -81,34 +132,53 @@ def modified_millis(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getModificationTime()
 
 
-def read_latest(spark: SparkSession, folder: str) -> str | None:
-    """The text that `write_next` last stored in the folder, or None."""
-    version = last_numbered_file(spark, folder)
-    if version is None:
-        return None
-    system, location = _locate(spark, f"{folder}/{version}")
-    stream = system.open(location)
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, without looking into its subfolders; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    # The paths come over as one text, because a call for each would take longer than the listing.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    joined = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n\n")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\n\n") if path)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
+    """Create a small file. Without `overwrite` it is an error if the path exists."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, overwrite)
     try:
-        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. It is an error if the path exists."""
+def _note_version(spark: SparkSession, path: str) -> tuple[int, str | None]:
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
+    if not system.exists(location):
+        return -1, None
+    stream = system.open(location)
     try:
-        stream.write(bytearray(content))
+        return tuple(json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+    except json.JSONDecodeError:
+        return -1, None
     finally:
         stream.close()
 
 
+def _latest_version(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    return max((_note_version(spark, f"{folder}/{slot}.json") for slot in (0, 1)), key=lambda version: version[0])
+
+
+def read_latest(spark: SparkSession, folder: str) -> str | None:
+    """The text that `write_next` last stored in the folder, or None."""
+    return _latest_version(spark, folder)[1]
+
+
 def write_next(spark: SparkSession, folder: str, text: str) -> None:
-    """Store text as the folder's next numbered file. A reader sees all of it or none."""
-    version = last_numbered_file(spark, folder)
-    system, final = _locate(spark, f"{folder}/{0 if version is None else version + 1}")
-    draft = f"{folder}/.{unique_name()}"
-    write_bytes(spark, draft, text.encode())
-    if not system.rename(_locate(spark, draft)[1], final):
-        raise OSError(f"Could not write {final.toString()}; is another run using this checkpoint?")
+    """Store the next version of a small note, for one writer at a time.
+
+    Two files take turns, so the folder never grows, and a write that is cut off leaves the version before it.
+    """
+    version = _latest_version(spark, folder)[0] + 1
+    write_bytes(spark, f"{folder}/{version % 2}.json", json.dumps([version, text]).encode(), overwrite=True)
