@@ -193,15 +193,23 @@ def _connect_blocks(most_links: int, batches: Iterator[pa.RecordBatch]) -> Itera
 def _shrunk_labels(links: DataFrame, count: int) -> DataFrame:
     """The labels for `count` stored links. Each task connects its own, and only the links between roots remain.
 
-    That is repeated for as long as it halves the links. Contraction, which shrinks any graph, does what is left.
+    That is repeated for as long as it halves the links. Contraction, which shrinks any graph, does what is left,
+    unless that is so little that one task finishes it at once.
     """
-    roots = materialize(map_batches(links, partial(_connect_blocks, _MOST_LINKS_IN_A_TASK), "doc_id long, root long"))
+
+    def connected(some: DataFrame) -> DataFrame:
+        return map_batches(some, partial(_connect_blocks, _MOST_LINKS_IN_A_TASK), "doc_id long, root long")
+
+    roots = materialize(connected(links))
     labels = materialize(roots.groupBy("doc_id").agg(F.min("root").alias("component")))
     between = skew_join(roots, labels, "doc_id").where(F.col("root") != F.col("component"))
     between = materialize(between.select(F.col("root").alias("node"), F.col("component").alias("neighbour")).distinct())
     if not (left := between.count()):
         return labels
-    merged = _shrunk_labels(between, left) if 2 * left <= count else connected_components(between)
+    if 100 * left <= _MOST_LINKS_IN_A_TASK:
+        merged = F.broadcast(connected(between.coalesce(1)))
+    else:
+        merged = _shrunk_labels(between, left) if 2 * left <= count else connected_components(between)
     labels = skew_join(labels, merged.toDF("component", "merged"), "component", "left")
     return materialize(labels.select("doc_id", F.coalesce("merged", "component").alias("component")))
 

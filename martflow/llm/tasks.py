@@ -19,7 +19,7 @@ from martflow.llm.text import block_slices
 from martflow.sources import storage
 
 # Spark's default of 64 MB is held several times over, by the executor and by its Python workers.
-_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 _shipped_to: set[str] = set()
 
@@ -38,7 +38,7 @@ def prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in root.rglob("*.py"):
             archive.write(source, source.relative_to(root.parent))
-    path = f"{storage.scratch_folder(spark)}/martflow-{storage.unique_name()}.zip"
+    path = f"{storage.lasting_folder(spark)}/martflow-{storage.unique_name()}.zip"
     storage.write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
     _shipped_to.add(context.applicationId)
@@ -56,6 +56,12 @@ def _typed(columns: Sequence, schema: pa.Schema) -> list[pa.Array]:
     ]
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would otherwise keep the most that any task ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(spark: SparkSession, describe: Callable[..., Sequence], fields: str) -> Callable[..., Column]:
     """A column function of a text and any further columns, with a struct of the DDL `fields` as its result.
 
@@ -65,9 +71,12 @@ def text_function(spark: SparkSession, describe: Callable[..., Sequence], fields
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 
-    def run(*columns: pa.Array) -> pa.Array:
-        parts = (describe(*(values[rows] for values in columns)) for rows in block_slices(columns[0]))
-        return pa.concat_arrays([pa.StructArray.from_arrays(_typed(part, schema), fields=schema) for part in parts])
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            parts = (describe(*(values[rows] for values in columns)) for rows in block_slices(columns[0]))
+            yield pa.concat_arrays([pa.StructArray.from_arrays(_typed(part, schema), fields=schema) for part in parts])
+        _release_memory()
 
     # The result is deterministic, but the optimizer would otherwise compute it anew for every filter on it.
     return F.arrow_udf(run, struct).asNondeterministic()
@@ -84,6 +93,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_arrays(_typed(columns, schema), schema=schema)
+        _release_memory()
 
     return rows.mapInArrow(run, struct)
 
