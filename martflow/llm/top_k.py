@@ -24,15 +24,34 @@ from martflow.sources.storage import materialize
 _NO_SCORE, _NO_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 _QUERIES_AT_ONCE = 2048
 
-# Two vectors whose squared lengths are below this have an inner product that fits a long.
-_LARGEST_SQUARE = 2.0**62
+# A score beyond a long is held as the largest or its negative, and is an error only if it is among the best.
+_OVERFLOWN = np.iinfo(np.int64).max
+
+# Doubles hold sums of integers exactly up to the first bound, and longs safely up to the second.
+_EXACT_IN_DOUBLES, _EXACT_IN_LONGS = 2.0**53, 2.0**62
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
-    """Each component x as floor(scale * x). Null if the vector or a component is null, not finite or too large."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(square < _LARGEST_SQUARE, F.transform(scaled, lambda x: F.floor(x)))
+    """Each component x as floor(scale * x). Null if the vector or a component is null or not finite.
+
+    It is an error if a component of a finite vector then fits no long.
+    """
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        too_large = F.raise_error(F.concat(F.lit("A quantised component overflows a long: "), x.cast("string")))
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(too_large)
+
+    return F.when(F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf), F.transform(vector, whole))
+
+
+def _inner_products(queries: np.ndarray, forward: np.ndarray, reach: float) -> np.ndarray:
+    """The exact scores, in the fastest arithmetic that holds sums up to `reach`."""
+    number = float if reach < _EXACT_IN_DOUBLES else np.int64 if reach < _EXACT_IN_LONGS else object
+    scores = queries.astype(number) @ forward.astype(number)
+    if number is object:
+        scores = np.clip(scores, -_OVERFLOWN, _OVERFLOWN)
+    return scores.astype(np.int64)
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -68,12 +87,10 @@ class BlockIndex:
         self, query_ids: np.ndarray, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray, skip_own: bool
     ) -> int:
         """Improve the queries' best `scores` and their `ids` in place. Returns how many blocks they had to score."""
-        reach = (np.abs(queries) @ np.maximum(self._highest, -self._lowest)).max(initial=0)
+        reach = np.abs(queries.astype(float)) @ np.maximum(self._highest, -self._lowest)
         bounds = np.maximum(queries, 0) @ self._highest + np.minimum(queries, 0) @ self._lowest
-        # Doubles hold these sums exactly up to 2^53. Beyond that, scores use integers and bounds get a margin.
-        number = float if reach < 2.0**53 else np.int64
-        bounds += 0 if number is float else reach * 1e-9
-        queries, order = queries.astype(number), np.argsort(-bounds, axis=1)
+        bounds += np.where(reach < _EXACT_IN_DOUBLES, 0, reach * 1e-9)
+        order = np.argsort(-bounds, axis=1)
 
         # Queries advance together, by twice as many blocks in each wave, so that a block is scored for many at once.
         done = visits = 0
@@ -85,7 +102,7 @@ class BlockIndex:
             blocks, found = wave[query, place], []
             for block in np.unique(blocks):
                 asking, block_ids = query[blocks == block], self._ids[block]
-                new = (queries[asking] @ self._forward[block].astype(number)).astype(np.int64)
+                new = _inner_products(queries[asking], self._forward[block], reach[asking, block].max())
                 last_score, last_id = scores[asking, -1:], ids[asking, -1:]
                 better = (new > last_score) | ((new == last_score) & (block_ids < last_id))
                 row, member = np.nonzero(better & (block_ids != query_ids[asking, None]) if skip_own else better)
@@ -141,7 +158,8 @@ def top_k_search(
 
     Rows with a null id, vector or component take no part, and a shorter vector counts as padded with zeros.
     A repeated candidate is ranked as often as it occurs. A query id counts once, with its smallest vector. Other
-    columns are ignored, and without queries or candidates there are no rows.
+    columns are ignored, and without queries or candidates there are no rows. Vectors may have any size; it is an
+    error only if a score that belongs in the result overflows a long.
     """
 
     def usable(rows: DataFrame) -> DataFrame:
@@ -153,6 +171,9 @@ def top_k_search(
     count, width = asked.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
     groups = max(math.ceil(count * (width + 2 * k + 1) * 8 / broadcast_bytes), 1)
 
+    overflow = F.raise_error(F.concat_ws(" ", F.lit("The score overflows a long for the ids"), "query_id", "vec_id"))
+    score = F.when(F.abs("score") < _OVERFLOWN, F.col("score")).otherwise(overflow)
+
     def answer(group: int) -> DataFrame:
         rows = asked.where(F.pmod(F.xxhash64("id"), F.lit(groups)) == group).toArrow()
         matrix = _matrix(rows["vector"].combine_chunks(), width)
@@ -163,8 +184,9 @@ def top_k_search(
             "query_id long, vec_id long, score long",
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return local.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        best = local.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        stored = materialize(best.withColumn("score", score))
+        shared.destroy()
+        return stored
 
-    if groups == 1:
-        return answer(0)
-    return functools.reduce(DataFrame.union, (materialize(answer(group)) for group in range(groups)))
+    return functools.reduce(DataFrame.union, map(answer, range(groups)))

@@ -56,9 +56,31 @@ def test_most_blocks_of_clustered_vectors_are_never_scored():
 
 
 def test_quantizing_rounds_down_and_rejects_what_has_no_score(spark):
-    vectors = [[0.5, -0.001], [], None, [None], [math.nan], [-math.inf], [1e30]]
+    vectors = [[0.5, -0.001], [], None, [None], [math.nan], [-math.inf], [1e30, math.nan], [1e7]]
     rows = corpus.table(spark, list(enumerate(vectors)), "doc_id long, embedding array<float>")
-    assert corpus.by_id(rows.withColumn("whole", quantize(F.col("embedding"))), "whole") == [[128, -1], [], *[None] * 5]
+    whole = corpus.by_id(rows.withColumn("whole", quantize(F.col("embedding"))), "whole")
+    assert whole == [[128, -1], [], *[None] * 5, [2_560_000_000]]
+
+
+def nearest(spark, folder, vectors: list) -> list[tuple]:
+    rows = corpus.table(spark, list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    rows.write.parquet(f"{folder}/embeddings.parquet")
+    return sorted(map(tuple, queries.nearest_vectors(spark, str(folder)).collect()))
+
+
+def test_huge_vectors_take_part_as_long_as_the_best_scores_fit(spark, tmp_path):
+    found = nearest(spark, tmp_path / "a", [[1, 0], [1e7, 0], [0.5, 0]])
+    assert found == [(0, 1, 1, 655_360_000_000), (0, 2, 2, 32768)]
+    # The query's score with itself and with the last vector overflows, and the terms of the first score cancel out.
+    vectors = [[1e9, 1e9], [1e9 + 9, -1e9], *([size, 0] for size in (4, 3, 2, 1)), [-1e9, -1e9]]
+    best = [(0, rank, rank, size * 65536 * 10**9) for rank, size in enumerate([9, 4, 3, 2, 1], start=1)]
+    assert nearest(spark, tmp_path / "b", vectors) == best
+
+
+@pytest.mark.parametrize("vectors", [[[1e9], [1e9]], [[1.0], [1e30]]])
+def test_a_true_overflow_is_an_error(spark, tmp_path, vectors):
+    with pytest.raises(Exception, match="overflows a long"):
+        nearest(spark, tmp_path, vectors)
 
 
 def test_query_matches_its_sql(spark, sample_data):
