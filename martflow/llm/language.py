@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 
 _ORDERS = (3, 5, 8)
 _CELL_BITS, _PROBES = 21, 3
-_MOST_LANGUAGES = 512
+_POSITIONS_AT_ONCE = 1 << 16
 
 # An n-gram is typical of a language if it makes up this share of the language's n-grams, which bounds their number,
 # and is at most this many times more frequent in another language, which keeps out quoted foreign text.
@@ -38,18 +38,21 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the row and hash of all n-grams of the lower-cased texts, with one space around each word."""
+    """The row and hash of all n-grams of the lower-cased texts, with one space around each word, in stretches."""
     lowered = pc.utf8_lower(texts.fill_null("").cast(pa.string()))
     raw, edges = utf8_bytes(pc.binary_join_element_wise(" ", lowered, " ", ""))
     codes = np.frombuffer(raw.translate(LETTERS), np.uint8)
     keep = (codes != SPACE) | (np.roll(codes, 1) != SPACE)
     keep[edges[:-1]] = True
-    lengths = np.add.reduceat(keep, edges[:-1], dtype=np.int64)
-    eights, rows = lanes(codes[keep].tobytes()), np.repeat(np.arange(len(texts)), lengths)
-    room = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(rows))
-    for order in _ORDERS:
-        fits = room >= order
-        yield rows[fits], mix((eights[fits] & LOW_BYTES[order]) + GOLDEN)
+    eights, ends = lanes(codes[keep].tobytes()), np.cumsum(np.add.reduceat(keep, edges[:-1], dtype=np.int32))
+    for first in range(0, len(eights), _POSITIONS_AT_ONCE):
+        stretch = eights[first : first + _POSITIONS_AT_ONCE].copy()
+        lengths = np.diff(np.clip(ends - first, 0, len(stretch)), prepend=0)
+        rows = np.repeat(np.arange(len(texts)), lengths)
+        room = np.repeat(ends - first, lengths) - np.arange(len(stretch))
+        for order in _ORDERS:
+            if (fits := room >= order).any():
+                yield rows[fits], mix((stretch[fits] & LOW_BYTES[order]) + GOLDEN)
 
 
 def _cells(hashes: np.ndarray) -> list[np.ndarray]:
@@ -68,12 +71,12 @@ class LanguageFilter:
         """For each text and language, the estimated share of the text's n-grams that the language contains."""
         hits, total = np.zeros((len(texts), 8 * len(self.slices))), np.zeros(len(texts))
         for rows, hashes in _ngrams(texts):
-            cells = _cells(hashes)
-            total += np.bincount(rows, minlength=len(texts))
+            cells, some, bins = _cells(hashes), slice(rows[0], rows[-1] + 1), (rows - rows[0]) * 256
             for number, bits in enumerate(self.slices):
                 masks = np.bitwise_and.reduce([bits.take(probe) for probe in cells])
-                mask_counts = np.bincount(rows * 256 + masks, minlength=256 * len(texts)).reshape(-1, 256)
-                hits[:, 8 * number : 8 * number + 8] += np.einsum("tm,ml->tl", mask_counts, _BITS_OF_BYTE)
+                mask_counts = np.bincount(bins + masks, minlength=bins[-1] + 256).reshape(-1, 256)
+                hits[some, 8 * number : 8 * number + 8] += np.einsum("tm,ml->tl", mask_counts, _BITS_OF_BYTE)
+            total[some] += np.diff(np.searchsorted(rows, np.arange(some.start, some.stop + 1)))
         share = hits[:, : len(self.languages)] / np.maximum(total, 1)[:, None]
         return np.clip((share - self.false_positive_rates) / (1 - self.false_positive_rates), 0, 1)
 
@@ -88,34 +91,42 @@ class LanguageFilter:
 
 
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for block in text_blocks(batches, block_bytes=1 << 20):
+    for block in text_blocks(batches):
         for language in pc.unique(block["language"]).to_pylist():
             for _, hashes in _ngrams(block["text"].filter(pc.equal(block["language"], language))):
                 grams, counts = np.unique(hashes, return_counts=True)
                 yield np.full(len(grams), language), grams.view(np.int64), counts
 
 
-def _bloom_filter(grams: pa.Table) -> pa.Table:
-    bits = np.zeros(1 << _CELL_BITS, bool)
-    bits[np.concatenate(_cells(grams["gram"].to_numpy()))] = True
-    return pa.table({"language": grams["language"][:1], "bits": [np.packbits(bits).tobytes()]})
+def _filter_words(grams: DataFrame) -> pa.Table:
+    """The `bits` of each `language`'s Bloom filter by 64-bit `word`. Every task sets its own, and they are ORed."""
+    cells = (F.shiftright("gram", _CELL_BITS * probe).bitwiseAND((1 << _CELL_BITS) - 1) for probe in range(_PROBES))
+    probed = grams.select("language", F.explode(F.array(*cells)).alias("cell"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("cell") % 64).cast("int"))
+    return probed.groupBy("language", F.shiftright("cell", 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
 
 
 def fit_language_filter(
-    examples: DataFrame, *, label: str = "lang", text: str = "text", examples_per_language: int = 1000
+    examples: DataFrame,
+    *,
+    label: str = "lang",
+    text: str = "text",
+    examples_per_language: int = 1000,
+    most_languages: int = 512,
 ) -> LanguageFilter:
     """Learn the languages from whole texts: about `examples_per_language` of each, drawn by a hash of the text.
 
     Rows with a null label or text are ignored, and copies of a text count once. Without examples no language is known.
+    The filter is broadcast and takes 256 KB a language, so more than `most_languages` labels are an error.
     """
     spark = examples.sparkSession
     prepare_workers(spark)
     labelled = examples.select(column(label).cast("string").alias("label"), text_column(text).alias("text")).dropna()
     # Copies are drawn together, so the chance of a draw goes by the number of different texts.
     sizes = labelled.groupBy("label").agg(F.count_distinct(F.xxhash64("text")).alias("count"))
-    sizes = sizes.orderBy(F.desc("count"), "label").limit(_MOST_LANGUAGES + 1).collect()
-    if len(sizes) > _MOST_LANGUAGES:
-        raise ValueError(f"{label} has more than {_MOST_LANGUAGES} values, so it does not seem to name languages")
+    sizes = sizes.orderBy(F.desc("count"), "label").limit(most_languages + 1).collect()
+    if len(sizes) > most_languages:
+        raise ValueError(f"{label} has more than {most_languages} values; raise most_languages if they are languages")
     languages = tuple(size["label"] for size in sizes)
     slices = np.zeros((-(-len(languages) // 8), 1 << _CELL_BITS), np.uint8)
     rates = np.zeros(len(languages))
@@ -138,9 +149,10 @@ def fit_language_filter(
         .where(F.col("share") >= F.greatest(F.lit(_LEAST_SHARE), F.col("best") / _FOREIGN_RATIO))
         .select("language", "gram")
     )
-    filters = typical.groupBy("language").applyInArrow(_bloom_filter, "language int, bits binary")
-    for number, packed in filters.collect():
-        bits = np.unpackbits(np.frombuffer(packed, np.uint8))
+    words, filters = _filter_words(typical), np.zeros((len(languages), 1 << _CELL_BITS - 6), "<i8")
+    filters[words["language"].to_numpy(), words["word"].to_numpy()] = words["bits"].to_numpy()
+    for number, packed in enumerate(filters):
+        bits = np.unpackbits(packed.view(np.uint8), bitorder="little")
         slices[number // 8] |= bits << (number % 8)
         rates[number] = bits.mean() ** _PROBES
     return LanguageFilter(languages, slices, rates)
@@ -152,8 +164,8 @@ def identify_language(
     """Add the struct `output`: the `lang` of the whole text, and as `score` the share of it that the language covers.
 
     A text that is null or has no letter is `und` with score 0, as is every text if the model knows no language.
-    A tie goes to the language with more examples. Every row is judged on its own. A column named `output` is
-    replaced and all others are kept.
+    A tie goes to the language with more examples. Every row is judged on its own, and an empty table gives no rows.
+    A column named `output` is replaced and all others are kept.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
@@ -169,8 +181,14 @@ def keep_languages(
     least_score: float = 0.1,
     text: str = "text",
 ) -> DataFrame:
-    """The unchanged rows whose text is in one of `languages`, by default any known one, with at least this score."""
+    """The unchanged rows whose text is in one of `languages`, by default any known one, with at least this score.
+
+    It is an error to ask for a language that the model does not know, or for none, which would empty the corpus.
+    """
+    languages = list(model.languages if languages is None else languages)
+    if not languages or not set(languages) <= set(model.languages):
+        raise ValueError(f"Cannot keep the languages {languages} with a model that knows {list(model.languages)}")
     found = f"_{unique_name()}"
-    wanted = F.col(found)["lang"].isin(list(model.languages if languages is None else languages))
+    wanted = F.col(found)["lang"].isin(languages)
     identified = identify_language(documents, model, text=text, output=found)
     return identified.where(wanted & (F.col(found)["score"] >= least_score)).drop(found)

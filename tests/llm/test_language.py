@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +81,39 @@ def test_without_examples_or_documents(spark, model):
     assert identify_language(corpus.documents(spark, []), model).isEmpty()
 
 
+def test_coverage_is_that_of_exact_ngram_sets(spark):
+    def ngrams(text: str) -> list[bytes]:
+        spaced = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
+        return [spaced[at : at + order] for order in (3, 5, 8) for at in range(len(spaced) - order + 1)]
+
+    examples = {"one": "abc abd, bad cab " * 3, "two": "xyz zyx yzzy ж"}
+    model = fit_language_filter(corpus.table(spark, list(examples.items()), LABELLED))
+    texts = ["abc xyz bad", "CAB abd!", "ж zyx qq", "abc xyz " * 30_000]
+    known = [set(ngrams(examples[language])) for language in model.languages]
+    exact = [[np.mean([gram in grams for gram in ngrams(text)]) for grams in known] for text in texts]
+    assert model.coverage(pa.array(texts)) == pytest.approx(np.array(exact))
+    assert model.predict(pa.array(["qqq"]))[0].tolist() == ["one"]
+
+
+def test_a_huge_text_takes_little_memory(model):
+    text = pa.array([sentence(3, "l4", 1000) * 1500])
+    tracemalloc.start()
+    assert model.predict(text)[0][0] == "l4"
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert text.nbytes > 10e6 and peak < 12 * text.nbytes
+
+
+def test_what_cannot_be_learned_or_kept_is_an_error(spark, model):
+    rows = corpus.table(spark, [("a", "x"), ("b", "y")], LABELLED)
+    with pytest.raises(ValueError, match="most_languages"):
+        fit_language_filter(rows, most_languages=1)
+    with pytest.raises(ValueError, match="Cannot keep"):
+        keep_languages(rows, model, ["l1", "unheard of"])
+    with pytest.raises(ValueError, match="Cannot keep"):
+        keep_languages(rows, fit_language_filter(rows.limit(0)))
+
+
 def test_query_is_accurate_on_held_out_documents(spark, sample_data):
     truth = spark.read.parquet(f"{sample_data}/documents.parquet")
     held_out = queries.document_languages(spark, sample_data).where("held_out").join(truth, "doc_id")
