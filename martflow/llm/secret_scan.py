@@ -1,11 +1,11 @@
 """Secrets in texts: known shapes by pattern, and any other by how badly it compresses.
 
-A candidate is a long token shortly after a sensitive word. Zstandard, primed with a dictionary of the corpus's
-common identifiers, compresses the text around it with and without the candidate. Names and phrases are made of what
-the dictionary or the surrounding code already holds, and add few bytes. A random key adds nearly a byte for each
-character, and is reported. A secret may have several parts, such as the lines of a private key or the sections of a
-signed token, so a candidate makes the token next to it a candidate too. Texts are scanned where they are stored and
-never shuffled.
+A candidate is a long token at or shortly after a sensitive word, or any value of eight characters or more that is given
+as a password. Zstandard, primed with a dictionary of the corpus's common identifiers, compresses the text around it
+with and without the candidate. Names and phrases are made of what the dictionary or the surrounding code already
+holds, and add few bytes. A random key adds nearly a byte for each character, and is reported. A secret may have several
+parts, such as the lines of a private key or the sections of a signed token, so a candidate makes the token next to it
+a candidate too. Texts are scanned where they are stored and never shuffled.
 """
 
 from __future__ import annotations
@@ -50,7 +50,14 @@ signature storage store string test token type update user username validation v
 _SHAPE_PATTERNS = {kind: (re.compile(pattern, re.ASCII), least) for kind, (pattern, least) in SHAPES.items()}
 _SENSITIVE_WORD = re.compile(_SENSITIVE, re.ASCII)
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_WORTH_READING = "|".join([_SENSITIVE, *(pattern for pattern, _ in SHAPES.values())])
+_SENSITIVE_PREFIX = re.compile(rf"{_SENSITIVE}[A-Za-z]{{0,3}}[_-]", re.ASCII)
+
+# A password after its name or inside a URL. It may be short and hold symbols, but no quotes or brackets.
+_URL_USER = r"://[\w.%+-]+:"
+_PASSWORD_NAME = r"""(?i:api_?key|passphrase|passwd|password|pwd|secret|token)["']? *[:=] *["']?"""
+_SIGNS = r"\w!#$%&*+=?^|~-"
+_PASSWORD = re.compile(rf"{_PASSWORD_NAME}([.:/@{_SIGNS}]{{7,}}[/@{_SIGNS}])|{_URL_USER}([.:{_SIGNS}]{{8,}})@", re.A)
+_WORTH_READING = "|".join([_SENSITIVE, _URL_USER, *(pattern for pattern, _ in SHAPES.values())])
 _LETTERS_ONLY = bytes(byte if chr(byte) in string.ascii_letters else ord(" ") for byte in range(256))
 
 # What may lie between the parts of one secret, and a section or line of it that is too short to be measured.
@@ -69,7 +76,7 @@ _KEY_BLOCK = re.compile(rf"{_KEY_OPENING.pattern}\s*+((?:(?!-----(?:BEGIN|END) )
 _REACH, _CONTEXT = 40, 512
 _LEAST_NOVELTY = 0.7
 _LONGEST_WORD = 20
-_CANDIDATES = rf"{_SENSITIVE}(?s:.){{0,{_REACH}}}{_TOKEN.pattern}(?:[.\s]+{_TOKEN.pattern})*"
+_CANDIDATES = rf"{_SENSITIVE}(?s:.){{0,{_REACH}}}{_TOKEN.pattern}(?:[.\s]+{_TOKEN.pattern})*|{_PASSWORD.pattern}"
 
 # How many bits more than a random letter those of a word-shaped token must cost in the dictionary's spelling.
 _LEAST_MISSPELLING = 0.2
@@ -149,9 +156,10 @@ class _Scanner:
         # Line breaks that are spelt out, as in JSON, count as real ones. Positions stay the same.
         text = text.replace("\\n", " \n").replace("\\r", " \r")
         chains, bodies = _chains(text), _key_bodies(text)
+        passwords = [match.span(match.lastindex) for match in _PASSWORD.finditer(text)]
         # A key must not vouch for its own copy, so no candidate is part of the context.
-        blanked = list(text) if chains or bodies else []
-        for start, end in itertools.chain(bodies, *chains):
+        blanked = list(text) if chains or bodies or passwords else []
+        for start, end in itertools.chain(bodies, passwords, *chains):
             blanked[start:end] = " " * (end - start)
 
         @functools.cache
@@ -163,6 +171,7 @@ class _Scanner:
             return covered[start:end].all() or self.is_novel(text[start:end], measure(start, end))
 
         keys = [body for body in bodies if any(is_secret(*line.span()) for line in _TOKEN.finditer(text, *body))]
+        keys += [password for password in passwords if is_secret(*password)]
         parts = (part for chain in chains for part in _secret_parts(text, chain, is_secret))
         for start, end in _joined_where_overlapping([*keys, *parts]):
             if not covered[start:end].all():
@@ -177,7 +186,7 @@ def _chains(text: str) -> list[list[_Span]]:
         start, end = match.span()
         if previous is not None and _JOINT.fullmatch(text, previous, start):
             chains[-1].append((start, end))
-        elif _is_sensitive(text, start):
+        elif _is_sensitive(text, start) or _SENSITIVE_PREFIX.search(text, start, min(start + _REACH, end)):
             chains.append([(start, end)])
         else:
             end = None
@@ -268,8 +277,8 @@ def find_secrets(
     an armoured private key is one finding, and other secrets in parts have one for each part. Passing a stored
     `identifier_dictionary` saves the pass that builds it.
 
-    A null or empty text has no findings. Every row is scanned on its own, so repeated rows stay repeated. A column
-    named `output` is replaced and all others are kept.
+    A null or empty text has no findings. Every row is scanned on its own, so repeated rows stay repeated and an empty
+    table gives no rows. A column named `output` is replaced and all others are kept.
     """
     if dictionary is None:
         dictionary = identifier_dictionary(documents, text=text)

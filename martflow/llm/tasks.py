@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -105,8 +106,18 @@ def text_blocks(batches: Iterable[pa.RecordBatch], **size: int) -> Iterator[pa.R
 
 
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
-    """The text with `replacement` in place of each span, given as ordered `start` and `end` without overlaps."""
+    """The text with `replacement` in place of each span, given as ordered `start` and `end` without overlaps.
+
+    It is cut in UTF-32, where a character is found without counting from the start for every span.
+    """
     kept_from = F.concat(F.array(F.lit(0)), spans["end"].cast("array<int>"))
     kept_to = F.concat(spans["start"].cast("array<int>"), F.array(F.length(text)))
-    kept = F.zip_with(kept_from, kept_to, lambda start, end: F.substring(text, start + 1, end - start))
-    return F.when(F.size(spans) > 0, F.array_join(kept, replacement)).otherwise(text)
+
+    def kept(wide: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            characters = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), characters), "UTF-32")
+
+        return F.array_join(F.zip_with(kept_from, kept_to, piece), replacement)
+
+    return F.when(F.size(spans) > 0, F.transform(F.array(F.encode(text, "UTF-32")), kept)[0]).otherwise(text)
