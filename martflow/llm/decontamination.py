@@ -7,11 +7,13 @@ is scanned once and never shuffled.
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.names import column
@@ -20,7 +22,7 @@ from martflow.llm.text import LETTERS_AND_DIGITS, HashSet, Words, lists_by_row,
 from martflow.sources.storage import materialize, unique_name
 
 _SPANS = "array<struct<start: long, end: long, first_word: long, n_words: long>>"
-_FINDINGS = f"n_words long, n_hit long, items array<string>, spans {_SPANS}"
+_FINDINGS = f"n_words long, n_hit long, items array<string>, spans {_SPANS}, n_items long, items_sha256 string"
 
 
 class _BenchmarkIndex:
@@ -42,22 +44,29 @@ class _BenchmarkIndex:
         self._places = np.stack(places, axis=1)[order].astype(np.int32)
         self._first_place = np.append(np.searchsorted(hashes[order], self.windows.hashes), len(hashes))
 
-    def items_with(self, entry: int, words: list[bytes]) -> set[str | None]:
+    def items_with(self, entry: int, words: list[bytes]) -> frozenset[str | None]:
         """The items that really hold these words, among those with the window hash numbered `entry`."""
         places = self._places[self._first_place[entry] : self._first_place[entry + 1]].tolist()
-        return {self._item_ids[row] for row, start, end in places if self._data[start:end].split() == words}
+        return frozenset(self._item_ids[row] for row, start, end in places if self._data[start:end].split() == words)
 
 
-def _scan(index: _BenchmarkIndex, texts: pa.Array, earlier: pa.StructArray) -> tuple:
+def _item_report(item_sets: frozenset[frozenset], list_items: bool) -> tuple[list[str] | None, int, str]:
+    items = sorted(frozenset().union(*item_sets) - {None})
+    return items if list_items else None, len(items), hashlib.sha256(",".join(items).encode()).hexdigest()
+
+
+def _scan(index: _BenchmarkIndex, texts: pa.Array, earlier: pa.StructArray, list_items: bool = True) -> tuple:
     """The findings for a block of texts, merged with those of `earlier` parts of the benchmark."""
     words = Words(texts, LETTERS_AND_DIGITS)
-    items: list[set] = [set(found or ()) for found in earlier.field("items").to_pylist()]
+    # Many items may share a prompt, so rows refer to one copy of each set of items.
+    shared = functools.cache(lambda item_set: item_set)
+    item_sets = [{shared(frozenset(found or ()))} for found in earlier.field("items").to_pylist()]
     hit = np.zeros(len(words.starts), bool)
     for row, spans in enumerate(earlier.field("spans").to_pylist()):
         for span in spans or ():
             hit[words.first[row] + span["first_word"] :][: span["n_words"]] = True
 
-    verified: dict[bytes, set] = {}
+    verified: dict[bytes, frozenset] = {}
     for length, hashes in words.windows(max(index.lengths, default=0)):
         if length not in index.lengths:
             continue
@@ -68,9 +77,9 @@ def _scan(index: _BenchmarkIndex, texts: pa.Array, earlier: pa.StructArray) -> t
         for word, entry, row, start, end in zip(*(values.tolist() for values in places)):
             passage = words.data[start:end]
             if passage not in verified:
-                verified[passage] = index.items_with(entry, passage.split())
+                verified[passage] = shared(index.items_with(entry, passage.split()))
             if verified[passage]:
-                items[row] |= verified[passage]
+                item_sets[row].add(verified[passage])
                 hit[word : word + length] = True
 
     hits = np.flatnonzero(hit)
@@ -81,12 +90,10 @@ def _scan(index: _BenchmarkIndex, texts: pa.Array, earlier: pa.StructArray) -> t
         [*words.code_points(rows, words.starts[first], words.ends[last]), first - words.first[rows], last - first + 1],
         ["start", "end", "first_word", "n_words"],
     )
-    return (
-        words.counts,
-        np.bincount(words.row[hits], minlength=len(texts)),
-        [sorted(found - {None}) for found in items],
-        lists_by_row(rows, len(texts), spans),
-    )
+    report = functools.cache(_item_report)
+    items, counts, digests = map(list, zip(*(report(frozenset(found), list_items) for found in item_sets)))
+    hit_counts = np.bincount(words.row[hits], minlength=len(texts))
+    return words.counts, hit_counts, items, lists_by_row(rows, len(texts), spans), counts, digests
 
 
 def find_contamination(
@@ -96,10 +103,14 @@ def find_contamination(
     window: int = 10,
     text: str = "text",
     output: str = "contamination",
+    list_items: bool = True,
     broadcast_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Add the struct `output`: `n_words`, `n_hit`, the sorted ids of the `items` found, and `spans` of hit words.
 
+    `n_items` counts the items, and `items_sha256` digests their ids joined by commas. Without `list_items` only these
+    two are given, which keeps rows small where thousands of items share a prompt.
+
     `benchmark` has `item_id` and `text`. Words are runs of letters, digits and non-ASCII characters, with A-Z
     lower-cased. A window is `window` consecutive words of an item, or all of a shorter one. A word is hit if it lies
     in an occurrence of a window. Spans count characters from 0 and end exclusively.
@@ -109,22 +120,25 @@ def find_contamination(
 
     Null and empty texts have no words, in documents and items alike. An item without an id hits words but is not
     listed, and a repeated item counts once. Every row is judged on its own, so repeated rows stay repeated. A column
-    named `output` is replaced and all others are kept. An empty benchmark hits nothing.
+    named `output` is replaced and all others are kept. An empty benchmark hits nothing; no documents give no rows.
     """
     spark = documents.sparkSession
     items = benchmark.select(column("item_id").cast("string").alias("item_id"), text_column("text").alias("text"))
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1)).first()[0] or 1
     parts = math.ceil(size / broadcast_bytes)
 
-    def scan_part(part: int, earlier: Column) -> Column:
+    def scan_part(scanned: DataFrame, part: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct().toArrow()
-        index = spark.sparkContext.broadcast(_BenchmarkIndex(rows, window))
-        return text_function(spark, lambda *block: _scan(index.value, *block), _FINDINGS)(text_column(text), earlier)
+        index, is_last = spark.sparkContext.broadcast(_BenchmarkIndex(rows, window)), part == parts - 1
+        scan = text_function(spark, lambda *block: _scan(index.value, *block, list_items or not is_last), _FINDINGS)
+        earlier = column(output) if part else F.lit(None).cast(f"struct<{_FINDINGS}>")
+        scanned = scanned.withColumn(output, scan(text_column(text), earlier))
+        if not is_last:
+            scanned = materialize(scanned)
+            index.destroy()
+        return scanned
 
-    scanned = documents.withColumn(output, scan_part(0, F.lit(None).cast(f"struct<{_FINDINGS}>")))
-    for part in range(1, parts):
-        scanned = materialize(scanned).withColumn(output, scan_part(part, column(output)))
-    return scanned
+    return functools.reduce(scan_part, range(parts), documents)
 
 
 def decontaminate(
@@ -137,7 +151,7 @@ def decontaminate(
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
     found = f"_{unique_name()}"
-    scanned = find_contamination(documents, benchmark, window=window, text=text, output=found)
+    scanned = find_contamination(documents, benchmark, window=window, text=text, output=found, list_items=False)
     if remove == "documents":
         return scanned.where(F.col(found)["n_hit"] == 0).drop(found)
     return scanned.withColumn(text, replace_spans(text_column(text), F.col(found)["spans"], "\n")).drop(found)

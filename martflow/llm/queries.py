@@ -75,12 +75,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in a ten-word passage of a benchmark item."""
     documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    found = decontamination.find_contamination(documents, benchmark, window=10).select("doc_id", "contamination.*")
-    return found.select(
-        *("doc_id", "n_words", "n_hit"),
-        F.size("items").cast("long").alias("n_items"),
-        F.sha2(_joined(F.col("items")), 256).alias("items_sha256"),
-        (F.col("n_hit") > 0).alias("contaminated"),
+    found = decontamination.find_contamination(documents, benchmark, window=10, list_items=False)
+    return found.select("doc_id", "contamination.*").select(
+        "doc_id", "n_words", "n_hit", "n_items", "items_sha256", (F.col("n_hit") > 0).alias("contaminated")
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -51,10 +52,22 @@ def test_a_hash_collision_flags_nothing(monkeypatch):
     monkeypatch.setattr(Words, "hashes", lambda words: np.ones(len(words.starts), np.uint64))
     index = decontamination._BenchmarkIndex(pa.table({"item_id": ["1"], "text": ["a b"]}), 2)
     nothing_yet = pa.nulls(2, pa.struct({"items": pa.list_(pa.string()), "spans": pa.list_(pa.null())}))
-    _, hits, items, _ = decontamination._scan(index, pa.array(["a c", "A, b"]), nothing_yet)
+    _, hits, items, *_ = decontamination._scan(index, pa.array(["a c", "A, b"]), nothing_yet)
     assert hits.tolist() == [0, 2] and items == [[], ["1"]]
 
 
+def test_a_prompt_that_many_items_share_takes_little_memory():
+    items = pa.table({"item_id": list(map(str, range(20_000))), "text": ["answer the question"] * 20_000})
+    index = decontamination._BenchmarkIndex(items, 10)
+    texts = pa.array([f"line {number}: answer the question" for number in range(500)])
+    nothing_yet = pa.nulls(500, pa.struct({"items": pa.list_(pa.string()), "spans": pa.list_(pa.null())}))
+    tracemalloc.start()
+    *_, counts, digests = decontamination._scan(index, texts, nothing_yet, list_items=False)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts == [20_000] * 500 and len(set(digests)) == 1 and peak < 20e6
+
+
 def test_documents_or_spans_are_removed(spark):
     benchmark = corpus.table(spark, [(1, "What is two plus two?")], ITEMS)
     texts = ["Été 😀: WHAT is two, plus two! Four.", "What is two times two?", None]
