@@ -31,9 +31,6 @@ _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*+>|&#?\w{1,8};"
 
 # A prior counts for at least and at most this many pages.
 _WEAKEST, _STRONGEST = 1.0, 1000.0
-
-# A member speaks for its domain or suffix with less than this many pages, so that one huge member is not all of it.
-_LOUDEST = 10
 _HOT_SHARE = 0.01
 
 
@@ -83,8 +80,12 @@ def _with_lineage(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     )
 
 
-def _shrink(groups: DataFrame) -> DataFrame:
-    """Add the posterior's `alpha` and `beta` to groups with `labelled` and `bad` counts and a `prior` rate.
+def _prior_weight(parent_pages: Column, strength: float) -> Column:
+    return strength * parent_pages / (strength + parent_pages + 1)
+
+
+def _shrink(groups: DataFrame) -> tuple[DataFrame, float]:
+    """Groups with `labelled` and `bad` counts and a `prior` rate, plus `alpha` and `beta`; and the prior's strength.
 
     The prior's strength comes from the excess of the counts' variance over the binomial one (method of moments).
     It is lowered where the prior rate itself rests on few pages, as given by `prior_pages` (law of total variance).
@@ -94,22 +95,22 @@ def _shrink(groups: DataFrame) -> DataFrame:
     excess = (bad - labelled * prior) ** 2 / (labelled * prior * (1 - prior)) - 1
     correlation = groups.where(labelled > 1).agg(F.try_divide(F.sum(excess), F.sum(labelled - 1))).first()[0]
     strength = _WEAKEST if correlation is None else max(1 / max(correlation, 1 / (1 + _STRONGEST)) - 1, _WEAKEST)
-    weight = strength * F.col("prior_pages") / (strength + F.col("prior_pages") + 1)
-    return groups.withColumns({"alpha": weight * prior + bad, "beta": weight * (1 - prior) + labelled - bad})
+    weight = _prior_weight(F.col("prior_pages"), strength)
+    return groups.withColumns({"alpha": weight * prior + bad, "beta": weight * (1 - prior) + labelled - bad}), strength
 
 
 def _voice(count: str) -> Column:
     """How much of a member's `labelled` or `bad` pages counts for the level above."""
-    return F.col(count) * _LOUDEST / (_LOUDEST + F.col("labelled"))
+    return F.col(count) * F.col("loudest") / (F.col("loudest") + F.col("labelled"))
 
 
 def _roll_up(members: DataFrame, *keys: str) -> DataFrame:
-    return members.groupBy(*keys).agg(*(F.sum(_voice(count)).alias(count) for count in ("labelled", "bad")))
+    return members.groupBy(*keys, "loudest").agg(*(F.sum(_voice(count)).alias(count) for count in ("labelled", "bad")))
 
 
 def _inherit(groups: DataFrame, parents: DataFrame, *keys: str) -> DataFrame:
     """Add as `prior` the parent's posterior rate without the group's own pages, which would else count twice."""
-    joined = skew_join(groups, parents.select(*keys, "alpha", "beta"), keys)
+    joined = skew_join(groups, parents.drop("loudest", "labelled", "bad", "prior", "prior_pages"), keys)
     pages = F.col("alpha") + F.col("beta") - _voice("labelled")
     rate = F.least(F.greatest((F.col("alpha") - _voice("bad")) / pages, F.lit(1e-6)), F.lit(1 - 1e-6))
     return joined.withColumns({"prior": rate, "prior_pages": pages}).drop("alpha", "beta")
@@ -121,32 +122,57 @@ def host_reputation(
     *,
     url: str = "url",
     confidence: float = 0.95,
+    loudest: float = 10,
     suffixes: Sequence[str] = TWO_LABEL_SUFFIXES,
 ) -> DataFrame:
     """For each `host` of the pages: counts, the posterior `bad_rate`, and its `lower_bound` at this confidence.
 
-    The bound is the normal approximation of the beta quantile.
+    The bound is the normal approximation of the beta quantile. `new_in_domain` and `new_in_suffix` hold the same two
+    figures for a host that is yet unseen, of this domain and of a new domain with this suffix.
+
+    A host's own posterior takes all its pages. For the level above, n pages count as n * loudest / (n + loudest), their
+    worth if members scatter as under a prior of `loudest` pages. So one huge member does not stand for its parent.
+
     `is_bad` is a page's outcome, or null if it has none; a host without outcomes gets the rate of its domain.
     Repeated rows count as often as they occur. Pages without a host share the empty one.
     """
     outcomes = pages.select(url_host(column(url)).alias("host"), is_bad.cast("boolean").alias("bad"))
     counts = F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
     hosts = materialize(_with_lineage(outcomes.groupBy("host").agg(*counts), suffixes))
+    hosts = hosts.withColumn("loudest", F.lit(float(loudest)))
     domains = _roll_up(hosts, "suffix", "domain")
     by_suffix = _roll_up(domains, "suffix")
     labelled, bad = by_suffix.agg(F.sum("labelled"), F.sum("bad")).first()
     known = (labelled or 0) + 1
     overall = {"prior": F.lit(((bad or 0) + 0.5) / known), "prior_pages": F.lit(known)}
 
-    by_suffix = _shrink(by_suffix.withColumns(overall))
-    by_domain = _shrink(_inherit(domains, by_suffix, "suffix"))
-    by_host = _shrink(_inherit(hosts, by_domain, "suffix", "domain"))
+    by_suffix, _ = _shrink(by_suffix.withColumns(overall))
+    by_suffix = by_suffix.withColumn("of_suffix", F.struct("alpha", "beta"))
+    by_domain, domain_strength = _shrink(_inherit(domains, by_suffix, "suffix"))
+    by_domain = by_domain.withColumn("of_domain", F.struct("alpha", "beta"))
+    by_host, host_strength = _shrink(_inherit(hosts, by_domain, "suffix", "domain"))
+
+    def rates(posterior: Column, *strengths: float) -> list[Column]:
+        weight = posterior["alpha"] + posterior["beta"]
+        rate, weight = posterior["alpha"] / weight, functools.reduce(_prior_weight, strengths, weight)
+        lowest = rate - NormalDist().inv_cdf(confidence) * F.sqrt(rate * (1 - rate) / (weight + 1))
+        return [rate.alias("bad_rate"), F.greatest(lowest, F.lit(0.0)).alias("lower_bound")]
+
+    return by_host.select(
+        *("host", "domain", "suffix", "pages", "labelled", "bad"),
+        *rates(F.struct("alpha", "beta")),
+        F.struct(*rates(F.col("of_domain"), host_strength)).alias("new_in_domain"),
+        F.struct(*rates(F.col("of_suffix"), domain_strength, host_strength)).alias("new_in_suffix"),
+    )
+
 
-    weight = F.col("alpha") + F.col("beta")
-    rate = F.col("alpha") / weight
-    lowest = rate - NormalDist().inv_cdf(confidence) * F.sqrt(rate * (1 - rate) / (weight + 1))
-    rates = rate.alias("bad_rate"), F.greatest(lowest, F.lit(0.0)).alias("lower_bound")
-    return by_host.select("host", "domain", "suffix", "pages", "labelled", "bad", *rates)
+def _nearest_rates(hosts: DataFrame, reputation: DataFrame, suffixes: Sequence[str]) -> DataFrame:
+    """Each `host` with its own `rates`, or else those for a new host of its domain, or else of its suffix."""
+    own = reputation.select("host", F.struct("bad_rate", "lower_bound").alias("own"))
+    hosts = _with_lineage(hosts, suffixes).join(own, "host", "left")
+    for keys, name in ((["suffix", "domain"], "new_in_domain"), (["suffix"], "new_in_suffix")):
+        hosts = skew_join(hosts, reputation.select(*keys, name).distinct(), keys, "left")
+    return hosts.select("host", F.coalesce("own", "new_in_domain", "new_in_suffix").alias("rates"))
 
 
 def _longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
@@ -168,18 +194,22 @@ def judge_urls(
     tolerated_rate: float = 0.5,
     url: str = "url",
     output: str = "url_check",
+    suffixes: Sequence[str] = TWO_LABEL_SUFFIXES,
 ) -> DataFrame:
     """Add the struct `output`: `host`, `path`, the `rule` that fits, the `verdict`, `bad_rate` and `lower_bound`.
 
     The longest fitting rule decides, and of equally long ones a blocking one. Without a rule a page is blocked if
-    its host's lower bound in `reputation` exceeds `tolerated_rate`; a host that is missing there is allowed.
-    A null URL, or one without `://`, has an empty host and path. Every row is kept, repeated ones too. A column
-    named `output` is replaced and all others are kept.
+    its host's lower bound in `reputation` exceeds `tolerated_rate`. A host that is missing there is judged by its
+    domain, or else by its suffix, and is allowed if neither is known.
+
+    A null URL, or one without `://`, has an empty host and path. Every row is kept, repeated ones too, and an empty
+    table gives no rows. A column named `output` is replaced and all others are kept.
     """
     host, rates = f"_host_{unique_name()}", f"_rates_{unique_name()}"
-    total = reputation.agg(F.sum("pages")).first()[0] or 0
-    hot = [row["host"] for row in reputation.where(F.col("pages") >= _HOT_SHARE * total).select("host").collect()]
-    known = reputation.select(F.col("host").alias(host), F.struct("bad_rate", "lower_bound").alias(rates))
+    hosts = materialize(pages.groupBy(url_host(column(url)).alias("host")).count())
+    total = hosts.agg(F.sum("count")).first()[0] or 0
+    hot = [row["host"] for row in hosts.where(F.col("count") >= _HOT_SHARE * total).collect()]
+    known = _nearest_rates(hosts, reputation, suffixes).toDF(host, rates)
     joined = salted_join(pages.withColumn(host, url_host(column(url))), known, host, hot, "left")
 
     path = url_path(column(url))

@@ -61,6 +61,24 @@ def test_one_host_has_the_posterior_of_its_counts(spark):
     assert host.bad_rate == pytest.approx(0.3, abs=0.005)
 
 
+def test_a_stored_reputation_judges_new_hosts_like_hosts_without_outcomes(spark):
+    rows = [(f"http://h{host}.farm.com/", True) for host in range(20) for _ in range(40)]
+    rows += [(f"http://h{host}.good{host % 9}.com/", page < 1) for host in range(27) for page in range(40)]
+    new = [(f"http://{host}/", None) for host in ("new.farm.com", "new.good1.com", "new.unheard.com")]
+    known, unseen = (corpus.table(spark, [(n, *row) for n, row in enumerate(some)], PAGES) for some in (rows, new))
+    checks = corpus.by_id(judge_urls(unseen, host_reputation(known, F.col("bad"))), "url_check")
+    assert [check["verdict"] for check in checks] == ["block", "allow", "allow"]
+    assert checks == [pytest.approx(check) for check in judged(spark, rows + new)[-3:]]
+
+
+def test_query_blocks_a_host_that_is_known_for_spam(spark, tmp_path):
+    pages = [(page, "http://spam.test/", "<p>WIN!!! $$$</p>") for page in range(30)]
+    pages += [(30, "http://spam.test/calm", "<p>Calm text</p>"), (31, "http://calm.example/", "<p>Calm text</p>")]
+    corpus.table(spark, pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    verdicts = queries.url_verdicts(spark, str(tmp_path)).orderBy("page_id").collect()
+    assert [row.verdict for row in verdicts] == ["block"] * 31 + ["allow"]
+
+
 def test_no_pages_give_no_rows(spark):
     assert judged(spark, []) == []
 
