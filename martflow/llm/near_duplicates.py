@@ -9,7 +9,9 @@
 
 No task sees more than a tile of a list. A long list is first cut into cells, which are searched on their own. That
 connects most of a large group of copies, so that afterwards only the documents outside a list's largest component
-need to visit the other cells. Nothing is capped, and a group of copies costs time in proportion to its size.
+need to visit the other cells. Pages of one template that stay below the threshold form no component, but they are
+ruled out together by the shingles that each has to itself. Nothing is capped, and either kind of group costs time in
+proportion to its size.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from martflow.functions.names import column
 from martflow.llm import sketches
 from martflow.llm.sketches import TILE, Similarity
-from martflow.llm.tasks import map_batches, text_column, text_function
+from martflow.llm.tasks import map_batches, text_blocks, text_column, text_function
 from martflow.operators.components import connected_components
 from martflow.operators.joins import skew_join
 from martflow.sources.storage import materialize
@@ -38,6 +40,9 @@ _MEMBER_FIELDS = f"{_TILE_FIELDS}, doc_id long, side long, component long, tries
 _MOST_COMMON_VALUES = 500_000
 _MOST_BROADCAST_KEYS = 1_000_000
 
+# Up to so many batches simply visit all cells of their list. For more, counting shingles first is the cheaper way.
+_FEW_BATCHES = 2
+
 # A task connects about so many of its links, 16 MB, at a time. The number does not affect the result.
 _MOST_LINKS_IN_A_TASK = 1_000_000
 
@@ -120,22 +125,60 @@ def _long_list_members(postings: DataFrame, long_lists: DataFrame, labels: DataF
     )
 
 
-def _across_cells(members: DataFrame, cell_size: int) -> DataFrame:
-    """Tiles in which batches of the documents outside a long list's largest component meet its other cells."""
-    largest = F.max(F.struct("count", "component"))
-    mixed = (
-        members.groupBy("value", "component")
+def _mixed_lists(members: DataFrame, cell_size: int) -> DataFrame:
+    """The lists with several factions: the largest as `main`, and how many `batches` all the others fill."""
+    largest = F.max(F.struct("count", "faction"))
+    return (
+        members.groupBy("value", "faction")
         .count()
         .groupBy("value")
-        .agg(largest["component"].alias("main"), _parts(F.sum("count") - largest["count"], cell_size).alias("batches"))
+        .agg(largest["faction"].alias("main"), _parts(F.sum("count") - largest["count"], cell_size).alias("batches"))
         .where(F.col("batches") > 0)
     )
-    members = skew_join(members, mixed, "value")
+
+
+def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ids of the texts that have so many shingles to themselves that no two of them can be linked.
+
+    With p private shingles of n, a text shares at most n - p with one that has p or more, in a union of n + p or more.
+    """
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for block in text_blocks(batches):
+            sets = sketches.shingle_sets(block["text"], similarity.shingle_words)
+            sizes = np.array([len(members) for members in sets])
+            yield [np.concatenate(sets), np.repeat(block["doc_id"].to_numpy(), sizes), np.repeat(sizes, sizes)]
+
+    owners = map_batches(texts, shingles, "shingle long, doc_id long, size long").groupBy("shingle")
+    private = owners.agg(F.count("*").alias("owners"), *(F.min(name).alias(name) for name in ("doc_id", "size")))
+    counts = private.where(F.col("owners") == 1).groupBy("doc_id", "size").count()
+    (above, below), size, count = similarity.ratio, F.col("size"), F.col("count")
+    one_text = texts.groupBy("doc_id").count().where(count == 1).select("doc_id")
+    return counts.where((size - count) * below < (size + count) * above).select("doc_id").join(one_text, "doc_id")
+
+
+def _with_factions(members: DataFrame, texts: DataFrame, similarity: Similarity, cell_size: int) -> DataFrame:
+    """Add the `faction` in which no link is left to find: the component, or null for the loners of crowded lists."""
+    members = members.withColumn("faction", F.col("component"))
+    crowded = materialize(_mixed_lists(members, cell_size).where(F.col("batches") > _FEW_BATCHES).select("value"))
+    if crowded.isEmpty():
+        return members
+    members = skew_join(members, _if_few(crowded).withColumn("crowded", F.lit(True)), "value", "left")
+    concerned = materialize(members.where("crowded").select("doc_id").distinct())
+    loners = _loners(materialize(texts.join(_if_few(concerned), "doc_id", "left_semi")), similarity)
+    marked = members.join(loners.withColumn("loner", F.lit(True)), "doc_id", "left")
+    faction = F.when(F.col("crowded") & F.col("loner"), None).otherwise(F.col("component"))
+    return materialize(marked.withColumn("faction", faction))
+
+
+def _across_cells(members: DataFrame, cell_size: int) -> DataFrame:
+    """Tiles in which batches of the documents outside a long list's largest faction meet its other cells."""
+    members = skew_join(members, _mixed_lists(members, cell_size), "value")
     hosts = members.withColumns({"side": F.lit(0), "cell": F.col("home")}).withColumn(
         "batch", F.explode(F.sequence(F.lit(0), F.col("batches") - 1))
     )
     guests = (
-        members.where(F.col("component") != F.col("main"))
+        members.where(~F.col("faction").eqNullSafe(F.col("main")))
         .withColumns({"side": F.lit(1), "batch": _part_of("batches", 1)})
         .withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
         .where(F.col("cell") != F.col("home"))
@@ -229,7 +272,7 @@ def _components(representatives: DataFrame, texts: DataFrame, similarity: Simila
     labels = _labels(_links(_within_cells(postings, lookup), representatives, texts, similarity))
     if long_lists.isEmpty():
         return labels
-    members = _long_list_members(postings, lookup, labels)
+    members = _with_factions(_long_list_members(postings, lookup, labels), texts, similarity, cell_size)
     concerned = representatives.join(_if_few(members.select("doc_id")), "doc_id", "left_semi")
     later = _labels(_links(_across_cells(members, cell_size), concerned, texts, similarity))
     merged = later.select(F.col("doc_id").alias("component"), F.col("component").alias("merged"))

@@ -74,6 +74,24 @@ def test_links_are_connected_across_tasks_however_few_they_are(spark, monkeypatc
     assert all(label in group for label, group in groups.items()) and tasks[0] > 1
 
 
+def test_pages_of_one_template_are_not_compared_all_with_all(spark, monkeypatch):
+    tile_rows, links = [], near_duplicates._links
+
+    def counting(tiles, *arguments):
+        tile_rows[-1] += tiles.count()
+        return links(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting)
+    template = " ".join(f"shared{word}" for word in range(100))
+    for size in (150, 300):
+        texts = [f"{template} {' '.join(f'own{page}-{word}' for word in range(20))}" for page in range(size)]
+        texts += [f"{texts[0]} copied", f"{texts[70]} copied"]
+        tile_rows.append(0)
+        groups = near_duplicate_groups(corpus.documents(spark, texts), Similarity(2), cell_size=16)
+        assert sorted(map(tuple, groups.collect())) == plain_groups(texts, 2)
+    assert tile_rows[1] < 2.3 * tile_rows[0]
+
+
 def test_one_of_each_group_stays_with_all_its_columns(spark):
     words = "a b c d e f g h i j k l m n"
     rows = [(5, words), (3, f"{words} o"), (3, f"{words} o"), (7, words.upper()), (None, words), (8, None), (9, None)]
