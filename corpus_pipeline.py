@@ -1,11 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, what its predecessor kept, and the data folder. Its result is written as Parquet to
-the shared folder and read again, so that a lost executor costs only tasks of the current stage.
+the shared folder and read again, so that a lost executor costs only tasks of the current stage. Its input and its
+working tables are removed as soon as that result is complete.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +20,24 @@ from martflow.llm.queries import packed_pieces
 from martflow.llm.secret_scan import redact_secrets
 from martflow.llm.sketches import Similarity
 from martflow.queries.archive import read_table
-from martflow.sources.storage import materialize
+from martflow.sources.storage import materialize_result
+
+log = logging.getLogger(__name__)
 
 
-def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose text is in a language that the labelled ones teach, whatever their own label says.
+def known_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None, least_score: float = 0.1
+) -> DataFrame:
+    """Keep the documents whose text is in one of `languages`, by default any that the labelled documents teach.
 
-    Null texts and texts without letters go. If no document has a label, no language is known and none stays.
+    A document's own label does not decide. Null texts and texts without letters go, and repeats stay. If no document
+    has a label, no language can be told from another: all stay, with a warning, and naming languages is an error.
     """
-    return keep_languages(docs, fit_language_filter(docs))
+    model = fit_language_filter(docs)
+    if languages is None and not model.languages:
+        log.warning("No document has both a text and a language label, so none is filtered by language")
+        return docs
+    return keep_languages(docs, model, languages, least_score=least_score)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,12 +46,15 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and each copy of a repeated row is judged alike.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), remove="documents", window=10)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder, and count the characters again. No document is dropped."""
+    """Replace every secret by a placeholder, and count the characters again. Null texts and repeats stay."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -58,7 +74,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. An empty table gives an empty result."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+
+    def through(count: int) -> DataFrame:
+        if not count:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return materialize_result(spark, lambda: stage(spark, through(count - 1), sf_dir))
+
+    return through(len(STAGES))
