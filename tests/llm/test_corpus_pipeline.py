@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from martflow.sources.storage import materialize
 from tests.llm import corpus
@@ -40,3 +42,12 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path):
     corpus.table(spark, [], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.isEmpty() and result.columns[:2] == ["doc_id", "start"]
+
+
+def test_the_language_stage_drops_unwanted_languages_and_never_an_unlabelled_corpus(spark):
+    rng, syllables = random.Random(4), {"aa": "ba de ki lo mu", "zz": "xy qw vz jh cf"}
+    labels = enumerate([*syllables] * 9)
+    rows = [(key, " ".join(corpus.prose(rng, 50, syllables[lang])), lang, "", 0) for key, lang in labels]
+    docs = corpus.table(spark, rows, DOCUMENTS)
+    assert corpus.by_id(corpus_pipeline.known_language(spark, docs, "", ["zz"]), "doc_id") == list(range(1, 18, 2))
+    assert corpus_pipeline.known_language(spark, docs.withColumn("lang", F.lit(None)), "").count() == 18
