@@ -9,14 +9,21 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from martflow.config import ConfigError, load_config
 from martflow.layers.bronze import run_bronze
+from martflow.layers.compaction import compact_layers
+from martflow.layers.erasure import erase_inactive
 from martflow.layers.gold import drop_marts, run_gold
 from martflow.layers.refresh import ingest_and_validate, reattach_tables, refresh_pipeline
+from martflow.layers.release import release_quarantine
+from martflow.layers.retraction import retract_resent
 from martflow.layers.silver import rebuild_silver, run_silver
+from martflow.layers.star import load_star
 from martflow.queries.catalogue import all_queries
 from martflow.session import build_session
+from martflow.sources.storage import scratch_scope
 
 JOBS = {
     "bronze": run_bronze,
@@ -25,6 +32,11 @@ JOBS = {
     "daily": ingest_and_validate,
     "refresh": refresh_pipeline,
     "rebuild-silver": rebuild_silver,
+    "star": load_star,
+    "compact": compact_layers,
+    "retract-resent": retract_resent,
+    "release": release_quarantine,
+    "erase-inactive": erase_inactive,
     "drop-marts": drop_marts,
 }
 
@@ -46,15 +58,18 @@ def _run_job(options: argparse.Namespace) -> None:
         config = config.only(*options.only)
     spark = build_session(dict(options.conf))
     reattach_tables(spark, config)
-    JOBS[options.command](spark, config)
+    arguments = [options.cutoff] if "cutoff" in options else []
+    JOBS[options.command](spark, config, *arguments)
 
 
 def _run_query(options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](build_session(dict(options.conf)), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    spark = build_session(dict(options.conf))
+    with scratch_scope(spark):
+        result = all_queries()[options.name](spark, options.data_dir)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=False)
 
 
 def _list_queries(options: argparse.Namespace) -> None:
@@ -75,6 +90,8 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--set", help="a variable of the configuration", **pairs)
         job.add_argument("--only", nargs="+", metavar="ENTITY", help="limit bronze and silver to these")
         job.set_defaults(run=_run_job)
+        if function is erase_inactive:
+            job.add_argument("--cutoff", required=True, type=date.fromisoformat, help="the first day that is retained")
 
     query = commands.add_parser("query", parents=[spark], help="Run one query over a data folder.")
     query.add_argument("name", choices=all_queries(), metavar="name", help="as listed by 'martflow queries'")

@@ -12,7 +12,7 @@ from pathlib import Path
 import yaml
 from pyspark.sql import DataFrame
 
-from martflow.operators.rules import CLEANERS, Rule, apply_rules, clean_columns
+from martflow.operators.rules import CLEANERS, Repair, Rule, apply_rules, clean_columns, rejected_rows, repair_columns
 
 ENTITIES = ("orders", "order_items", "products", "customers")
 
@@ -29,13 +29,22 @@ class ConfigError(ValueError):
 
 @dataclass(frozen=True)
 class BronzeEntity:
-    """One landing folder and its table, which has the `required_columns` before any file names them."""
+    """One landing folder and its table, which has the `required_columns` before any file names them.
+
+    With `lookback_days` the folder has one subfolder per day, and only the newest ingested day, that many days before
+    it, and later days are looked at.
+    """
 
     source_path: str
     target_table: str
     checkpoint: str
     required_columns: Sequence[str] = ()
     max_files_per_trigger: int = 100_000
+    lookback_days: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.lookback_days is not None and (not isinstance(self.lookback_days, int) or self.lookback_days < 0):
+            raise ConfigError(f"lookback_days of {self.target_table} must be a whole number of 0 or more")
 
 
 @dataclass(frozen=True)
@@ -49,18 +58,33 @@ class SilverEntity:
     data_quality_filters: Sequence[Rule] = ()
     quarantine_table: str | None = None
     max_files_per_trigger: int = 100_000
+    data_repairs: Sequence[Repair] = ()
+
+    @property
+    def tables(self) -> list[str]:
+        """The tables that are filled from the bronze table."""
+        return [table for table in (self.target_table, self.quarantine_table) if table]
 
     def validate(self, raw: DataFrame) -> DataFrame:
-        """The bronze rows that belong in silver: cleaned first, then checked."""
-        return apply_rules(clean_columns(raw, self.data_cleaning), self.data_quality_filters)
+        """The bronze rows that belong in silver: cleaned, repaired and then checked."""
+        repaired = repair_columns(clean_columns(raw, self.data_cleaning), self.data_repairs)
+        return apply_rules(repaired, self.data_quality_filters)
+
+    def rejects(self, raw: DataFrame) -> DataFrame:
+        """All other bronze rows, cleaned but not repaired, with the reasons."""
+        return rejected_rows(clean_columns(raw, self.data_cleaning), self.data_quality_filters, self.data_repairs)
 
 
 @dataclass(frozen=True)
 class GoldLayer:
-    """Where the marts go. Without a `namespace` they are stored beside the silver orders."""
+    """Where the marts go. Without a `namespace` they are stored beside the silver orders.
+
+    The star schema goes there too, and keeps its progress in `star_checkpoint`.
+    """
 
     namespace: str | None = None
     excluded_statuses: Sequence[str] = EXCLUDED_STATUSES
+    star_checkpoint: str | None = None
 
 
 @dataclass(frozen=True)
@@ -71,6 +95,13 @@ class Config:
     silver: Mapping[str, SilverEntity] = field(default_factory=dict)
     gold: GoldLayer = GoldLayer()
 
+    @property
+    def layer_tables(self) -> list[str]:
+        """All bronze, silver and quarantine tables that the configuration names."""
+        ingested = (entity.target_table for entity in self.bronze.values())
+        validated = (table for entity in self.silver.values() for table in (entity.source_table, *entity.tables))
+        return list(dict.fromkeys([*ingested, *validated]))
+
     def only(self, *entities: str) -> Config:
         """The same configuration without the other entities."""
         unknown = sorted(set(entities) - {*self.bronze, *self.silver})
@@ -109,6 +140,15 @@ def _rule(name: str, spec: str | Mapping, where: str) -> Rule:
     return _build(Rule, {**settings, "column": name}, f"{where}.{name}")
 
 
+def _repairs(settings: Mapping, where: str) -> tuple[Repair, ...]:
+    repairs = []
+    for name, steps in (settings.get("data_repairs") or {}).items():
+        if not isinstance(steps, Mapping) or not all(isinstance(text, str) for text in (*steps, *steps.values())):
+            raise ConfigError(f"{where}.data_repairs.{name}: expected patterns with their replacements, as text")
+        repairs += [Repair(name, *step) for step in steps.items()]
+    return tuple(repairs)
+
+
 def _silver_entity(settings: Mapping, where: str) -> SilverEntity:
     cleaning = settings.get("data_cleaning") or {}
     unknown = sorted(set(cleaning.values()) - set(CLEANERS))
@@ -116,7 +156,8 @@ def _silver_entity(settings: Mapping, where: str) -> SilverEntity:
         raise ConfigError(f"{where}.data_cleaning: unknown step {', '.join(unknown)}")
     filters = settings.get("data_quality_filters") or {}
     rules = tuple(_rule(name, spec, f"{where}.data_quality_filters") for name, spec in filters.items())
-    return _build(SilverEntity, {**settings, "data_cleaning": cleaning, "data_quality_filters": rules}, where)
+    parsed = {"data_cleaning": cleaning, "data_quality_filters": rules, "data_repairs": _repairs(settings, where)}
+    return _build(SilverEntity, {**settings, **parsed}, where)
 
 
 def _fill(value: object, variables: Mapping[str, str]) -> object:

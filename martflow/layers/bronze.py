@@ -1,43 +1,85 @@
-"""Bronze: append the records of new landing files to one table per entity, as text, with an ingest stamp."""
+"""Bronze: append the records of new landing files to one table per entity, as text, with an ingest stamp.
+
+Every row remembers its file, and every file has a row in the entity's file index, `<table>_files`.
+"""
 
 from __future__ import annotations
 
 import logging
 from functools import partial
 
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from martflow.config import BronzeEntity, Config, ConfigError
 from martflow.session import side_by_side
-from martflow.sources.landing import INGEST_TIME, LandingFolder, is_unknown_file, stamp_ingest_time
-from martflow.sources.tables import append_sink
+from martflow.sources.csv_files import CsvFiles
+from martflow.sources.following import Sink
+from martflow.sources.landing import INGEST_TIME, LandingFolder, stamp_ingest_time
+from martflow.sources.landing_schema import LandingSchema
+from martflow.sources.loads import BOOKKEEPING, SOURCE_FILE, LoadTable
+from martflow.sources.suppression import without_suppressed
+from martflow.sources.tables import TableConflict
 
 log = logging.getLogger(__name__)
 
+_INDEX_FIELDS = (
+    "file string, bytes long, landed_at timestamp_ntz, header string, digest string, run_no int, retracted boolean"
+)
+
+# The file index is compacted after so many batches, into files of so many rows.
+_INDEX_BATCHES, _INDEX_ROWS = 16, 1_000_000
+
+
+def file_index(table: str) -> str:
+    """The table that lists a bronze table's files: when each landed, its header, and the `run_no` that took it."""
+    return f"{table}_files"
+
+
+def _source_columns(*names: str) -> list[str]:
+    return [name for name in dict.fromkeys(map(str.lower, names)) if name not in (INGEST_TIME, *BOOKKEEPING)]
+
 
 def ingest_evolving(spark: SparkSession, entity: BronzeEntity, max_batches: int | None = None) -> None:
-    """Ingest one entity's new files, widening its table by the columns that they introduce.
+    """Ingest one entity's new files, each batch as one load, widening its table by the columns that they introduce."""
+    required = StructType([StructField(name, StringType()) for name in _source_columns(*entity.required_columns)])
+    table, is_dated = entity.target_table, entity.lookback_days is not None
+    sink = Sink(spark, table, entity.checkpoint, required.add(INGEST_TIME, "timestamp").add(SOURCE_FILE, "string"))
+    if sink.progress.get("dated", is_dated) != is_dated:
+        raise TableConflict(f"Checkpoint {entity.checkpoint} cannot change between a flat folder and dated ones.")
+    run_no = sink.progress.get("runs", 0) + 1
+    if run_no == 1:
+        LoadTable.create(spark, file_index(table), StructType.fromDDL(_INDEX_FIELDS))
+    sink.progress.save(runs=run_no, dated=is_dated)
 
-    A stream's columns are fixed when it starts, so new headers are scanned first. A file that lands between that
-    scan and the start fails its batch rather than lose a column, and the stream starts once more after another
-    scan. Files that slip in even then are left to the next run, so a busy feed cannot keep a run from ending.
-    """
-    folder = LandingFolder(spark, entity.source_path, entity.checkpoint)
-    for _ in range(2):
-        schema = folder.infer_schema()
-        names = dict.fromkeys([*(name.lower() for name in entity.required_columns), *schema.columns])
-        records = folder.records(schema, [name for name in names if name != INGEST_TIME], entity.max_files_per_trigger)
-        try:
-            append_sink(spark, stamp_ingest_time(records), entity.target_table, entity.checkpoint, max_batches)
-        except StreamingQueryException as error:
-            if not is_unknown_file(error):
-                raise
-            log.warning("A file landed in %s after its folder was scanned", entity.source_path)
-        else:
-            if max_batches is None:
-                folder.mark_ingested(schema)
-            return
+    def index(files: CsvFiles, load: int) -> None:
+        listed = LoadTable.open(spark, file_index(table))
+        entries = files.headers().withColumns({"run_no": F.lit(run_no), "retracted": F.lit(False)})
+        listed.append(entries.hint("rebalance"), load)
+        if load % _INDEX_BATCHES == 0:
+            listed.compact(_INDEX_ROWS)
+
+    def store(files: CsvFiles, schema: LandingSchema, batch: int) -> None:
+        def append() -> None:
+            records = files.records(_source_columns(*entity.required_columns, *schema.columns))
+            sink.table.append(stamp_ingest_time(without_suppressed(records, table)), batch + 1)
+
+        side_by_side(spark, {"records": append, "file index": partial(index, files, batch + 1)})
+
+    settings = entity.source_path, entity.checkpoint, entity.lookback_days, entity.max_files_per_trigger
+    LandingFolder(spark, *settings).drain(store, max_batches)
+
+
+def append_rows(rows: DataFrame, table: str) -> None:
+    """Stamp rows that arrive as a DataFrame and append them as one load, to a bronze table without a landing folder."""
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(file_index(table)):
+        raise TableConflict(f"{table} is filled from a landing folder, whose batches number its loads.")
+    rows = stamp_ingest_time(without_suppressed(rows, table))
+    exists = spark.catalog.tableExists(table)
+    bronze = LoadTable.open(spark, table) if exists else LoadTable.create(spark, table, rows.schema)
+    bronze.append(rows, bronze.last_load + 1)
 
 
 def run_bronze(spark: SparkSession, config: Config | None, max_batches: int | None = None) -> None:

@@ -11,7 +11,7 @@ from martflow.functions.money import cents, exact, round_money, safe_ratio
 from martflow.plans.lines import with_purchase_date
 from martflow.session import side_by_side
 from martflow.sources.merge import BATCH, merge_into, store_batch
-from martflow.sources.storage import materialize
+from martflow.sources.storage import materialize, scratch_scope
 from martflow.sources.tables import scan_table
 
 
@@ -88,6 +88,7 @@ def refresh_sales(orders: DataFrame, items: DataFrame, tables: SalesTables, run:
             "ledger": lambda: store_batch(_ledger_entries(orders, items), tables.ledger, run),
         },
     )
-    added = _added_per_order(scan_table(spark, tables.ledger), run)
-    changes = _add_up(added.where(F.col("total_items_sold") > 0), ["order_date"])
-    merge_into(tables.mart, changes, ["order_date"], "order_date", _add_up, once_per="last_changed_run")
+    with scratch_scope(spark):
+        added = _added_per_order(scan_table(spark, tables.ledger), run)
+        changes = _add_up(added.where(F.col("total_items_sold") > 0), ["order_date"])
+        merge_into(tables.mart, changes, ["order_date"], "order_date", _add_up, once_per="last_changed_run")

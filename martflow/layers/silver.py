@@ -6,34 +6,46 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martflow.config import Config, ConfigError, SilverEntity
-from martflow.operators.rules import clean_columns, rejected_rows
 from martflow.session import side_by_side
-from martflow.sources.storage import unique_name
-from martflow.sources.tables import TableConflict, append_sink, drop_table, has_progress, rename_table, stream_table
+from martflow.sources.following import Sink, follow, is_used, source_rows
+from martflow.sources.loads import QUARANTINE_ID, LoadTable
+from martflow.sources.publishing import drop_unused_versions
+from martflow.sources.tables import TableConflict
 
 log = logging.getLogger(__name__)
 
+_Job = Callable[[], LoadTable]
 
-def _entity_jobs(spark: SparkSession, name: str, entity: SilverEntity) -> dict[str, Callable[[], None]]:
-    bronze = stream_table(spark, entity.source_table, entity.max_files_per_trigger)
-    jobs = {name: partial(append_sink, spark, entity.validate(bronze), entity.target_table, entity.checkpoint)}
+
+def _entity_jobs(spark: SparkSession, name: str, entity: SilverEntity, afresh: bool) -> dict[str, _Job]:
+    def quarantined(rows: DataFrame) -> DataFrame:
+        return entity.rejects(rows).withColumn(QUARANTINE_ID, F.expr("uuid()"))
+
+    def run(table: str, checkpoint: str, transform: Callable, schema: StructType) -> LoadTable:
+        sink = Sink(spark, table, checkpoint, schema, afresh)
+        follow(entity.source_table, sink, transform, entity.max_files_per_trigger)
+        return sink.table
+
+    bronze = source_rows(spark, entity.source_table)
+    jobs = {name: partial(run, entity.target_table, entity.checkpoint, entity.validate, entity.validate(bronze).schema)}
     if entity.quarantine_table:
-        rejected = rejected_rows(clean_columns(bronze, entity.data_cleaning), entity.data_quality_filters)
-        checkpoint = f"{entity.checkpoint}/quarantine"
-        jobs[f"{name} quarantine"] = partial(append_sink, spark, rejected, entity.quarantine_table, checkpoint)
+        sink = entity.quarantine_table, f"{entity.checkpoint}/quarantine"
+        jobs[f"{name} quarantine"] = partial(run, *sink, quarantined, quarantined(bronze).schema)
     return jobs
 
 
-def _plan_jobs(spark: SparkSession, config: Config | None) -> dict[str, Callable[[], None]]:
-    """Plan every stream, so that a mistake in any rule shows before a table is touched."""
+def _plan_jobs(spark: SparkSession, config: Config | None, afresh: bool = False) -> dict[str, _Job]:
+    """Plan every entity, so that a mistake in any rule shows before a table is touched."""
     if not config or not config.silver:
         raise ConfigError("The silver layer needs a configuration with at least one silver entity.")
     jobs = {}
     for name, entity in config.silver.items():
-        jobs.update(_entity_jobs(spark, name, entity))
+        jobs.update(_entity_jobs(spark, name, entity, afresh))
     return jobs
 
 
@@ -51,26 +63,20 @@ def rebuild_silver(spark: SparkSession, config: Config | None) -> None:
     """Replace the configured silver tables by validating all of bronze again, as after a change of rules.
 
     Every entity needs a checkpoint that has not been used; the old checkpoints are left as they are.
-    Later runs of `run_silver` with the same configuration continue from the rebuild. The old tables are set
-    aside until all new ones are complete, and are put back if the rebuild fails.
+    Later runs of `run_silver` with the same configuration continue from the rebuild. Readers see the old tables
+    until all new ones are complete, and go on seeing them if the rebuild fails.
     """
-    jobs = _plan_jobs(spark, config)
-    used = [entity.checkpoint for entity in config.silver.values() if has_progress(spark, entity.checkpoint)]
+    jobs = _plan_jobs(spark, config, afresh=True)
+    used = [entity.checkpoint for entity in config.silver.values() if is_used(spark, entity.checkpoint)]
     if used:
         raise TableConflict(f"A rebuild needs new checkpoints, but these have progress: {', '.join(used)}")
-    targets = ((entity.target_table, entity.quarantine_table) for entity in config.silver.values())
-    tables = [table for pair in targets for table in pair if table]
-    set_aside = {table: f"{table}_previous_{unique_name()}" for table in tables if spark.catalog.tableExists(table)}
-    for table, previous in set_aside.items():
-        rename_table(spark, table, previous)
     try:
-        side_by_side(spark, jobs)
+        rebuilt = side_by_side(spark, jobs)
     except BaseException:
-        for table in tables:
-            drop_table(spark, table)
-        for table, previous in set_aside.items():
-            rename_table(spark, previous, table)
+        for entity in config.silver.values():
+            for table in entity.tables:
+                drop_unused_versions(spark, table)
         raise
-    for previous in set_aside.values():
-        drop_table(spark, previous)
+    for table in rebuilt.values():
+        table.publish()
     log.info("Silver is rebuilt for %s", ", ".join(config.silver))

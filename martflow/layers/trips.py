@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.money import exact
-from martflow.sources.tables import overwrite_table, scan_table
+from martflow.sources.publishing import overwrite_table
+from martflow.sources.tables import scan_table
 
 
 def fare_by_zone(trips: DataFrame) -> DataFrame:

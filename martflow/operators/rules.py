@@ -1,4 +1,4 @@
-"""Cleaning steps and quality rules. The same code serves batches and streams."""
+"""Cleaning steps, repairs and quality rules. The same code serves batches and streams."""
 
 from __future__ import annotations
 
@@ -15,11 +15,12 @@ from martflow.session import move_to, session_with
 NOT_NULL = "is_not_null"
 AUTOMATIC_CAST = "auto"
 FAILURES = "_failures"
+REJECTION = ("failed_rule", "reason", "failed_rules")
 CLEANERS = {"trim": F.trim, "lower": F.lower, "upper": F.upper}
 
 # A rule exists to catch dirty values, so a value that it cannot convert must fail the row and not the job.
 _LENIENT_CASTS = {"spark.sql.ansi.enabled": "false"}
-_SOURCE = "_source"
+_SOURCE, _UNREPAIRED = "_source", "_unrepaired"
 
 
 class RuleError(ValueError):
@@ -46,6 +47,15 @@ class Rule:
         return self.condition.lower() == NOT_NULL
 
 
+@dataclass(frozen=True)
+class Repair:
+    """A mend for wrongly formatted text: every match of a regular expression in a column is replaced."""
+
+    column: str
+    pattern: str
+    replacement: str
+
+
 def _resolve(df: DataFrame, name: str) -> str:
     """The table's own spelling of a configured column name."""
     for candidate in df.columns:
@@ -81,6 +91,14 @@ def clean_columns(df: DataFrame, cleaning: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: clean(column(name)) for name, clean in steps.items()}) if steps else df
 
 
+def repair_columns(df: DataFrame, repairs: Sequence[Repair]) -> DataFrame:
+    """Apply the repairs in order."""
+    for repair in repairs:
+        name = _resolve(df, repair.column)
+        df = df.withColumn(name, F.regexp_replace(column(name), repair.pattern, repair.replacement))
+    return df
+
+
 def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that pass every rule. Rules apply in order, so a later one sees earlier conversions."""
 
@@ -125,8 +143,8 @@ def passes_all(rules: Sequence[Rule]) -> Column:
     return passes
 
 
-def rejected_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Exactly the rows that `apply_rules` drops, unconverted.
+def rejected_rows(df: DataFrame, rules: Sequence[Rule], repairs: Sequence[Repair] = ()) -> DataFrame:
+    """Exactly the rows that `apply_rules` drops even after the repairs, unrepaired and unconverted.
 
     `failed_rule` and `reason` describe the first rule that a row fails; `failed_rules` counts all of them.
     """
@@ -135,9 +153,11 @@ def rejected_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         F.lit(None).cast("string"),
     )
     reasons = F.array_compact(FAILURES)
+    repaired = repair_columns(df.withColumn(_UNREPAIRED, F.struct(*map(column, df.columns))), repairs)
     return (
-        with_failures(df, rules)
+        with_failures(repaired, rules)
         .where(~passes_all(rules))
-        .withColumns({"failed_rule": first_failed, "reason": reasons[0], "failed_rules": F.size(reasons)})
+        .select(f"{_UNREPAIRED}.*", FAILURES)
+        .withColumns(dict(zip(REJECTION, (first_failed, reasons[0], F.size(reasons)))))
         .drop(FAILURES)
     )

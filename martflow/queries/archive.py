@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martflow.config import ENTITIES, Config, retail_config
+from martflow.layers.bronze import append_rows, file_index
 from martflow.operators.rules import Rule
 from martflow.session import side_by_side
 from martflow.sources import storage
 from martflow.sources.landing import restore_files
+from martflow.sources.loads import LoadTable
 from martflow.sources.tables import create_namespace, register_parquet, scan_table
 
 
@@ -49,6 +51,14 @@ def deliveries(rows: DataFrame, *cutoffs: str) -> list[DataFrame]:
     return [rows.where(start & end) for start, end in zip(starts, ends)]
 
 
+def bronze_deliveries(
+    spark: SparkSession, data_dir: str, *cutoffs: str, only: Sequence[str] = ENTITIES
+) -> list[dict[str, DataFrame]]:
+    """The `deliveries` of several entities together, each with its unvalidated rows by entity."""
+    raw = read_bronze(spark, data_dir, *only)
+    return [dict(zip(raw, parts)) for parts in zip(*(deliveries(rows, *cutoffs) for rows in raw.values()))]
+
+
 def small_result(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few facts about a run, such as row counts, as a DataFrame. Values are cast to the DDL `schema`."""
     fields = StructType.fromDDL(schema).fields
@@ -76,6 +86,15 @@ class Workspace:
     def read(self, name: str) -> DataFrame:
         return scan_table(self.spark, self.table(name))
 
+    def read_with_origins(self, name: str) -> DataFrame:
+        """A bronze, silver or quarantine table with the columns that say where each row came from."""
+        return LoadTable.open(self.spark, self.table(name)).rows()
+
+    def read_file_indexes(self) -> DataFrame:
+        """All files that bronze has taken, with their `entity`."""
+        indexes = (self.read(file_index(f"bronze_{name}")).withColumn("entity", F.lit(name)) for name in ENTITIES)
+        return reduce(DataFrame.union, indexes)
+
     def checkpoint(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"
 
@@ -96,17 +115,22 @@ class Workspace:
         self._for_each(attach, entities or ENTITIES)
 
     def append_bronze(self, rows: Mapping[str, DataFrame]) -> None:
-        """Append one delivery to this workspace's bronze tables."""
+        """Append one delivery to this workspace's bronze tables as plain files, as another program would."""
 
         def append(entity: str) -> None:
             rows[entity].write.format("parquet").mode("append").saveAsTable(self.table(f"bronze_{entity}"))
 
         self._for_each(append, rows)
 
-    def land(self, files: DataFrame, config: Config) -> None:
+    def load_bronze(self, rows: Mapping[str, DataFrame]) -> None:
+        """Append one delivery to this workspace's bronze tables as a load, so that they can be rewritten."""
+        self._for_each(lambda entity: append_rows(rows[entity], self.table(f"bronze_{entity}")), rows)
+
+    def land(self, files: DataFrame, config: Config, traceable: bool = False) -> None:
         """Put archived files into the landing folders of the configuration's entities."""
 
         def land(entity: str) -> None:
-            restore_files(files.where(F.col("entity") == entity), config.bronze[entity].source_path)
+            folder, is_dated = config.bronze[entity].source_path, config.bronze[entity].lookback_days is not None
+            restore_files(files.where(F.col("entity") == entity), folder, is_dated, traceable)
 
         self._for_each(land, config.bronze)

@@ -5,9 +5,9 @@ from __future__ import annotations
 import math
 import time
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.config import ENTITIES
@@ -17,13 +17,12 @@ from martflow.layers.refresh import ingest_and_validate, refresh_pipeline
 from martflow.queries.archive import Workspace, deliveries, read_table, small_result
 from martflow.session import session_with, side_by_side
 from martflow.sources.landing import INGEST_TIME, LandingFolder, restore_files, restored_file_id
-from martflow.sources.landing_schema import ANY_HEADER, column_usage
-from martflow.sources.tables import overwrite_table
+from martflow.sources.loads import BOOKKEEPING, SOURCE_FILE
 
 _ORDER_COLUMNS = ("order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_note", "sales_channel")
 _ITEM_COLUMNS = ("order_id", "order_item_id", "product_id", "price", "freight_value", "coupon_code")
 _BACKLOG_BATCHES = 3
-_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1m", "spark.sql.autoBroadcastJoinThreshold": -1}
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def _now_millis() -> int:
@@ -84,7 +83,7 @@ def bronze_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the item files of 2023 and then the rest in splits of a megabyte, and return the rows."""
+    """Ingest the item files of 2023 and then the rest in splits of two kilobytes, and return the rows."""
     workspace = Workspace.create(spark)
     config = workspace.config().only("order_items")
     for files in deliveries(read_table(spark, data_dir, "landing_files"), "2024-01-01"):
@@ -127,25 +126,54 @@ def landing_to_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.read("gold_sales_summary")
 
 
+def ingest_dated_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest daily subfolders in four runs, each delivery's last file a run late, and return every file's counts."""
+    workspace = Workspace.create(spark)
+    config = workspace.config("dated_folders")
+    stragglers = None
+    for files in deliveries(read_table(spark, data_dir, "landing_files"), "2024-01-01", "2024-12-01"):
+        newest = F.max(F.struct("landed_on", "file_id"))["file_id"]
+        last_files = files.where(F.col("entity").isin(*ENTITIES)).groupBy("entity").agg(newest).collect()
+        is_late = F.col("file_id").isin([file_id for _, file_id in last_files])
+        punctual = files.where(~is_late)
+        workspace.land(punctual if stragglers is None else punctual.union(stragglers), config, traceable=True)
+        run_bronze(spark, config)
+        stragglers = files.where(is_late)
+    workspace.land(stragglers, config, traceable=True)
+    run_bronze(spark, config)
+
+    def filled_fields(entity: str) -> DataFrame:
+        bronze = workspace.read_with_origins(f"bronze_{entity}")
+        values = F.array(*map(column, bronze.drop(INGEST_TIME, *BOOKKEEPING).columns))
+        return bronze.select(F.col(SOURCE_FILE).alias("file"), F.size(F.array_compact(values)).alias("filled"))
+
+    records = reduce(DataFrame.union, map(filled_fields, ENTITIES))
+    counts = records.groupBy("file").agg(F.count("*").alias("bronze_rows"), F.sum("filled").alias("filled_fields"))
+    taken = workspace.read_file_indexes().join(counts, "file", "left").fillna(0, counts.columns[1:])
+    file_id, day = restored_file_id(F.col("file")).alias("file_id"), F.col("landed_at").cast("date").alias("landed_on")
+    return taken.select(file_id, "entity", day, "run_no", "bronze_rows", "filled_fields")
+
+
 def infer_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each entity's stored schema from the headers of 2023, extend it by the rest, and list its columns."""
     workspace = Workspace.create(spark)
     files = read_table(spark, data_dir, "landing_files")
-    folder = LandingFolder(spark, f"{workspace.folder}/landing", workspace.checkpoint("headers"))
-    arrivals = files.select("file_id", "entity", F.col("landed_on").alias("landed_at"))
-    for delivery in deliveries(files, "2024-01-01"):
-        restore_files(delivery, folder.path, traceable=True)
-        headers = folder.headers(folder.infer_schema().scans)
-        headers = headers.select(restored_file_id(F.col("file")).alias("file_id"), "header")
-        overwrite_table(column_usage(headers.join(arrivals, "file_id"), "entity"), workspace.table("landing_columns"))
-    in_every_file = F.col("files") == F.max("files").over(Window.partitionBy("entity"))
-    columns = workspace.read("landing_columns").select(
-        "entity",
-        F.col("name").alias("column_name"),
-        F.lit("string").alias("data_type"),
-        F.col("files").alias("file_count"),
-        F.col("first.landed_at").alias("first_landed_on"),
-        F.col("last").alias("last_landed_on"),
-        in_every_file.alias("in_every_file"),
+
+    def columns(entity: str, number: int) -> list[tuple]:
+        folder = LandingFolder(spark, f"{workspace.folder}/landing/{number}", workspace.checkpoint(str(number)), 0)
+        for delivery in deliveries(files.where(F.col("entity") == entity), "2024-01-01"):
+            restore_files(delivery, folder.path, dated=True)
+            schema = folder.infer_schema()
+        return [
+            (entity, name, "string", use.files, use.first_landed, use.last_landed, use.files == schema.headers.files)
+            for name, use in schema.columns.items()
+        ]
+
+    entities = [row.entity for row in files.select("entity").distinct().collect()]
+    found = side_by_side(spark, {entity: partial(columns, entity, number) for number, entity in enumerate(entities)})
+    return small_result(
+        spark,
+        [row for rows in found.values() for row in rows],
+        "entity string, column_name string, data_type string, file_count bigint, "
+        "first_landed_on date, last_landed_on date, in_every_file boolean",
     )
-    return columns.where(F.col("column_name") != ANY_HEADER)

@@ -8,19 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.config import ENTITIES
-from martflow.functions.money import exact, round_money
+from martflow.functions.money import round_money
 from martflow.layers import trips
 from martflow.layers.current import PROFILE, merge_address_history, upsert_orders
 from martflow.layers.gold import MARTS, drop_marts, run_gold
 from martflow.layers.incremental import SalesTables, refresh_sales
 from martflow.layers.silver import run_silver
+from martflow.layers.star import DIMENSIONS, FACTS, load_star
 from martflow.plans import sales
-from martflow.plans.changes import mart_changes
-from martflow.queries.archive import Workspace, deliveries, read_bronze, read_silver, read_table, small_result
+from martflow.plans.changes import mart_changes, mart_totals
+from martflow.queries.archive import Workspace, bronze_deliveries, deliveries, read_silver, read_table, small_result
 from martflow.session import side_by_side
 from martflow.sources.merge import stored_rows
+from martflow.sources.publishing import overwrite_table
 from martflow.sources.storage import materialize
-from martflow.sources.tables import overwrite_table, register_parquet, scan_table
+from martflow.sources.tables import register_parquet, scan_table
 
 
 def _with_silver(spark: SparkSession, data_dir: str, entities: tuple[str, ...] = ENTITIES) -> Workspace:
@@ -56,23 +58,13 @@ def gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = _with_silver(spark, data_dir)
     run_gold(spark, workspace.config())
     run_gold(spark, workspace.config())
-
-    def totals(mart: str) -> DataFrame:
-        return workspace.read(mart).agg(
-            F.lit(mart).alias("mart"),
-            F.count("*").alias("row_count"),
-            round_money(F.coalesce(F.sum(exact(F.col("total_revenue"))), F.lit(0))).alias("revenue"),
-            F.coalesce(F.sum("total_orders"), F.lit(0)).alias("order_count"),
-        )
-
-    return reduce(DataFrame.union, map(totals, MARTS))
+    return reduce(DataFrame.union, (mart_totals(mart, workspace.read(mart)) for mart in MARTS))
 
 
 def gold_marts_after_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the marts with the rows landed before July 2024 and then with all, and set both results side by side."""
     workspace = Workspace.create(spark)
-    config, raw = workspace.config(), read_bronze(spark, data_dir)
-    early, late = (dict(zip(raw, parts)) for parts in zip(*(deliveries(rows, "2024-07-01") for rows in raw.values())))
+    config, (early, late) = workspace.config(), bronze_deliveries(spark, data_dir, "2024-07-01")
 
     def refresh(delivery: dict[str, DataFrame]) -> dict[str, DataFrame]:
         workspace.append_bronze(delivery)
@@ -112,6 +104,28 @@ def order_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.read("order_line_facts")
 
 
+def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star schema with the rows of 2023, then the rest, then again, and return each member with its sales."""
+    workspace = Workspace.create(spark)
+    config = workspace.config()
+    for delivery in bronze_deliveries(spark, data_dir, "2024-01-01"):
+        workspace.load_bronze(delivery)
+        run_silver(spark, config)
+        load_star(spark, config)
+    load_star(spark, config)
+
+    def members(name: str) -> DataFrame:
+        facts = workspace.read(FACTS).groupBy(F.col(DIMENSIONS[name].key_column).alias("member_key"))
+        sold = facts.agg(F.count("*").alias("fact_rows"), round_money(F.sum("price")).alias("revenue"))
+        listed = workspace.read(DIMENSIONS[name].table).join(sold, "member_key", "left").fillna(0, sold.columns[1:])
+        return listed.select(
+            F.lit(name).alias("dimension"),
+            *("member_id", "member_key", "label", "added_run", "described_run", "fact_rows", "revenue"),
+        )
+
+    return reduce(DataFrame.union, map(members, DIMENSIONS))
+
+
 def _trips_source(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     """The name of the archived trips as a table, and a namespace for the tables made from them."""
     workspace = Workspace.create(spark)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martflow.config import retail_config
 from martflow.plans import affinity, buyers, estimates, identity, marts, products, sales
 from martflow.queries.archive import Workspace, read_bronze, read_silver
-from martflow.sources.tables import overwrite_table
+from martflow.sources.publishing import overwrite_table
 
 # Buyers are judged as of the end of the last full year in the archive.
 REPORT_YEAR = 2024

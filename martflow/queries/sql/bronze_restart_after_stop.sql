@@ -1,2 +1,2 @@
 -- uses: landing
-SELECT * EXCLUDE (landed_on) FROM raw_order_items
+SELECT * EXCLUDE (landed_on, file_id) FROM raw_order_items

@@ -6,16 +6,18 @@ part, so the second run restarts from the first one's checkpoint and state.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.queries.archive import Workspace, deliveries, read_bronze, read_silver
+from martflow.queries.archive import Workspace, bronze_deliveries, read_bronze, read_silver
 from martflow.sources.merge import stored_rows
 from martflow.streaming import items, matching, orders
-from martflow.streaming.feeds import Feed
+from martflow.streaming.inbox import Feed
 
 RESTARTS = ("2024-04-01",)
+_BACKLOG_SHARE = 0.4
 
 
 class Replay:
@@ -30,9 +32,8 @@ class Replay:
         """Append the next delivery to the bronze tables, then yield the entities' feeds."""
         silver = self.workspace.config().silver
         feeds = [Feed(self.spark, silver[name].source_table, silver[name] if validated else None) for name in entities]
-        raw = read_bronze(self.spark, self.data_dir, *entities)
-        for parts in zip(*(deliveries(rows, *RESTARTS) for rows in raw.values())):
-            self.workspace.append_bronze(dict(zip(entities, parts)))
+        for delivery in bronze_deliveries(self.spark, self.data_dir, *RESTARTS, only=entities):
+            self.workspace.append_bronze(delivery)
             yield feeds
 
     def result(self) -> DataFrame:
@@ -56,6 +57,20 @@ def stream_orders_missing_items(spark: SparkSession, data_dir: str) -> DataFrame
     return replay.result()
 
 
+def backlog_missing_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing-item alerts from all history as one backlog, in batches of at most two fifths of either feed."""
+    replay = Replay(spark, data_dir, "missing_item_alerts")
+    raw, silver = read_bronze(spark, data_dir, "orders", "order_items"), replay.workspace.config().silver
+    replay.workspace.load_bronze(raw)
+    feeds = [
+        Feed(spark, silver[name].source_table, silver[name], math.ceil(_BACKLOG_SHARE * rows.count()))
+        for name, rows in raw.items()
+    ]
+    matching.alert_missing_items(*feeds, replay.table, replay.checkpoint, grace_days=7)
+    matching.alert_waiting_orders(spark, replay.table, replay.checkpoint)
+    return replay.result()
+
+
 def stream_item_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct raw item row, with the day on which it first landed."""
     replay = Replay(spark, data_dir, "distinct_items")

@@ -1,27 +1,25 @@
-"""Landing folders: growing folders of CSV files, of any size, whose headers gain, lose and reorder columns.
+"""Landing folders: growing folders of CSV files, each of which is taken once.
 
-The header line of each new file is stored in the checkpoint first. The stream then reads lines, so that many tasks
-can share a large file, and binds each line by the stored header of its file. A file is new if its path is not stored
-yet, whatever its modification time, and only the headers of files that still wait take part in the lookup.
+A file is new if its path is, whatever its modification time. A run lists its folder once. A flat folder is watched by
+Spark's file stream, which lists and remembers all of it; with one subfolder per day, only recent days cost anything.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.functions import csv_text
 from martflow.functions.names import column
 from martflow.functions.times import utc_clock
-from martflow.session import session_with
-from martflow.sources import storage
+from martflow.session import move_to, session_with
+from martflow.sources.csv_files import CsvFiles, file_name, with_small_contents
+from martflow.sources.discovery import DatedFolders, file_entries
 from martflow.sources.landing_schema import LandingSchema
-from martflow.sources.tables import file_stream
+from martflow.sources.tables import drain_available, file_stream, listing_settings
 
 INGEST_TIME = "_bronze_ingest_ts"
 
@@ -29,124 +27,81 @@ INGEST_TIME = "_bronze_ingest_ts"
 # table with as many tiny Parquet files.
 _SMALL_FILES = {"spark.sql.files.openCostInBytes": 128 * 1024}
 
-# A file above this size is not read whole for its header: a task of its own reads a few lines and stops.
-_LARGE_FILE_BYTES = 8 << 20
-_TASK_PER_FILE = {
-    "spark.sql.files.maxPartitionBytes": 1 << 44,
-    "spark.sql.files.openCostInBytes": 1 << 44,
-    "spark.sql.execution.arrow.maxRecordsPerBatch": 16,
-}
-
-# With these options Spark's CSV reader only drops each file's header and blank lines, and splits no line.
-_UNSPLIT_LINES = {"header": True, "sep": "\x1e\x1f\x1e\x1f", "quote": "", "escape": ""}
-
-# Waiting headers are broadcast up to this size. Beyond it they meet the lines in a shuffle, keyed by the file and
-# its part of so many bytes, so that a large file is still shared among tasks.
-_BROADCAST_BYTES = 64 << 20
-_PART_BYTES = 32 << 20
-
 # On a local disk Hadoop would put a checksum file beside every file, which doubles the work.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
-_HEADER_FIELDS = "file string, bytes long, landed_at timestamp_ntz, header string"
-_UNKNOWN_FILE = "File missing from the stored landing headers: "
-_HOUR = "unix_seconds(_metadata.file_modification_time) div 3600"
-
-
-def _bind_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The text `columns` of each `line`, by its file's `positions`.
-
-    Values stay untrimmed. Empty and missing fields are null, and surplus fields are dropped.
-    """
-    values = [
-        csv_text.field_value(F.col("fields"), F.col("positions")[index]).alias(name)
-        for index, name in enumerate(columns)
-    ]
-    return lines.select("positions", csv_text.fields(F.col("line")).alias("fields")).select(values)
-
-
-def _with_header(text: DataFrame, header: Column) -> DataFrame:
-    modified = utc_clock(F.col("_metadata.file_modification_time")).alias("landed_at")
-    file, size = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes")
-    return text.select(file, size, modified, header.alias("header"))
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
-
-def is_unknown_file(error: Exception) -> bool:
-    """Whether a stream failed on a file that landed after the last scan."""
-    return _UNKNOWN_FILE in str(error)
+# Added to a file's id, so that the ids' paths sort as their numbers do.
+_ID_OFFSET = "9223372036854775808BD"
 
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """A landing folder, and the checkpoint in which its files' headers and its schema are kept."""
+    """A landing folder, and the checkpoint in which its progress and its schema are kept.
+
+    With `lookback_days` it has one subfolder per day, and a file may arrive that many days behind the newest one.
+    """
 
     spark: SparkSession
     path: str
     checkpoint: str
-
-    def headers(self, scans: Sequence[str]) -> DataFrame:
-        """The `file`, `bytes`, `landed_at` and `header` line that the given scans stored; null if it is blank."""
-        return self.spark.read.schema(_HEADER_FIELDS).parquet(*(f"{self.checkpoint}/headers/{scan}" for scan in scans))
-
-    def _large_headers(self, recent: Column) -> DataFrame:
-        def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (batch[:1] for batch in itertools.islice(batches, 1))
-
-        lines = session_with(self.spark, _TASK_PER_FILE).read.text(self.path, recursiveFileLookup=True)
-        header = csv_text.header_line(F.col("value"))
-        large = lines.where(recent & (F.col("_metadata.file_size") > _LARGE_FILE_BYTES) & header.isNotNull())
-        return _with_header(large, header).mapInArrow(first_line, _HEADER_FIELDS)
+    lookback_days: int | None = None
+    max_files: int = 100_000
+
+    def drain(self, handle: Callable[[CsvFiles, LandingSchema, int], None], max_batches: int | None = None) -> None:
+        """Pass the new files to `handle` in numbered batches, with the stored schema extended by their headers.
+
+        A batch that does not finish comes again in the next run with the same files and number.
+        """
+
+        def take(files: DataFrame, batch: int) -> None:
+            files.persist()
+            try:
+                opened, schema = CsvFiles(files), LandingSchema.load(self.spark, self.checkpoint)
+                if batch == schema.batches:
+                    schema.extend(opened.headers())
+                    schema.save(self.spark, self.checkpoint)
+                handle(opened, schema, batch)
+            finally:
+                files.unpersist()
+
+        (self._drain_flat if self.lookback_days is None else self._drain_dated)(take, max_batches)
+
+    def _drain_flat(self, take: Callable[[DataFrame, int], None], max_batches: int | None) -> None:
+        reader = file_stream(self.spark, self.max_files, _SMALL_FILES).format("binaryFile").schema(_BINARY_FILE)
+        files = with_small_contents(reader.load(self.path, recursiveFileLookup=True))
+        drain_available(
+            files.select("file", "bytes", utc_clock(F.col("modified")).alias("landed_at"), "content"),
+            self.checkpoint,
+            lambda writer: writer.foreachBatch(lambda rows, batch: take(move_to(rows, self.spark), batch)).start(),
+            max_batches=max_batches,
+        )
+
+    def _drain_dated(self, take: Callable[[DataFrame, int], None], max_batches: int | None) -> None:
+        spark = session_with(self.spark, {**listing_settings(self.spark), **_SMALL_FILES})
+        folders = DatedFolders(spark, self.path, self.checkpoint, self.lookback_days)
+        for done, (batch, listed) in enumerate(folders.batches(self.max_files)):
+            if done == max_batches:
+                return
+            days, uris = zip(*listed)
+            arrivals = self.spark.createDataFrame(pa.table({"uri": uris, "day": days})).select(
+                file_name(F.col("uri")).alias("file"), F.col("day").cast("timestamp_ntz").alias("landed_at")
+            )
+            entries = move_to(with_small_contents(file_entries(spark, uris)), self.spark).drop("modified")
+            # Spark's sources pass over a file of no bytes. The list that is broadcast has at most `max_files` rows.
+            empty = arrivals.join(entries.select("file"), "file", "left_anti")
+            empty = empty.withColumns({"bytes": F.lit(0), "content": F.lit(b"")})
+            take(entries.join(F.broadcast(arrivals), "file").unionByName(empty), batch)
 
     def infer_schema(self) -> LandingSchema:
-        """Store the headers of the files that are new, extend the stored schema by them, and return it."""
-        schema = LandingSchema.load(self.spark, self.checkpoint)
-        reader = session_with(self.spark, _SMALL_FILES).read
-        entries = reader.format("binaryFile").load(self.path, recursiveFileLookup=True)
-
-        def new(files: DataFrame) -> DataFrame:
-            return files.join(self.headers(schema.scans).select("file"), "file", "left_anti") if schema.scans else files
-
-        # Selecting only metadata opens no file. Afterwards Spark skips every file outside the new ones' hours.
-        listed = entries.select(F.col("_metadata.file_path").alias("file"), F.expr(_HOUR).alias("hour"), "_metadata")
-        sizes = new(listed).groupBy("hour").agg(F.max("_metadata.file_size")).collect()
-        if not sizes:
-            return schema
-        recent = F.expr(f"{_HOUR} IN ({', '.join(str(hour) for hour, _ in sizes)})")
-        texts = reader.text(self.path, wholetext=True, recursiveFileLookup=True)
-        small = texts.where(recent & (F.col("_metadata.file_size") <= _LARGE_FILE_BYTES))
-
-        scan = storage.unique_name()
-        folder = f"{self.checkpoint}/headers/{scan}"
-        new(_with_header(small, csv_text.header_line(F.col("value")))).write.parquet(folder)
-        if max(size for _, size in sizes) > _LARGE_FILE_BYTES:
-            new(self._large_headers(recent)).write.mode("append").parquet(folder)
-        schema.add_scan(scan, self.headers([scan]))
-        schema.save(self.spark, self.checkpoint)
-        return schema
-
-    def records(
-        self, schema: LandingSchema, columns: Sequence[str], max_files_per_trigger: int | None = None
-    ) -> DataFrame:
-        """The records as a stream of text `columns` that reads each file once. A file that no scan saw fails it."""
-        header = csv_text.header_names(F.col("header"))
-        found = F.transform(F.lit(list(columns)), lambda name: F.array_position("names", name).cast("int"))
-        parts = F.sequence(F.lit(0), F.floor(F.col("bytes") / _PART_BYTES))
-        named = self.headers(schema.pending).withColumn("names", F.explode(F.array(header)))
-        layouts = named.select("file", F.explode(parts).alias("part"), found.alias("known"))
-        if sum(schema.pending.values()) * (4 * len(columns) + 200) <= _BROADCAST_BYTES:
-            layouts = F.broadcast(layouts)
-        reader = file_stream(self.spark, max_files_per_trigger, _SMALL_FILES).schema("line string")
-        lines = reader.options(recursiveFileLookup=True, **_UNSPLIT_LINES).csv(self.path)
-        part = F.floor(F.col("_metadata.file_block_start") / _PART_BYTES).alias("part")
-        located = lines.select("line", F.col("_metadata.file_path").alias("file"), part)
-        positions = F.coalesce("known", F.raise_error(F.concat(F.lit(_UNKNOWN_FILE), "file")))
-        return _bind_fields(located.join(layouts, ["file", "part"], "left").withColumn("positions", positions), columns)
-
-    def mark_ingested(self, schema: LandingSchema) -> None:
-        """Record that a stream which started after all scans has drained the folder."""
-        if schema.pending:
-            schema.pending.clear()
-            schema.save(self.spark, self.checkpoint)
+        """Extend a stored schema by the headers of the files that are new to it, and return it.
+
+        It keeps its own progress, so it can preview a folder without taking any file away from an ingest.
+        """
+        preview = replace(self, checkpoint=f"{self.checkpoint}/inference")
+        preview.drain(lambda files, schema, batch: None)
+        return LandingSchema.load(self.spark, preview.checkpoint)
 
 
 def stamp_ingest_time(df: DataFrame) -> DataFrame:
@@ -154,24 +109,31 @@ def stamp_ingest_time(df: DataFrame) -> DataFrame:
     return df.withColumn(INGEST_TIME, F.current_timestamp())
 
 
+def landed_on(df: DataFrame) -> Column:
+    """The rows' day of arrival: their own `landed_on`, or else the UTC day of the ingest stamp."""
+    if "landed_on" in df.columns:
+        return F.col("landed_on").try_cast("date")
+    return utc_clock(column(INGEST_TIME)).cast("date")
+
+
 def with_landed_on(df: DataFrame) -> DataFrame:
-    """Rows with their day of arrival as `landed_on`: their own, or else the UTC day of the ingest stamp."""
-    if "landed_on" not in df.columns:
-        df = df.withColumn("landed_on", utc_clock(column(INGEST_TIME)).cast("date"))
-    return df.drop(INGEST_TIME)
+    """Rows with their day of arrival as `landed_on`, and without the ingest stamp."""
+    return df.withColumn("landed_on", landed_on(df)).drop(INGEST_TIME)
 
 
-def restore_files(files: DataFrame, folder: str, traceable: bool = False) -> None:
+def restore_files(files: DataFrame, folder: str, dated: bool = False, traceable: bool = False) -> None:
     """Write each row's `content` as a file of its own into a landing folder, from the executors.
 
-    If `traceable`, each file gets a subfolder from which `restored_file_id` tells its row.
+    If `dated`, it goes into the subfolder of its `landed_on`. If `traceable`, it gets a further one, from which
+    `restored_file_id` tells its row.
     """
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
-    subfolders = ["file_id"] if traceable else []
-    writer = files.repartition(tasks, "file_id").select(*subfolders, "content").write.partitionBy(*subfolders)
-    writer.mode("append").options(maxRecordsPerFile=1, **_NO_CHECKSUM_FILES).text(folder)
+    subfolders = ["landed_on"] * dated + ["file"] * traceable
+    numbered = files.withColumn("file", F.lpad(F.expr(f"file_id + {_ID_OFFSET}").cast("string"), 20, "0"))
+    spread = numbered.repartition(tasks, "file_id").select(*subfolders, "content")
+    spread.write.partitionBy(*subfolders).mode("append").options(maxRecordsPerFile=1, **_NO_CHECKSUM_FILES).text(folder)
 
 
 def restored_file_id(file: Column) -> Column:
     """The `file_id` in the path of a file that was restored traceably."""
-    return F.regexp_extract(file, r"/file_id=(-?\d+)/[^/]*$", 1).cast("long")
+    return (F.regexp_extract(file, r"/file=(\d+)/[^/]*$", 1).cast("decimal(20)") - F.expr(_ID_OFFSET)).cast("long")

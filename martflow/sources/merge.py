@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.times import month_number
 from martflow.operators.joins import null_safe_join
-from martflow.sources.storage import materialize
+from martflow.sources.storage import materialize, scratch_scope
 from martflow.sources.tables import create_namespace, merge_sink_schema, namespace_of, scan_table
 
 BATCH, MONTH = "_batch", "_month"
@@ -97,12 +97,18 @@ def merge_into(
     months that hold changed keys are rewritten. If `dated_by` is one of the keys, no other month is even read;
     otherwise their key columns are.
     """
+    with scratch_scope(changes.sparkSession):
+        _replace_partitions(_merged_months(table, changes, keys, dated_by, combine, once_per), table)
+
+
+def _merged_months(
+    table: str, changes: DataFrame, keys: Sequence[str], dated_by: str, combine: Combine, once_per: str | None
+) -> DataFrame:
     spark, same_key = changes.sparkSession, Window.partitionBy(*keys)
     month = month_of(dated_by)
     changes = changes.withColumn(MONTH, month if dated_by in keys else F.min(month).over(same_key))
     if not spark.catalog.tableExists(table):
-        _replace_partitions(changes, table)
-        return
+        return changes
     stored = scan_table(spark, table)
     if dated_by not in keys:
         homes = stored.select(*keys, F.col(MONTH).alias("_home"))
@@ -120,4 +126,4 @@ def merge_into(
         seen = F.max(F.when(~F.col(_INCOMING), F.col(once_per))).over(same_key)
         repeated = F.col(_INCOMING) & F.coalesce(F.col(once_per) <= seen, F.lit(False))
         rows = rows.withColumn("_repeated", repeated).where(~F.col("_repeated")).drop("_repeated")
-    _replace_partitions(combine(rows, [*keys, MONTH]).drop(_INCOMING), table)
+    return combine(rows, [*keys, MONTH]).drop(_INCOMING)

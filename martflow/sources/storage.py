@@ -1,7 +1,7 @@
 """Scratch space and small control files, on any file system that Spark can reach.
 
 Scratch data lives until its `scratch_scope` ends, or without one until the application does. The only folders that
-are ever removed are those which this process made for that purpose, under names that it drew itself.
+are ever removed are those which this process itself has made for passing data.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote, urlsplit
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -100,6 +102,24 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
         return _stored_copy(compute(), spark, path)
 
 
+@contextmanager
+def hand_over(df: DataFrame, path: str) -> Iterator[None]:
+    """Make the rows appear at `path` all at once, and take them away again when the block has succeeded.
+
+    After a failure they stay, and a later call finds them there, uses them as they are, and leaves them.
+    """
+    system, location = _locate(df.sparkSession, path)
+    if system.exists(location):
+        yield
+        return
+    draft = f"{path.rpartition('/')[0]}/_{unique_name()}"
+    df.write.parquet(draft)
+    if not system.rename(_locate(df.sparkSession, draft)[1], location):
+        raise OSError(f"Could not create {path}; is another run using this checkpoint?")
+    yield
+    system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -111,25 +131,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def holds_files(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder exists and has anything in it."""
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
     system, location = _locate(spark, folder)
-    return system.exists(location) and system.listStatusIterator(location).hasNext()
+    system.mkdirs(location)
 
 
-def last_numbered_file(spark: SparkSession, folder: str) -> int | None:
-    """The highest number among files named 0, 1, 2 and so on, as checkpoints keep them; None without any."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return None
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return max((int(name) for name in names if name.isdigit()), default=None)
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
 
 
-def modified_millis(spark: SparkSession, path: str) -> int:
-    """When a file was last written, in milliseconds from 1970."""
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).getModificationTime()
+def path_steps(uri: str) -> list[str]:
+    """The names of a URI's folders and of its file."""
+    return [unquote(step) for step in urlsplit(uri).path.split("/") if step]
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -137,10 +153,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    # The paths come over as one text, because a call for each would take longer than the listing.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-    joined = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n\n")
-    return sorted(path.rpartition("/")[2] for path in joined.split("\n\n") if path)
+    return sorted(path.getName() for path in paths)
+
+
+def last_numbered_file(spark: SparkSession, folder: str) -> int | None:
+    """The highest number among files named 0, 1, 2 and so on, as checkpoints keep them; None without any."""
+    return max((int(name) for name in child_names(spark, folder) if name.isdigit()), default=None)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
@@ -162,6 +181,11 @@ def _note_version(spark: SparkSession, path: str) -> tuple[int, str | None]:
         return tuple(json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
     except json.JSONDecodeError:
         return -1, None
+    except Py4JJavaError as error:
+        # A file system that keeps checksums notices a cut-off write by itself.
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        return -1, None
     finally:
         stream.close()
 

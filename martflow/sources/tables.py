@@ -1,8 +1,8 @@
-"""Parquet tables in the Spark catalog: reading, replacing, dropping, and appending from a stream."""
+"""Parquet tables in the Spark catalog: creating, widening and reading them, also as streams."""
 
 from __future__ import annotations
 
-import json
+import re
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,8 @@ from martflow.functions.names import quoted
 from martflow.session import session_settings, session_with
 from martflow.sources import storage
 
+VERSION_MARK = "__v"
+
 _SINK_NOTES = "_martflow_sink"
 _POLL_SECONDS = 0.02
 
@@ -24,11 +26,13 @@ class TableConflict(RuntimeError):
     """Writing to a table as configured would lose, double or misread rows."""
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
+    """The text as an SQL string."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _column_list(columns: Iterable[StructField]) -> str:
+def column_list(columns: Iterable[StructField]) -> str:
+    """The columns with their types, as a table definition lists them."""
     return ", ".join(f"{quoted(item.name)} {item.dataType.simpleString()}" for item in columns)
 
 
@@ -40,7 +44,7 @@ def namespace_of(table: str) -> str:
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create a namespace unless it exists, in the warehouse folder or at `location`."""
     if namespace:
-        place = f" LOCATION {_literal(location)}" if location else ""
+        place = f" LOCATION {literal(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}{place}")
 
 
@@ -56,19 +60,37 @@ def register_parquet(spark: SparkSession, table: str, path: str) -> None:
         spark.catalog.createTable(table, path, "parquet")
 
 
+def version_number(table: str, candidate: str) -> int | None:
+    """The number in the bare name `candidate`, if it is that of a version behind the published `table`."""
+    match = re.fullmatch(rf"{re.escape(table.rpartition('.')[2])}{VERSION_MARK}(\d+)", candidate, re.IGNORECASE)
+    return match and int(match[1])
+
+
+def stored_versions(spark: SparkSession, table: str) -> list[int]:
+    """The numbers of the versions that the catalog holds for a published table, whether in use or not."""
+    namespace, _, name = table.rpartition(".")
+    tables = spark.sql(f"SHOW TABLES {namespace and 'IN'} {namespace} LIKE {literal(name + VERSION_MARK + '*')}")
+    return sorted(filter(None, (version_number(table, row.tableName) for row in tables.collect())))
+
+
 def scan_table(spark: SparkSession, table: str) -> DataFrame:
     """All rows that a table holds now, including those that another job has just written."""
-    spark.catalog.refreshTable(table)
+    for name in [f"{table}{VERSION_MARK}{number}" for number in stored_versions(spark, table)] or [table]:
+        spark.catalog.refreshTable(name)
     return spark.table(table)
 
 
+def listing_settings(spark: SparkSession) -> dict[str, int]:
+    """Spark looks up many paths in a job, which by default would have one task for each path."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+
+
 def file_stream(
     spark: SparkSession, max_files_per_trigger: int | None = None, settings: Mapping[str, object] | None = None
 ) -> DataStreamReader:
     """A stream reader that takes every file once. By default Spark would skip files over a week old."""
-    # Spark looks up a batch's files in a job, by default with one task for each file.
-    lookup = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    reader = session_with(spark, {**lookup, **(settings or {})}).readStream.option("maxFileAge", "36500d")
+    session = session_with(spark, {**listing_settings(spark), **(settings or {})})
+    reader = session.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader
 
 
@@ -77,38 +99,11 @@ def stream_table(spark: SparkSession, table: str, max_files_per_trigger: int | N
     return file_stream(spark, max_files_per_trigger).table(table)
 
 
-def overwrite_table(df: DataFrame, table: str) -> None:
-    """Replace a table's rows and schema, creating it and its namespace if absent.
-
-    The new rows are written beside the old table and swapped in at the end, so the old table stays readable
-    meanwhile and survives a failed write.
-    """
-    spark = df.sparkSession
-    create_namespace(spark, namespace_of(table))
-    if not spark.catalog.tableExists(table):
-        df.write.format("parquet").saveAsTable(table)
-        return
-    incoming = f"{table}_incoming_{storage.unique_name()}"
-    df.write.format("parquet").saveAsTable(incoming)
-    drop_table(spark, table)
-    rename_table(spark, incoming, table)
-
-
-def rename_table(spark: SparkSession, table: str, new_name: str) -> None:
-    """Give a table another name in its namespace. A managed table's folder moves with it."""
-    spark.sql(f"ALTER TABLE {table} RENAME TO {'.'.join(new_name.split('.')[-2:])}")
-
-
-def drop_table(spark: SparkSession, table: str) -> None:
-    """Drop a table if it exists. Spark removes a managed table's data with it."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-
-
 def merge_sink_schema(spark: SparkSession, table: str, schema: StructType) -> None:
     """Create the table, or add the columns that it lacks. Older rows read null in a new column."""
     if not spark.catalog.tableExists(table):
         create_namespace(spark, namespace_of(table))
-        spark.sql(f"CREATE TABLE {table} ({_column_list(schema)}) USING parquet")
+        spark.sql(f"CREATE TABLE {table} ({column_list(schema)}) USING parquet")
         return
     stored = {item.name.lower(): item.dataType.simpleString() for item in spark.table(table).schema}
     for item in schema:
@@ -120,7 +115,7 @@ def merge_sink_schema(spark: SparkSession, table: str, schema: StructType) -> No
             )
     added = [item for item in schema if item.name.lower() not in stored]
     if added:
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_column_list(added)})")
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({column_list(added)})")
 
 
 def has_progress(spark: SparkSession, checkpoint: str) -> bool:
@@ -128,36 +123,11 @@ def has_progress(spark: SparkSession, checkpoint: str) -> bool:
     return storage.last_numbered_file(spark, f"{checkpoint}/offsets") is not None
 
 
-def _table_folder(spark: SparkSession, table: str) -> str:
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-    return [row.data_type for row in details if row.col_name == "Location"][-1]
-
-
-def _sink_note(spark: SparkSession, folder: str) -> dict:
-    """The `checkpoint` and `schema` with which a stream last wrote to a table's folder; empty if none did."""
-    return json.loads(storage.read_latest(spark, f"{folder}/{_SINK_NOTES}") or "{}")
-
-
-def _prepare_sink(spark: SparkSession, table: str, schema: StructType, checkpoint: str) -> None:
-    """Create or widen the table, unless the checkpoint neither continues it nor starts afresh with it.
-
-    A file sink skips the batch numbers that it has seen, so a new checkpoint on a filled table would lose
-    rows without any error, and an old checkpoint would never refill a new table.
-    """
-    exists = spark.catalog.tableExists(table)
-    note = _sink_note(spark, _table_folder(spark, table)) if exists else {}
-    if not has_progress(spark, checkpoint):
-        if exists and not scan_table(spark, table).isEmpty():
-            raise TableConflict(f"{table} holds rows, but checkpoint {checkpoint} is new. Rebuild the table.")
-    elif note.get("checkpoint") != checkpoint:
-        raise TableConflict(
-            f"Checkpoint {checkpoint} has progress, but the catalog has no table {table} that was written from "
-            "it. Use the catalog and checkpoint that belong together, or rebuild with a new checkpoint."
-        )
-    merge_sink_schema(spark, table, schema)
-    current = {"checkpoint": checkpoint, "schema": schema.jsonValue()}
-    if current != note:
-        storage.write_next(spark, f"{_table_folder(spark, table)}/{_SINK_NOTES}", json.dumps(current))
+def table_details(spark: SparkSession, table: str) -> dict[str, str]:
+    """What the catalog says about a table or view, such as its `Location` or `View Text`; empty if there is none."""
+    if not spark.catalog.tableExists(table):
+        return {}
+    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
 
 
 def pair_checkpoint(spark: SparkSession, checkpoint: str, table: str, *helpers: str) -> None:
@@ -179,30 +149,6 @@ def pair_checkpoint(spark: SparkSession, checkpoint: str, table: str, *helpers:
         raise TableConflict(f"Checkpoint {checkpoint} has progress, but {missing[0]} is missing. Use a new checkpoint.")
 
 
-def reattach_table(spark: SparkSession, table: str) -> None:
-    """Register a table that an earlier process stored, if this session has no metastore to remember it.
-
-    It becomes a managed table again, so that it can be replaced and dropped as before.
-    """
-    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory" or spark.catalog.tableExists(table):
-        return
-    namespace = namespace_of(table) or spark.catalog.currentDatabase()
-    create_namespace(spark, namespace)
-    home = spark.catalog.getDatabase(namespace).locationUri
-    folder = f"{home}/{table.rpartition('.')[2].lower()}"
-    if not storage.holds_files(spark, folder):
-        return
-    note = _sink_note(spark, folder)
-    schema = StructType.fromJson(note["schema"]) if note else spark.read.parquet(folder).schema
-    # Spark creates a managed table only in an empty folder, so it is created elsewhere and then pointed home.
-    spark.sql(f"ALTER SCHEMA {namespace} SET LOCATION {_literal(storage.scratch_folder(spark))}")
-    try:
-        merge_sink_schema(spark, table, schema)
-    finally:
-        spark.sql(f"ALTER SCHEMA {namespace} SET LOCATION {_literal(home)}")
-    spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(folder)}")
-
-
 def drain_available(
     stream: DataFrame,
     checkpoint: str,
@@ -240,17 +186,3 @@ def drain_available(
                 return
         finally:
             query.stop()
-
-
-def append_sink(
-    spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, max_batches: int | None = None
-) -> None:
-    """Append a stream's new rows to a table exactly once, creating or widening the table first.
-
-    Readers see whole batches only: the files of an unfinished batch are not part of the table.
-    """
-    _prepare_sink(spark, table, stream.schema, checkpoint)
-    try:
-        drain_available(stream, checkpoint, lambda writer: writer.toTable(table, "parquet"), max_batches=max_batches)
-    finally:
-        spark.catalog.refreshTable(table)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.money import exact, round_money
@@ -10,36 +10,35 @@ from martflow.functions.names import column
 from martflow.operators.joins import hot_keys, salted_join
 from martflow.operators.versions import latest_rows
 from martflow.sources.merge import store_batch
-from martflow.sources.storage import materialize
-from martflow.sources.tables import overwrite_table
-from martflow.streaming.feeds import IS_NEW, Feed, for_each_batch, state_partitions, state_settings, track_keys
+from martflow.sources.publishing import overwrite_table
+from martflow.sources.storage import materialize, scratch_scope
+from martflow.sources.suppression import row_digest
+from martflow.streaming.inbox import Feed, Inbox
+from martflow.streaming.state import state_partitions, state_settings
 
+_DIGEST = "_digest"
 
-def _content_key(names: list[str]) -> Column:
-    """A row's values as an array without trailing nulls, which stays the same when its table gains a column."""
-    last_filled = F.coalesce(
-        *(F.when(column(name).isNotNull(), place) for place, name in reversed(list(enumerate(names, start=1)))),
-        F.lit(0),
-    )
-    return F.slice(F.array(*(column(name).cast("string") for name in names)), 1, last_filled)
+
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    content = rows.drop("landed_on")
+    distinct = rows.groupBy(*map(column, content.columns)).agg(F.min("landed_on").alias("first_landed_on"))
+    return distinct.withColumn(_DIGEST, row_digest(content))
 
 
 def deduplicate(rows: Feed, table: str, checkpoint: str, partitions: int | None = None) -> None:
     """Append each distinct row to a table when it is first seen, with its `first_landed_on`.
 
-    Rows are the same if all columns but `landed_on` are. A repeat is dropped however late it comes, so the
-    state never expires. The feed may gain columns between runs.
+    Rows are the same if all columns but `landed_on` are. A repeat is dropped however late it comes, so the state
+    never expires, but it holds only a SHA-256 of each row. Copies within a batch are merged before they reach the
+    state, so no task has to take them all. The feed may gain columns between runs.
     """
-    stream = rows.stream()
-    content = stream.drop("landed_on").schema
-    key = _content_key(content.names).alias("content")
-    seen = track_keys(stream, [key], F.min("landed_on").alias("first_landed_on"))
-    values = [F.get("content", index).cast(item.dataType).alias(item.name) for index, item in enumerate(content)]
+    inbox = Inbox([rows], checkpoint, [table], _first_arrivals)
 
-    def append(updates: DataFrame, batch: int) -> None:
-        store_batch(updates.where(IS_NEW).select(*values, "first_landed_on"), table, batch)
+    def append(unseen: DataFrame, batch: int) -> None:
+        store_batch(unseen.drop(_DIGEST), table, batch)
 
-    for_each_batch(seen, checkpoint, [table], append, "update", state_settings(state_partitions([rows], partitions)))
+    settings = state_settings(state_partitions([rows], partitions))
+    inbox.drain(inbox.stream().dropDuplicates([_DIGEST]), append, settings=settings)
 
 
 def category_totals(
@@ -50,22 +49,23 @@ def category_totals(
     Items are given their category as they arrive, so the state has one row per category. An item is credited
     by the catalogue of the run that takes it; use a new checkpoint to credit all of them anew.
     """
+    inbox = Inbox([items], checkpoint, [table])
     latest = latest_rows(products, ["product_id"], ["product_category_name"])
-    catalogue = materialize(latest.select("product_id", "product_category_name", F.lit(True).alias("listed")))
-    best_sellers = hot_keys(items.waiting(checkpoint), "product_id")["product_id"]
-    sold = items.stream().select("product_id", "price", "landed_on")
-    categories = (
-        salted_join(sold, catalogue, "product_id", best_sellers, "left")
-        .groupBy(F.col("listed").isNotNull().alias("product_known"), "product_category_name")
-        .agg(
-            F.count("*").alias("total_units"),
-            round_money(F.sum(exact(F.col("price")))).alias("total_revenue"),
-            F.max("landed_on").alias("last_landed_on"),
-        )
-    )
+    best_sellers = hot_keys(inbox.waiting(), "product_id")["product_id"]
 
     def publish(totals: DataFrame, batch: int) -> None:
         overwrite_table(materialize(totals, items.spark), table)
 
-    settings = state_settings(state_partitions([items], partitions))
-    for_each_batch(categories, checkpoint, [table], publish, "complete", settings)
+    with scratch_scope(items.spark):
+        catalogue = materialize(latest.select("product_id", "product_category_name", F.lit(True).alias("listed")))
+        sold = inbox.stream().select("product_id", "price", "landed_on")
+        categories = (
+            salted_join(sold, catalogue, "product_id", best_sellers, "left")
+            .groupBy(F.col("listed").isNotNull().alias("product_known"), "product_category_name")
+            .agg(
+                F.count("*").alias("total_units"),
+                round_money(F.sum(exact(F.col("price")))).alias("total_revenue"),
+                F.max("landed_on").alias("last_landed_on"),
+            )
+        )
+        inbox.drain(categories, publish, "complete", state_settings(state_partitions([items], partitions)))

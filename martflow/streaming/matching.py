@@ -11,7 +11,8 @@ from martflow.operators.joins import hot_keys, salted_join
 from martflow.sources import storage
 from martflow.sources.merge import BATCH, MONTH, month_of, store_batch
 from martflow.sources.tables import scan_table
-from martflow.streaming.feeds import Feed, for_each_batch, log_batch, log_table, state_partitions, state_settings
+from martflow.streaming.inbox import Feed, Inbox
+from martflow.streaming.state import log_batch, log_table, state_partitions, state_settings
 
 _ALERT = ["order_id", "first_landed_on", "due_on"]
 
@@ -41,9 +42,10 @@ def pair_order_lines(orders: Feed, items: Feed, table: str, checkpoint: str, wai
     is several times slower on a backlog and cannot split an order that turns out to be huge. A batch is
     joined only with the logged days that it can reach, and the log's other months are not opened.
     """
+    inbox = Inbox([orders, items], checkpoint, [table, log_table(table)])
     order_date = utc_date(F.col("order_purchase_timestamp")).alias("order_date")
-    heads = orders.stream().select("order_id", "customer_id", order_date, "landed_on", F.lit(True).alias("is_order"))
-    lines = items.stream().select(
+    heads = inbox.stream(0).select("order_id", "customer_id", order_date, "landed_on", F.lit(True).alias("is_order"))
+    lines = inbox.stream(1).select(
         "order_id",
         "order_item_id",
         "product_id",
@@ -62,7 +64,7 @@ def pair_order_lines(orders: Feed, items: Feed, table: str, checkpoint: str, wai
         of_waiting_items = _pairs(log.where(is_order & is_new), log.where(~is_order & ~is_new), huge, wait_days)
         store_batch(of_new_items.union(of_waiting_items), table, batch)
 
-    for_each_batch(heads.unionByName(lines, allowMissingColumns=True), checkpoint, [table, log_table(table)], pair)
+    inbox.drain(heads.unionByName(lines, allowMissingColumns=True), pair)
 
 
 def _rows_of_batch(spark: SparkSession, table: str, batch: int) -> DataFrame:
@@ -86,11 +88,10 @@ def alert_missing_items(
     due when the item feed has moved past its `due_on`; until then it is listed in `<table>_waiting`.
     """
     spark, waiting_table = orders.spark, f"{table}_waiting"
-    events = (
-        orders.stream()
-        .select("order_id", F.col("landed_on").alias("order_on"))
-        .unionByName(items.stream().select("order_id", F.col("landed_on").alias("item_on")), allowMissingColumns=True)
-    )
+    inbox = Inbox([orders, items], checkpoint, [table, waiting_table])
+    placed = inbox.stream(0).select("order_id", F.col("landed_on").alias("order_on"))
+    filled = inbox.stream(1).select("order_id", F.col("landed_on").alias("item_on"))
+    events = placed.unionByName(filled, allowMissingColumns=True)
     progress = events.groupBy("order_id").agg(
         F.min("order_on").alias("first_landed_on"),
         F.date_add(F.min("order_on"), grace_days).alias("due_on"),
@@ -111,8 +112,7 @@ def alert_missing_items(
         _append_alerts(unfilled.where(is_due), table, batch)
         store_batch(unfilled.where(~is_due), waiting_table, batch)
 
-    settings = state_settings(state_partitions([orders, items], partitions))
-    for_each_batch(progress, checkpoint, [table, waiting_table], review, "update", settings)
+    inbox.drain(progress, review, "update", state_settings(state_partitions([orders, items], partitions)))
 
 
 def alert_waiting_orders(spark: SparkSession, table: str, checkpoint: str) -> None:

@@ -14,16 +14,8 @@ from martflow.plans.lines import dated_orders, with_purchase_date
 from martflow.sources.merge import BATCH, MONTH, merge_into, month_of, months_in, replace_months
 from martflow.sources.storage import materialize
 from martflow.sources.tables import scan_table
-from martflow.streaming.feeds import (
-    IS_NEW,
-    Feed,
-    for_each_batch,
-    log_batch,
-    log_table,
-    state_partitions,
-    state_settings,
-    track_keys,
-)
+from martflow.streaming.inbox import Feed, Inbox
+from martflow.streaming.state import IS_NEW, log_batch, log_table, state_partitions, state_settings, track_keys
 
 BUYER = "customer_unique_id"
 
@@ -35,9 +27,10 @@ def hourly_orders(orders: Feed, table: str, checkpoint: str, max_late_days: int
     and not by a watermark, which one wrong date in the future would push past valid rows. Each batch logs
     its orders in `<table>_log`, and only the days that it touches are counted again.
     """
+    inbox = Inbox([orders], checkpoint, [table, log_table(table)])
     hour = ["order_date", "order_hour", "sales_channel"]
     timely = (
-        dated_orders(orders.stream())
+        dated_orders(inbox.stream())
         .where(F.datediff("landed_on", "order_date") <= max_late_days)
         .withColumn("order_hour", F.hour("purchased_at"))
     )
@@ -53,7 +46,7 @@ def hourly_orders(orders: Feed, table: str, checkpoint: str, max_late_days: int
         )
         merge_into(table, counts, hour, "order_date")
 
-    for_each_batch(timely, checkpoint, [table, log_table(table)], recount)
+    inbox.drain(timely, recount)
 
 
 def _reached_events(log: DataFrame, batch: int, gap: timedelta) -> tuple[DataFrame, list[int]]:
@@ -87,7 +80,8 @@ def order_sessions(orders: Feed, table: str, checkpoint: str, gap: timedelta = t
     orders in `<table>_log`, and replaces just the sessions that they reach.
     """
     spark, session = orders.spark, ["customer_id", "session_start"]
-    placed = dated_orders(orders.stream()).select("customer_id", "order_id", "purchased_at")
+    inbox = Inbox([orders], checkpoint, [table, log_table(table)])
+    placed = dated_orders(inbox.stream()).select("customer_id", "order_id", "purchased_at")
 
     def regroup(rows: DataFrame, batch: int) -> None:
         events, months = _reached_events(log_batch(spark, rows.distinct(), table, batch, "purchased_at"), batch, gap)
@@ -104,7 +98,7 @@ def order_sessions(orders: Feed, table: str, checkpoint: str, gap: timedelta = t
             sessions = sessions.unionByName(stored.join(outdated, session, "left_anti"))
         replace_months(sessions, table, months)
 
-    for_each_batch(placed, checkpoint, [table, log_table(table)], regroup)
+    inbox.drain(placed, regroup)
 
 
 def _loyalty(rows: DataFrame, group: list[str]) -> DataFrame:
@@ -141,9 +135,10 @@ def customer_loyalty(
     The state has one small row per buyer and order, never a buyer's set of orders, so the guest account is
     spread over all tasks. `customers` is read as it is at the time of each batch.
     """
-    placed = with_purchase_date(orders.stream()).select("customer_id", "order_id", "order_date", "landed_on")
+    inbox = Inbox([orders], checkpoint, [table])
+    placed = with_purchase_date(inbox.stream()).select("customer_id", "order_id", "order_date", "landed_on")
     accounts = customers.select("customer_id", BUYER).distinct()
-    busy_accounts = hot_keys(orders.waiting(checkpoint), "customer_id")["customer_id"]
+    busy_accounts = hot_keys(inbox.waiting(), "customer_id")["customer_id"]
     seen = track_keys(
         salted_join(placed, accounts, "customer_id", busy_accounts),
         [BUYER, "order_id"],
@@ -166,4 +161,4 @@ def customer_loyalty(
         )
         merge_into(table, _loyalty(daily, [BUYER]), [BUYER], "first_arrived_on", _loyalty, once_per="last_batch")
 
-    for_each_batch(seen, checkpoint, [table], add, "update", state_settings(state_partitions([orders], partitions)))
+    inbox.drain(seen, add, "update", state_settings(state_partitions([orders], partitions)))

@@ -1,18 +1,15 @@
-"""What the streaming jobs share: their inputs, their state, and telling new keys from known ones."""
+"""What the streaming jobs share: their state, their logs, and telling new keys from known ones."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.config import SilverEntity
-from martflow.sources import storage
-from martflow.sources.landing import with_landed_on
 from martflow.sources.merge import store_batch
-from martflow.sources.tables import drain_available, pair_checkpoint, scan_table, stream_table
+from martflow.sources.tables import scan_table
+from martflow.streaming.inbox import Feed
 
 IS_NEW = "_is_new"
 
@@ -28,34 +25,6 @@ _STATE_STORE = {
 }
 
 
-@dataclass(frozen=True)
-class Feed:
-    """An append-only table whose rows arrive in the order of `landed_on`, or of their ingest stamp.
-
-    A bronze table can be given with the silver entity whose `rules` its rows must pass.
-    """
-
-    spark: SparkSession
-    table: str
-    rules: SilverEntity | None = None
-
-    def _prepare(self, rows: DataFrame) -> DataFrame:
-        return with_landed_on(self.rules.validate(rows) if self.rules else rows)
-
-    def stream(self) -> DataFrame:
-        """The rows as a stream. A run takes all new files in one batch, which keeps the arrival order."""
-        return self._prepare(stream_table(self.spark, self.table))
-
-    def waiting(self, checkpoint: str) -> DataFrame:
-        """The rows of the files written since the checkpoint's last stored batch began. Older files are not opened."""
-        rows = scan_table(self.spark, self.table)
-        batch = storage.last_numbered_file(self.spark, f"{checkpoint}/commits")
-        if batch is not None:
-            began = storage.modified_millis(self.spark, f"{checkpoint}/offsets/{batch}")
-            rows = rows.where(F.unix_millis("_metadata.file_modification_time") >= began)
-        return self._prepare(rows)
-
-
 def state_partitions(feeds: Sequence[Feed], requested: int | None = None) -> int:
     """The number of state partitions: as `requested`, or one per input split and at least one per core.
 
@@ -92,16 +61,3 @@ def log_batch(spark: SparkSession, rows: DataFrame, table: str, batch: int, date
     """Store a batch's rows in the table's log, and return all logged rows. Filter them by month or batch."""
     store_batch(rows, log_table(table), batch, dated_by)
     return scan_table(spark, log_table(table))
-
-
-def for_each_batch(
-    stream: DataFrame,
-    checkpoint: str,
-    tables: Sequence[str],
-    handle: Callable[[DataFrame, int], None],
-    mode: str = "append",
-    settings: Mapping[str, object] | None = None,
-) -> None:
-    """Drain a stream through `handle(rows, batch)`, which writes `tables` and must be safe to repeat for a batch."""
-    pair_checkpoint(stream.sparkSession, checkpoint, *tables)
-    drain_available(stream, checkpoint, lambda writer: writer.foreachBatch(handle).start(outputMode=mode), settings)

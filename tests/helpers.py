@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.queries.archive import small_result
 from martflow.sources.storage import unique_name
+from martflow.sources.tables import VERSION_MARK
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
@@ -52,3 +57,31 @@ def land(folder: str | Path, content: str, modified: float | None = None) -> Non
     path.write_bytes(content.encode())
     if modified is not None:
         os.utime(path, (modified, modified))
+
+
+def table_names(spark: SparkSession, namespace: str) -> set[str]:
+    """The tables of a namespace, counting a stored version as the name that it belongs to."""
+    return {row.tableName.partition(VERSION_MARK)[0] for row in spark.sql(f"SHOW TABLES IN {namespace}").collect()}
+
+
+def files_under(folder: str | Path, pattern: str = "*.parquet") -> set[Path]:
+    """The files on disk, whether or not any table still lists them."""
+    return {path for path in Path(folder).rglob(pattern) if path.is_file()}
+
+
+class Interrupted(Exception):
+    """Stands in for the death of the process."""
+
+
+@contextmanager
+def interrupted_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to fail because a function does, from its given call on."""
+    plain, calls = getattr(owner, name), itertools.count(1)
+
+    def failing(*arguments: object, **options: object) -> object:
+        if next(calls) >= call:
+            raise Interrupted("made-up interruption")
+        return plain(*arguments, **options)
+
+    with mock.patch.object(owner, name, failing), pytest.raises(Exception, match="made-up interruption"):
+        yield

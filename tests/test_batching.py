@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import itertools
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from martflow.config import BronzeEntity
 from martflow.layers.bronze import ingest_evolving
+from martflow.layers.compaction import compact_layers
 from martflow.layers.current import merge_address_history, upsert_orders
 from martflow.layers.incremental import SalesTables, refresh_sales
 from martflow.queries import sql, streams
-from martflow.queries.archive import deliveries, read_silver, read_table
+from martflow.queries.archive import Workspace, deliveries, read_silver, read_table
 from martflow.queries.catalogue import all_queries
 from martflow.sources import storage
-from martflow.sources.merge import stored_rows
-from martflow.streaming.feeds import Feed
+from martflow.sources.merge import BATCH, stored_rows
+from martflow.streaming import inbox, items
+from martflow.streaming.inbox import Feed
 from martflow.streaming.items import deduplicate
 from tests import compare
-from tests.helpers import land, rows_of
+from tests.helpers import files_under, interrupted_at, land, rows_of
 
 STREAMS = [name for name, query in all_queries().items() if query.__module__ == streams.__name__]
 
@@ -37,19 +41,37 @@ def forget_last_commit(spark, checkpoint: str) -> None:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_survives_other_splits_and_repeated_batches(spark, odd_data, monkeypatch, name):
-    plain_feeds = streams.Replay.feeds
+    plain_drain = inbox.drain_available
 
-    def crashing_feeds(replay, *entities, **options):
-        for feeds in plain_feeds(replay, *entities, **options):
-            yield feeds
-            forget_last_commit(spark, replay.checkpoint)
-        yield feeds
+    def crashing_drain(stream, checkpoint: str, *sink: object) -> None:
+        plain_drain(stream, checkpoint, *sink)
+        forget_last_commit(spark, checkpoint)
+        plain_drain(stream, checkpoint, *sink)
 
     monkeypatch.setattr(streams, "RESTARTS", ("2023-09-15", "2024-04-02"))
-    monkeypatch.setattr(streams.Replay, "feeds", crashing_feeds)
+    monkeypatch.setattr(inbox, "drain_available", crashing_drain)
     compare.assert_matches_sql(all_queries()[name](spark, odd_data), sql.statement(name), odd_data)
 
 
+@pytest.mark.parametrize("deliver", [Workspace.append_bronze, Workspace.load_bronze])
+def test_a_backlog_of_mixed_days_is_committed_in_several_batches(spark, workspace, odd_data, deliver):
+    early, late = deliveries(read_table(spark, odd_data, "raw_order_items"), "2024-11-01")
+    feed = Feed(spark, workspace.table("bronze_order_items"), batch_rows=early.count() // 3)
+    table, checkpoint = workspace.table("distinct"), workspace.checkpoint("distinct")
+    deliver(workspace, {"order_items": early.repartition(3)})
+    with interrupted_at(items, "store_batch", call=2):
+        deduplicate(feed, table, checkpoint, partitions=2)
+    deliver(workspace, {"order_items": late})
+    compact_layers(spark, workspace.config().only("order_items"))
+    deduplicate(feed, table, checkpoint)
+
+    assert_stored_as_stated(spark, table, "stream_item_dedup", odd_data)
+    days = rows_of(workspace.read("distinct").groupBy(BATCH).agg(F.min("first_landed_on"), F.max("first_landed_on")))
+    assert len(days) > 3 and all(before[2] < after[1] for before, after in itertools.pairwise(days))
+    # Only the slice of the interrupted run is left, since no later run made it.
+    assert {path.parent.name for path in files_under(f"{checkpoint}/inbox")} == {"1"}
+
+
 def test_deduplication_continues_when_its_feed_gains_a_column(spark, workspace):
     bronze = BronzeEntity(f"{workspace.folder}/in", workspace.table("bronze"), workspace.checkpoint("bronze"))
     # Made-up files. The second repeats both rows of the first, once with a value in its new column.

@@ -28,8 +28,10 @@ def test_each_process_continues_the_tables_of_the_one_before(spark, tmp_path):
     def run(job: str) -> None:
         variables = [f"--set={name}={tmp_path / name}" for name in ("landing", "checkpoints")]
         settings = [f"--conf=spark.sql.warehouse.dir={tmp_path}", "--conf=spark.master=local[4]"]
+        settings.append(f"--conf=spark.checkpoint.dir={tmp_path / 'shared'}")
         command = [sys.executable, "-m", "martflow", job, RETAIL, *variables, *settings]
-        subprocess.run(command, cwd=Path(martflow.__file__).parent.parent, check=True, timeout=300)
+        # Reading the output to its end also waits for the JVM, which outlives the command by a moment.
+        subprocess.run(command, cwd=Path(martflow.__file__).parents[1], check=True, timeout=300, stdout=subprocess.PIPE)
 
     landing, tables = tmp_path / "landing", tmp_path / "retail.db"
     for entity in ("products", "customers"):
@@ -40,9 +42,10 @@ def test_each_process_continues_the_tables_of_the_one_before(spark, tmp_path):
     run("refresh")
     land(landing / "order_items", "coupon,order_id,order_item_id,product_id,price\nX,o1,2,p1,7")
     run("refresh")
-    assert rows_of(spark.read.parquet(str(tables / "gold_sales_summary")), "total_revenue") == [(12.0,)]
+    assert rows_of(spark.read.parquet(str(tables / "gold_sales_summary__v2")), "total_revenue") == [(12.0,)]
     run("drop-marts")
     assert {folder.name.partition("_")[0] for folder in tables.iterdir()} == {"bronze", "silver"}
+    assert not any((tmp_path / "shared" / "martflow").iterdir())
 
 
 def test_query_result_is_written_to_a_folder(spark, odd_data, tmp_path):

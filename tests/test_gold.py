@@ -11,7 +11,7 @@ from martflow.layers.gold import MARTS, drop_marts, run_gold
 from martflow.layers.refresh import refresh_pipeline
 from martflow.plans import marts
 from martflow.plans.lines import valid_orders
-from tests.helpers import as_text, land, rows_of, text_frame
+from tests.helpers import as_text, land, rows_of, table_names, text_frame
 
 EXPORTS = {
     "orders": """
@@ -148,8 +148,8 @@ def test_files_reach_the_marts_and_late_ones_change_their_own_date(spark, worksp
 
     drop_marts(spark, config)
     drop_marts(spark, config)
-    left = {table.name for table in spark.catalog.listTables(workspace.namespace)}
-    assert left == {f"{layer}_{entity}" for layer in ("bronze", "silver") for entity in ENTITIES}
+    layers = {name.format(entity) for name in ("bronze_{}", "bronze_{}_files", "silver_{}") for entity in ENTITIES}
+    assert table_names(spark, workspace.namespace) == layers
 
 
 def test_gold_needs_a_configuration(spark):

@@ -15,9 +15,10 @@ from martflow.layers.current import merge_address_history, upsert_orders
 from martflow.layers.incremental import SalesTables, refresh_sales
 from martflow.queries.archive import Workspace
 from martflow.sources.merge import MONTH
-from martflow.sources.tables import TableConflict, drop_table
+from martflow.sources.publishing import drop_table
+from martflow.sources.tables import TableConflict
 from martflow.streaming import items, matching, orders
-from martflow.streaming.feeds import Feed
+from martflow.streaming.inbox import Feed
 from tests.helpers import frame, rows_of
 
 ORDERS = "order_id string, customer_id string, order_purchase_timestamp string, sales_channel string, landed_on date"

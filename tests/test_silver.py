@@ -12,8 +12,9 @@ from martflow.layers.refresh import ingest_and_validate
 from martflow.layers.silver import rebuild_silver, run_silver
 from martflow.operators.rules import Rule, RuleError
 from martflow.session import JobsFailed
-from martflow.sources.tables import TableConflict
-from tests.helpers import land, rows_of
+from martflow.sources.loads import LoadTable
+from martflow.sources.tables import TableConflict, stored_versions
+from tests.helpers import land, rows_of, table_names
 
 HAS_A = Rule("a", "is_not_null")
 
@@ -63,7 +64,26 @@ def test_a_failed_rebuild_puts_the_old_table_back(spark, workspace, config):
         rebuild_silver(spark, faulty)
     deliver(spark, config, "a\n2\n")
     assert rows_of(workspace.read("silver"), "a") == [("1",), ("2",)]
-    assert {table.name for table in spark.catalog.listTables(workspace.namespace)} == {"bronze", "silver"}
+    assert table_names(spark, workspace.namespace) == {"bronze", "bronze_files", "silver"}
+    assert stored_versions(spark, workspace.table("silver")) == [1]
+
+
+def test_readers_see_the_old_silver_until_the_rebuild_is_complete(spark, workspace, config, monkeypatch):
+    for content in ("a\n1\n", "a\n-1\n"):
+        deliver(spark, config, content)
+    plain_append, seen = LoadTable.append, []
+
+    def watched_append(*arguments: object) -> None:
+        plain_append(*arguments)
+        seen.append(rows_of(spark.table(workspace.table("silver")), "a"))
+
+    monkeypatch.setattr(LoadTable, "append", watched_append)
+    changes = {"data_quality_filters": [Rule("a", "a >= 0")], "checkpoint": workspace.checkpoint("numeric")}
+    rebuild_silver(spark, config.amend("silver", "x", max_files_per_trigger=1, **changes))
+    assert seen == [[("-1",), ("1",)]] * 2 and rows_of(workspace.read("silver"), "a") == [(1.0,)]
+    assert stored_versions(spark, workspace.table("silver")) == [2]
+    with pytest.raises(JobsFailed, match="has progress"):
+        run_silver(spark, config)
 
 
 def test_an_entity_resumes_after_a_stored_batch_while_the_others_finish(spark, workspace, config):

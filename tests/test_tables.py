@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martflow.sources import storage
 from martflow.sources.merge import merge_into, store_batch, stored_rows
-from martflow.sources.tables import overwrite_table
+from martflow.sources.publishing import overwrite_table
 from tests.helpers import frame, rows_of
 
 
