@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from martflow.config import Config, ConfigError
 from martflow.layers.gold import mart_table, published_marts, run_gold
+from martflow.layers.star import DIMENSIONS
 from martflow.operators.joins import skew_join
 from martflow.operators.rules import CLEANERS
 from martflow.session import side_by_side
 from martflow.sources.landing import landed_on
 from martflow.sources.loads import LoadTable
-from martflow.sources.publishing import drop_unused_versions
+from martflow.sources.publishing import drop_unused_versions, overwrite_table
 from martflow.sources.storage import materialize, scratch_scope
 from martflow.sources.suppression import suppress
+from martflow.sources.tables import scan_table
 
 log = logging.getLogger(__name__)
 
@@ -65,20 +67,37 @@ class _Erasure:
             return marked.withColumn(self.blanked, F.when(stays, F.col(self.blanked)))
         return marked.where(stays)
 
+    def unlabel(self, spark: SparkSession, dimension: str) -> None:
+        """Take the ids out of a dimension's labels. Its members keep their keys, so that their sales still count."""
+        members = scan_table(spark, dimension)
+        marked = skew_join(members.withColumn(_KEY, F.col("label")), self._ids, _KEY, "left")
+        unlabelled = marked.withColumn("label", F.when(F.col(_EXPIRED).isNull(), F.col("label")))
+        overwrite_table(unlabelled.select(members.columns), dimension)
+        drop_unused_versions(spark, dimension)
+
     def apply(self, table: LoadTable | None) -> None:
         if table:
             table.rewrite(self.concerned, self._erased)
 
 
+def _erase_from_gold(spark: SparkSession, config: Config, buyers: _Erasure) -> None:
+    if _BUYER_MART in published_marts(spark, config):
+        run_gold(spark, config, [_BUYER_MART])
+        drop_unused_versions(spark, mart_table(config, _BUYER_MART))
+    dimension = mart_table(config, DIMENSIONS["customer"].table)
+    if spark.catalog.tableExists(dimension):
+        buyers.unlabel(spark, dimension)
+
+
 def erase_inactive(spark: SparkSession, config: Config, cutoff: date) -> None:
     """Erase the buyers without a customer row or an order since `cutoff` from all layers.
 
-    Their customer rows are deleted from bronze, silver and quarantine, the orders of accounts that thereby lose their
-    last row lose their notes, and the customer mart is replaced with no earlier copy left. Only partitions that hold
-    such rows are rewritten. If the same rows are delivered again, bronze erases them on arrival.
+    Their customer rows are deleted from bronze, silver and quarantine, and the orders of accounts that thereby lose
+    their last row lose their notes. Only partitions that hold such rows are rewritten. The customer mart and dimension
+    are replaced with no earlier copy left. If the same rows are delivered again, bronze erases them on arrival.
 
     The bronze customers, which decide who has expired, go last. So an interrupted call is completed by the next, and
-    one more changes nothing. Landing files, and tables that other jobs have derived, are not touched.
+    one more changes nothing. Landing files, merged tables and the tables of streams are not touched.
     """
     if not {"customers", "orders"} <= set(config.silver):
         raise ConfigError("Erasing buyers needs silver.customers and silver.orders in the configuration.")
@@ -86,19 +105,20 @@ def erase_inactive(spark: SparkSession, config: Config, cutoff: date) -> None:
     bronze = {entity: LoadTable.open(spark, config.silver[entity].source_table) for entity in steps}
     with scratch_scope(spark):
         pairs = materialize(expiry(bronze["customers"].rows(), bronze["orders"].rows(), cutoff))
+        if pairs.where("expired").isEmpty():
+            return
 
-        def erase_downstream(entity: str) -> _Erasure:
+        def erase_from_silver(entity: str) -> tuple[_Erasure, _Erasure]:
             raw, silver = _Erasure(pairs, *steps[entity], {}), config.silver[entity]
             suppress(raw.concerned(bronze[entity].rows()), bronze[entity].name, raw.blanked)
             cleaned = _Erasure(pairs, *steps[entity], silver.data_cleaning) if silver.data_cleaning else raw
             for name in silver.tables:
                 cleaned.apply(LoadTable.find(spark, name))
-            return raw
-
-        erasures = side_by_side(spark, {entity: partial(erase_downstream, entity) for entity in steps})
-        if _BUYER_MART in published_marts(spark, config) and not pairs.where("expired").isEmpty():
-            run_gold(spark, config, [_BUYER_MART])
-            drop_unused_versions(spark, mart_table(config, _BUYER_MART))
-        for entity, erasure in erasures.items():
-            erasure.apply(bronze[entity])
+            return raw, cleaned
+
+        erasures = side_by_side(spark, {entity: partial(erase_from_silver, entity) for entity in steps})
+        _, cleaned_buyers = erasures["customers"]
+        _erase_from_gold(spark, config, cleaned_buyers)
+        for entity, (raw, _) in erasures.items():
+            raw.apply(bronze[entity])
     log.info("Buyers who were inactive since %s are erased", cutoff)

@@ -22,7 +22,7 @@ from martflow.sources.loads import BOOKKEEPING, SOURCE_FILE
 _ORDER_COLUMNS = ("order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_note", "sales_channel")
 _ITEM_COLUMNS = ("order_id", "order_item_id", "product_id", "price", "freight_value", "coupon_code")
 _BACKLOG_BATCHES = 3
-_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.autoBroadcastJoinThreshold": -1}
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def _now_millis() -> int:
@@ -83,7 +83,7 @@ def bronze_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the item files of 2023 and then the rest in splits of two kilobytes, and return the rows."""
+    """Ingest the item files of 2023 and then the rest in splits of four kilobytes, and return the rows."""
     workspace = Workspace.create(spark)
     config = workspace.config().only("order_items")
     for files in deliveries(read_table(spark, data_dir, "landing_files"), "2024-01-01"):

@@ -1 +1 @@
-"""Reading and writing: landing folders, catalog tables, merges and scratch space."""
+"""Reading and writing: landing folders, published tables, loads, merges and scratch space."""

@@ -1,5 +1,5 @@
 """Tables kept current by Structured Streaming.
 
-Each job processes what has arrived since its checkpoint and then stops, so it can be scheduled as often
-as needed. A job that is stopped or fails resumes without losing or doubling a row.
+Each job processes what has arrived since its checkpoint, in bounded batches, and then stops, so it can be scheduled
+as often as needed. A job that is stopped or fails resumes without losing or doubling a row.
 """

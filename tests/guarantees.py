@@ -1,4 +1,4 @@
-"""Checks for the queries whose result SQL cannot state: estimates, iterative scores and models.
+"""Checks for the queries whose result SQL cannot state: estimates, iterative scores, models and file counts.
 
 Each takes the result and a DuckDB connection to the same data, recomputes the exact parts by brute force, and
 holds the rest to its error bound or to its accuracy on held-out data. It returns the measured figure.
@@ -225,7 +225,28 @@ def check_categories(result: pa.Table, connection: DuckDBPyConnection) -> str:
     return f"accuracy {accuracy:.3f}"
 
 
+def check_compaction(result: pa.Table, connection: DuckDBPyConnection) -> str:
+    counts = """-- uses: silver, verdicts
+        SELECT layer, entity, count(*) FILTER (is_stored AND landed_on < '2024-10-01'
+                AND (layer = 'bronze' OR landed_on < '2024-07-01')) AS rows_before,
+            rows_before AS rows_after, count(*) FILTER (is_stored) AS rows_final
+        FROM (
+            SELECT *, landed_on IS NOT NULL AND (layer = 'bronze' OR is_valid) AS is_stored
+            FROM (SELECT entity, unnest(['bronze', 'silver']) AS layer FROM entities) LEFT JOIN verdicts USING (entity)
+        )
+        GROUP BY layer, entity
+    """
+    _assert_exact_part(result, connection.sql(with_shared(counts)).to_arrow_table())
+    tables = result.to_pandas()
+    assert (tables.files_after <= 2 + tables.rows_before / 500_000).all()
+    for table in tables[tables.layer == "bronze"].itertuples():
+        days = f"SELECT count(DISTINCT landed_on) FROM raw_{table.entity} WHERE landed_on < '2024-10-01'"
+        assert [(table.files_before,)] == connection.sql(days).fetchall()
+    return f"{tables.files_before.sum()} files became {tables.files_after.sum()}"
+
+
 CHECKS = {
+    "compact_layer_tables": check_compaction,
     "copurchase_pagerank": check_pagerank,
     "approx_distinct_buyers": check_distinct_buyers,
     "approx_order_value_quantiles": check_quantiles,
