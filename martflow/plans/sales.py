@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from martflow.operators.joins import hot_keys, salted_join
 from martflow.operators.versions import latest_rows
 from martflow.plans.lines import BUYER_AND_PLACE, customer_lines, dated_orders, order_lines, with_purchase_date
 from martflow.plans.marts import PRODUCT, period_totals
-from martflow.sources.storage import materialize
 
 
 def monthly_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -118,31 +115,29 @@ def daily_sales_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
 def regional_sales_rollup(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, orders and buyers per city, per state and in total.
 
-    Orders and buyers are counted afresh at each `level`, since a buyer may be listed in several places.
+    A buyer may be listed in several places, so orders and buyers do not add up. Each is reduced to one row per place,
+    of which the first in a state counts for the state, and the very first for the total.
     """
-    place = ["customer_state", "customer_city"]
+    state, city, is_order = F.col("customer_state"), F.col("customer_city"), F.col("is_order")
     lines = customer_lines(order_lines(orders, items, by_order=["customer_id"]), customers)
-    lines = materialize(lines.select(*place, "order_id", "customer_unique_id", "revenue"))
-
-    def per_level(rows: DataFrame, measure: Column, name: str) -> list[DataFrame]:
-        levels = {"city": place, "state": place[:1], "total": []}
-        return [
-            rows.groupBy(F.lit(level).alias("level"), *keys).agg(measure.alias(name)) for level, keys in levels.items()
-        ]
-
-    # One rollup with two distinct counts would copy every line nine times before its shuffle.
-    parts = [
-        *per_level(lines.groupBy(*place).agg(F.sum("revenue").alias("revenue")), F.sum("revenue"), "revenue"),
-        *per_level(lines, F.count_distinct("order_id"), "total_orders"),
-        *per_level(lines, F.count_distinct("customer_unique_id"), "total_buyers"),
-    ]
+    members = lines.select(state, city, "revenue", F.posexplode(F.array("order_id", "customer_unique_id")))
+    places = members.groupBy((F.col("pos") == 0).alias("is_order"), F.col("col").alias("member"), state, city)
+    by_place = Window.partitionBy("is_order", "member").orderBy(state, city)
+    is_first = F.row_number().over(by_place) == 1
+    reach = F.when(is_first, 3).when(~state.eqNullSafe(F.lag(state).over(by_place)), 2).otherwise(1)
+    levels = F.explode(F.slice(F.lit(["city", "state", "total"]), 1, F.col("reach")))
+    level = F.col("level")
     totals = (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        .groupBy("level", *place)
+        places.agg(F.sum(F.when(F.col("pos") == 0, F.col("revenue"))).alias("revenue"))
+        .withColumn("reach", reach)
+        .withColumn("level", levels)
+        .withColumn("customer_state", F.when(level != "total", state))
+        .withColumn("customer_city", F.when(level == "city", city))
+        .groupBy(level, state, city)
         .agg(
             cents(F.sum("revenue")).alias("revenue"),
-            F.sum("total_orders").alias("total_orders"),
-            F.sum("total_buyers").alias("total_buyers"),
+            F.count_if(is_order).alias("total_orders"),
+            F.count(F.when(~is_order, F.col("member"))).alias("total_buyers"),
         )
     )
     return totals.select(
