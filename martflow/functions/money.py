@@ -6,6 +6,8 @@ Amounts are therefore added as decimals, and become doubles only in a finished r
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,14 +17,21 @@ def number(text: Column) -> Column:
     return text.try_cast("double")
 
 
-def exact(amount: Column) -> Column:
-    """Text or a double as a decimal with six places, read without a detour over a double.
+def try_exact(amount: Column) -> Column:
+    """Text or a double as a decimal with six places, read without a detour over a double; null if that is impossible.
 
-    Null if unreadable or not finite. It holds 22 digits before the point, the most that leaves Spark room for sums.
+    It holds 22 digits before the point, the most that leaves Spark room for sums.
     """
     return amount.try_cast("decimal(28,6)")
 
 
+def exact(amount: Column) -> Column:
+    """`try_exact` for money: null only if unreadable or not finite. A longer amount is an error, not a missing one."""
+    is_too_long = F.abs(number(amount)).between(1e22, sys.float_info.max)
+    error = F.raise_error(F.concat(F.lit("An amount has over 22 digits; reject it by a rule: "), amount.cast("string")))
+    return F.coalesce(try_exact(amount), F.when(is_too_long, error))
+
+
 def gross_value(price: Column, freight: Column) -> Column:
     """Price plus freight. Unknown freight is not free freight, so the result is then null."""
     return price + freight

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.functions.money import exact
+from martflow.functions.money import try_exact
 from martflow.sources.publishing import overwrite_table
 from martflow.sources.tables import scan_table
 
@@ -17,8 +17,8 @@ def fare_by_zone(trips: DataFrame) -> DataFrame:
     decimal holds, such as NaN, is added as doubles instead.
     """
     fare = F.col("fare_amount")
-    all_exact = F.every(exact(fare).cast("double").eqNullSafe(fare))
-    total = F.when(all_exact, F.sum(exact(fare)).cast("double")).otherwise(F.sum(fare))
+    all_exact = F.every(try_exact(fare).cast("double").eqNullSafe(fare))
+    total = F.when(all_exact, F.sum(try_exact(fare)).cast("double")).otherwise(F.sum(fare))
     return trips.groupBy("pickup_zip").agg(total.alias("total_fare"))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.money import exact, number
+from martflow.functions.money import number, try_exact
 from martflow.operators.joins import hot_keys, salted_join, skew_join
 from martflow.sources.storage import materialize
 
@@ -20,7 +20,7 @@ _MEDIAN_ACCURACY = 1000
 
 def _with_weight_and_state(items: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Add one `weight_band` and one `state` to every item, however often its product or order was exported."""
-    grams = exact(F.col("product_weight_g"))
+    grams = try_exact(F.col("product_weight_g"))
     band = F.floor(F.log(F.when(grams > 0, grams)) * _BANDS_PER_LOG)
     weights = products.groupBy("product_id").agg(F.max(band).alias("weight_band"))
     accounts = customers.groupBy("customer_id").agg(F.min(F.upper(F.trim("customer_state"))).alias("state"))
@@ -43,7 +43,7 @@ def freight_estimates(
     lines = items.select("order_id", "order_item_id", "product_id", "landed_on", number(freight).alias("freight_value"))
     described = materialize(_with_weight_and_state(lines, raw_orders, raw_products, raw_customers))
     is_known = (F.col("landed_on") < F.lit(cutoff).cast("date")) & freight.isNotNull()
-    training = described.where(is_known & exact(freight).isNotNull())
+    training = described.where(is_known & try_exact(freight).isNotNull())
 
     def median(value):
         return F.percentile_approx(value, 0.5, _MEDIAN_ACCURACY)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +30,11 @@ def test_money_rounds_halves_away_from_zero(spark):
     assert_maps(spark, lambda text: money.round_money(money.exact(text)), expected)
 
 
+def test_an_amount_that_is_too_long_is_an_error_and_not_a_missing_one(spark):
+    with pytest.raises(Exception, match="over 22 digits"):
+        assert_maps(spark, money.exact, {"-1e22": None})
+
+
 def test_ratio_equals_exact_division(spark):
     cases = [(Decimal(cents) / 100, count) for cents in range(-310, 310, 3) for count in (1, 2, 4, 6, 7, 200)]
     rows = frame(spark, "amount decimal(18,6), n bigint", [*cases, (Decimal(5), 0)])
