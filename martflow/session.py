@@ -17,6 +17,11 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Every stream runs in a copy of the session. These two let all copies, and later runs, share compiled plans.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording where in Python each column was built doubles the calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _settings_lock = threading.RLock()

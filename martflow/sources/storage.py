@@ -120,8 +120,13 @@ def hand_over(df: DataFrame, path: str) -> Iterator[None]:
     system.delete(location, True)
 
 
+def _java_class(spark: SparkSession, name: str):
+    """By its full name, a class takes one call to the JVM instead of one for each package."""
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -153,7 +158,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
     return sorted(path.getName() for path in paths)
 
 
@@ -178,7 +183,7 @@ def _note_version(spark: SparkSession, path: str) -> tuple[int, str | None]:
         return -1, None
     stream = system.open(location)
     try:
-        return tuple(json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+        return tuple(json.loads(_java_class(spark, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")))
     except json.JSONDecodeError:
         return -1, None
     except Py4JJavaError as error:
