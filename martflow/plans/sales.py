@@ -124,20 +124,19 @@ def regional_sales_rollup(orders: DataFrame, items: DataFrame, customers: DataFr
     places = members.groupBy((F.col("pos") == 0).alias("is_order"), F.col("col").alias("member"), state, city)
     by_place = Window.partitionBy("is_order", "member").orderBy(state, city)
     is_first = F.row_number().over(by_place) == 1
-    reach = F.when(is_first, 3).when(~state.eqNullSafe(F.lag(state).over(by_place)), 2).otherwise(1)
-    levels = F.explode(F.slice(F.lit(["city", "state", "total"]), 1, F.col("reach")))
-    level = F.col("level")
+    counts_at = F.array(F.lit(True), is_first | ~state.eqNullSafe(F.lag(state).over(by_place)), is_first)
+    level, counts = F.col("level"), F.col("counts")
     totals = (
         places.agg(F.sum(F.when(F.col("pos") == 0, F.col("revenue"))).alias("revenue"))
-        .withColumn("reach", reach)
-        .withColumn("level", levels)
+        .withColumn("levels", F.map_from_arrays(F.lit(["city", "state", "total"]), counts_at))
+        .select("*", F.explode("levels").alias("level", "counts"))
         .withColumn("customer_state", F.when(level != "total", state))
         .withColumn("customer_city", F.when(level == "city", city))
         .groupBy(level, state, city)
         .agg(
             cents(F.sum("revenue")).alias("revenue"),
-            F.count_if(is_order).alias("total_orders"),
-            F.count(F.when(~is_order, F.col("member"))).alias("total_buyers"),
+            F.count_if(counts & is_order).alias("total_orders"),
+            F.count(F.when(counts & ~is_order, F.col("member"))).alias("total_buyers"),
         )
     )
     return totals.select(

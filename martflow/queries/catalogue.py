@@ -7,11 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.queries import ingest, marts, predictions, quality, reports, streams, validation
+from martflow.queries import ingest, marts, predictions, quality, reports, streams, upkeep, validation
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ingest, validation, marts, reports, quality, streams, predictions)
+_MODULES = (ingest, validation, marts, upkeep, reports, quality, streams, predictions)
 
 
 def all_queries() -> dict[str, Query]:

@@ -55,7 +55,7 @@ def test_sales_mart_shuffles_the_items_once_and_reduces_both_sides_first(spark,
         (marts.product_totals, "products", 7),
         (marts.repeat_customers, "customers", 10),
         (products.category_revenue, "products", 10),
-        (sales.regional_sales_rollup, "customers", 8),
+        (sales.regional_sales_rollup, "customers", 9),
     ],
 )
 def test_shuffles_are_counted_and_no_row_is_expanded(spark, odd_data, plan_of, monkeypatch, plan, third, shuffles):
