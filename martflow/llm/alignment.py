@@ -20,18 +20,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.names import column
 from martflow.llm.tasks import map_batches, text_column, text_function
 from martflow.llm.text import find_sorted, lists_by_row, offsets_of
-from martflow.llm.tokenizing import BlockTokenizer, PieceTokenizer
+from martflow.llm.tokenizing import load_piece_tokenizer, load_tokenizer
 from martflow.sources.storage import materialize
 
 _ALIGNMENT = "a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>"
-_SUMMARY = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string"
+_SUMMARY = "n_a long, n_b long, n_groups long, groups_sha256 string"
 
 _LANE_TOKENS, _LANE_TRIES = 128, 4
 _SINGLE_STEPS = 16
@@ -101,15 +100,15 @@ def closing_tokens(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
 
 
 class _Aligner:
-    """Loads the two vocabularies when a task first needs them."""
+    """Gives the ids and group ends of a block of texts. It loads the vocabularies when a task first needs them."""
 
-    def __init__(self, files: Broadcast):
-        self._files = files
+    def __init__(self, spark: SparkSession, *files: str):
+        self._files = spark.sparkContext.broadcast([Path(file).read_bytes() for file in files])
 
     @functools.cached_property
     def _sides(self) -> list[tuple]:
         definition, model = self._files.value
-        tokenizers = BlockTokenizer(definition.decode(), plain_specials=True), PieceTokenizer(model)
+        tokenizers = load_tokenizer(definition.decode(), plain_specials=True), load_piece_tokenizer(model)
         return [(tokenizer, tokenizer.token_bytes()) for tokenizer in tokenizers]
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
@@ -153,8 +152,8 @@ def align_tokens(
     a task. A column named `output` is replaced and all others are kept. Only the submitting process reads the files.
     """
     spark = documents.sparkSession
-    files = spark.sparkContext.broadcast([Path(file).read_bytes() for file in (byte_level_file, piece_model_file)])
-    return documents.withColumn(output, text_function(spark, _Aligner(files), _ALIGNMENT)(text_column(text)))
+    align = text_function(spark, _Aligner(spark, byte_level_file, piece_model_file), _ALIGNMENT)
+    return documents.withColumn(output, align(text_column(text)))
 
 
 @functools.lru_cache(maxsize=1)
@@ -179,34 +178,38 @@ def _group_digests(ids: list[np.ndarray], ends: list[np.ndarray], text_edges: np
     return [hashlib.sha256(data[start : end - 1]).hexdigest() if start < end else "" for start, end in spans]
 
 
-def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    for batch in batches:
-        groups = batch["a_ends"].value_lengths().to_numpy()
-        counts = [batch[name].value_lengths().to_numpy() for name in ("a_ids", "b_ids")]
-        ids = [batch[name].flatten().to_numpy() for name in ("a_ids", "b_ids")]
-        if max(side.max(initial=0) for side in ids) >> _ID_BITS:
-            raise ValueError(f"Links can be counted only for ids below {1 << _ID_BITS}")
-        ends = [
-            batch[name].flatten().to_numpy() + np.repeat(offsets_of(count)[:-1], groups)
-            for name, count in zip(("a_ends", "b_ends"), counts)
-        ]
-        rows = np.repeat(np.arange(len(batch)) << _ID_BITS, groups)
-        keys, times = np.unique((rows | ids[0][ends[0] - 1]) << _ID_BITS | ids[1][ends[1] - 1], return_counts=True)
-        rows, pairs = np.divmod(keys, 1 << 2 * _ID_BITS)
-        links = (lists_by_row(rows, len(batch), pa.array(values)) for values in (pairs, times))
-        yield [batch["doc_id"], *counts, groups, _group_digests(ids, ends, offsets_of(sum(counts))), *links]
-
-
-def tally_links(aligned: DataFrame, *, id_column: str = "doc_id", alignment: str = "alignment") -> DataFrame:
-    """Store for each row of `align_tokens`: `doc_id`, `n_a`, `n_b`, `n_groups`, `groups_sha256`, and its links.
-
-    A link is the two tokens that close a group. `pairs` lists a row's distinct links, and `times` how often it has
-    each. The digest is of the groups spelt like `1,2|3;4|5,6`, and is empty for a row without tokens. Null ids and
-    repeated rows are kept.
+def _tallies(a_ids: pa.ListArray, b_ids: pa.ListArray, *group_ends: pa.ListArray) -> list:
+    groups = group_ends[0].value_lengths().to_numpy()
+    counts = [side.value_lengths().to_numpy() for side in (a_ids, b_ids)]
+    ids = [side.values.to_numpy() for side in (a_ids, b_ids)]
+    ends = [
+        closing.values.to_numpy() + np.repeat(side.offsets.to_numpy()[:-1], groups)
+        for closing, side in zip(group_ends, (a_ids, b_ids))
+    ]
+    if max(side.max(initial=0) for side in ids) >> _ID_BITS:
+        raise ValueError(f"Links can be counted only for ids below {1 << _ID_BITS}")
+    rows = np.repeat(np.arange(len(groups)) << _ID_BITS, groups)
+    keys, times = np.unique((rows | ids[0][ends[0] - 1]) << _ID_BITS | ids[1][ends[1] - 1], return_counts=True)
+    rows, pairs = keys >> 2 * _ID_BITS, keys & ((1 << 2 * _ID_BITS) - 1)
+    links = (lists_by_row(rows, len(groups), pa.array(values)) for values in (pairs, times))
+    return [*counts, groups, _group_digests(ids, ends, offsets_of(sum(counts))), *links]
+
+
+def tally_links(
+    documents: DataFrame, byte_level_file: str, piece_model_file: str, *, id_column: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Align like `align_tokens`, and store for each row: `doc_id`, `n_a`, `n_b`, `n_groups`, `groups_sha256` and links.
+
+    The alignments, which are six times the size of the texts, are summed up in the worker that makes them. A link is
+    the two tokens that close a group; `pairs` lists a row's distinct links, and `times` how often it has each. The
+    digest is of the groups spelt like `1,2|3;4|5,6`, and is empty without tokens. Null ids and repeated rows are kept.
     """
-    rows = aligned.select(column(id_column).cast("long").alias("doc_id"), column(alignment).alias("sides"))
+    spark = documents.sparkSession
+    align = _Aligner(spark, byte_level_file, piece_model_file)
     fields = f"{_SUMMARY}, pairs array<long>, times array<int>"
-    return materialize(map_batches(rows.select("doc_id", "sides.*"), _summaries, fields))
+    tally = text_function(spark, lambda texts: _tallies(*align(texts)), fields)(text_column(text)).alias("tally")
+    tallied = documents.select(column(id_column).cast("long").alias("doc_id"), tally)
+    return materialize(tallied.select("doc_id", "tally.*"))
 
 
 def link_counts(tallies: DataFrame) -> DataFrame:
@@ -240,4 +243,4 @@ def score_links(tallies: DataFrame, counts: DataFrame) -> DataFrame:
             sums = (np.diff(offsets_of(values)[edges]) for values in (times, *(times * one[found] for one in by_pair)))
             yield [*batch.drop_columns(["pairs", "times"]).columns, *sums]
 
-    return map_batches(tallies, score, f"{_SUMMARY}, n_links long, n_best long, count_sum long")
+    return map_batches(tallies, score, f"doc_id long, {_SUMMARY}, n_links long, n_best long, count_sum long")

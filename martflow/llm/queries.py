@@ -191,8 +191,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Align two vocabularies' tokens of every document, and score its links by how common they are in the corpus."""
     files = (_vocabulary(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    tallies = alignment.tally_links(alignment.align_tokens(documents, *files))
+    tallies = alignment.tally_links(read_table(spark, data_dir, "documents"), *files)
     return alignment.score_links(tallies, alignment.link_counts(tallies)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )

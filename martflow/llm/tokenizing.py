@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from martflow.llm.text import SPACE, find_sorted, span_hashes, utf8_bytes
 
-_REMEMBERED_BYTES = 6 << 20
+_REMEMBERED_BYTES = 9 << 20
 _ENCODED_AT_ONCE = 4096
 _CUT_BEFORE = frozenset(b" \n.,!?;:")
 _IS_CUT_BEFORE = bytes(byte in _CUT_BEFORE for byte in range(256))
@@ -179,3 +180,15 @@ class PieceTokenizer(_WordwiseTokenizer):
             return bytes.fromhex(piece[3:-1]) if is_byte else piece.replace(_PIECE_SPACE, " ").encode()
 
         return pa.array([decoded(*entry) for entry in enumerate(self._pieces)], pa.binary())
+
+
+@functools.lru_cache(maxsize=1)
+def load_tokenizer(definition: str, plain_specials: bool = False) -> BlockTokenizer:
+    """The tokenizer of a JSON definition. A worker keeps it, with the words it remembers, between tasks."""
+    return BlockTokenizer(definition, plain_specials)
+
+
+@functools.lru_cache(maxsize=1)
+def load_piece_tokenizer(model: bytes) -> PieceTokenizer:
+    """The tokenizer of a SentencePiece model, kept likewise."""
+    return PieceTokenizer(model)
