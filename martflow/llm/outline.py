@@ -21,6 +21,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses to read a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{4000,};?")
+
 # HTML's elements by their part in a page. All others are inline.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TEXT_TAGS = _HEADINGS.union("address blockquote caption dd dt figcaption hr li p pre summary".split()).union(
@@ -99,7 +102,7 @@ class Outline:
         self._open: list[tuple[str, int, bool]] = [("", 0, False)]
         self._open_tags, self._text_nodes = Counter(), {}
         self._pieces, self._link_chars, self._link_depth, after_break = [], 0, 0, False
-        parts = [*_MARKUP.split(html), None, None, None, None]
+        parts = [*_MARKUP.split(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)), None, None, None, None]
         for text, slash, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
             if text and not self._open[-1][2]:
                 self._pieces.append(unescape(text))
@@ -178,7 +181,7 @@ class Outline:
         self._push(tag, node, unread or hidden)
 
     def _close(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS or (self._open_tags[tag] and not self._open[-1][2]):
+        if tag in _BLOCK_TAGS:
             self._end_block()
         if self._open_tags[tag]:
             while self._pop() != tag:

@@ -58,6 +58,7 @@ def extracted(spark, pages: list[tuple], *pruning: Pruning, **options: int) -> l
         ("a<button>b<span>c</span></button><span hidden><span>d</span>e</span><svg/>f<div hidden>g</div>", ["af"]),
         ("<table><tr><td>a<td>b<p>c<tr><th>d</table>e<p class='cut", "a b c d e"),
         ("kept<script>never closed", ["kept"]),
+        pytest.param(f"&#{'9' * 5000};&#xD800;", ["\ufffd\ufffd"], id="impossible references"),
     ],
 )
 def test_blocks_of_broken_and_hidden_markup(markup, blocks):
