@@ -199,7 +199,7 @@ def scan_licences(
     word-for-word templates are found at every place. Passing stored `frequencies` saves the pass that counts them.
 
     A null or empty text has no words and no matches. Every row is scanned on its own, so repeated rows stay
-    repeated. A column named `output` is replaced and all others are kept.
+    repeated and an empty table gives no rows. A column named `output` is replaced and all others are kept.
     """
     if not templates:
         raise ValueError("At least one template is needed")

@@ -202,7 +202,7 @@ def score_toxicity(
 
     A sentence ends at `.`, `!`, `?` or a line feed. It is given by `start` and `end` (characters from 0, the end
     exclusive) and its `score`. A null or empty text has no sentences and scores the model's leak. Every row is
-    judged on its own. A column named `output` is replaced and all others are kept.
+    judged on its own, and an empty table gives no rows. A column named `output` is replaced and all others are kept.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)

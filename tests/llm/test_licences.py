@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from martflow.llm import queries
 from martflow.llm.licences import NAMES, NOTICES, document_frequencies, scan_licences
 from tests.llm import corpus
@@ -45,6 +47,33 @@ def test_notices_survive_edits_but_need_their_key_phrases(spark):
     assert found[0]["matches"][0]["score"] == 1 > found[1]["matches"][0]["score"] > 0.8
 
 
+def test_notices_equal_trying_every_template_at_every_place(spark):
+    rng, notices = random.Random(9), [notice for notice in NOTICES if notice.key_phrases]
+    wordings = [corpus.words_of(notice.wording) for notice in notices]
+    frequencies = {word: rng.random() for wording in wordings for word in wording}
+
+    def plain_matches(words: list[str]) -> list[tuple[int, int]]:
+        found = []
+        for number, (notice, wording) in enumerate(zip(notices, wordings)):
+            rarest = sorted(range(len(wording)), key=lambda at: frequencies[wording[at]])[:4]
+            phrases = [f" {' '.join(corpus.words_of(phrase))} " for phrase in notice.key_phrases]
+            for start in range(-len(wording), len(words)):
+                agreeing = sum(0 <= start + at < len(words) and words[start + at] == wording[at] for at in rarest)
+                nearby = f" {' '.join(words[max(start - 8, 0) : start + len(wording) + 8])} "
+                if agreeing >= 2 and all(phrase in nearby for phrase in phrases):
+                    found.append((max(start, 0), number))
+        return sorted(found)
+
+    def edited(word: str) -> str:
+        return rng.choices([word, "", "other", f"{word} more"], [30, 1, 1, 1])[0]
+
+    texts = [" ".join(edited(word) for wording in rng.choices(wordings, k=3) for word in wording) for _ in range(80)]
+    rows = corpus.documents(spark, texts).withColumn("licences", F.lit("replaced"))
+    found = corpus.by_id(scan_licences(rows, notices, frequencies=frequencies), "licences")
+    places = [[(match["start"], match["template"]) for match in one["matches"]] for one in found]
+    assert places == [plain_matches(text.split()) for text in texts] and sum(map(len, places)) > 80
+
+
 def test_frequencies_count_documents_and_repeats(spark):
     rows = corpus.documents(spark, ["by by CC", "By", None])
     assert document_frequencies(rows.union(rows), NAMES) == {"by": 4, "cc": 2}

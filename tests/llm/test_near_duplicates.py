@@ -100,6 +100,12 @@ def test_one_of_each_group_stays_with_all_its_columns(spark):
     assert corpus.by_id(kept, "doc_id") == [3, 8, 9, None]
 
 
+def test_of_several_texts_under_one_id_the_smallest_stays(spark):
+    rows = [(1, "z y x w v u"), (1, "a b c d e f"), (2, "k l m n o p")]
+    kept = drop_near_duplicates(corpus.table(spark, rows, "doc_id long, text string"))
+    assert corpus.by_id(kept, "text") == ["a b c d e f", "k l m n o p"]
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(corpus.documents(spark, [])).isEmpty()
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from martflow.llm import queries
-from martflow.llm.toxicity import fit_toxicity, score_toxicity
+from martflow.llm.text import LETTERS_AND_DIGITS, HashSet, Words
+from martflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tests.llm import corpus
 
 INSULTS = ["grumblewart", "snarfling", "Zörk"]
@@ -32,6 +37,24 @@ def model(spark):
     return fit_toxicity(corpus.documents(spark, texts + corpus.ODD_TEXTS), corpus.table(spark, labels, LABELS))
 
 
+def test_scores_equal_a_plain_noisy_or(spark):
+    weights, rng = {"bad": 7.0, "meh": 2.5}, random.Random(8)
+    hashes = Words(pa.array(list(weights)), LETTERS_AND_DIGITS).hashes()
+    model = ToxicityModel(HashSet(hashes), np.array(list(weights.values()))[np.argsort(hashes)], leak=-3.0)
+
+    def chance(logit: float) -> float:
+        return 1 / (1 + math.exp(-logit))
+
+    def noisy_or(text: str) -> float:
+        logits = (sum(weights.get(word, 0) for word in corpus.words_of(part)) for part in re.split(r"[.!?\n]", text))
+        return 1 - (1 - chance(-3)) * math.prod((1 - chance(logit - 6)) / (1 - chance(-6)) for logit in logits)
+
+    texts = [" ".join(rng.choices(["BAD", "meh", "ok", "ok", "ok", ".", "!", "\n"], k=size)) for size in range(60)]
+    rows = corpus.documents(spark, texts).withColumn("toxicity", F.lit("replaced"))
+    found = corpus.by_id(score_toxicity(rows, model), "toxicity")
+    assert [one["score"] for one in found] == pytest.approx(list(map(noisy_or, texts)))
+
+
 def test_the_offending_sentence_is_located_however_late_it_comes(spark, model):
     rng = random.Random(5)
     clean = "Été 😀! " + ". ".join(sentences(rng, 3000))
