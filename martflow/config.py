@@ -49,7 +49,10 @@ class BronzeEntity:
 
 @dataclass(frozen=True)
 class SilverEntity:
-    """One bronze table, its rules, and the tables for the rows that pass and, if wanted, those that fail."""
+    """One bronze table, its rules, and the tables for the rows that pass and, if wanted, those that fail.
+
+    `max_files_per_trigger` counts loads instead of files if the bronze table is one of the library's own.
+    """
 
     source_table: str
     target_table: str

@@ -1,7 +1,7 @@
 """Scratch space and small control files, on any file system that Spark can reach.
 
 Scratch data lives until its `scratch_scope` ends, or without one until the application does. The only folders that
-are ever removed are those which this process itself has made for passing data.
+are ever removed are those which this process itself has made, under names that it drew at random.
 """
 
 from __future__ import annotations
@@ -103,19 +103,19 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
 
 
 @contextmanager
-def hand_over(df: DataFrame, path: str) -> Iterator[None]:
-    """Make the rows appear at `path` all at once, and take them away again when the block has succeeded.
+def hand_over(df: DataFrame, folder: str, number: int) -> Iterator[None]:
+    """Make the rows appear all at once in a new subfolder, and remove that again when the block has succeeded.
 
-    After a failure they stay, and a later call finds them there, uses them as they are, and leaves them.
+    After a failure it stays. A later call with the same number then finds it, uses it as it is, and leaves it.
     """
-    system, location = _locate(df.sparkSession, path)
-    if system.exists(location):
+    spark, name = df.sparkSession, f"{number}-{unique_name()}"
+    if any(present.startswith(f"{number}-") for present in child_names(spark, folder)):
         yield
         return
-    draft = f"{path.rpartition('/')[0]}/_{unique_name()}"
-    df.write.parquet(draft)
-    if not system.rename(_locate(df.sparkSession, draft)[1], location):
-        raise OSError(f"Could not create {path}; is another run using this checkpoint?")
+    df.write.parquet(f"{folder}/_{name}")
+    system, location = _locate(spark, f"{folder}/{name}")
+    if not system.rename(_locate(spark, f"{folder}/_{name}")[1], location):
+        raise OSError(f"Could not create {folder}/{name}")
     yield
     system.delete(location, True)
 

@@ -8,15 +8,18 @@ put into a folder of the checkpoint, from which the stream reads, and is removed
 from __future__ import annotations
 
 import itertools
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martflow.config import SilverEntity
+from martflow.functions.names import column
 from martflow.sources import storage
 from martflow.sources.following import Progress
 from martflow.sources.landing import landed_on, with_landed_on
@@ -24,6 +27,7 @@ from martflow.sources.loads import BOOKKEEPING, LOAD, LoadTable
 from martflow.sources.tables import TableConflict, drain_available, file_stream, pair_checkpoint, scan_table
 
 _ORIGIN, _DAY = "_origin", "_day"
+_READS_BEFORE_SORTING = 2
 
 
 @dataclass(frozen=True)
@@ -40,6 +44,10 @@ class Feed:
     batch_rows: int = 200_000_000
 
 
+def _is_from(origins: Sequence[int]) -> Column:
+    return F.expr(f"{_ORIGIN} IN ({', '.join(map(str, origins))})" if origins else "false")
+
+
 class _Source:
     """A feed's rows with their day and their origin: the number of their load, or else a hash of their file."""
 
@@ -51,9 +59,8 @@ class _Source:
 
     def rows(self, origins: Sequence[int], others: bool = False) -> DataFrame:
         """The rows of the given origins, or all `others` that came after them."""
-        listed = F.expr(f"{_ORIGIN} IN ({', '.join(map(str, origins))})" if origins else "false")
         if not self._loads:
-            rows = self._files.where(~listed if others else listed)
+            rows = self._files.where(~_is_from(origins) if others else _is_from(origins))
         else:
             first, last = min(origins, default=1), max(origins, default=0)
             rows = self._loads.rows(last) if others else self._loads.rows(first - 1, last)
@@ -65,24 +72,32 @@ class _Source:
         return sorted(set(origins))[-1 if self._loads else 0 :]
 
 
-def _slices(census: Sequence[Row], limits: Sequence[int]) -> Iterator[dict]:
+def _census(unread: DataFrame) -> tuple[list[Row], list[Row]]:
+    """The `rows` of each feed's days, and the `first` and `last` day of each of its origins, in one scan."""
+    cells = unread.groupBy("feed", "origin", "day").count().withColumn("on", F.col("day"))
+    totals = cells.groupingSets([("feed", "day"), ("feed", "origin")], "feed", "day", "origin")
+    found = totals.agg(F.sum("count").alias("rows"), F.min("on").alias("first"), F.max("on").alias("last")).collect()
+    return [row for row in found if row.origin is None], [row for row in found if row.day is None]
+
+
+def _slices(days: Sequence[Row], origins: Sequence[Row], limits: Sequence[int]) -> Iterator[dict]:
     """Ranges of `days` within every feed's limit, with each feed's `origins` in them."""
 
-    def closed(rows: Sequence[Row]) -> dict:
-        origins = [{one for row in rows if row.feed == feed for one in row.origins} for feed in range(len(limits))]
-        return {"days": [rows[0].day, rows[-1].day], "origins": list(map(sorted, origins))}
-
-    held, sizes = [], [0] * len(limits)
-    for _, same_day in itertools.groupby(sorted(census, key=lambda row: row.day), key=lambda row: row.day):
-        same_day = list(same_day)
-        if held and any(sizes[row.feed] + row.rows > limits[row.feed] for row in same_day):
-            yield closed(held)
-            held, sizes = [], [0] * len(limits)
-        for row in same_day:
-            held.append(row)
-            sizes[row.feed] += row.rows
+    def closed(first: int, last: int) -> dict:
+        within = [row for row in origins if row.first <= last and row.last >= first]
+        by_feed = [[row.origin for row in within if row.feed == feed] for feed in range(len(limits))]
+        return {"days": [first, last], "origins": by_feed}
+
+    held, sizes = [], Counter()
+    for day, counts in itertools.groupby(sorted(days, key=lambda row: row.day), key=lambda row: row.day):
+        more = {row.feed: row.rows for row in counts}
+        if held and any(sizes[feed] + rows > limits[feed] for feed, rows in more.items()):
+            yield closed(held[0], held[-1])
+            held, sizes = [], Counter()
+        held.append(day)
+        sizes.update(more)
     if held:
-        yield closed(held)
+        yield closed(held[0], held[-1])
 
 
 class Inbox:
@@ -109,14 +124,13 @@ class Inbox:
             raise TableConflict(f"A feed was replaced since checkpoint {self._checkpoint} began. Rebuild the table.")
         taken = progress.get("taken", [[] for _ in self._feeds])
         unread = (
-            source.rows(origins, others=True).select(F.lit(feed).alias("feed"), F.col(_DAY).alias("day"), _ORIGIN)
+            source.rows(origins, others=True).select(F.lit(feed), _ORIGIN, _DAY).toDF("feed", "origin", "day")
             for feed, (source, origins) in enumerate(zip(self._sources, taken))
         )
-        counts = F.count("*").alias("rows"), F.collect_set(_ORIGIN).alias("origins")
-        census = reduce(DataFrame.union, unread).groupBy("feed", "day").agg(*counts).collect()
-        for row in census:
-            taken[row.feed] += row.origins
-        queue = [*progress.get("queue", []), *_slices(census, [feed.batch_rows for feed in self._feeds])]
+        days, origins = _census(reduce(DataFrame.union, unread))
+        for row in origins:
+            taken[row.feed].append(row.origin)
+        queue = [*progress.get("queue", []), *_slices(days, origins, [feed.batch_rows for feed in self._feeds])]
         if not queue and not progress:
             # Even without rows there is a first batch, which creates the tables.
             queue = [{"days": [0, 0], "origins": taken}]
@@ -126,10 +140,22 @@ class Inbox:
         rows, rules = rows.drop(*BOOKKEEPING, _ORIGIN, _DAY), self._feeds[feed].rules
         return self._reduce(with_landed_on(rules.validate(rows) if rules else rows))
 
+    def _queued_origins(self, feed: int) -> Counter:
+        return Counter(origin for queued in self._progress["queue"] for origin in queued["origins"][feed])
+
+    def _reader(self, feed: int) -> Callable[[Sequence[int]], DataFrame]:
+        """Gives the rows of origins. A backlog whose files would be read for many slices is sorted by day first."""
+        source, reads = self._sources[feed], self._queued_origins(feed)
+        if reads.total() <= _READS_BEFORE_SORTING * len(reads):
+            return source.rows
+        rows = source.rows(list(reads))
+        by_day = rows.repartitionByRange(_DAY, F.xxhash64(*map(column, rows.columns))).sortWithinPartitions(_DAY)
+        stored = storage.materialize(by_day)
+        return lambda origins: stored.where(_is_from(origins))
+
     def waiting(self, feed: int = 0) -> DataFrame:
-        """The rows of a feed that no batch has taken yet. Other files are not opened."""
-        origins = {origin for queued in self._progress["queue"] for origin in queued["origins"][feed]}
-        return self._prepared(feed, self._sources[feed].rows(sorted(origins)))
+        """The rows of a feed's files or loads that still have batches to give. No others are opened."""
+        return self._prepared(feed, self._sources[feed].rows(list(self._queued_origins(feed))))
 
     def stream(self, feed: int = 0) -> DataFrame:
         """The rows of a feed as a stream, to be given to `drain`."""
@@ -145,25 +171,21 @@ class Inbox:
         settings: Mapping[str, object] | None = None,
     ) -> None:
         """Run all waiting rows through `stream` and `handle(rows, batch)`, which must be safe to repeat for a batch."""
-        progress = self._progress
+        spark, progress = self._spark, self._progress
 
         def handle_in_scope(rows: DataFrame, batch: int) -> None:
-            with storage.scratch_scope(self._spark):
+            with storage.scratch_scope(spark):
                 handle(rows, batch)
 
-        while True:
-            number, queue = progress.get("finished", 0), progress["queue"]
-            with ExitStack() as handed_over:
-                for feed, origins in enumerate(queue[0]["origins"] if queue else ()):
-                    rows = self._sources[feed].rows(origins).where(F.col(_DAY).between(*queue[0]["days"]))
-                    path = f"{self._checkpoint}/inbox/{feed}/{number}"
-                    handed_over.enter_context(storage.hand_over(self._prepared(feed, rows), path))
-                drain_available(
-                    stream,
-                    self._checkpoint,
-                    lambda writer: writer.foreachBatch(handle_in_scope).start(outputMode=mode),
-                    settings,
-                )
-                progress.save(finished=number + 1, queue=queue[1:])
-            if not progress["queue"]:
-                return
+        def start(writer: DataStreamWriter) -> StreamingQuery:
+            return writer.foreachBatch(handle_in_scope).start(outputMode=mode)
+
+        with storage.scratch_scope(spark):
+            readers = [self._reader(feed) for feed in range(len(self._feeds))]
+            for number, queued in enumerate(progress["queue"], start=progress.get("finished", 0)):
+                with ExitStack() as handed_over:
+                    for feed, (read, origins) in enumerate(zip(readers, queued["origins"])):
+                        rows = self._prepared(feed, read(origins).where(F.col(_DAY).between(*queued["days"])))
+                        handed_over.enter_context(storage.hand_over(rows, f"{self._checkpoint}/inbox/{feed}", number))
+                    drain_available(stream, self._checkpoint, start, settings)
+                    progress.save(finished=number + 1, queue=progress["queue"][1:])

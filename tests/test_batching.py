@@ -14,13 +14,14 @@ from martflow.layers.compaction import compact_layers
 from martflow.layers.current import merge_address_history, upsert_orders
 from martflow.layers.incremental import SalesTables, refresh_sales
 from martflow.queries import sql, streams
-from martflow.queries.archive import Workspace, deliveries, read_silver, read_table
+from martflow.queries.archive import Workspace, bronze_deliveries, deliveries, read_silver, read_table
 from martflow.queries.catalogue import all_queries
 from martflow.sources import storage
 from martflow.sources.merge import BATCH, stored_rows
 from martflow.streaming import inbox, items
 from martflow.streaming.inbox import Feed
 from martflow.streaming.items import deduplicate
+from martflow.streaming.matching import pair_order_lines
 from tests import compare
 from tests.helpers import files_under, interrupted_at, land, rows_of
 
@@ -53,6 +54,16 @@ def test_stream_survives_other_splits_and_repeated_batches(spark, odd_data, monk
     compare.assert_matches_sql(all_queries()[name](spark, odd_data), sql.statement(name), odd_data)
 
 
+def test_two_feeds_advance_in_step_through_a_backlog(spark, workspace, odd_data):
+    for delivery in bronze_deliveries(spark, odd_data, "2023-07-01", "2024-01-01", only=["orders", "order_items"]):
+        workspace.append_bronze(delivery)
+    entities = [workspace.config().silver[name] for name in ("orders", "order_items")]
+    feeds = [Feed(spark, one.source_table, one, spark.table(one.source_table).count() // 2) for one in entities]
+    pair_order_lines(*feeds, workspace.table("lines"), workspace.checkpoint("lines"))
+    assert_stored_as_stated(spark, workspace.table("lines"), "stream_order_lines", odd_data)
+    assert workspace.read("lines").select(BATCH).distinct().count() > 2
+
+
 @pytest.mark.parametrize("deliver", [Workspace.append_bronze, Workspace.load_bronze])
 def test_a_backlog_of_mixed_days_is_committed_in_several_batches(spark, workspace, odd_data, deliver):
     early, late = deliveries(read_table(spark, odd_data, "raw_order_items"), "2024-11-01")
@@ -69,7 +80,7 @@ def test_a_backlog_of_mixed_days_is_committed_in_several_batches(spark, workspac
     days = rows_of(workspace.read("distinct").groupBy(BATCH).agg(F.min("first_landed_on"), F.max("first_landed_on")))
     assert len(days) > 3 and all(before[2] < after[1] for before, after in itertools.pairwise(days))
     # Only the slice of the interrupted run is left, since no later run made it.
-    assert {path.parent.name for path in files_under(f"{checkpoint}/inbox")} == {"1"}
+    assert {path.parent.name.partition("-")[0] for path in files_under(f"{checkpoint}/inbox")} == {"1"}
 
 
 def test_deduplication_continues_when_its_feed_gains_a_column(spark, workspace):

@@ -11,7 +11,7 @@ import pytest
 
 import martflow
 from martflow.cli import main
-from tests.helpers import land, rows_of
+from tests.helpers import files_under, land, rows_of
 
 RETAIL = str(resources.files("martflow") / "configs" / "retail.yml")
 
@@ -43,6 +43,9 @@ def test_each_process_continues_the_tables_of_the_one_before(spark, tmp_path):
     land(landing / "order_items", "coupon,order_id,order_item_id,product_id,price\nX,o1,2,p1,7")
     run("refresh")
     assert rows_of(spark.read.parquet(str(tables / "gold_sales_summary__v2")), "total_revenue") == [(12.0,)]
+    run("compact")
+    (merged,) = files_under(tables / "silver_order_items__v1")
+    assert rows_of(spark.read.parquet(str(merged)), "price", "coupon") == [(5.0, None), (7.0, "X")]
     run("drop-marts")
     assert {folder.name.partition("_")[0] for folder in tables.iterdir()} == {"bronze", "silver"}
     assert not any((tmp_path / "shared" / "martflow").iterdir())
@@ -58,7 +61,9 @@ def test_queries_are_listed_with_their_purpose(capsys):
     assert "average order value per month" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("arguments", [["bronze"], ["bronze", "absent.yml"], ["query", "absent", "data"]])
+@pytest.mark.parametrize(
+    "arguments", [["bronze"], ["bronze", "absent.yml"], ["query", "absent", "data"], ["erase-inactive", RETAIL]]
+)
 def test_a_faulty_call_ends_with_a_message(arguments, capsys):
     with pytest.raises(SystemExit):
         main(arguments)

@@ -41,9 +41,8 @@ def test_stragglers_within_the_lookback_are_taken_and_older_days_are_closed(spar
     deliver(spark, replace(entity, lookback_days=900), {"2024-09-07": "7"})
     assert stored(workspace) == list("1234567")
     taken = rows_of(workspace.read("bronze_files"), "run_no", "landed_at")
-    assert [f"{run} {day:%m-%d}" for run, day in taken] == [
-        *("2 02-27", "2 02-28", "2 03-01", "3 02-28", "3 02-29", "3 09-09", "4 09-07")
-    ]
+    expected = ["2 02-27", "2 02-28", "2 03-01", "3 02-28", "3 02-29", "3 09-09", "4 09-07"]
+    assert [f"{run} {day:%m-%d}" for run, day in taken] == expected
 
 
 def test_what_a_run_lists_and_loads_does_not_grow_with_history(spark, entity, monkeypatch):
