@@ -75,9 +75,8 @@ class _Erasure:
         overwrite_table(unlabelled.select(members.columns), dimension)
         drop_unused_versions(spark, dimension)
 
-    def apply(self, table: LoadTable | None) -> None:
-        if table:
-            table.rewrite(self.concerned, self._erased)
+    def apply(self, table: LoadTable) -> None:
+        table.rewrite(self.concerned, self._erased)
 
 
 def _erase_from_gold(spark: SparkSession, config: Config, buyers: _Erasure) -> None:
@@ -112,8 +111,8 @@ def erase_inactive(spark: SparkSession, config: Config, cutoff: date) -> None:
             raw, silver = _Erasure(pairs, *steps[entity], {}), config.silver[entity]
             suppress(raw.concerned(bronze[entity].rows()), bronze[entity].name, raw.blanked)
             cleaned = _Erasure(pairs, *steps[entity], silver.data_cleaning) if silver.data_cleaning else raw
-            for name in silver.tables:
-                cleaned.apply(LoadTable.find(spark, name))
+            for name in filter(spark.catalog.tableExists, silver.tables):
+                cleaned.apply(LoadTable.open(spark, name))
             return raw, cleaned
 
         erasures = side_by_side(spark, {entity: partial(erase_from_silver, entity) for entity in steps})

@@ -19,7 +19,7 @@ from martflow.session import move_to, session_with
 from martflow.sources.csv_files import CsvFiles, file_name, with_small_contents
 from martflow.sources.discovery import DatedFolders, file_entries
 from martflow.sources.landing_schema import LandingSchema
-from martflow.sources.tables import drain_available, file_stream, listing_settings
+from martflow.sources.tables import TableConflict, drain_available, file_stream, listing_settings
 
 INGEST_TIME = "_bronze_ingest_ts"
 
@@ -59,6 +59,8 @@ class LandingFolder:
             files.persist()
             try:
                 opened, schema = CsvFiles(files), LandingSchema.load(self.spark, self.checkpoint)
+                if batch + 1 < schema.batches:
+                    raise TableConflict(f"Checkpoint {self.checkpoint} has lost track of its files. Rebuild the table.")
                 if batch == schema.batches:
                     schema.extend(opened.headers())
                     schema.save(self.spark, self.checkpoint)

@@ -14,10 +14,11 @@ from __future__ import annotations
 import functools
 import itertools
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,9 +54,10 @@ class Part(NamedTuple):
         return "-".join(map(str, self))
 
 
-def _looked_up(values: Mapping[str, object], kind: str) -> Column:
-    """The value for a row's partition. One literal holds them all, however many there are."""
-    return F.str_to_map(F.lit(",".join(f"{name}:{value}" for name, value in values.items())))[F.col(PART)].cast(kind)
+def _with_values(rows: DataFrame, parts: Iterable[Part], **values: Iterable) -> DataFrame:
+    """Add columns with one value for each given partition. What is broadcast is smaller than the list of files."""
+    columns = {PART: [part.name for part in parts], **{name: list(listed) for name, listed in values.items()}}
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(columns))), PART)
 
 
 class LoadTable:
@@ -74,6 +76,7 @@ class LoadTable:
 
     @classmethod
     def open(cls, spark: SparkSession, name: str) -> LoadTable:
+        """The table of this name, which must exist and be one of loads."""
         if table := cls.find(spark, name):
             return table
         raise TableConflict(f"{name} is missing, or was not written by the bronze or silver layer.")
@@ -172,8 +175,9 @@ class LoadTable:
         if not successors:
             return
         new = sorted(set(successors.values()))
-        moved = _looked_up({old.name: part.name for old, part in successors.items()}, "string")
-        rows = change(self._rows_in(list(successors)).withColumn(PART, moved))
+        names = [part.name for part in successors.values()]
+        rows = _with_values(self._rows_in(list(successors)), successors, _to=names)
+        rows = change(rows.drop(PART).withColumnRenamed("_to", PART))
         self._update(hidden=[part.name for part in new])
         try:
             self._write(rows, new)
@@ -206,11 +210,11 @@ class LoadTable:
             if len(parts) > 1 or sum(present) > needed:
                 merged = Part(parts[0].first, parts[-1].last, max(part.revision for part in parts) + 1)
                 successors.update(dict.fromkeys(parts, merged))
-                files[merged.name] = needed
+                files[merged] = needed
 
         def deal(rows: DataFrame) -> DataFrame:
-            first_task = _looked_up(dict(zip(files, itertools.accumulate(files.values(), initial=0))), "int")
-            task = first_task + (F.monotonically_increasing_id() + F.spark_partition_id()) % _looked_up(files, "int")
+            rows = _with_values(rows, files, _files=files.values(), _tasks=itertools.accumulate(files.values()))
+            task = F.col("_tasks") - 1 - (F.monotonically_increasing_id() + F.spark_partition_id()) % F.col("_files")
             dealt = rows.withColumn("_task", task.cast("int")).repartitionById(sum(files.values()), "_task")
             return dealt.sortWithinPartitions(PART, LOAD)
 

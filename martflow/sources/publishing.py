@@ -45,8 +45,9 @@ class Version:
     @classmethod
     def current(cls, spark: SparkSession, name: str) -> Version | None:
         """The version that a name shows; None if the name is absent or was not published here."""
-        shown = re.search(rf"FROM \S+{VERSION_MARK}(\d+)", table_details(spark, name).get("View Text", ""))
-        return shown and cls(spark, name, int(shown[1]))
+        shown = re.search(r" FROM (?:\S+\.)?(\w+)(?: WHERE [^`]*)?$", table_details(spark, name).get("View Text", ""))
+        number = shown and version_number(name, shown[1])
+        return cls(spark, name, number) if number else None
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, schema: StructType, partition: str | None = None) -> Version:

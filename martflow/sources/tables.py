@@ -95,7 +95,7 @@ def file_stream(
 
 
 def stream_table(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The rows of an append-only table as a stream."""
+    """The rows of a plain table that only ever gains files, as a stream."""
     return file_stream(spark, max_files_per_trigger).table(table)
 
 

@@ -24,7 +24,14 @@ from martflow.sources import storage
 from martflow.sources.following import Progress
 from martflow.sources.landing import landed_on, with_landed_on
 from martflow.sources.loads import BOOKKEEPING, LOAD, LoadTable
-from martflow.sources.tables import TableConflict, drain_available, file_stream, pair_checkpoint, scan_table
+from martflow.sources.tables import (
+    TableConflict,
+    drain_available,
+    file_stream,
+    has_progress,
+    pair_checkpoint,
+    scan_table,
+)
 
 _ORIGIN, _DAY = "_origin", "_day"
 _READS_BEFORE_SORTING = 2
@@ -120,8 +127,8 @@ class Inbox:
 
     def _queue_new_rows(self) -> None:
         progress, identities = self._progress, [source.identity for source in self._sources]
-        if progress.get("sources", identities) != identities:
-            raise TableConflict(f"A feed was replaced since checkpoint {self._checkpoint} began. Rebuild the table.")
+        if (progress or has_progress(self._spark, self._checkpoint)) and progress.get("sources") != identities:
+            raise TableConflict(f"Checkpoint {self._checkpoint} began with other feeds than these. Rebuild the table.")
         taken = progress.get("taken", [[] for _ in self._feeds])
         unread = (
             source.rows(origins, others=True).select(F.lit(feed), _ORIGIN, _DAY).toDF("feed", "origin", "day")
