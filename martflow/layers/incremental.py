@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from martflow.functions.money import cents, exact, round_money, safe_ratio
 from martflow.plans.lines import with_purchase_date
 from martflow.session import side_by_side
-from martflow.sources.merge import BATCH, merge_into, store_batch
+from martflow.sources.buckets import in_buckets_of
+from martflow.sources.merge import BATCH, merge_into, store_batch, store_keyed_batch
 from martflow.sources.storage import materialize, scratch_scope
 from martflow.sources.tables import scan_table
 
@@ -37,9 +38,10 @@ def _ledger_entries(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _added_per_order(ledger: DataFrame, run: int) -> DataFrame:
-    """What the run adds to each order and date. Only orders with a row in this run are aggregated."""
+    """What the run adds to each order and date. Only the ledger's buckets of this run's orders are read."""
     touched = ledger.where(F.col(BATCH) == run).select("order_id")
-    so_far = materialize(ledger.where(F.col(BATCH) <= run).join(touched, "order_id", "left_semi"))
+    nearby = in_buckets_of(ledger.where(F.col(BATCH) <= run), touched, ["order_id"])
+    so_far = materialize(nearby.join(touched, "order_id", "left_semi"))
 
     def now_and_before(*measures: str) -> list[Column]:
         earlier = F.col(BATCH) < run
@@ -85,7 +87,7 @@ def refresh_sales(orders: DataFrame, items: DataFrame, tables: SalesTables, run:
         {
             "orders": lambda: store_batch(orders, tables.orders, run),
             "order_items": lambda: store_batch(items, tables.items, run),
-            "ledger": lambda: store_batch(_ledger_entries(orders, items), tables.ledger, run),
+            "ledger": lambda: store_keyed_batch(_ledger_entries(orders, items), tables.ledger, run, ["order_id"]),
         },
     )
     with scratch_scope(spark):

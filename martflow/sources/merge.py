@@ -7,6 +7,7 @@ for that, and the table must then be rebuilt. The tables carry partition columns
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,11 +15,15 @@ from pyspark.sql import functions as F
 
 from martflow.functions.times import month_number
 from martflow.operators.joins import null_safe_join
+from martflow.sources.buckets import BUCKET, BUCKETS_END, bucket_of, in_buckets_of, is_among, require_buckets, ways_for
 from martflow.sources.storage import materialize, scratch_scope
 from martflow.sources.tables import create_namespace, merge_sink_schema, namespace_of, scan_table
 
 BATCH, MONTH = "_batch", "_month"
-_INCOMING = "_incoming"
+_INCOMING, _HOME = "_incoming", "_home"
+
+# One number for a month and a bucket together.
+_PARTITION = f"{MONTH} * {BUCKETS_END}L + {BUCKET}"
 
 Combine = Callable[[DataFrame, list[str]], DataFrame]
 
@@ -35,14 +40,14 @@ def months_in(rows: DataFrame) -> list[int]:
 
 def stored_rows(spark: SparkSession, table: str) -> DataFrame:
     """The rows of a table written by this module."""
-    return scan_table(spark, table).drop(BATCH, MONTH)
+    return scan_table(spark, table).drop(BATCH, MONTH, BUCKET)
 
 
 def _replace_partitions(rows: DataFrame, table: str) -> None:
     spark = rows.sparkSession
-    if MONTH in rows.columns:
-        # Otherwise every task would write a file into every month. Adaptive execution splits the large ones.
-        rows = rows.hint("rebalance", MONTH)
+    if spread := [name for name in (MONTH, BUCKET) if name in rows.columns]:
+        # Otherwise every task would write a file into every partition. Adaptive execution splits the large ones.
+        rows = rows.hint("rebalance", *spread)
     if spark.catalog.tableExists(table):
         merge_sink_schema(spark, table, rows.schema)
         layout = spark.table(table).limit(0)
@@ -50,7 +55,7 @@ def _replace_partitions(rows: DataFrame, table: str) -> None:
     else:
         create_namespace(spark, namespace_of(table))
         writer = rows.write.format("parquet").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*(name for name in (MONTH, BATCH) if name in rows.columns)).saveAsTable(table)
+        writer.partitionBy(*(name for name in (MONTH, BATCH, BUCKET) if name in rows.columns)).saveAsTable(table)
 
 
 def store_batch(rows: DataFrame, table: str, batch: int, dated_by: Column | str | None = None) -> None:
@@ -63,14 +68,30 @@ def store_batch(rows: DataFrame, table: str, batch: int, dated_by: Column | str
     _replace_partitions(rows.withColumn(BATCH, F.lit(batch).cast("long")), table)
 
 
+def _drop_partitions(spark: SparkSession, table: str, partitions: Sequence[str]) -> None:
+    if partitions:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(f'PARTITION ({one})' for one in partitions)}")
+
+
+def store_keyed_batch(rows: DataFrame, table: str, batch: int, keys: Sequence[str]) -> None:
+    """`store_batch` into as many key buckets as the rows fill, so that `in_buckets_of` can skip the others."""
+    spark = rows.sparkSession
+    with scratch_scope(spark):
+        rows = materialize(rows)
+        if spark.catalog.tableExists(table):
+            require_buckets(spark.table(table), table)
+            # An earlier attempt may have divided the batch differently.
+            earlier = spark.sql(f"SHOW PARTITIONS {table} PARTITION ({BATCH} = {batch})").collect()
+            _drop_partitions(spark, table, [row.partition.replace("/", ", ") for row in earlier])
+        store_batch(rows.withColumn(BUCKET, bucket_of(keys, ways_for(spark, rows.count()))), table, batch)
+
+
 def replace_months(rows: DataFrame, table: str, months: Sequence[int]) -> None:
     """Make `rows` the whole content of the given `MONTH` partitions, also of those that they leave empty."""
     rows = materialize(rows)
     emptied = set(months) - set(months_in(rows))
     _replace_partitions(rows, table)
-    if emptied:
-        partitions = ", ".join(f"PARTITION ({MONTH} = {month})" for month in emptied)
-        rows.sparkSession.sql(f"ALTER TABLE {table} DROP IF EXISTS {partitions}")
+    _drop_partitions(rows.sparkSession, table, [f"{MONTH} = {month}" for month in emptied])
 
 
 def _incoming_rows_win(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -93,37 +114,59 @@ def merge_into(
     rows replace the stored ones. If combining twice would count twice, `once_per` names a column with a
     rising run number, and a key that has seen the run ignores it.
 
-    A key is filed under the earliest month of `dated_by` with which it first came, and stays there. Only the
-    months that hold changed keys are rewritten. If `dated_by` is one of the keys, no other month is even read;
-    otherwise their key columns are.
+    A key is filed under the earliest month of `dated_by` with which it first came, and stays there. If `dated_by`
+    is one of the keys, only the changed months are read and rewritten. Otherwise the months are divided into key
+    buckets: the key columns are read in the buckets that can hold a changed key, and a bucket of a month is
+    rewritten only if it does hold or gain one.
     """
-    with scratch_scope(changes.sparkSession):
-        _replace_partitions(_merged_months(table, changes, keys, dated_by, combine, once_per), table)
+    spark = changes.sparkSession
+    stored = scan_table(spark, table) if spark.catalog.tableExists(table) else None
+    with scratch_scope(spark):
+        if dated_by in keys:
+            changes, partition = changes.withColumn(MONTH, month_of(dated_by)), MONTH
+            changes = changes if stored is None else materialize(changes)
+        else:
+            if stored is not None:
+                require_buckets(stored, table)
+            changes, partition = _filed_by_key(changes, stored, keys, dated_by), _PARTITION
+        if stored is not None:
+            touched = (number for (number,) in changes.selectExpr(partition).distinct().collect())
+            changes = _merged(stored.where(is_among(partition, touched)), changes, keys, combine, once_per)
+        _replace_partitions(changes, table)
+
+
+def _filed_by_key(changes: DataFrame, stored: DataFrame | None, keys: Sequence[str], dated_by: str) -> DataFrame:
+    """The changes with the month and bucket in which their key is stored, or else one that has room for it.
+
+    What is collected has at most a row for each partition of the table.
+    """
+    spark, filled = changes.sparkSession, defaultdict(dict)
+    changes = materialize(changes.withColumn(MONTH, F.min(month_of(dated_by)).over(Window.partitionBy(*keys))))
+    if stored is None:
+        changes = changes.withColumn(BUCKET, F.lit(None).cast("int"))
+    else:
+        nearby = in_buckets_of(stored, changes, keys)
+        homes = nearby.select(*keys, F.col(MONTH).alias(_HOME), BUCKET)
+        homes = null_safe_join(homes, changes.select(*keys), keys, "left_semi").distinct()
+        changes = null_safe_join(changes, homes, keys, "left").withColumn(MONTH, F.coalesce(_HOME, MONTH))
+        changes = materialize(changes.drop(_HOME))
+    new_rows = dict(changes.where(F.col(BUCKET).isNull()).groupBy(MONTH).count().collect())
+    if not new_rows:
+        return changes
+    if stored is not None:
+        for month, bucket, rows in nearby.where(is_among(MONTH, new_rows)).groupBy(MONTH, BUCKET).count().collect():
+            filled[month][bucket] = rows
+    ways = ", ".join(f"{month}, {ways_for(spark, rows, filled[month])}" for month, rows in new_rows.items())
+    return changes.withColumn(BUCKET, F.coalesce(BUCKET, bucket_of(keys, F.expr(f"map({ways})[{MONTH}]"))))
 
 
-def _merged_months(
-    table: str, changes: DataFrame, keys: Sequence[str], dated_by: str, combine: Combine, once_per: str | None
+def _merged(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], combine: Combine, once_per: str | None
 ) -> DataFrame:
-    spark, same_key = changes.sparkSession, Window.partitionBy(*keys)
-    month = month_of(dated_by)
-    changes = changes.withColumn(MONTH, month if dated_by in keys else F.min(month).over(same_key))
-    if not spark.catalog.tableExists(table):
-        return changes
-    stored = scan_table(spark, table)
-    if dated_by not in keys:
-        homes = stored.select(*keys, F.col(MONTH).alias("_home"))
-        changes = materialize(changes)
-        homes = null_safe_join(homes, changes.select(*keys), keys, "left_semi").distinct()
-        changes = null_safe_join(changes, homes, keys, "left").withColumn(MONTH, F.coalesce("_home", MONTH))
-    changes = materialize(changes.drop("_home"))
-
-    rows = (
-        stored.where(F.col(MONTH).isin(months_in(changes)))
-        .withColumn(_INCOMING, F.lit(False))
-        .unionByName(changes.withColumn(_INCOMING, F.lit(True)), allowMissingColumns=True)
-    )
+    incoming = changes.withColumn(_INCOMING, F.lit(True))
+    rows = stored.withColumn(_INCOMING, F.lit(False)).unionByName(incoming, allowMissingColumns=True)
     if once_per:
-        seen = F.max(F.when(~F.col(_INCOMING), F.col(once_per))).over(same_key)
+        seen = F.max(F.when(~F.col(_INCOMING), F.col(once_per))).over(Window.partitionBy(*keys))
         repeated = F.col(_INCOMING) & F.coalesce(F.col(once_per) <= seen, F.lit(False))
         rows = rows.withColumn("_repeated", repeated).where(~F.col("_repeated")).drop("_repeated")
-    return combine(rows, [*keys, MONTH]).drop(_INCOMING)
+    return combine(rows, [*keys, *(name for name in (MONTH, BUCKET) if name in rows.columns)]).drop(_INCOMING)
