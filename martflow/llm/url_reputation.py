@@ -84,36 +84,54 @@ def _prior_weight(parent_pages: Column, strength: float) -> Column:
     return strength * parent_pages / (strength + parent_pages + 1)
 
 
-def _shrink(groups: DataFrame) -> tuple[DataFrame, float]:
-    """Groups with `labelled` and `bad` counts and a `prior` rate, plus `alpha` and `beta`; and the prior's strength.
+def _fit_strength(members: DataFrame, *keys: str) -> float:
+    """For how many pages a parent's rate counts, judged by how much the members with equal `keys` differ.
 
-    The prior's strength comes from the excess of the counts' variance over the binomial one (method of moments).
-    It is lowered where the prior rate itself rests on few pages, as given by `prior_pages` (law of total variance).
+    This is the analysis-of-variance estimate of the correlation between two outcomes of one member, which under a
+    beta prior is 1 / (strength + 1). A few siblings cannot show that all are alike, so one more is assumed that differs
+    entirely. Where the counts cannot tell, the prior is as weak as it may be.
     """
-    groups = materialize(groups)
-    labelled, bad, prior = F.col("labelled"), F.col("bad"), F.col("prior")
-    excess = (bad - labelled * prior) ** 2 / (labelled * prior * (1 - prior)) - 1
-    correlation = groups.where(labelled > 1).agg(F.try_divide(F.sum(excess), F.sum(labelled - 1))).first()[0]
-    strength = _WEAKEST if correlation is None else max(1 / max(correlation, 1 / (1 + _STRONGEST)) - 1, _WEAKEST)
-    weight = _prior_weight(F.col("prior_pages"), strength)
-    return groups.withColumns({"alpha": weight * prior + bad, "beta": weight * (1 - prior) + labelled - bad}), strength
+    labelled, bad, explained = F.col("labelled"), F.col("bad"), F.col("explained")
+    parents = members.where(labelled > 0).groupBy(*keys).agg(
+        F.count("*").alias("members"),
+        F.sum(labelled).alias("labelled"),
+        F.sum(bad).alias("bad"),
+        F.sum(labelled**2).alias("squares"),
+        F.sum(bad**2 / labelled).alias("explained"),
+    )
+    siblings = F.sum(F.col("members") - 1)
+    between = F.try_divide(F.sum(explained - bad**2 / labelled), siblings)
+    within = F.try_divide(F.sum(bad - explained), F.sum(labelled - F.col("members")))
+    typical_size = F.try_divide(F.sum(labelled - F.col("squares") / labelled), siblings)
+    seen, count = parents.agg(F.try_divide(between - within, between + (typical_size - 1) * within), siblings).first()
+    correlation = 1 if seen is None else (count * max(seen, 0) + 1) / (count + 1)
+    return min(max(1 / correlation - 1, _WEAKEST), _STRONGEST)
+
+
+def _voice(count: str, strength: float) -> Column:
+    """What a member's `labelled` or `bad` pages are worth as independent evidence on its parent's rate."""
+    return F.col(count) * (strength + 1) / (strength + F.col("labelled"))
 
 
-def _voice(count: str) -> Column:
-    """How much of a member's `labelled` or `bad` pages counts for the level above."""
-    return F.col(count) * F.col("loudest") / (F.col("loudest") + F.col("labelled"))
+def _roll_up(members: DataFrame, *keys: str) -> tuple[DataFrame, float]:
+    """The parents with the evidence of their members as `labelled` and `bad`, and the fitted strength of their rate."""
+    strength = _fit_strength(members, *keys)
+    evidence = (F.sum(_voice(count, strength)).alias(count) for count in ("labelled", "bad"))
+    return materialize(members.groupBy(*keys).agg(*evidence)), strength
 
 
-def _roll_up(members: DataFrame, *keys: str) -> DataFrame:
-    return members.groupBy(*keys, "loudest").agg(*(F.sum(_voice(count)).alias(count) for count in ("labelled", "bad")))
+def _shrink(members: DataFrame, prior: Column, prior_pages: Column, strength: float) -> DataFrame:
+    """Add the posterior's `alpha` and `beta`. A prior that itself rests on few pages counts for less."""
+    weight, bad = _prior_weight(prior_pages, strength), F.col("bad")
+    return members.withColumns({"alpha": weight * prior + bad, "beta": weight * (1 - prior) + F.col("labelled") - bad})
 
 
-def _inherit(groups: DataFrame, parents: DataFrame, *keys: str) -> DataFrame:
-    """Add as `prior` the parent's posterior rate without the group's own pages, which would else count twice."""
-    joined = skew_join(groups, parents.drop("loudest", "labelled", "bad", "prior", "prior_pages"), keys)
-    pages = F.col("alpha") + F.col("beta") - _voice("labelled")
-    rate = F.least(F.greatest((F.col("alpha") - _voice("bad")) / pages, F.lit(1e-6)), F.lit(1 - 1e-6))
-    return joined.withColumns({"prior": rate, "prior_pages": pages}).drop("alpha", "beta")
+def _inherit(members: DataFrame, parents: DataFrame, strength: float, *keys: str) -> DataFrame:
+    """Shrink members to their parent's posterior rate without their own pages, which would else count twice."""
+    joined = skew_join(members, parents.drop("labelled", "bad"), keys)
+    pages = F.col("alpha") + F.col("beta") - _voice("labelled", strength)
+    rate = F.least(F.greatest((F.col("alpha") - _voice("bad", strength)) / pages, F.lit(1e-6)), F.lit(1 - 1e-6))
+    return _shrink(joined, rate, pages, strength)
 
 
 def host_reputation(
@@ -122,7 +140,6 @@ def host_reputation(
     *,
     url: str = "url",
     confidence: float = 0.95,
-    loudest: float = 10,
     suffixes: Sequence[str] = TWO_LABEL_SUFFIXES,
 ) -> DataFrame:
     """For each `host` of the pages: counts, the posterior `bad_rate`, and its `lower_bound` at this confidence.
@@ -130,8 +147,8 @@ def host_reputation(
     The bound is the normal approximation of the beta quantile. `new_in_domain` and `new_in_suffix` hold the same two
     figures for a host that is yet unseen, of this domain and of a new domain with this suffix.
 
-    A host's own posterior takes all its pages. For the level above, n pages count as n * loudest / (n + loudest), their
-    worth if members scatter as under a prior of `loudest` pages. So one huge member does not stand for its parent.
+    A host's own posterior takes all its pages. For the level above, n pages count as n * (s + 1) / (n + s), where s is
+    the prior's fitted strength. So the more that members differ, the less one huge member stands for its parent.
 
     `is_bad` is a page's outcome, or null if it has none; a host without outcomes gets the rate of its domain.
     Repeated rows count as often as they occur. Pages without a host share the empty one.
@@ -139,18 +156,17 @@ def host_reputation(
     outcomes = pages.select(url_host(column(url)).alias("host"), is_bad.cast("boolean").alias("bad"))
     counts = F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
     hosts = materialize(_with_lineage(outcomes.groupBy("host").agg(*counts), suffixes))
-    hosts = hosts.withColumn("loudest", F.lit(float(loudest)))
-    domains = _roll_up(hosts, "suffix", "domain")
-    by_suffix = _roll_up(domains, "suffix")
-    labelled, bad = by_suffix.agg(F.sum("labelled"), F.sum("bad")).first()
+    domains, host_strength = _roll_up(hosts, "suffix", "domain")
+    by_suffix, domain_strength = _roll_up(domains, "suffix")
+    overall, suffix_strength = _roll_up(by_suffix)
+    labelled, bad = overall.first()
     known = (labelled or 0) + 1
-    overall = {"prior": F.lit(((bad or 0) + 0.5) / known), "prior_pages": F.lit(known)}
 
-    by_suffix, _ = _shrink(by_suffix.withColumns(overall))
+    by_suffix = _shrink(by_suffix, F.lit(((bad or 0) + 0.5) / known), F.lit(known), suffix_strength)
     by_suffix = by_suffix.withColumn("of_suffix", F.struct("alpha", "beta"))
-    by_domain, domain_strength = _shrink(_inherit(domains, by_suffix, "suffix"))
+    by_domain = _inherit(domains, by_suffix, domain_strength, "suffix")
     by_domain = by_domain.withColumn("of_domain", F.struct("alpha", "beta"))
-    by_host, host_strength = _shrink(_inherit(hosts, by_domain, "suffix", "domain"))
+    by_host = materialize(_inherit(hosts, by_domain, host_strength, "suffix", "domain"))
 
     def rates(posterior: Column, *strengths: float) -> list[Column]:
         weight = posterior["alpha"] + posterior["beta"]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import random
 import re
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +64,70 @@ def test_one_host_has_the_posterior_of_its_counts(spark):
     assert host.bad_rate == pytest.approx(0.3, abs=0.005)
 
 
+def plain_strength(members: dict[tuple, tuple]) -> float:
+    """The textbook analysis of variance, for (labelled, bad) counts under paths that end in the member's name."""
+    families = defaultdict(list)
+    for path, (size, bad) in members.items():
+        if size:
+            families[path[:-1]].append((size, bad / size))
+    between = within = sizes = siblings = spare = 0
+    for family in families.values():
+        total = sum(size for size, _ in family)
+        mean = sum(size * rate for size, rate in family) / total
+        between += sum(size * (rate - mean) ** 2 for size, rate in family)
+        within += sum(size * rate * (1 - rate) for size, rate in family)
+        sizes += total - sum(size**2 for size, _ in family) / total
+        siblings, spare = siblings + len(family) - 1, spare + total - len(family)
+    between, within = between / siblings, within / spare
+    correlation = max((between - within) / (between + (sizes / siblings - 1) * within), 0)
+    return min(max((siblings + 1) / (siblings * correlation + 1) - 1, 1), 1000)
+
+
+def plain_posteriors(members: dict[tuple, tuple]) -> dict[tuple, tuple]:
+    """Each member's posterior as its worth in pages, and how many of those are bad."""
+    strength, parents = plain_strength(members), defaultdict(lambda: (0, 0))
+    voices = {path: [n * (strength + 1) / (strength + own[0]) for n in own] for path, own in members.items()}
+    for path, voice in voices.items():
+        parents[path[:-1]] = tuple(map(sum, zip(parents[path[:-1]], voice)))
+    above, found = None if () in parents else plain_posteriors(parents), {}
+    for path, (size, bad) in members.items():
+        if above:
+            pages, prior_bad = (whole - own for whole, own in zip(above[path[:-1]], voices[path]))
+        else:
+            pages, prior_bad = parents[()][0] + 1, parents[()][1] + 0.5
+        weight = strength * pages / (strength + pages + 1)
+        found[path] = weight + size, weight * prior_bad / pages + bad
+    return found
+
+
+@pytest.mark.parametrize("strength", [3, 30])
+def test_posteriors_equal_a_plain_fit_that_recovers_the_planted_strength(spark, strength):
+    rng, hosts, rows = random.Random(strength), {}, []
+    for domain in range(30):
+        rate = rng.uniform(0.1, 0.4) + 0.2 * (domain % 3)
+        for host in range(rng.randint(1, 25)):
+            path = (("com", "org", "test")[domain % 3], f"d{domain}", f"h{host}")
+            own = rng.betavariate(strength * rate, strength * (1 - rate))
+            outcomes = [rng.random() < own for _ in range(rng.choice([0, 1, 20, 40, 90]))]
+            hosts[path] = len(outcomes), sum(outcomes)
+            rows += [(0, f"http://{'.'.join(path[::-1])}/", outcome) for outcome in [None, *outcomes]]
+    assert plain_strength(hosts) == pytest.approx(strength, rel=0.3)
+
+    found = {row.host: row for row in host_reputation(corpus.table(spark, rows, PAGES), F.col("bad")).collect()}
+    assert len(found) == len(hosts)
+    for path, (pages, bad) in plain_posteriors(hosts).items():
+        host, rate = found[".".join(path[::-1])], bad / pages
+        bound = max(rate - 1.6448536 * math.sqrt(rate * (1 - rate) / (pages + 1)), 0)
+        assert (host.bad_rate, host.lower_bound) == pytest.approx((rate, bound), abs=1e-6)
+
+
+def test_one_huge_bad_host_does_not_condemn_its_domain(spark):
+    rows = [(f"http://h{host}.blogs.com/", page < 1) for host in range(12) for page in range(20)]
+    rows += [("http://huge.blogs.com/", True)] * 5000 + [("http://new.blogs.com/", None)]
+    huge, new = judged(spark, rows)[-2:]
+    assert (huge["verdict"], new["verdict"]) == ("block", "allow") and new["bad_rate"] < 0.2
+
+
 def test_a_stored_reputation_judges_new_hosts_like_hosts_without_outcomes(spark):
     rows = [(f"http://h{host}.farm.com/", True) for host in range(20) for _ in range(40)]
     rows += [(f"http://h{host}.good{host % 9}.com/", page < 1) for host in range(27) for page in range(40)]
