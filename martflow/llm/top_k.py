@@ -3,14 +3,15 @@
 A task orders its vectors so that similar ones are neighbours, and cuts them into blocks. A block keeps the largest
 and smallest weight of every term, which bound what any of its vectors can score. Each query visits the blocks in
 the order of that bound, scores them through their forward index, and stops when the bound falls below its k-th
-score. The queries go to the candidates, which are never shuffled; only each task's k best per query are.
+score. The blocks are formed and stored once, and all queries are sent to them. The candidates are never shuffled;
+only each task's k best per query are.
 """
 
 from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -62,22 +63,20 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
-def _blocks(vectors: np.ndarray, rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+def similar_blocks(vectors: np.ndarray, size: int, rows: np.ndarray | None = None) -> list[np.ndarray]:
     """Halve the rows along their most varied term until they fit a block, which keeps the blocks' bounds tight."""
+    rows = np.arange(len(vectors)) if rows is None else rows
     if len(rows) <= size:
-        yield rows
-        return
+        return [rows]
     ordered = rows[np.argsort(vectors[rows, vectors[rows].var(axis=0).argmax()], kind="stable")]
     middle = size * (math.ceil(len(rows) / size) // 2)
-    yield from _blocks(vectors, ordered[:middle], size)
-    yield from _blocks(vectors, ordered[middle:], size)
+    return similar_blocks(vectors, size, ordered[:middle]) + similar_blocks(vectors, size, ordered[middle:])
 
 
 class BlockIndex:
     """Blocks of vectors, each with its forward index and the extremes of every term."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_size: int):
-        blocks = list(_blocks(vectors, np.arange(len(ids)), block_size))
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, blocks: Sequence[np.ndarray]):
         self._ids = [ids[rows] for rows in blocks]
         self._forward = [vectors[rows].T for rows in blocks]
         self._highest = np.stack([forward.max(axis=1) for forward in self._forward], axis=1).astype(float)
@@ -122,16 +121,12 @@ def _keep_best(scores: np.ndarray, ids: np.ndarray, query: np.ndarray, score: np
 
 
 def _search_partition(
-    batches: Iterable[pa.RecordBatch],
-    query_ids: np.ndarray,
-    queries: np.ndarray,
-    k: int,
-    block_size: int,
-    skip_own: bool,
+    batches: Iterable[pa.RecordBatch], query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool
 ) -> Iterator[tuple]:
     scores, ids = np.full((len(queries), k), _NO_SCORE), np.full((len(queries), k), _NO_ID)
     for batch in batches:
-        index = BlockIndex(batch["id"].to_numpy(), _matrix(batch["vector"], queries.shape[1]), block_size)
+        blocks = np.split(np.arange(len(batch)), np.flatnonzero(np.diff(batch["block"].to_numpy())) + 1)
+        index = BlockIndex(batch["id"].to_numpy(), _matrix(batch["vector"], queries.shape[1]), blocks)
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
             some = slice(first, first + _QUERIES_AT_ONCE)
             index.search(query_ids[some], queries[some], scores[some], ids[some], skip_own)
@@ -139,35 +134,46 @@ def _search_partition(
     yield query_ids[query], ids[query, place], scores[query, place]
 
 
-def top_k_search(
+def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
+    named = rows.select(column(id_column).cast("long").alias("id"), column(vector).cast("array<long>").alias("all"))
+    complete = F.filter(F.array("all"), lambda values: F.forall(values, lambda value: value.isNotNull()))
+    return named.where(F.col("id").isNotNull()).select("id", F.explode(complete).alias("vector"))
+
+
+def build_index(
+    candidates: DataFrame, *, id_column: str = "vec_id", vector: str = "vector", block_size: int = 128
+) -> DataFrame:
+    """Every usable candidate as `id` and `vector`, in runs of similar ones that share a `block` number.
+
+    Store it as it is, and search it any number of times with `search_index`; the index of further candidates can be
+    appended. A block's extremes are taken from the rows as they are read, so splitting or reordering the stored rows
+    can cost pruning, but never a result.
+    """
+
+    def arrange(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        first = 0
+        for batch in batches:
+            width = batch["vector"].value_lengths().to_numpy().max(initial=1)
+            blocks = similar_blocks(_matrix(batch["vector"], width), block_size)
+            numbers = np.repeat(first + np.arange(len(blocks)), [len(rows) for rows in blocks])
+            yield *batch.take(np.concatenate(blocks)).columns, numbers
+            first += len(blocks)
+
+    return map_batches(_usable(candidates, id_column, vector), arrange, "id long, vector array<long>, block long")
+
+
+def search_index(
     queries: DataFrame,
-    candidates: DataFrame,
+    index: DataFrame,
     k: int,
     *,
     id_column: str = "vec_id",
     vector: str = "vector",
     skip_own: bool = True,
-    block_size: int = 128,
     broadcast_bytes: int = 32 << 20,
 ) -> DataFrame:
-    """Each query's `k` highest inner products, or all if there are fewer: `query_id`, `rank`, `vec_id` and `score`.
-
-    Both tables hold an id and a vector of integers, as `quantize` makes them. Ties go to the smaller id. With
-    `skip_own` a query does not find rows of its own id. The queries are measured, and broadcast in groups of about
-    `broadcast_bytes`; each group takes one pass over the candidates.
-
-    Rows with a null id, vector or component take no part, and a shorter vector counts as padded with zeros.
-    A repeated candidate is ranked as often as it occurs. A query id counts once, with its smallest vector. Other
-    columns are ignored, and without queries or candidates there are no rows. Vectors may have any size; it is an
-    error only if a score that belongs in the result overflows a long.
-    """
-
-    def usable(rows: DataFrame) -> DataFrame:
-        named = rows.select(column(id_column).cast("long").alias("id"), column(vector).cast("array<long>").alias("all"))
-        complete = F.filter(F.array("all"), lambda values: F.forall(values, lambda value: value.isNotNull()))
-        return named.where(F.col("id").isNotNull()).select("id", F.explode(complete).alias("vector"))
-
-    asked = materialize(usable(queries).groupBy("id").agg(F.min("vector").alias("vector")))
+    """`top_k_search` in a stored result of `build_index`."""
+    asked = materialize(_usable(queries, id_column, vector).groupBy("id").agg(F.min("vector").alias("vector")))
     count, width = asked.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
     groups = max(math.ceil(count * (width + 2 * k + 1) * 8 / broadcast_bytes), 1)
 
@@ -179,8 +185,8 @@ def top_k_search(
         matrix = _matrix(rows["vector"].combine_chunks(), width)
         shared = asked.sparkSession.sparkContext.broadcast((rows["id"].to_numpy(), matrix))
         local = map_batches(
-            usable(candidates),
-            lambda batches: _search_partition(batches, *shared.value, k, block_size, skip_own),
+            index,
+            lambda batches: _search_partition(batches, *shared.value, k, skip_own),
             "query_id long, vec_id long, score long",
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -190,3 +196,30 @@ def top_k_search(
         return stored
 
     return functools.reduce(DataFrame.union, map(answer, range(groups)))
+
+
+def top_k_search(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    *,
+    id_column: str = "vec_id",
+    vector: str = "vector",
+    skip_own: bool = True,
+    block_size: int = 128,
+    broadcast_bytes: int = 32 << 20,
+) -> DataFrame:
+    """Each query's `k` highest inner products, or all if there are fewer: `query_id`, `rank`, `vec_id` and `score`.
+
+    Both tables hold an id and a vector of integers, as `quantize` makes them. Ties go to the smaller id. With
+    `skip_own` a query does not find rows of its own id. The candidates are read and indexed once. The queries are
+    measured, and broadcast in groups of about `broadcast_bytes`; each group takes one pass over the stored index.
+
+    Rows with a null id, vector or component take no part, and a shorter vector counts as padded with zeros.
+    A repeated candidate is ranked as often as it occurs. A query id counts once, with its smallest vector. Other
+    columns are ignored, and without queries or candidates there are no rows. Vectors may have any size; it is an
+    error only if a score that belongs in the result overflows a long.
+    """
+    names = {"id_column": id_column, "vector": vector}
+    index = materialize(build_index(candidates, block_size=block_size, **names))
+    return search_index(queries, index, k, skip_own=skip_own, broadcast_bytes=broadcast_bytes, **names)

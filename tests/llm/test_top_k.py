@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martflow.llm import queries
-from martflow.llm.top_k import BlockIndex, quantize, top_k_search
+from martflow.llm.top_k import BlockIndex, build_index, quantize, search_index, similar_blocks, top_k_search
 from tests.llm import corpus
 
 VECTORS = "vec_id long, vector array<long>"
@@ -45,12 +45,41 @@ def test_fewer_candidates_than_k_and_empty_tables(spark):
     assert top_k_search(none, rows, 5).isEmpty() and top_k_search(rows, none, 5).isEmpty()
 
 
+def random_rows(count: int) -> list[tuple]:
+    rng = random.Random(count)
+    return [(key, [rng.randint(-50, 50) for _ in range(4)]) for key in range(count)]
+
+
+def test_candidates_are_read_once_for_all_groups_of_queries(spark):
+    rows, reads = random_rows(120), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    table = corpus.table(spark, rows, VECTORS).select("vec_id", "vector")
+    found = top_k_search(table, table.mapInArrow(counted, VECTORS), 2, block_size=8, broadcast_bytes=3000)
+    assert sorted(map(tuple, found.collect())) == plain_search(rows, rows, 2)
+    assert reads.value == len(rows)
+
+
+def test_a_stored_index_may_be_extended_and_reordered(spark, tmp_path):
+    rows, path = random_rows(300), str(tmp_path / "index")
+    for part in (rows[:200], rows[200:]):
+        build_index(corpus.table(spark, part, VECTORS), block_size=8).write.mode("append").parquet(path)
+    asked, index = corpus.table(spark, rows[::7], VECTORS), spark.read.parquet(path)
+    for layout in (index, index.repartition(3, "id")):
+        assert sorted(map(tuple, search_index(asked, layout, 3).collect())) == plain_search(rows[::7], rows, 3)
+
+
 def test_most_blocks_of_clustered_vectors_are_never_scored():
     rng = np.random.default_rng(9)
     vectors = rng.integers(-100, 100, (32, 8)).repeat(128, axis=0) + rng.integers(-3, 3, (4096, 8))
     ids, asked = np.arange(4096), slice(None, None, 64)
     scores, found = np.full((64, 3), -(2**62)), np.zeros((64, 3), np.int64)
-    visits = BlockIndex(ids, vectors, 32).search(ids[asked], vectors[asked], scores, found, skip_own=False)
+    index = BlockIndex(ids, vectors, similar_blocks(vectors, 32))
+    visits = index.search(ids[asked], vectors[asked], scores, found, skip_own=False)
     assert (scores == -np.sort(-(vectors[asked] @ vectors.T), axis=1)[:, :3]).all()
     assert visits < 0.3 * 64 * 128
 
