@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -217,6 +217,27 @@ def inclusion_proofs(manifest: Manifest) -> DataFrame:
     return _with_proofs(manifest, manifest.group_levels[0])
 
 
+def proofs_of(manifest: Manifest, ids: DataFrame) -> DataFrame:
+    """The `inclusion_proofs` of the leaves with the given ids. Of the groups, only subtrees above them are regenerated.
+
+    `ids` has the layout's id column, and its other columns are ignored. Null is an id like any other, a repeated id
+    counts once, and one that the manifest lacks gives no row.
+    """
+    layout = manifest.layout
+    asked = ids.select(F.struct(column(layout.id_column).alias("value")).alias("id")).distinct()
+    places = skew_join(manifest.group_levels[0], asked, "id", "left_semi").select("group", "position")
+    places = storage.materialize(places)
+
+    def above_places(number: int, nodes: DataFrame) -> DataFrame:
+        needed = places.select("group", _div(F.col("position"), layout.span ** (number + 1)).alias("subtree"))
+        nodes = nodes.withColumn("subtree", _div(F.col("position"), layout.span))
+        return nodes.join(needed.distinct(), ["group", "subtree"], "left_semi").drop("subtree")
+
+    levels = [above_places(number, nodes) for number, nodes in enumerate(manifest.group_levels)]
+    leaves = levels[0].join(places.withColumn("asked", F.lit(True)), ["group", "position"], "left")
+    return _with_proofs(replace(manifest, group_levels=levels), leaves, "asked").where("asked").drop("asked")
+
+
 def audit_rows(manifest: Manifest, rows: DataFrame) -> DataFrame:
     """The `inclusion_proofs`, each with the `folded_root` that its row in `rows` leads to and whether it is `verified`.
 

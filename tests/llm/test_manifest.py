@@ -9,7 +9,16 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from martflow.llm.manifest import Layout, audit_rows, inclusion_proofs, read_manifest, unlisted_rows, write_manifest
+from martflow.llm import manifest as manifests
+from martflow.llm.manifest import (
+    Layout,
+    audit_rows,
+    inclusion_proofs,
+    proofs_of,
+    read_manifest,
+    unlisted_rows,
+    write_manifest,
+)
 from tests.helpers import in_order
 from tests.llm import corpus
 
@@ -65,6 +74,26 @@ def test_proofs_equal_those_of_whole_trees(spark, arity, stride):
     assert in_order(found) == in_order(plain_manifest(rows, arity))
 
 
+def test_chosen_proofs_regenerate_only_the_subtrees_above_them(spark, tmp_path, monkeypatch):
+    rows, folder = shelf({"hot": 700, None: 30, "alone": 1, "other": 200}), str(tmp_path / "manifest")
+    rows += [rows[0], (None, "hot", None, None, None)]
+    write_manifest(corpus.table(spark, rows, DOCUMENTS), folder, Layout(stride=2))
+    manifest, regenerated, plain = read_manifest(spark, folder), [], manifests._subtrees
+
+    def counted(*arguments):
+        regenerated.append(plain(*arguments))
+        return regenerated[-1]
+
+    monkeypatch.setattr(manifests, "_subtrees", counted)
+    last_of = {source: key for key, source, *_ in rows}
+    asked = [rows[0][0], rows[0][0], None, last_of["alone"], last_of[None], 99_999]
+    ids = corpus.table(spark, [(key,) for key in asked], "doc_id long")
+    found = [(*row[:4], list(map(tuple, row.proof))) for row in proofs_of(manifest, ids).collect()]
+    assert in_order(found) == in_order(proof for proof in plain_manifest(rows) if proof[0] in asked)
+    assert len(found) == 5 and sum(subtrees.count() for subtrees in regenerated) < 15
+    assert proofs_of(manifest, ids.limit(0)).isEmpty()
+
+
 def test_only_every_few_levels_are_stored_and_they_suffice(spark, tmp_path):
     rows, folder = shelf({"hot": 800, "small": 2}), str(tmp_path / "manifest")
     written = write_manifest(corpus.table(spark, rows, DOCUMENTS), folder, Layout(stride=3))
