@@ -14,6 +14,7 @@ host, and only hashes are shuffled to build the trees.
 
 from __future__ import annotations
 
+import functools
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -240,6 +241,7 @@ def extract_main_text(
     pages: DataFrame,
     pruning: Pruning = Pruning(),
     *,
+    trees: DataFrame | None = None,
     url: str = "url",
     html: str = "html",
     output: str = "text",
@@ -247,16 +249,17 @@ def extract_main_text(
 ) -> DataFrame:
     """Add `output`: the blocks of each whole page's article in page order, with two line feeds between them.
 
-    The trees are built from all pages. Up to `broadcast_nodes` nodes, of 32 bytes each, they are sent to the pages;
-    beyond that each page is joined with just its own nodes, and the result is the same.
+    The trees are built from all pages, unless `trees` holds the `site_style_trees` of an earlier crawl. That lets a
+    small crawl profit from a large one; what those trees lack counts as important. Up to `broadcast_nodes` nodes, of
+    32 bytes each, they are sent to the pages; beyond that each page is joined with its own nodes, to the same result.
 
     Null or empty HTML, like a page without an article, gives empty text. Broken markup is read as far as it goes.
     Pages without a host share the empty one. Of equally weighty texts the first is the main one. Every row is kept,
     repeated ones too, and an empty table gives no rows. A column named `output` is replaced and all others are kept.
     """
     spark, (markup, host, page) = pages.sparkSession, _page_columns(url, html)
-    skeletons = _skeletons(pages, pruning, url, html)
-    trees = _merge(skeletons, pruning)
+    skeletons = functools.cache(lambda: _skeletons(pages, pruning, url, html))
+    trees = _merge(skeletons(), pruning) if trees is None else trees
 
     def outlines(texts: pa.Array, hosts: pa.Array) -> Iterator[tuple[Outline, list[int]]]:
         for text, name in zip(texts.to_pylist(), hosts.to_pylist()):
@@ -278,7 +281,7 @@ def extract_main_text(
         return [[prune_by(dict(known or ()), *row) for known, row in zip(nodes.to_pylist(), outlines(texts, hosts))]]
 
     key, found = f"_page_{unique_name()}", f"_nodes_{unique_name()}"
-    places = skeletons.select(F.col("page").alias(key), F.explode("nodes.node").alias("node")).distinct()
+    places = skeletons().select(F.col("page").alias(key), F.explode("nodes.node").alias("node")).distinct()
     entries = F.map_from_entries(F.collect_list(F.struct("node", F.struct(*_IMPORTANCE))))
     own_nodes = skew_join(places, trees, "node").groupBy(key).agg(entries.alias(found))
     joined = skew_join(pages.withColumn(key, page), own_nodes, key, "left")

@@ -44,7 +44,7 @@ def make_page(rng: random.Random, layout: str) -> tuple[str, str]:
     return layout.format(**parts), "\n\n".join([title] * ("{title}" in layout) + paragraphs)
 
 
-def extracted(spark, pages: list[tuple], *pruning: Pruning, **options: int) -> list[str]:
+def extracted(spark, pages: list[tuple], *pruning: Pruning, **options: object) -> list[str]:
     rows = corpus.table(spark, [(key, *page) for key, page in enumerate(pages)], PAGES).withColumn("text", F.lit(0))
     return corpus.by_id(extract_main_text(rows, *pruning, **options), "text")
 
@@ -96,6 +96,19 @@ def test_entropy_alone_removes_the_template(spark, options):
     assert found == [article for _, _, article in pages]
 
 
+@pytest.mark.parametrize("options", [{}, {"broadcast_nodes": 0}])
+def test_stored_trees_clean_a_crawl_of_one_page_per_host(spark, tmp_path, options):
+    rng, silent, path = random.Random(8), Pruning(use_markup=False), str(tmp_path / "trees")
+    sites = [(f"http://site{number}.test/", layout) for number, layout in enumerate(SILENT_LAYOUTS)]
+    earlier = [(key, url, make_page(rng, layout)[0]) for url, layout in sites for key in range(25)]
+    site_style_trees(corpus.table(spark, earlier, PAGES), silent).write.parquet(path)
+    later = [(url, *make_page(rng, layout)) for url, layout in sites]
+    later += [("http://unheard.test/", "<p>Only this", "Only this"), (None, None, "")]
+    pages, articles = [page[:2] for page in later], [page[2] for page in later]
+    assert extracted(spark, pages, silent, trees=spark.read.parquet(path), **options) == articles
+    assert extracted(spark, pages, silent) != articles
+
+
 def test_a_template_is_learned_from_its_own_host_only(spark):
     rng = random.Random(5)
     urls = ["http://lone.test/"] * 2 + ["http://busy.test/"] * 7
