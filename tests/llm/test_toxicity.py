@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from martflow.llm import queries
+from martflow.llm import queries, toxicity
 from martflow.llm.text import LETTERS_AND_DIGITS, HashSet, Words
 from martflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tests.llm import corpus
@@ -94,3 +94,32 @@ def test_query_is_accurate_on_held_out_labels(spark, sample_data):
     held_out = queries.document_toxicity(spark, data_dir).where("held_out").join(labels, "doc_id")
     flagged = dict(held_out.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] >= 0.9 and flagged[0] <= 0.01
+
+
+def test_the_fit_ends_where_the_plain_noisy_or_likelihood_has_no_slope():
+    rng, harm, bags = random.Random(4), [0.8, 0.4, 0, 0], []
+    for _ in range(400):
+        bag = [rng.sample(range(4), rng.randint(1, 2)) for _ in range(rng.randint(0, 2))]
+        chances = [0.1, *(max(harm[cue] for cue in sentence) for sentence in bag)]
+        bags.append((any(rng.random() < chance for chance in chances), bag))
+    table = pa.table(
+        {
+            "toxic": [toxic for toxic, _ in bags],
+            "sentence": [[number for number, cues in enumerate(bag) for _ in cues] for _, bag in bags],
+            "cue": [[cue for cues in bag for cue in cues] for _, bag in bags],
+        }
+    )
+    model = toxicity._maximise_likelihood(table, HashSet(np.arange(4, dtype=np.uint64)), np.full(4, math.inf))
+
+    def loss(values: np.ndarray) -> float:
+        def harmless(cues: list[int]) -> float:
+            return (1 + math.exp(toxicity._BIAS)) / (1 + math.exp(toxicity._BIAS + sum(values[cue] for cue in cues)))
+
+        clean = [math.prod(map(harmless, bag)) / (1 + math.exp(values[-1])) for _, bag in bags]
+        return -sum(math.log(1 - chance if toxic else chance) for (toxic, _), chance in zip(bags, clean)) / len(bags)
+
+    fitted = np.append(model.weights, model.leak)
+    assert min(fitted[:2]) > max(fitted[2:4])
+    for value, step in zip(fitted, 1e-5 * np.eye(5)):
+        slope = (loss(fitted + step) - loss(fitted)) / 1e-5
+        assert slope > -2e-3 and (value == 0 or slope < 2e-3)
