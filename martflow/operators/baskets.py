@@ -5,30 +5,30 @@ that a faulty export gave to a third of all lines, would have too many. Products
 wide baskets are interchangeable as far as those baskets go, so they are given a common profile, and wide
 baskets are counted between profiles instead. A single wide basket is then one profile and one count.
 
-Where many wide baskets overlap, nearly every product is a profile of its own, and the work grows with the square of
-a basket's profiles. Their pairs are still never stored: partners reach a profile in blocks and are counted in its
-task, which passes on only a total or the best few, and profiles of too few baskets are left out beforehand.
+Where wide baskets overlap a little, partners reach a profile in blocks and are counted in its task, which passes on
+only a total or the best few. Where they overlap heavily, nearly every product is a profile of its own, and that would
+cost the square of each basket. Profiles are then compared as bitsets, whose bounds rule out most partners unseen.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.operators.basket_bitsets import MOST_BASKETS, BasketBitsets, word_count
 from martflow.operators.joins import skew_join
+from martflow.operators.ranking import first_rows
 from martflow.session import shuffle_partitions
 from martflow.sources.storage import materialize
 
 _AS_PARTNER = {"product_id": "partner_id", "profile": "partner_profile"}
 _BLOCK = 1000
 
-
-def _first(rows: DataFrame, group: str, order: list, count: int) -> DataFrame:
-    """The first rows of each group, numbered as `place`. Spark cuts the groups down before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+# These choose the plan, never the result: so few meetings of two profiles in a basket are simply counted, and
+# counting one is taken to cost as much as comparing this many words of two bitsets.
+_FEW_MEETINGS, _WORDS_PER_MEETING = 10_000_000, 16
 
 
 class Baskets:
@@ -94,6 +94,19 @@ class Baskets:
         baskets = skew_join(self._wide_members, self._profiles, "product_id").select("order_id", "profile", "held")
         return materialize(baskets.distinct())
 
+    @cached_property
+    def _bitsets(self) -> BasketBitsets | None:
+        """The profiles as bitsets, if even comparing all of them is cheaper than counting their meetings."""
+        if not 1 < self._census.wide <= MOST_BASKETS:
+            return None
+        meetings = self._profile_baskets.groupBy("order_id").count().agg(F.sum(F.pow("count", 2))).first()[0]
+        if meetings <= _FEW_MEETINGS:
+            return None
+        words = self._profiles.select("profile").distinct().count() ** 2 * word_count(self._census.wide)
+        if words > _WORDS_PER_MEETING * meetings:
+            return None
+        return BasketBitsets(self._profile_baskets, self._census.wide)
+
     def _overlaps(self, partners: DataFrame, key: list[str], least: int = 1) -> DataFrame:
         """How many wide baskets, `least` or more, each profile has `shared` with each `key` of its partners.
 
@@ -127,12 +140,23 @@ class Baskets:
         All products of a profile rank their partners alike, so one list per profile serves them. It has one
         entry more, since the product itself may be on it.
         """
-        leaders = _first(self._profiles, "profile", ["product_id"], count + 1).select("product_id", "profile")
-        offers = self._overlaps(leaders.withColumnsRenamed(_AS_PARTNER), ["partner_id"], min_together)
-        best = _first(offers, "profile", [F.desc("shared"), "partner_id"], count + 1)
+        leaders = first_rows(self._profiles, "profile", ["product_id"], count + 1).select("product_id", "profile")
+        if self._bitsets:
+            best = self._bitsets.best_partners(leaders.toDF("partner_id", "profile"), count + 1, min_together)
+        else:
+            offers = self._overlaps(leaders.withColumnsRenamed(_AS_PARTNER), ["partner_id"], min_together)
+            best = first_rows(offers, "profile", [F.desc("shared"), "partner_id"], count + 1)
         pairs = skew_join(self._profiles, best, "profile").select("product_id", "partner_id")
         return pairs.where(F.col("product_id") != F.col("partner_id"))
 
+    def _wide_reach(self) -> DataFrame:
+        """Each profile's `reach`: how many products lie in any of its wide baskets, its own included."""
+        sizes = self._profiles.groupBy("profile").count()
+        if self._bitsets:
+            return self._bitsets.reach(sizes)
+        met = self._overlaps(sizes.withColumnsRenamed(_AS_PARTNER), ["partner_profile", "count"])
+        return met.groupBy("profile").agg(F.sum("count").alias("reach"))
+
     def top_partners(self, count: int, min_together: int = 1) -> DataFrame:
         """Each product's `count` most frequent partners, with `together` and `partner_rank`; ties go by id."""
         pairs = self._narrow_pairs()
@@ -141,16 +165,14 @@ class Baskets:
             merged = candidates.groupBy("product_id", "partner_id").agg(F.sum("together").alias("together"))
             pairs = self._with_shared(materialize(merged)).withColumn("together", F.col("together") + F.col("shared"))
         frequent = pairs.where(F.col("together") >= min_together)
-        ranked = _first(frequent, "product_id", [F.desc("together"), "partner_id"], count)
+        ranked = first_rows(frequent, "product_id", [F.desc("together"), "partner_id"], count)
         return ranked.select("product_id", "partner_id", F.col("place").alias("partner_rank"), "together")
 
     def partner_counts(self) -> DataFrame:
         """The number of distinct `partners` of each product that has any."""
         found = self._stored_pairs.withColumn("partners", F.lit(1))
         if self._census.wide:
-            sizes = self._profiles.groupBy("profile").count().withColumnsRenamed(_AS_PARTNER)
-            reach = self._overlaps(sizes, ["partner_profile", "count"]).groupBy("profile")
-            others = skew_join(self._profiles, reach.agg((F.sum("count") - 1).alias("partners")), "profile")
+            others = skew_join(self._profiles, self._wide_reach(), "profile").withColumn("partners", F.col("reach") - 1)
             only_narrow = self._with_shared(found).where(F.col("shared") == 0)
             found = only_narrow.select("product_id", "partners").union(others.select("product_id", "partners"))
         return found.groupBy("product_id").agg(F.sum("partners").alias("partners"))

@@ -67,6 +67,12 @@ def with_ranks(df: DataFrame, value: str, ranks: Mapping[str, Sequence[str]]) ->
     return ranked.select(*df.columns, *ranks)
 
 
+def first_rows(rows: DataFrame, group: str, order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first rows of each group, numbered as `place`. Spark cuts the groups down before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
 def top_ranked(df: DataFrame, value: str, name: str, places: int) -> DataFrame:
     """The rows whose `value` ranks `places` or better over all rows, ties included, with the rank as `name`.
 
