@@ -49,6 +49,17 @@ def dated_orders(orders: DataFrame, before: str | None = None) -> DataFrame:
     return with_purchase_date(orders).where(day < F.lit(before).cast("date") if before else day.isNotNull())
 
 
+def item_measures(price: Column, freight: Column) -> list[Column]:
+    """Aggregates that give the `MEASURES` of item rows, from their exact amounts."""
+    return [
+        F.count("order_item_id").alias("units"),
+        F.count(price).alias("priced_units"),
+        F.sum(price).alias("revenue"),
+        F.sum(freight).alias("freight"),
+        F.sum(gross_value(price, freight)).alias("gross"),
+    ]
+
+
 def summed_measures() -> list[Column]:
     """Aggregates that roll the `MEASURES` up under their own names."""
     return [F.sum(name).alias(name) for name in MEASURES]
@@ -58,7 +69,8 @@ def _with_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("copies"))
 
 
-def _times_copies(lines: DataFrame) -> DataFrame:
+def times_copies(lines: DataFrame) -> DataFrame:
+    """Multiply the `MEASURES` by the column `copies`, which goes."""
     return lines.withColumns({name: F.col(name) * F.col("copies") for name in MEASURES}).drop("copies")
 
 
@@ -74,32 +86,26 @@ def order_lines(
     Orders without items, and items without an order, give no lines.
     """
     price, freight = exact(F.col("price")), exact(F.col("freight_value"))
-    sold = items.groupBy("order_id", *by_item).agg(
-        F.count("order_item_id").alias("units"),
-        F.count(price).alias("priced_units"),
-        F.sum(price).alias("revenue"),
-        F.sum(freight).alias("freight"),
-        F.sum(gross_value(price, freight)).alias("gross"),
-    )
+    sold = items.groupBy("order_id", *by_item).agg(*item_measures(price, freight))
     heads = _with_copies(orders, ["order_id", *by_order])
     if not by_item or _CALENDAR_KEYS.issuperset([*by_order, *by_item]):
-        return _times_copies(sold.join(heads, "order_id"))
-    return _times_copies(skew_join(sold, heads, "order_id"))
+        return times_copies(sold.join(heads, "order_id"))
+    return times_copies(skew_join(sold, heads, "order_id"))
 
 
 def product_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines with each `product_category_name` of their `product_id`. Lines of unknown products drop out."""
-    return _times_copies(skew_join(lines, _catalogue(products), "product_id"))
+    return times_copies(skew_join(lines, _catalogue(products), "product_id"))
 
 
 def product_sums(sums: DataFrame, products: DataFrame) -> DataFrame:
     """`product_lines` for lines that are summed per product already, and so need no split and no further shuffle."""
-    return _times_copies(sums.join(_catalogue(products), "product_id"))
+    return times_copies(sums.join(_catalogue(products), "product_id"))
 
 
 def customer_lines(lines: DataFrame, customers: DataFrame, by: Sequence[str] = BUYER_AND_PLACE) -> DataFrame:
     """Lines with the `by` columns of their `customer_id`. Lines of unknown accounts drop out."""
-    return _times_copies(skew_join(lines, _with_copies(customers, ["customer_id", *by]), "customer_id"))
+    return times_copies(skew_join(lines, _with_copies(customers, ["customer_id", *by]), "customer_id"))
 
 
 def with_buyers(rows: DataFrame, customers: DataFrame) -> DataFrame:

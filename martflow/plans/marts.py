@@ -11,38 +11,39 @@ from martflow.functions.loyalty import customer_segment, repeat_flag
 from martflow.functions.money import cents, round_money, safe_ratio
 from martflow.functions.times import calendar_parts, lifespan_days, utc_date
 from martflow.operators.ranking import with_ranks
-from martflow.plans.lines import (
-    BUYER_AND_PLACE,
-    customer_lines,
-    order_lines,
-    product_sums,
-    summed_measures,
-    with_purchase_date,
-)
+from martflow.plans.lines import BUYER_AND_PLACE, customer_lines, product_sums, summed_measures
+from martflow.plans.mart_lines import MartLines, SeparateLines
 
 PRODUCT = ("product_id", "product_category_name")
 
 
-def period_totals(orders: DataFrame, items: DataFrame, period: str) -> DataFrame:
-    """The sales measures per 'order_date' or 'month'. Unreadable purchase times form one null period."""
-    lines = order_lines(with_purchase_date(orders), items, by_order=[period])
-    # There is one row of lines per order and period, so counting rows counts distinct orders.
+def _period_totals(lines: DataFrame, period: str) -> DataFrame:
     return lines.groupBy(period).agg(
         round_money(F.sum("revenue")).alias("total_revenue"),
         round_money(F.sum("freight")).alias("total_freight"),
         round_money(F.sum("gross")).alias("gross_revenue"),
-        F.count("*").alias("total_orders"),
+        F.sum("orders").alias("total_orders"),
         F.sum("units").alias("total_items_sold"),
-        safe_ratio(cents(F.sum("revenue")), F.count("*")).alias("avg_order_value"),
+        safe_ratio(cents(F.sum("revenue")), F.sum("orders")).alias("avg_order_value"),
     )
 
 
+def period_totals(orders: DataFrame, items: DataFrame, period: str) -> DataFrame:
+    """The sales measures per 'order_date' or 'month'. Unreadable purchase times form one null period."""
+    return _period_totals(SeparateLines(orders, items).by_period(period), period)
+
+
 def sales_summary(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Revenue, freight, orders, items and average order value per purchase date, oldest first.
 
     Gross revenue covers only the lines whose freight is readable, so it can be below revenue.
     """
-    daily = period_totals(orders, items, "order_date")
+    return sales_summary_of(SeparateLines(orders, items))
+
+
+def sales_summary_of(lines: MartLines) -> DataFrame:
+    """The `sales_summary` of lines that other marts may share."""
+    daily = _period_totals(lines.by_day(), "order_date")
     labelled = daily.select("order_date", *calendar_parts(F.col("order_date")), *daily.columns[1:])
     return labelled.orderBy("order_date")
 
@@ -59,13 +60,17 @@ def product_measures() -> list[Column]:
     ]
 
 
+def _product_totals(lines: MartLines, products: DataFrame) -> DataFrame:
+    sums = lines.by_product().groupBy("product_id").agg(F.sum("orders").alias("orders"), *summed_measures())
+    return product_sums(sums, products)
+
+
 def product_totals(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """The line measures and distinct `orders` per product and category.
 
     Lines are summed per product before they meet the catalogue, so a best seller is one row in that join.
     """
-    lines = order_lines(orders, items, by_item=["product_id"])
-    return product_sums(lines.groupBy("product_id").agg(F.count("*").alias("orders"), *summed_measures()), products)
+    return _product_totals(SeparateLines(orders, items), products)
 
 
 def product_performance(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
@@ -73,18 +78,20 @@ def product_performance(orders: DataFrame, items: DataFrame, products: DataFrame
 
     Ranks compare the rounded revenue. A product listed under two categories has a row in each.
     """
-    totals = product_totals(orders, items, products).select(*PRODUCT, *product_measures())
+    return product_performance_of(SeparateLines(orders, items), products)
+
+
+def product_performance_of(lines: MartLines, products: DataFrame) -> DataFrame:
+    """The `product_performance` of lines that other marts may share."""
+    totals = _product_totals(lines, products).select(*PRODUCT, *product_measures())
     ranks = {"revenue_rank_in_category": ["product_category_name"], "overall_revenue_rank": []}
     return with_ranks(totals, "total_revenue", ranks).orderBy(F.desc("total_revenue"))
 
 
-def order_amounts(
-    orders: DataFrame, items: DataFrame, customers: DataFrame, by: Sequence[str] = BUYER_AND_PLACE
-) -> DataFrame:
+def order_amounts(lines: MartLines, customers: DataFrame, by: Sequence[str] = BUYER_AND_PLACE) -> DataFrame:
     """Exact revenue, freight and gross value, rounded to cents, per buyer, order and purchase time text."""
-    lines = order_lines(orders, items, by_order=["customer_id", "order_purchase_timestamp"])
     return (
-        customer_lines(lines, customers, by)
+        customer_lines(lines.by_order(), customers, by)
         .groupBy(*by, "order_id", "order_purchase_timestamp")
         .agg(
             cents(F.sum("revenue")).alias("order_revenue"),
@@ -97,7 +104,8 @@ def order_amounts(
 def order_totals(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, freight and gross value of each order with its buyer: the step behind the customer mart."""
     amounts = ("order_revenue", "order_freight", "order_gross_value")
-    return order_amounts(orders, items, customers).withColumns({name: F.col(name).cast("double") for name in amounts})
+    totals = order_amounts(SeparateLines(orders, items), customers)
+    return totals.withColumns({name: F.col(name).cast("double") for name in amounts})
 
 
 def customer_totals(amounts: DataFrame) -> DataFrame:
@@ -123,11 +131,16 @@ def repeat_customers(orders: DataFrame, items: DataFrame, customers: DataFrame)
 
     A buyer who is listed in two places has a row for each.
     """
+    return repeat_customers_of(SeparateLines(orders, items), customers)
+
+
+def repeat_customers_of(lines: MartLines, customers: DataFrame) -> DataFrame:
+    """The `repeat_customers` of lines that other marts may share."""
     count = F.col("total_orders")
     loyalty = {
         "is_repeat_customer": repeat_flag(count),
         "customer_segment": customer_segment(count),
         "customer_lifespan_days": lifespan_days(F.col("first_order_date"), F.col("last_order_date")),
     }
-    buyers = customer_totals(order_amounts(orders, items, customers)).withColumns(loyalty)
+    buyers = customer_totals(order_amounts(lines, customers)).withColumns(loyalty)
     return buyers.orderBy(count.desc(), F.desc("total_revenue"))

@@ -61,6 +61,13 @@ def gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, (mart_totals(mart, workspace.read(mart)) for mart in MARTS))
 
 
+def gold_from_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all marts from one shuffle of the items, however few, and return each one's rows, revenue and orders."""
+    workspace = _with_silver(spark, data_dir)
+    run_gold(spark, workspace.config(), share_from=0)
+    return reduce(DataFrame.union, (mart_totals(mart, workspace.read(mart)) for mart in MARTS))
+
+
 def gold_marts_after_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the marts with the rows landed before July 2024 and then with all, and set both results side by side."""
     workspace = Workspace.create(spark)
