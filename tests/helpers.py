@@ -69,6 +69,18 @@ def files_under(folder: str | Path, pattern: str = "*.parquet") -> set[Path]:
     return {path for path in Path(folder).rglob(pattern) if path.is_file()}
 
 
+@contextmanager
+def stage_tasks(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that is filled, when the block ends, with the number of tasks of each stage that it has planned."""
+    context, tasks = spark.sparkContext, []
+    scheduler, tracker = context._jsc.sc().dagScheduler(), context.statusTracker()
+    first_job = scheduler.numTotalJobs()
+    yield tasks
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {stage for job in range(first_job, scheduler.numTotalJobs()) for stage in tracker.getJobInfo(job).stageIds}
+    tasks.extend(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
 class Interrupted(Exception):
     """Stands in for the death of the process."""
 
