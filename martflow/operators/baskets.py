@@ -12,6 +12,9 @@ cost the square of each basket. Profiles are then compared as bitsets, whose bou
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -25,6 +28,7 @@ from martflow.sources.storage import materialize
 
 _AS_PARTNER = {"product_id": "partner_id", "profile": "partner_profile"}
 _BLOCK = 1000
+_PAIRS_PER_TASK = 8_000_000
 
 # These choose the plan, never the result: so few meetings of two profiles in a basket are simply counted, and
 # counting one is taken to cost as much as comparing this many words of two bitsets.
@@ -182,8 +186,32 @@ class Baskets:
 
         A wide basket gives each of its products the basket's total, less the product's own value.
         """
-        value = F.col("value")
         offered = skew_join(self._stored_pairs, values.withColumnsRenamed(_AS_PARTNER), "partner_id")
+        return self._summed(offered, values)
+
+    @contextmanager
+    def repeated_partner_sums(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """`partner_sums` for many calls. The pairs are shuffled once and stay cached, and only the values travel.
+
+        A partner has at most one pair with each product, so even a best seller adds little to its task.
+        """
+        cores = self.members.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(self._stored_pairs.count() / _PAIRS_PER_TASK))
+        pairs = self._stored_pairs.repartition(tasks, "partner_id").persist()
+
+        def sums(values: DataFrame) -> DataFrame:
+            placed = values.withColumnsRenamed(_AS_PARTNER).repartition(tasks, "partner_id")
+            return self._summed(pairs.join(placed.hint("shuffle_hash"), "partner_id"), values)
+
+        try:
+            # Spark relies on the partitioning of a cache only once it is filled.
+            pairs.count()
+            yield sums
+        finally:
+            pairs.unpersist()
+
+    def _summed(self, offered: DataFrame, values: DataFrame) -> DataFrame:
+        value = F.col("value")
         parts = offered.select("product_id", (F.col("together") * value).alias("part"))
         if self._census.wide:
             held = skew_join(self._wide_members, values, "product_id")

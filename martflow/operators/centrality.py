@@ -6,6 +6,8 @@ are solved by conjugate gradients, in about a dozen steps where power iteration
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +16,13 @@ from martflow.sources.storage import materialize
 
 _MAX_STEPS = 200
 
+_PartnerSums = Callable[[DataFrame], DataFrame]
+
 
-def _with_response(nodes: DataFrame, baskets: Baskets, damping: float) -> DataFrame:
+def _with_response(nodes: DataFrame, partner_sums: _PartnerSums, damping: float) -> DataFrame:
     """Add `response`, the change in each product's equation when the solution moves along `direction`."""
     direction = F.col("direction")
-    inflow = baskets.partner_sums(nodes.select("product_id", direction.alias("value")))
+    inflow = partner_sums(nodes.select("product_id", direction.alias("value")))
     response = F.col("weight") * direction - damping * F.col("partner_sum")
     return nodes.join(inflow, "product_id").withColumn("response", response).drop("partner_sum")
 
@@ -30,7 +34,12 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
     teleport term.
     """
     ones = baskets.product_counts().select("product_id", F.lit(1.0).alias("value"))
-    nodes = materialize(baskets.partner_sums(ones).withColumnRenamed("partner_sum", "weight"))
+    with baskets.repeated_partner_sums() as partner_sums:
+        nodes = materialize(partner_sums(ones).withColumnRenamed("partner_sum", "weight"))
+        return _solved(nodes, partner_sums, damping, tolerance)
+
+
+def _solved(nodes: DataFrame, partner_sums: _PartnerSums, damping: float, tolerance: float) -> DataFrame:
     weight, solution, residual, direction = map(F.col, ("weight", "solution", "residual", "direction"))
     count, total_weight = nodes.agg(F.count("*"), F.sum(weight)).first()
     if not count:
@@ -52,7 +61,7 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
             return nodes.select("product_id", (solution * weight).alias("score"))
         momentum = error / previous_error if previous_error else 0.0
         turned = nodes.withColumn("direction", residual / weight + momentum * direction)
-        nodes = materialize(_with_response(turned, baskets, damping))
+        nodes = materialize(_with_response(turned, partner_sums, damping))
         length = error / nodes.agg(F.sum(direction * F.col("response"))).first()[0]
         nodes = nodes.withColumns(
             {"solution": solution + length * direction, "residual": residual - length * F.col("response")}

@@ -81,6 +81,28 @@ def stage_tasks(spark: SparkSession) -> Iterator[list[int]]:
     tasks.extend(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
 
 
+def executed_steps(df: DataFrame) -> list[tuple[str, dict[str, int]]]:
+    """Compute `df`, and return the name and the metrics of each step of its final plan, from the top."""
+    df.collect()
+    steps, pending = [], [df._jdf.queryExecution().executedPlan()]
+    while pending:
+        step = pending.pop()
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            pending.append(step.executedPlan() if kind == "AdaptiveSparkPlanExec" else step.plan())
+            continue
+        metrics, children = step.metrics().toSeq(), step.children()
+        named = (metrics.apply(index) for index in range(metrics.size()))
+        steps.append((step.nodeName(), {pair._1(): pair._2().value() for pair in named}))
+        pending.extend(children.apply(index) for index in reversed(range(children.size())))
+    return steps
+
+
+def shuffled_rows(df: DataFrame) -> list[int]:
+    """Compute `df`, and return how many rows each of its shuffles has written."""
+    return [metrics["shuffleRecordsWritten"] for name, metrics in executed_steps(df) if name == "Exchange"]
+
+
 class Interrupted(Exception):
     """Stands in for the death of the process."""
 
