@@ -6,6 +6,8 @@ vocabulary nor the number of categories has to fit on one machine.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ CATEGORY = "product_category_name"
 # A category's word frequencies are mixed with the overall ones, as if it had this many average titles more.
 _SMOOTHING = 10.0
 
+# At most about so many pairs of a product and a category are scored in one task.
+_SCORES_PER_TASK = 500_000
+
 
 def _words(products: DataFrame) -> DataFrame:
     """Each distinct word of each product's whole title, lower-cased."""
@@ -29,15 +34,22 @@ def _best_categories(training: DataFrame, wanted: DataFrame, sizes: DataFrame, p
     """The likeliest category of each wanted product among those that share a word with its title."""
     counts = _words(training).groupBy("word", CATEGORY).count()
     word_total = F.sum("count").over(Window.partitionBy("word"))
-    model = counts.select(
+    weights = counts.select(
         "word",
         CATEGORY,
         F.log1p(F.col("count") / (_SMOOTHING * word_total / max(products, 1))).alias("evidence"),
         (F.col("count") / word_total).alias("word_share"),
     )
+    model = materialize(skew_join(weights, sizes, CATEGORY))
+    cores = wanted.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(wanted.count() * sizes.count() / _SCORES_PER_TASK))
+    # A common word matches every category, so a task gets only a few products. If the model is small enough to be
+    # broadcast they stay where they are, and Spark leaves out the second shuffle.
+    words = _words(wanted.repartition(tasks, "product_id")).drop(CATEGORY)
     matches = (
-        skew_join(_words(wanted).drop(CATEGORY), model, "word")
-        .groupBy("product_id", CATEGORY)
+        skew_join(words, model, "word")
+        .repartition(tasks, "product_id")
+        .groupBy("product_id", CATEGORY, "size")
         .agg(F.sum("evidence").alias("evidence"), F.sum("word_share").alias("word_share"))
     )
     # A word's shares add up to 1 over the categories, so this counts the title's words that the model knows.
@@ -45,8 +57,7 @@ def _best_categories(training: DataFrame, wanted: DataFrame, sizes: DataFrame, p
     size = F.col("size")
     score = F.log(size) + F.col("evidence") - known_words * F.log(size + _SMOOTHING)
     return (
-        skew_join(matches, sizes, CATEGORY)
-        .withColumn("cost", -F.round(score, 9))
+        matches.withColumn("cost", -F.round(score, 9))
         .groupBy("product_id")
         .agg(F.min(F.struct("cost", CATEGORY))[CATEGORY].alias("predicted_category"))
     )

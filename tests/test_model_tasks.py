@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from martflow.models import recommendations
+from martflow.models import categories, recommendations
 from martflow.session import session_with
-from tests.helpers import rows_of
+from tests.helpers import rows_of, shuffled_rows
 
 UNCOMBINED = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -18,3 +18,15 @@ def test_the_first_page_of_a_shelf_is_served_by_many_tasks(spark):
     shelves = session.range(32).selectExpr("id AS product_id", "'all' AS shelf", "id DIV 16 AS page")
     per_task = rows_of(recommendations._fetched(requests, shelves).groupBy(F.spark_partition_id()).count(), "count")
     assert sum(rows for (rows,) in per_task) == 2000 * 16 and per_task[-1][0] < 1500 * 16
+
+
+def test_products_are_scored_against_all_categories_where_they_are(spark):
+    products = spark.range(1000).selectExpr(
+        "string(id) AS product_id",
+        "concat('c', id % 20) AS product_category_name",
+        "concat('common ', chr(97 + id % 20)) AS product_title",
+        "DATE '2024-01-01' AS landed_on",
+    )
+    predicted = categories.product_category_model(products, F.col("product_id").cast("int") >= 500)
+    assert max(shuffled_rows(predicted)) <= 500
+    assert rows_of(predicted, "product_id", "predicted_category") == [(str(n), f"c{n % 20}") for n in range(500, 1000)]
