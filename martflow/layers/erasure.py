@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.config import Config, ConfigError
+from martflow.functions.names import column
 from martflow.layers.gold import mart_table, published_marts, run_gold
 from martflow.layers.star import DIMENSIONS
 from martflow.operators.joins import skew_join
@@ -62,10 +63,13 @@ class _Erasure:
         return skew_join(rows.withColumn(_KEY, self._key), self._ids, _KEY, "left_semi").drop(_KEY)
 
     def _erased(self, rows: DataFrame) -> DataFrame:
-        marked, stays = skew_join(rows.withColumn(_KEY, self._key), self._ids, _KEY, "left"), F.col(_EXPIRED).isNull()
-        if self.blanked:
-            return marked.withColumn(self.blanked, F.when(stays, F.col(self.blanked)))
-        return marked.where(stays)
+        if not self.blanked:
+            return skew_join(rows.withColumn(_KEY, self._key), self._ids, _KEY, "left_anti")
+        # Rows that have nothing to lose are copied without a shuffle.
+        value = F.col(self.blanked)
+        marked = skew_join(rows.where(value.isNotNull()).withColumn(_KEY, self._key), self._ids, _KEY, "left")
+        blanked = marked.withColumn(self.blanked, F.when(F.col(_EXPIRED).isNull(), value))
+        return rows.where(value.isNull()).union(blanked.select(*map(column, rows.columns)))
 
     def unlabel(self, spark: SparkSession, dimension: str) -> None:
         """Take the ids out of a dimension's labels. Its members keep their keys, so that their sales still count."""
