@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 from martflow.layers.bronze import file_index, run_bronze
 from martflow.session import session_with
-from tests.helpers import land, rows_of, stage_tasks
+from martflow.sources import storage
+from martflow.sources.landing import restore_files
+from tests.helpers import files_under, frame, land, rows_of, stage_tasks
 
 
 def test_small_splits_share_tasks(spark, workspace):
@@ -22,3 +26,20 @@ def test_small_splits_share_tasks(spark, workspace):
     assert rows_of(workspace.read("bronze_products"), "product_id", "product_category_name") == sorted(expected)
     assert workspace.read(file_index("bronze_products")).where("header IS NULL").count() == 1
     assert max(tasks) < files / 2
+
+
+@pytest.mark.parametrize("in_subfolders", [False, True])
+def test_files_are_restored_on_a_mounted_disk_as_in_any_other_store(spark, tmp_path, monkeypatch, in_subfolders):
+    rows = [(1, "2024-01-01", "a\r\né"), (1, "2024-01-01", "a\r\né"), (-2, "2024-01-02", ""), (None, None, None)]
+    files = frame(spark, "file_id long, landed_on date, content string", rows)
+
+    def restored(name: str) -> list[tuple[str, bytes]]:
+        folder = tmp_path / name
+        restore_files(files, str(folder), in_subfolders, in_subfolders)
+        written = files_under(folder, "part*")
+        return sorted((str(path.parent.relative_to(folder)), path.read_bytes()) for path in written)
+
+    direct = restored("on disk")
+    assert len(files_under(tmp_path, "*")) == len(rows)
+    monkeypatch.setattr(storage, "mounted_path", lambda *_: None)
+    assert direct == restored("in a store")
