@@ -43,3 +43,16 @@ def test_files_are_restored_on_a_mounted_disk_as_in_any_other_store(spark, tmp_p
     assert len(files_under(tmp_path, "*")) == len(rows)
     monkeypatch.setattr(storage, "mounted_path", lambda *_: None)
     assert direct == restored("in a store")
+
+
+def test_split_files_are_stored_without_sorting_their_rows(spark, workspace):
+    config = workspace.config().only("products")
+    folder = config.bronze["products"].source_path.removeprefix("file://")
+    land(folder, "product_id\np")
+    land(folder, "product_id\n" + "p\n" * 1000)
+    run_bronze(session_with(spark, {"spark.sql.files.maxPartitionBytes": "1k"}), config)
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    newest = (executions.apply(executions.size() - back) for back in range(1, min(executions.size(), 50) + 1))
+    plans = (execution.physicalPlanDescription() for execution in newest)
+    insert = next(plan for plan in plans if "WriteFiles" in plan and "Scan csv" in plan)
+    assert workspace.read("bronze_products").count() == 1001 and "Sort (" not in insert
