@@ -7,7 +7,7 @@ import pytest
 from martflow.layers.bronze import file_index, run_bronze
 from martflow.session import session_with
 from martflow.sources import storage
-from martflow.sources.landing import restore_files
+from martflow.sources.landing import LandingFolder, restore_files
 from tests.helpers import files_under, frame, land, rows_of, stage_tasks
 
 
@@ -56,3 +56,16 @@ def test_split_files_are_stored_without_sorting_their_rows(spark, workspace):
     plans = (execution.physicalPlanDescription() for execution in newest)
     insert = next(plan for plan in plans if "WriteFiles" in plan and "Scan csv" in plan)
     assert workspace.read("bronze_products").count() == 1001 and "Sort (" not in insert
+
+
+@pytest.mark.parametrize("lookback_days", [None, 3])
+def test_many_files_on_a_mounted_disk_are_looked_up_without_a_job(spark, tmp_path, lookback_days):
+    def stages(files: int) -> int:
+        for _ in range(files):
+            land(tmp_path / f"landing{files}" / "2024-01-01", "a\n1")
+        folder = LandingFolder(spark, f"{tmp_path}/landing{files}", f"{tmp_path}/checkpoint{files}", lookback_days)
+        with stage_tasks(spark) as tasks:
+            assert folder.infer_schema().headers.files == files
+        return len(tasks)
+
+    assert stages(40) == stages(30)
