@@ -19,7 +19,7 @@ from martflow.functions.money import exact
 from martflow.functions.times import utc_date
 from martflow.layers.gold import mart_table, silver_table
 from martflow.operators.joins import hot_keys, salted_join
-from martflow.operators.ranking import with_running_totals
+from martflow.operators.ranking import with_row_numbers
 from martflow.operators.versions import latest_rows
 from martflow.plans.lines import valid_orders
 from martflow.session import side_by_side
@@ -73,7 +73,7 @@ def merge_members(members: DataFrame | None, exports: DataFrame, named: DataFram
 
     key = F.col("member_key")
     last_key = merged.agg(F.max(key)).first()[0] or 0
-    new = with_running_totals(merged.where(key.isNull()), {"place": F.lit(1)}, [F.col("member_id")])
+    new = with_row_numbers(merged.where(key.isNull()), "place", "member_id")
     new = new.withColumn("member_key", F.col("place") + last_key).select(merged.columns)
     keyed = merged.where(key.isNotNull()).union(new)
     return keyed.select("member_key", "member_id", "label", "landed_on", "added_run", "described_run")
@@ -83,7 +83,7 @@ def _pairs(orders: DataFrame, items: DataFrame) -> DataFrame:
     heads = orders.select("order_id", "customer_id", utc_date(F.col("order_purchase_timestamp")).alias("order_date"))
     amounts = (exact(F.col(name)).alias(name) for name in ("price", "freight_value"))
     lines = items.select("order_id", "order_item_id", "product_id", *amounts)
-    return salted_join(lines, heads, "order_id", hot_keys(items, "order_id")["order_id"])
+    return salted_join(lines, heads, "order_id", hot_keys(items, "order_id")["order_id"], join=DataFrame.join)
 
 
 def _load_run(config: Config, silver: dict[str, LoadTable], sink: Sink) -> None:
@@ -110,9 +110,11 @@ def _load_run(config: Config, silver: dict[str, LoadTable], sink: Sink) -> None:
     def with_key(facts: DataFrame, dimension: Dimension) -> DataFrame:
         members = scan_table(spark, mart_table(config, dimension.table)).select("member_id", "member_key")
         keys = members.toDF(dimension.id_column, dimension.key_column)
-        return salted_join(facts, keys, dimension.id_column, hot[dimension.id_column]).drop(dimension.id_column)
+        keyed = salted_join(facts, keys, dimension.id_column, hot[dimension.id_column], join=DataFrame.join)
+        return keyed.drop(dimension.id_column)
 
-    sink.table.append(reduce(with_key, DIMENSIONS.values(), lines), run)
+    # An order's lines are stored together and have one customer, so they stay together and compress in that shuffle.
+    sink.table.append(reduce(with_key, (DIMENSIONS["customer"], DIMENSIONS["product"]), lines), run)
 
 
 def load_star(spark: SparkSession, config: Config) -> None:
