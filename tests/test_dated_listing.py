@@ -30,3 +30,11 @@ def test_batches_are_not_looked_up_file_by_file(spark, tmp_path, monkeypatch):
     folder.drain(note)
     assert batches == [[(1, "a")] * 3 + [(2, "b")], [(2, "b")] * 2, [(1, "c"), (2, "d")]]
     assert len(paths) == 4
+
+
+def test_the_list_of_files_is_not_broadcast(spark, tmp_path):
+    plans = []
+    land(tmp_path / "landing" / "2024-01-01", "a")
+    folder = LandingFolder(spark, f"{tmp_path}/landing", f"{tmp_path}/checkpoint", 3)
+    folder.drain(lambda files, *_: plans.append(files.headers()._jdf.queryExecution().executedPlan().toString()))
+    assert "Scan binaryFile" in plans[0] and "Broadcast" not in plans[0] and "LocalTableScan" not in plans[0]
