@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrameReader
 
+from martflow.sources.discovery import DatedFolders
 from martflow.sources.landing import LandingFolder
-from tests.helpers import land, rows_of
+from tests.helpers import executed_steps, land, rows_of
 
 
 def test_batches_are_not_looked_up_file_by_file(spark, tmp_path, monkeypatch):
@@ -38,3 +39,15 @@ def test_the_list_of_files_is_not_broadcast(spark, tmp_path):
     folder = LandingFolder(spark, f"{tmp_path}/landing", f"{tmp_path}/checkpoint", 3)
     folder.drain(lambda files, *_: plans.append(files.headers()._jdf.queryExecution().executedPlan().toString()))
     assert "Scan binaryFile" in plans[0] and "Broadcast" not in plans[0] and "LocalTableScan" not in plans[0]
+
+
+def test_a_batch_scans_only_its_own_files(spark, tmp_path):
+    scanned = []
+    for arrivals in (3, 1):
+        for _ in range(arrivals):
+            land(tmp_path / "landing" / "2024-01-01", "a")
+        folders = DatedFolders(spark, f"{tmp_path}/landing", f"{tmp_path}/checkpoint", 3)
+        for _, files in folders.batches(2):
+            steps = executed_steps(folders.entries(files))
+            scanned += [metrics["numFiles"] for _, metrics in steps if "numFiles" in metrics]
+    assert scanned == [2, 1, 1]
