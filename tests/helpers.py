@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import itertools
+import json
 import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -69,6 +70,12 @@ def files_under(folder: str | Path, pattern: str = "*.parquet") -> set[Path]:
     return {path for path in Path(folder).rglob(pattern) if path.is_file()}
 
 
+def streamed_paths(checkpoint: str) -> set[str]:
+    """The paths that a file stream has logged, all of which the Spark driver has listed and holds in memory."""
+    logs = files_under(f"{checkpoint.removeprefix('file://')}/sources", "[0-9]*")
+    return {json.loads(line)["path"] for log in logs for line in log.read_text().splitlines()[1:]}
+
+
 @contextmanager
 def stage_tasks(spark: SparkSession) -> Iterator[list[int]]:
     """A list that is filled, when the block ends, with the number of tasks of each stage that it has planned."""
